@@ -1,0 +1,81 @@
+"""Running the Spark actions of a job: side by side, and with failures kept apart."""
+
+import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import Any
+
+from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketloom.errors import IncompleteRunError
+
+logger = logging.getLogger(__name__)
+
+SPARK_FAILURES = (PySparkException, Py4JJavaError)
+MAX_PARALLEL_ACTIONS = 8
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What a job leaves behind when single months, tables or categories may fail on their own."""
+
+    rows: DataFrame
+    failures: dict[Any, str]
+
+    def complete(self) -> DataFrame:
+        """The rows, provided that nothing failed."""
+        if self.failures:
+            raise IncompleteRunError(self.failures)
+        return self.rows
+
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at the same time and return their results in order."""
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where a small shuffle feeds much larger work."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def failure_reason(error: Exception) -> str:
+    """The first line of an error, short enough for a report."""
+    message = str(error.java_exception if isinstance(error, Py4JJavaError) else error)
+    return message.strip().partition("\n")[0] or type(error).__name__
+
+
+def together_or_apart(units: DataFrame, action: Callable[[Any | None], Any]) -> dict[Any, str]:
+    """Process all units (months, tables, categories) so that a bad one does not stop the others.
+
+    ``action(None)`` handles every unit in one Spark job, which reads the input once. Only if that
+    fails is ``action(unit)`` tried for each distinct value of the single column of ``units``.
+    Returns the reason for every unit that failed on its own.
+    """
+    try:
+        action(None)
+        return {}
+    except SPARK_FAILURES as error:
+        logger.warning("trying each %s alone after: %s", units.columns[0], failure_reason(error))
+        if units.isEmpty():
+            raise
+    failures = {}
+    for (unit,) in units.distinct().toLocalIterator():
+        try:
+            action(unit)
+        except SPARK_FAILURES as error:
+            failures[unit] = failure_reason(error)
+            logger.error("%s %s failed: %s", units.columns[0], unit, failures[unit])
+    return failures
+
+
+def of_unit(rows: DataFrame, column: str, unit: Any | None) -> DataFrame:
+    """The rows that one call of a :func:`together_or_apart` action has to handle."""
+    return rows if unit is None else rows.where(F.col(column) == unit)

@@ -1,0 +1,27 @@
+"""A Spark session with the settings that suit these jobs.
+
+The jobs give the same results in any session; these settings only affect speed.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Split a skewed join partition even where that costs one more shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep sketches for this many groups in a hash table before falling back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Recording the Python call site of every column makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    builder = SparkSession.builder.appName("marketloom")
+    if master is not None:
+        builder = builder.master(master)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

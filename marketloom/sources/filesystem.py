@@ -1,0 +1,49 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on HDFS, an object store or a local disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._system.makeQualified(self._path).toUri().getPath()
+
+    def holds_data(self) -> bool:
+        """Whether the folder has an entry that Spark would read; it skips names with ``_`` or ``.`` first."""
+        if not self.exists():
+            return False
+        entries = self._system.listStatusIterator(self._path)
+        while entries.hasNext():
+            if not entries.next().getPath().getName().startswith(("_", ".")):
+                return True
+        return False
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def create_temporary_folder(self) -> None:
+        """Make a new folder that goes away when the application ends. An existing path is refused."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

@@ -1,0 +1,43 @@
+"""Working space that every executor can reach and that outlives the loss of any of them."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketloom.sources.filesystem import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path below ``spark.checkpoint.dir``; what is written there lasts until the application ends."""
+    return f"{_session_folder(spark)}/{name}-{uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from the shared folder.
+
+    This cuts the lineage, and later steps can prune columns and see the true size of the rows.
+    """
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _session_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/marketloom-{uuid4().hex}"
+    Location(spark, folder).create_temporary_folder()
+    return folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")

@@ -1,0 +1,14 @@
+"""Every standard query that has a SQL statement returns exactly what DuckDB computes from it."""
+
+import pytest
+
+from marketloom.registry import sql_statement, standard_queries
+from tests.support import assert_matches_sql
+
+STATED = {name: query for name, query in standard_queries().items() if sql_statement(query)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_sample_warehouse(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(STATED[name](spark, data_dir), sql_statement(STATED[name]), data_dir)
