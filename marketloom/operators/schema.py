@@ -27,10 +27,15 @@ DEFAULTS = {
 }
 
 
-def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
-    """Fail with the names of the required columns that are absent. Case is ignored, as Spark does."""
+def missing_columns(rows: DataFrame, required: Iterable[str]) -> list[str]:
+    """The required columns that are absent. Case is ignored, as Spark does."""
     present = {name.lower() for name in rows.columns}
-    if missing := [name for name in required if name.lower() not in present]:
+    return [name for name in required if name.lower() not in present]
+
+
+def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
+    """Fail with the names of the required columns that are absent."""
+    if missing := missing_columns(rows, required):
         raise MissingColumnsError(missing)
 
 
@@ -43,6 +48,11 @@ def rename_columns(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{quoted(name)} AS {quoted(changed.get(name, name))}" for name in kept))
 
 
+def leading(rows: DataFrame, *names: str) -> DataFrame:
+    """The same columns with the named ones first."""
+    return rows.selectExpr(*map(quoted, [*names, *(name for name in rows.columns if name not in names)]))
+
+
 def default_of(data_type: T.DataType) -> Column:
     """The value of a type that stands in for null."""
     if isinstance(data_type, T.StructType):

@@ -15,6 +15,7 @@ from marketloom.functions.dates import in_date_range, utc_date, utc_month
 from marketloom.functions.numbers import double_or_zero, is_integer_text, to_double
 from marketloom.functions.text import shop_key
 from marketloom.operators.joins import lookup_join
+from marketloom.operators.schema import leading
 from marketloom.plans.vocabulary import is_classified, mall_platform, sale_amount
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.scratch import scratch_path
@@ -190,7 +191,7 @@ def _with_names(totals: DataFrame, tree: DataFrame) -> DataFrame:
         totals.join(_industries(tree), "industry_id", "left")
         .join(_sub_industries(tree), ["industry_id", "sub_id"], "left")
         .fillna("", ["industry_name", "sub_name"])
-        .select(*NAMED_SUB_INDUSTRY, *(name for name in totals.columns if name not in NAMED_SUB_INDUSTRY))
+        .transform(leading, *NAMED_SUB_INDUSTRY)
     )
 
 

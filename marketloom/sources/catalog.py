@@ -1,8 +1,11 @@
 """Loading into tables of the session's catalog, such as a Hive metastore."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from enum import StrEnum
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.columns import quoted
 from marketloom.operators.schema import require_columns
@@ -50,3 +53,13 @@ def load_into_catalog(
     require_columns(source, columns)
     rows.selectExpr(*map(quoted, columns)).write.insertInto(table, overwrite=mode is LoadMode.OVERWRITE)
     return LoadOutcome.REPLACED if mode is LoadMode.OVERWRITE else LoadOutcome.APPENDED
+
+
+@contextmanager
+def scratch_table_name(spark: SparkSession) -> Iterator[str]:
+    """An unused table name; a table made under it leaves the catalog again after the block."""
+    name = f"scratch_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -56,6 +56,11 @@ class StoredTable:
         rows = recode_partitions(rows, self.partition_by, EMPTY_PARTITION, "")
         return rows.selectExpr(*map(quoted, schema.names))
 
+    def create_if_absent(self, schema: StructType | str) -> None:
+        """Make an empty table, unless there is one."""
+        if not self.exists():
+            self._note_layout(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content and their schema its schema."""
         writer = partitioned_writer(rows, self.partition_by)

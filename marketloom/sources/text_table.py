@@ -8,6 +8,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType, T
 
 from marketloom.functions.columns import quoted
 from marketloom.functions.text import BYTE_ORDER_MARK, without_separators
+from marketloom.operators.schema import strip_separators
 from marketloom.sources.stored import EMPTY_PARTITION, partitioned_writer, recode_partitions
 
 NULL_TEXT = r"\N"
@@ -17,7 +18,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 def write_text_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder's content by one line per row. Text loses its tabs and line breaks."""
     body = [_encoded(field) for field in rows.schema if field.name not in partition_by]
-    lines = rows.select(*partition_by, F.concat_ws("\t", *body).alias("line"))
+    lines = strip_separators(rows).select(*partition_by, F.concat_ws("\t", *body).alias("line"))
     writer = partitioned_writer(lines, partition_by).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").text(folder)
 
@@ -41,7 +42,7 @@ def _encoded(field: StructField) -> Column:
     value = F.col(quoted(field.name))
     if isinstance(field.dataType, StringType):
         # A byte order mark is escaped too, because readers drop one that opens a file.
-        text = F.regexp_replace(without_separators(value), rf"[\\{BYTE_ORDER_MARK}]", r"\\$0")
+        text = F.regexp_replace(value, rf"[\\{BYTE_ORDER_MARK}]", r"\\$0")
     elif isinstance(field.dataType, TimestampType):
         text = F.date_format(value, TIMESTAMP_FORMAT)
     elif isinstance(field.dataType, BinaryType):
