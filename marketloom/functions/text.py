@@ -1,5 +1,9 @@
 """Cleaning text, normalising lookup keys and deriving safe names."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +35,11 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def contains_any(text: ColumnOrName, pieces: Iterable[str]) -> Column:
+    """Whether a text contains at least one of some literal pieces."""
+    return reduce(or_, map(as_column(text).contains, pieces), F.lit(False))
+
+
 def without_separators(text: ColumnOrName) -> Column:
     """Text without the tabs and line breaks that would split a delimited row."""
     return F.regexp_replace(text, r"[\t\r\n]", "")

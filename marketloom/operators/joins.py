@@ -29,3 +29,10 @@ def with_keys_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
 def without_keys_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``."""
     return lookup_join(rows, others.select(*on).distinct(), on, "left_anti")
+
+
+def upserted(rows: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A table with unique keys after updating or inserting ``changes``; columns that those lack are kept."""
+    if kept := [name for name in rows.columns if name not in changes.columns]:
+        changes = lookup_join(changes, rows.select(*on, *kept), on)
+    return without_keys_in(rows, changes, on).unionByName(changes, allowMissingColumns=True)

@@ -96,9 +96,7 @@ def line_blocks(sheets: DataFrame, first_line: Column, size: int, parts: Mapping
     )
 
 
-def with_next_line(sheets: DataFrame) -> DataFrame:
-    """Add ``next_cells``: those of the line with the following number, null if there is none."""
-    following = sheets.select(
-        "file_path", (F.col("line_no") - 1).alias("line_no"), F.col("cells").alias("next_cells")
-    )
-    return sheets.join(following, LINE, "left")
+def with_next_line(lines: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Add ``next_cells``: those of the line of ``sheets`` with the following number, null if there is none."""
+    following = sheets.selectExpr("file_path", "line_no - 1 AS line_no", "cells AS next_cells")
+    return lines.join(following, LINE, "left")

@@ -11,7 +11,7 @@ from marketloom.operators.sheets import folder_lines
 from marketloom.plans.listings.extracts import DELIVERY_MONTH
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.stored import StoredTable
+from marketloom.sources.stored import append_to
 from marketloom.sources.warehouse import load_table
 
 # Four months of ointments, sprays and oral liquids, and of goods with unusually long ids.
@@ -43,9 +43,7 @@ def export_query(source: DataFrame, query: str, target: str, *, preview_rows: in
     requested = run_over(source, query)
     if preview_rows:
         requested.show(preview_rows)
-    delivery = StoredTable(source.sparkSession, target)
-    delivery.append(requested)
-    return delivery.read()
+    return append_to(target, requested)
 
 
 def export_requested_ids(listings: DataFrame, id_lines: DataFrame, folder: str, *, month: str) -> DataFrame:

@@ -18,7 +18,7 @@ from marketloom.plans.vocabulary import (
     sale_amount,
 )
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.stored import StoredTable
+from marketloom.sources.stored import append_to
 from marketloom.sources.warehouse import load_table
 
 MALL_CHANNELS = {"tmall": TMALL, "taobao": TAOBAO}
@@ -65,9 +65,7 @@ def build_summary(
 ) -> DataFrame:
     """Append the chosen months, by default all, to the summary table, and return that table."""
     rows = paired_summary(feed.where(among("pt_ym", months)), detail)
-    summary = StoredTable(feed.sparkSession, target, ["pt_ym"])
-    summary.append(rows.withColumns(dict.fromkeys(BLANK_COLUMNS, F.lit(""))))
-    return summary.read()
+    return append_to(target, rows.withColumns(dict.fromkeys(BLANK_COLUMNS, F.lit(""))), ["pt_ym"])
 
 
 def item_overlap(feed: DataFrame, detail: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +43,13 @@ class Location:
         finally:
             stream.close()
 
+    def nest_content(self, name: str) -> None:
+        """Move all that the folder holds into its new sub-folder ``name``, with two renames."""
+        aside, nested = self._path.suffix(f".{uuid4().hex}"), self._path.suffix(f"/{name}")
+        system = self._system
+        if not (system.rename(self._path, aside) and system.mkdirs(self._path) and system.rename(aside, nested)):
+            raise OSError(f"could not move the content of {self._path.toString()} into {name}")
+
     def create_temporary_folder(self) -> None:
         """Make a new folder that goes away when the application ends. An existing path is refused."""
         if self.exists():

@@ -160,6 +160,13 @@ def recode_partitions(rows: DataFrame, partition_by: Sequence[str], old: str, ne
     return rows.withColumns({name: mapped(name, {old: new}, F.col(name)) for name in names})
 
 
+def append_to(path: str, rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Append rows to a table, creating it if it is absent, and return all that it then holds."""
+    table = StoredTable(rows.sparkSession, path, partition_by)
+    table.append(rows)
+    return table.read()
+
+
 def working_copy(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
     """Store a table in scratch space, for a job that changes its target, and return the path."""
     path = scratch_path(rows.sparkSession, name)
