@@ -6,8 +6,8 @@ WITH lines AS (
                       'ymbegin', 'ymend', 'brand_cnen', 'brand_cn', 'brand_en',
                       'category_1', 'category_2', 'category_3']] AS v,
            v[10:12] AS brand, v[13:15] AS category, list_contains(names, 'brand_cnen') AS sets_brand
-    FROM landing_lines d JOIN landing_lines h USING (folder, file_path)
-    WHERE folder LIKE 'rules%' AND file_path LIKE '%.tsv' AND h.line_no = 1 AND d.line_no > 1
+    FROM landing_lines d LEFT JOIN (FROM landing_lines WHERE line_no = 1) h USING (folder, file_path)
+    WHERE folder LIKE 'rules%' AND file_path LIKE '%.tsv' AND d.line_no > 1
 ), versions(dict_name, k, labels) AS (
     SELECT 'brand', ['', v[6], '', ''], brand FROM lines WHERE folder = 'rules_brand'
     UNION ALL

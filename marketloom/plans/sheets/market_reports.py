@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.paths import file_stem, folder_at
-from marketloom.functions.text import mixed_script_name, or_empty, trimmed
-from marketloom.operators.frames import with_computed
+from marketloom.functions.text import mixed_script_name, trimmed
 from marketloom.operators.joins import lookup_join
 from marketloom.operators.sheets import LINE, by_header, data_lines, header_lines, is_sheet, sheet_cells
 from marketloom.plans.vocabulary import TAOBAO
@@ -51,18 +50,20 @@ def load_header_union(landing: DataFrame, target: str, *, folder: str = "brand_t
     A column that a file lacks is '' in its rows, and of a repeated header the leftmost counts.
     """
     sheets = sheet_cells(landing, folder, trim=True)
-    headers = header_lines(sheets).withColumn("names", F.array_remove(F.array_distinct("cells"), ""))
-    places = F.transform("names", lambda name: F.array_position("cells", name).cast("int") - 1)
-    lines = lookup_join(data_lines(sheets), headers.select("file_path", "names", places.alias("places")), ["file_path"])
+    headers = header_lines(sheets).select("file_path", F.col("cells").alias("header"))
+    headers = headers.withColumn("names", F.array_remove(F.array_distinct("header"), ""))
+    headers = headers.withColumn("places", F.transform("names", lambda name: F.array_position("header", name)))
+    has_content = F.array_contains(F.zip_with("header", "cells", lambda name, text: (name != "") & (text != "")), True)
+    texts = F.transform("places", lambda place: F.try_element_at("cells", place.cast("int")))
     rows = (
-        with_computed(lines, texts=F.transform("places", lambda place: or_empty(F.get("cells", place))))
-        .where(F.array_max("texts") != "")
+        lookup_join(data_lines(sheets), headers, ["file_path"], "inner")
+        .where(has_content)
         .select(
             *LINE,
             folder_at("file_path", 1).alias("category_1"),
             folder_at("file_path", 2).alias("category_2"),
             file_stem("file_path").alias("category_3"),
-            F.map_from_arrays("names", "texts").alias("fields"),
+            F.map_from_arrays("names", texts).alias("fields"),
         )
     )
     table = WideTextTable(landing.sparkSession, target)

@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType, T
 from marketloom.functions.columns import quoted
 from marketloom.functions.text import BYTE_ORDER_MARK, without_separators
 from marketloom.operators.schema import strip_separators
+from marketloom.sources.filesystem import Location
 from marketloom.sources.stored import EMPTY_PARTITION, partitioned_writer, recode_partitions
 
 NULL_TEXT = r"\N"
@@ -27,6 +28,8 @@ def read_text_table(
     spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Read a text table whose columns, partition columns included, are those of ``schema``."""
+    if not Location(spark, folder).holds_data():
+        return spark.createDataFrame([], schema)
     file_schema = StructType([StructField("line", StringType()), *(schema[name] for name in partition_by)])
     lines = recode_partitions(spark.read.schema(file_schema).text(folder), partition_by, EMPTY_PARTITION, "")
     body = [field for field in schema if field.name not in partition_by]

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from marketloom.session import build_session
+from tests.odd_warehouse import write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+def warehouse(request, spark, data_root, tmp_path_factory) -> str:
+    """A folder with all tables: the sample data, awkward rows, or no rows at all."""
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    return write_warehouse(tmp_path_factory.mktemp(request.param), seed=1 if request.param == "odd" else None)
+
+
 @pytest.fixture
 def place(tmp_path):
     """Gives paths for a test's tables and reports."""

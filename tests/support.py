@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import zip_longest
 
 import duckdb
 import pyarrow as pa
@@ -76,15 +77,22 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert _column_types(actual) == _column_types(expected)
-    assert actual.num_rows == expected.num_rows
-    if _sorted_table(actual).equals(_sorted_table(expected.cast(actual.schema))):
-        return
-    assert_same_rows(_ordered(actual), _ordered(expected))
+    _assert_same_rows(actual, expected)
+
 
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The same rows in any order; doubles may differ by the order of summing."""
+    actual = result.toArrow()
+    columns = list(zip(*expected, strict=True)) or [()] * actual.num_columns
+    arrays = [pa.array(column, field.type) for column, field in zip(columns, actual.schema, strict=True)]
+    _assert_same_rows(actual, pa.table(arrays, actual.column_names))
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
-    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+def _assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    if _sorted_table(actual).columns == _sorted_table(expected).columns:
+        return
+    for got, wanted in zip_longest(_ordered(actual), _ordered(expected)):
+        assert got and wanted and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
 def _column_types(result: pa.Table) -> list[tuple[str, str]]:
