@@ -24,20 +24,23 @@ def object_fields(body: ColumnOrName) -> Column:
     return F.transform(parsed, lambda values: F.when(F.get(values, 1)["end"] == checksum, F.get(values, 0)))[0]
 
 
-def typed_fields(body: ColumnOrName) -> Column:
-    """A document's top-level fields as variants, which tell a string from the value that it spells."""
-    return F.from_json(body, "map<string,variant>", STRICT_JSON)
-
-
-def value_kind(text: Column, typed: Column) -> Column:
-    """One of ``VALUE_KINDS`` for a field of :func:`object_fields` and :func:`typed_fields`; null for null."""
-    return (
-        F.when(F.schema_of_variant(typed) == "STRING", "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.isNotNull(), "number")
-    )
+def field_kinds(body: ColumnOrName) -> Column:
+    """A map of a readable document's top-level fields to one of ``VALUE_KINDS``, or to null for null."""
+    # Once unquoted, a string could pass for the number or array that it spells. So every string that is
+    # no field name is emptied first, and only strings are empty afterwards.
+    rest_of_string = r'(?:[^"\\]++|\\.)*+"'
+    outline = F.regexp_replace(body, rf'("{rest_of_string}\s*+:)|("){rest_of_string}', "$1$2$2")
+
+    def kind(_: Column, text: Column) -> Column:
+        return (
+            F.when(text == "", "string")
+            .when(text.startswith("{"), "object")
+            .when(text.startswith("["), "array")
+            .when(text.isin("true", "false"), "boolean")
+            .when(text.isNotNull(), "number")
+        )
+
+    return F.transform_values(F.from_json(outline, "map<string,string>"), kind)
 
 
 def value_at(body: ColumnOrName, path: str) -> Column:

@@ -27,6 +27,11 @@ def last_per_key(
     return _extreme_per_key(rows, keys, order, F.max, count_as)
 
 
+def once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One whole row for each key, the same in every run, and all rows whose key is null."""
+    return first_per_key(rows.where(F.isnotnull(key)), [key], []).union(rows.where(F.isnull(key)))
+
+
 def _extreme_per_key(
     rows: DataFrame,
     keys: Sequence[str],

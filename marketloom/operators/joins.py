@@ -14,11 +14,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     straight from a shuffle, which a table that was just grouped by the same key does not. Comparing
     the keys as one struct gives the table that shuffle.
     """
-    row_types = dict(rows.dtypes)
-    row_key = F.struct(*on)
-    table_key = F.struct(*(F.col(name).try_cast(row_types[name]).alias(name) for name in on))
-    keyed = table.dropna(subset=list(on)).withColumn("_lookup_key", table_key).drop(*on)
-    return rows.join(keyed, row_key == F.col("_lookup_key"), how).drop("_lookup_key")
+    common = rows.select(*on).union(table.select(*on)).schema
+    key = F.struct(*(F.col(part.name).cast(part.dataType) for part in common))
+    keyed = table.dropna(subset=list(on)).withColumn("_lookup_key", key).drop(*on)
+    return rows.join(keyed, key == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

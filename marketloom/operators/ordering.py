@@ -1,11 +1,13 @@
 """Row numbers, pages and running values, without bringing a whole table or group to one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.frames import literal_frame
 from marketloom.operators.joins import lookup_join
 from marketloom.sources.scratch import materialize
 
@@ -86,19 +88,16 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str = "row_no"
     """Number all rows from 1 in ``order``, without gaps.
 
     The table is sorted across tasks and each task numbers its own rows. That is stored, so that a
-    retried task cannot change it, and then shifted by the rows of earlier tasks. The only step in a
-    single task is the running total over one row per task.
+    retried task cannot change it, and then shifted by the rows of earlier tasks. Only one count per
+    task is collected.
     """
     placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_task", F.shiftright("_place", POSITION_BITS))
-    earlier_tasks = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        placed.groupBy("_task")
-        .count()
-        .select("_task", F.zeroifnull(F.sum("count").over(earlier_tasks)).alias("_offset"))
-    )
-    number = F.col("_offset") + F.col("_place") % (1 << POSITION_BITS) + 1
-    return placed.join(offsets, "_task").withColumn(name, number).drop("_place", "_task", "_offset")
+    sizes = dict(sorted(placed.groupBy("_task").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=1), strict=False)
+    shifted = placed.join(literal_frame(rows.sparkSession, starts, "_task long, _start long"), "_task")
+    number = F.col("_start") + F.col("_place") % (1 << POSITION_BITS)
+    return shifted.withColumn(name, number).drop("_place", "_task", "_start")
 
 
 def page_after(rows: DataFrame, key: str, cursor: Any | None, size: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom.execution import in_parallel
 from marketloom.functions.dates import compact_date
-from marketloom.functions.documents import VALUE_KINDS, object_fields, typed_fields, value_at, value_kind
+from marketloom.functions.documents import VALUE_KINDS, field_kinds, object_fields, value_at
 from marketloom.functions.text import bracketed_list, non_empty
 from marketloom.operators.frames import with_computed
 from marketloom.operators.joins import lookup_join
@@ -50,7 +50,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
     """Per collection and top-level field: in how many documents it is present, null and absent, and as what."""
 
     def described(name: Column) -> Column:
-        return F.struct(name.alias("field_name"), _kind_of(name).alias("kind"))
+        return F.struct(name.alias("field_name"), F.col("field_kinds")[name].alias("kind"))
 
     # One more entry without a name counts the documents themselves in the same pass.
     names = F.array_append(F.array_distinct(F.map_keys("fields")), F.lit(None).cast("string"))
@@ -74,7 +74,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
 
 def flattened_shops(documents: DataFrame) -> DataFrame:
     """Each document's nested shop values and its tags as text; all null for an unreadable body."""
-    tags, kind = F.col("fields")["tags"], _kind_of("tags")
+    tags, kind = F.col("fields")["tags"], F.col("field_kinds")["tags"]
     tags_text = F.when(kind == "array", bracketed_list(F.from_json(tags, "array<string>"))).when(kind == "string", tags)
     nested = [F.when(F.isnotnull("fields"), value_at("body", path)).alias(name) for name, path in SHOP_PATHS.items()]
     return _parsed(documents).select("doc_no", *nested, tags_text.alias("tags_text"))
@@ -105,8 +105,4 @@ def documents_nested_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
-    return with_computed(documents, fields=object_fields("body"), typed=typed_fields("body"))
-
-
-def _kind_of(name: Column | str) -> Column:
-    return value_kind(F.col("fields")[name], F.col("typed")[name])
+    return with_computed(documents, fields=object_fields("body"), field_kinds=field_kinds("body"))

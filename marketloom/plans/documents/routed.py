@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from functools import partial
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def route_documents(
 
     Writes and returns an account of every collection, with the skipped ones that no route takes.
     """
-    spark, name = documents.sparkSession, F.col("collection_name")
+    spark, name, load_id = documents.sparkSession, F.col("collection_name"), uuid4().hex
     documents = documents.where(among(name, collections))
     target_table = first_case((name.contains(route.pattern), route.table) for route in routes)
 
@@ -59,12 +60,13 @@ def route_documents(
             "doc_no",
             name,
             F.lit(route.pattern).alias("route"),
+            F.lit(load_id).alias("load_id"),
             "fields",
         )
-        return append_to(f"{root}/{route.table}", rows)
+        return append_to(f"{root}/{route.table}", rows).where(F.col("load_id") == load_id)
 
     stored = stack(in_parallel(spark, *(partial(load, route) for route in routes)))
-    account = compare_counts(documents, stored, ["collection_name"]).where("source_count > 0")
+    account = compare_counts(documents, stored, ["collection_name"])
     account = account.withColumn("target_table", target_table).selectExpr(
         "collection_name",
         "target_table",

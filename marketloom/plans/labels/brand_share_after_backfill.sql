@@ -19,6 +19,7 @@ WITH grouped AS (
     WHERE category_1 <> '' AND NOT starts_with(category_1, 'NULL-')
     GROUP BY ALL
 )
-SELECT *, brand_value::DOUBLE / nullif(sum(brand_value) OVER (PARTITION BY category_1, pt_ym), 0)::DOUBLE AS value_share,
+SELECT *,
+       brand_value::DOUBLE / nullif(sum(brand_value) OVER (PARTITION BY category_1, pt_ym), 0)::DOUBLE AS value_share,
        (rank() OVER (PARTITION BY category_1, pt_ym ORDER BY brand_value DESC))::INT AS brand_rank
 FROM brands

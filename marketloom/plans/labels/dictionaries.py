@@ -10,7 +10,7 @@ from marketloom.functions.delimited import cell, csv_fields
 from marketloom.functions.text import compact_key, narrow_key, trimmed
 from marketloom.operators.compare import compare_counts
 from marketloom.operators.dedupe import first_per_key, last_per_key
-from marketloom.operators.frames import with_computed
+from marketloom.operators.frames import literal_frame, with_computed
 from marketloom.operators.schema import rename_columns
 from marketloom.operators.sheets import LINE, data_lines, folder_lines
 from marketloom.plans.vocabulary import BRAND_LABELS
@@ -81,7 +81,7 @@ def rebuild_dictionaries(history: DataFrame, root: str, names: Collection[str] =
         partitions = [(each,) for each in known if name in (None, each)]
         tables.replace_partitions(latest_entries(of_unit(history, "dict_name", name)), partitions)
 
-    failures |= together_or_apart(history.select("dict_name"), store)
+    failures |= together_or_apart(literal_frame(history.sparkSession, zip(known), "dict_name string"), store)
     stored = tables.read().where(F.col("dict_name").isin(known))
     keys = keyed_versions(history).select("dict_name", *KEY_COLUMNS).distinct()
     for row in compare_counts(keys, stored, ["dict_name"]).where("source_count != target_count").collect():

@@ -41,6 +41,13 @@ def compare_months(
     return compared.where(F.col("source_count") > 0) if source_months_only else compared
 
 
+def compare_tables(source: DataFrame, target: DataFrame, *, tables: Collection[str] | None = None) -> DataFrame:
+    """Both row counts of each table, with or without a date. It reads one column, so it is the cheapest check."""
+    chosen = among("source_table", tables)
+    counts = compare_counts(source.where(chosen), target.where(chosen), ["source_table"])
+    return counts.withColumn("is_equal", F.col("source_count") == F.col("target_count"))
+
+
 def write_count_grid(
     source: DataFrame, target: DataFrame, report: str, *, first: str, last: str, tables: Collection[str] | None = None
 ) -> DataFrame:
@@ -122,6 +129,11 @@ def reconcile_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_months(*_source_and_target(spark, data_dir))
 
 
+def reconcile_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row count of each source table against that of its warehouse copy."""
+    return compare_tables(*_source_and_target(spark, data_dir))
+
+
 def reconcile_table_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A complete grid of source and warehouse row counts: every table by the months of two years."""
     report = scratch_path(spark, "report")

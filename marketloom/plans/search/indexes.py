@@ -24,6 +24,7 @@ DOCUMENT_SCHEMA = """
     index_category string, category string, segment string, brand string, channel string,
     subchannel string, sale_year string, ym string, sale_value double, volume double,
     parm_category string, parm_segment string, parm_channelandsubchannel string"""
+PUBLISHED_SCHEMA = "index_category string, index_name string, load_time timestamp"
 # Joins the parts of the composite filter fields.
 PART_SEPARATOR = "__"
 
@@ -83,7 +84,7 @@ def publish_indexes(
             name = f"{level}_{key}_{run_time.astimezone(UTC):%Y%m%d%H%M%S}"
             Location(spark, _folder(root, key)).nest_content(name)
             published.append((category, name, run_time))
-    update_metadata(literal_frame(spark, published, "index_category string, index_name string, load_time timestamp"), metadata)
+    update_metadata(literal_frame(spark, published, PUBLISHED_SCHEMA), metadata)
     return Outcome(read_documents(spark, root), failures)
 
 

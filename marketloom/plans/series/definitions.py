@@ -90,12 +90,13 @@ def read_factors(definitions: DataFrame, comparison: Comparison | None = None) -
 def operand_coverage(definitions: DataFrame, series: DataFrame, first: date, last: date) -> DataFrame:
     """For each factor and indicator that it needs: whether the series has it, and on how many days."""
     current = current_definitions(definitions)
+    yearly = current.where(YEAR.applies() & ~PERIOD.applies())
     needs = {
-        "period": current.where(PERIOD.applies()).select("title_en", PERIOD.indicator()),
-        "year": current.where(YEAR.applies() & ~PERIOD.applies()).select("title_en", YEAR.indicator()),
-        "plain": read_factors(definitions).select("title_en", F.explode("operands")),
+        "period": current.where(PERIOD.applies()).select("title_en", PERIOD.indicator().alias("indicator_name")),
+        "year": yearly.select("title_en", YEAR.indicator().alias("indicator_name")),
+        "plain": read_factors(definitions).select("title_en", F.explode("operands").alias("indicator_name")),
     }
-    needed = stack_tagged({kind: rows.toDF("title_en", "indicator_name") for kind, rows in needs.items()}, "kind").dropna()
+    needed = stack_tagged(needs, "kind").dropna()
     inside = F.when(F.col("ymd").between(first.isoformat(), last.isoformat()), F.col("ymd"))
     days = daily_values(with_keys_in(series, needed, ["indicator_name"]).withColumn("ymd", inside))
     known = days.groupBy("indicator_name").agg(F.count_if(F.isnotnull("ymd") & F.isnotnull("value")).alias("days"))

@@ -50,7 +50,7 @@ def compute_factors(
     The result table has one partition per method, which a run replaces. Only observations in the
     range count. Formulas that cannot be read go to the report and do not stop the others.
     """
-    spark = series.sparkSession
+    spark, partition = series.sparkSession, Method(method).value
     comparison, gather = _METHODS[method]
     parsed = read_factors(definitions, comparison)
     factors = parsed.where(F.isnull("problem")).select("title_en", "operands", "program")
@@ -61,14 +61,14 @@ def compute_factors(
     results = gather(factors, values).select("title_en", "day", evaluated("program", "inputs").alias("result"))
     results = results.withColumn("result", round_half_ceiling("result", RESULT_PLACES))
     days = on_every_day(results, factors.select("title_en"), first, last, hold=method == Method.FILLED)
-    rows = days.select("title_en", "ymd", or_missing("result").alias("calculated_value"), F.lit(str(method)).alias("method"))
+    rows = days.select("title_en", "ymd", or_missing("result").alias("calculated_value"))
     table = StoredTable(spark, target, ["method"])
     in_parallel(
         spark,
-        lambda: table.replace_partitions(rows, [(str(method),)]),
+        lambda: table.replace_partitions(rows.withColumn("method", F.lit(partition)), [(partition,)]),
         lambda: write_csv(parsed.select("title_en", "formula", "problem").dropna(), report),
     )
-    return table.read().where(F.col("method") == str(method)).drop("method")
+    return table.read().where(F.col("method") == partition).drop("method")
 
 
 def factor_formula_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +132,9 @@ def _filled_inputs(factors: DataFrame, values: DataFrame) -> DataFrame:
 def _compared_with(with_earlier: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     def gather(factors: DataFrame, values: DataFrame) -> DataFrame:
         inputs = F.array(F.round("value", DECIMAL_PLACES), F.round("earlier.value", DECIMAL_PLACES))
-        pairs = with_earlier(values).where(F.isnotnull("earlier")).select("indicator_name", "day", inputs.alias("inputs"))
-        return lookup_join(pairs, factors.withColumn("indicator_name", F.get("operands", 0)), ["indicator_name"], "inner")
+        pairs = with_earlier(values).where(F.isnotnull("earlier")).withColumn("inputs", inputs)
+        by_indicator = factors.withColumn("indicator_name", F.get("operands", 0))
+        return lookup_join(pairs, by_indicator, ["indicator_name"], "inner")
 
     return gather
 

@@ -89,7 +89,8 @@ def import_quotes_for_every_day(files: DataFrame, target: str, report: str, firs
 def import_quotes_for_trading_days(files: DataFrame, target: str, report: str) -> DataFrame:
     """Replace the quote table by each file's trading days, numbered and stored in date order."""
     day_no = F.row_number().over(Window.partitionBy("file_path").orderBy("day")).alias("day_no")
-    quotes = trading_days(files).select("file_path", "code", F.col("day").cast("string").alias("ymd"), day_no, *QUOTE_MEASURES)
+    ymd = F.col("day").cast("string").alias("ymd")
+    quotes = trading_days(files).select("file_path", "code", ymd, day_no, *QUOTE_MEASURES)
     return _store_quotes(files, quotes.sortWithinPartitions("file_path", "day_no"), target, report)
 
 

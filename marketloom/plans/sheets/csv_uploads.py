@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.execution import in_parallel
 from marketloom.functions.delimited import last_index, numbered_repeats, safe_names
-from marketloom.functions.text import BYTE_ORDER_MARK, non_empty, or_empty, trimmed
+from marketloom.functions.text import BYTE_ORDER_MARK, non_empty, or_empty, trimmed, without_characters
 from marketloom.operators.csv_records import csv_records
 from marketloom.operators.joins import lookup_join
 from marketloom.operators.sheets import LINE, folder_lines
@@ -36,7 +36,7 @@ def load_ragged_files(files: DataFrame, target: str, *, delimiter: str = ",") ->
         "names",
         lambda name, index: F.struct(
             name.alias("column_name"),
-            F.regexp_replace(or_empty(F.get("cells", index)), r"[\r\n]", "").alias("cell"),
+            without_characters(or_empty(F.get("cells", index)), "\r\n").alias("cell"),
         ),
     )
     rows = lookup_join(records.where("record_no > 0"), headers, ["file_path"]).select(

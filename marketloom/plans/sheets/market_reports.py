@@ -73,9 +73,9 @@ def load_header_union(landing: DataFrame, target: str, *, folder: str = "brand_t
 
 def load_platform_reports(landing: DataFrame, target: str, *, folder: str = "platform_fixed") -> DataFrame:
     """Append the non-empty lines of platform reports in a fixed set of text columns. Returns the table."""
-    lines = by_header(sheet_cells(landing, folder, trim=True), PLATFORM_HEADERS)
-    rows = lines.where(F.concat(*PLATFORM_HEADERS) != "").select(*LINE, *folder_and_file_categories(), *PLATFORM_HEADERS)
-    return append_to(target, rows)
+    sheets = sheet_cells(landing, folder, trim=True)
+    lines = by_header(sheets, PLATFORM_HEADERS).where(F.concat(*PLATFORM_HEADERS) != "")
+    return append_to(target, lines.select(*LINE, *folder_and_file_categories(), *PLATFORM_HEADERS))
 
 
 def load_tagged_folder(

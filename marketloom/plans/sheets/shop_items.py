@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.delimited import cell
 from marketloom.functions.paths import file_stem
-from marketloom.functions.text import contains_any
+from marketloom.functions.text import contains_any, without_characters
 from marketloom.operators.frames import stack_tagged
 from marketloom.operators.sheets import LINE, data_lines, line_blocks, sheet_cells
 from marketloom.sources.csv_files import write_csv
@@ -26,7 +26,7 @@ TOTAL_WORDS = ("本页合计", "全部合计")
 
 def one_line_items(sheets: DataFrame) -> DataFrame:
     """One item per line after the header; its id is the digits of its link."""
-    cells = [F.regexp_replace(cell(index), r"[\r\n]", "").alias(name) for index, name in enumerate(ITEM_CELLS)]
+    cells = [without_characters(cell(index), "\r\n").alias(name) for index, name in enumerate(ITEM_CELLS)]
     item_id = F.regexp_replace(cell(ITEM_CELLS.index("url")), "[^0-9]+", "")
     return data_lines(sheets).select(*LINE, _shop(), item_id.alias("item_id"), *cells)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import among, mapped
-from marketloom.functions.dates import quarter_of_month, utc_month, year_of_month
+from marketloom.functions.dates import in_month_range, quarter_of_month, utc_month, year_of_month
 from marketloom.functions.numbers import double_or_zero
 from marketloom.functions.text import or_empty
 from marketloom.plans.vocabulary import (
@@ -64,6 +64,8 @@ def build_summary(
     feed: DataFrame, detail: DataFrame, target: str, *, months: Collection[str] | None = None
 ) -> DataFrame:
     """Append the chosen months, by default all, to the summary table, and return that table."""
+    if months:
+        detail = detail.where(in_month_range("add_date", min(months), max(months)))
     rows = paired_summary(feed.where(among("pt_ym", months)), detail)
     return append_to(target, rows.withColumns(dict.fromkeys(BLANK_COLUMNS, F.lit(""))), ["pt_ym"])
 

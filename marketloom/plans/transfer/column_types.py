@@ -199,7 +199,8 @@ def create_statements(catalog: DataFrame, type_map: TypeMap) -> DataFrame:
     definition = F.struct("line_no", F.concat_ws(" ", identifier("column_name"), "target_type").alias("text"))
     body = F.array_join(F.sort_array(F.collect_list(F.when(fits, definition))).text, ", ")
     statement = F.format_string("CREATE TABLE %s (%s)%s", identifier("table_name"), body, F.lit(type_map.table_options))
-    return lookup_join(columns, widths, table).groupBy(*table, "column_count").agg(F.when(fits, statement).alias("statement"))
+    tables = lookup_join(columns, widths, table).groupBy(*table, "column_count")
+    return tables.agg(F.when(fits, statement).alias("statement"))
 
 
 def schema_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,8 @@ def _inventory(source: DataFrame, in_window: Column) -> DataFrame:
 
 def _target_rows(rows: DataFrame) -> DataFrame:
     discount_price = to_decimal(F.col("zk_price").cast("string"), 12, 2)
-    return rows.withColumn("zk_price", discount_price).withColumnRenamed("source_table", "table_name").drop("base_table")
+    tagged = rows.drop("base_table").withColumnRenamed("source_table", "table_name")
+    return tagged.withColumn("zk_price", discount_price)
 
 
 def _rows_gained(before: DataFrame, after: DataFrame) -> DataFrame:

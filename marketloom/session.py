@@ -3,6 +3,7 @@
 The jobs give the same results in any session; these settings only affect speed.
 """
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,14 +15,25 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep sketches for this many groups in a hash table before falling back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A job is many small plans that share generated code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_SETTINGS = {
+    # A local disk lists a few hundred partition folders faster than a listing job starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Small tables should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+if sys.platform == "linux":
+    # Without Hadoop's native library, every local file that is written starts a chmod process.
+    LOCAL_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("marketloom")
+    builder = SparkSession.builder.appName("marketloom").config(map=RECOMMENDED_SETTINGS)
     if master is not None:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -9,7 +9,8 @@ class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.path = path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -19,17 +20,19 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
-    def holds_data(self) -> bool:
-        """Whether the folder has an entry that Spark would read; it skips names with ``_`` or ``.`` first."""
+    def any_data_entry(self) -> str | None:
+        """The name of some entry that Spark would read; it skips those that start with ``_`` or ``.``."""
+        if self.exists():
+            entries = self._system.listStatusIterator(self._path)
+            while entries.hasNext():
+                if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                    return name
+        return None
+
+    def read_text(self) -> str | None:
+        """The content of a small file, or ``None`` if there is no such file."""
         if not self.exists():
-            return False
-        entries = self._system.listStatusIterator(self._path)
-        while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
-
-    def read_text(self) -> str:
+            return None
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -45,14 +48,19 @@ class Location:
 
     def nest_content(self, name: str) -> None:
         """Move all that the folder holds into its new sub-folder ``name``, with two renames."""
-        aside, nested = self._path.suffix(f".{uuid4().hex}"), self._path.suffix(f"/{name}")
-        system = self._system
-        if not (system.rename(self._path, aside) and system.mkdirs(self._path) and system.rename(aside, nested)):
-            raise OSError(f"could not move the content of {self._path.toString()} into {name}")
+        system, folder = self._system, self._path
+        aside, nested = folder.suffix(f".{uuid4().hex}"), folder.suffix(f"/{name}")
+        if not (system.rename(folder, aside) and system.mkdirs(folder) and system.rename(aside, nested)):
+            raise OSError(f"could not move the content of {self.path} into {name}")
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that goes away when the application ends. An existing path is refused."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class OwnFolder(Location):
+    """A new folder with a random name: the only kind of path that this library deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._system.mkdirs(self._path)
+
+    def delete_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._path)

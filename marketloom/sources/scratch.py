@@ -1,19 +1,30 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.sources.filesystem import Location
+from marketloom.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return folder
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path below ``spark.checkpoint.dir``; what is written there lasts until the application ends."""
-    return f"{_session_folder(spark)}/{name}-{uuid4().hex[:12]}"
+    """A fresh path in the shared folder; what is written there lasts until the application ends."""
+    return f"{_session_folder(spark, shared_folder(spark))}/{name}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,23 +32,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later steps can prune columns and see the true size of the rows.
     """
-    path = scratch_path(rows.sparkSession, "stage")
+    return _written(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def safety_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a block that destroys the rows' source: if it fails, the copy stays."""
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "marketloom-safety")
+    copy = _written(rows, f"{folder.path}/rows")
+    try:
+        yield copy
+    except Exception as error:
+        error.add_note(f"the rows that were to be stored are kept in {folder.path}/rows")
+        raise
+    folder.delete_at_exit()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache
-def _session_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/marketloom-{uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder(spark, parent, "marketloom")
+    folder.delete_at_exit()
+    return folder.path

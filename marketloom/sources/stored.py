@@ -11,7 +11,7 @@ from marketloom.errors import MissingColumnsError, verify_count
 from marketloom.execution import in_parallel
 from marketloom.functions.columns import mapped, quoted
 from marketloom.sources.filesystem import Location
-from marketloom.sources.scratch import materialize, scratch_path
+from marketloom.sources.scratch import safety_copy, scratch_path
 
 LAYOUT_FILE = "_layout.json"
 # Spark files both null and '' under the first of these folder names; the second keeps them apart.
@@ -34,10 +34,10 @@ class StoredTable:
         stored = self._layout().get("partition_by")
         if None not in (stored, partition_by) and stored != list(partition_by):
             raise ValueError(f"{path} is partitioned by {stored}, not by {list(partition_by)}")
-        self.partition_by = list(stored or partition_by or ())
+        self.partition_by = list(stored if stored is not None else partition_by or self._folder_levels())
 
     def exists(self) -> bool:
-        return self._layout_file.exists() or Location(self.spark, self.path).holds_data()
+        return self._layout_file.exists() or Location(self.spark, self.path).any_data_entry() is not None
 
     def schema(self) -> StructType:
         """The noted schema or, for a folder written by other means, that of its files."""
@@ -89,28 +89,31 @@ class StoredTable:
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        partitions = set(partitions)
-        unfilled = self._unfilled(rows, partitions)
+        folders = map(self._folder_of, partitions)
+        old_files = {folder: Location(self.spark, folder).any_data_entry() for folder in folders}
         rows = self._fitted(rows, evolve)
-        writer = partitioned_writer(rows, self.partition_by, regroup=len(partitions) != 1)
+        writer = partitioned_writer(rows, self.partition_by, regroup=len(old_files) != 1)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        for partition in unfilled:
-            rows.drop(*self.partition_by).limit(0).write.parquet(self._folder_of(partition), mode="overwrite")
+        # Spark passes over a partition that gets no rows, which shows in an old file still being there.
+        for folder, name in old_files.items():
+            if name is not None and Location(self.spark, f"{folder}/{name}").exists():
+                rows.drop(*self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
 
     def update(self, rows: DataFrame) -> None:
         """Store a changed version of the table's own rows, each still in its partition."""
         if self.partition_by:
             self.replace_partitions(rows, evolve=True)
         else:
-            self.replace(materialize(rows))
+            with safety_copy(rows) as copy:
+                self.replace(copy)
 
-    def _unfilled(self, rows: DataFrame, partitions: set[tuple]) -> set[tuple]:
-        stored = {part for part in partitions if Location(self.spark, self._folder_of(part)).exists()}
-        if not stored or rows.isEmpty():
-            return stored
-        if len(partitions) == 1:
-            return set()
-        return stored - {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+    def _folder_levels(self) -> list[str]:
+        """The partition columns that the folder names show, for a table that has no noted layout."""
+        levels, folder = [], self.path
+        while "=" in (entry := Location(self.spark, folder).any_data_entry() or ""):
+            levels.append(entry.partition("=")[0])
+            folder = f"{folder}/{entry}"
+        return levels
 
     def _folder_of(self, partition: tuple) -> str:
         special = {None: NULL_PARTITION, "": EMPTY_PARTITION}
@@ -136,7 +139,7 @@ class StoredTable:
         return rows.to(schema)
 
     def _layout(self) -> dict:
-        return json.loads(self._layout_file.read_text()) if self._layout_file.exists() else {}
+        return json.loads(self._layout_file.read_text() or "{}")
 
     def _note_layout(self, schema: StructType) -> None:
         layout = {"partition_by": self.partition_by, "schema": schema.toNullable().jsonValue()}

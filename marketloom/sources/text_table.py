@@ -28,7 +28,7 @@ def read_text_table(
     spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Read a text table whose columns, partition columns included, are those of ``schema``."""
-    if not Location(spark, folder).holds_data():
+    if Location(spark, folder).any_data_entry() is None:
         return spark.createDataFrame([], schema)
     file_schema = StructType([StructField("line", StringType()), *(schema[name] for name in partition_by)])
     lines = recode_partitions(spark.read.schema(file_schema).text(folder), partition_by, EMPTY_PARTITION, "")

@@ -3,50 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.dedupe import last_per_key
-from marketloom.operators.joins import upserted
 from marketloom.plans.labels.dictionaries import ITEM_DICTIONARIES, VALUE_COLUMNS, VERSION_ORDER
-from marketloom.sources.filesystem import Location
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
-from marketloom.streaming.files import replay, run_available
+from marketloom.streaming.batches import fold_into
+from marketloom.streaming.files import replay
 
-ITEM_KEY = ["dict_name", "channel", "item_id"]
+ITEM_KEY = ("dict_name", "channel", "item_id")
 
 
-def keep_item_dictionaries(versions: DataFrame, target: str, checkpoint: str, *, buckets: int = 8) -> DataFrame:
+def keep_item_dictionaries(history: DataFrame, target: str, checkpoint: str, *, buckets: int = 8) -> DataFrame:
     """Update or insert each batch's keys with their latest version and version count. Returns the table.
 
-    The state store holds the winner of every key, so no version is ever too late. The table is
-    partitioned by a hash of the key, and a batch rewrites only the buckets that it touches;
+    A key's stored version competes with its new ones on equal terms, so none is ever too late. The
+    table is partitioned by a hash of the key, and a batch rewrites only the buckets that it touches.
     ``buckets`` must stay the same for the life of a table.
     """
-    spark = versions.sparkSession
-    items = versions.where(F.col("dict_name").isin(*ITEM_DICTIONARIES)).withColumnRenamed("key1", "item_id")
-    items = items.select(*ITEM_KEY, *VALUE_COLUMNS, "create_time")
-    current = last_per_key(items, ITEM_KEY, VERSION_ORDER, count_as="version_count")
-    current = current.withColumn("bucket", F.pmod(F.hash(*ITEM_KEY), buckets))
-    table = StoredTable(spark, target, ["bucket"])
-    table.create_if_absent(current.schema)
-    changed, merged = StoredTable(spark, f"{checkpoint}/changed"), StoredTable(spark, f"{checkpoint}/merged")
-    merged_batch = Location(spark, f"{checkpoint}/merged_batch")
-
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        changed.replace(changes)
-        # The merged buckets are staged before the table is touched. If a run stops while they are being
-        # swapped in, the repeated batch finishes from the stage, not from a table that may lack a bucket.
-        if not (merged_batch.exists() and merged_batch.read_text() == str(batch_id)):
-            updates = changed.read()
-            touched = [bucket for (bucket,) in updates.select("bucket").distinct().collect()]
-            merged.replace(upserted(table.read().where(F.col("bucket").isin(touched)), updates, ITEM_KEY))
-            merged_batch.write_text(str(batch_id))
-        table.replace_partitions(merged.read())
-
-    run_available(current.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    versions = (
+        history.where(F.col("dict_name").isin(*ITEM_DICTIONARIES))
+        .withColumnRenamed("key1", "item_id")
+        .select(*ITEM_KEY, *VALUE_COLUMNS, "create_time")
+        .withColumns({"version_count": F.lit(1).cast("long"), "bucket": F.pmod(F.xxhash64(*ITEM_KEY), buckets)})
+    )
+    table = StoredTable(history.sparkSession, target, ["bucket"])
+    table.create_if_absent(versions.schema)
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        touched = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
+        return (
+            stored.where(F.col("bucket").isin(touched))
+            .unionByName(batch)
+            .groupBy("bucket", *ITEM_KEY)
+            .agg(F.max(F.struct(*VERSION_ORDER)).alias("latest"), F.sum("version_count").alias("version_count"))
+            .select("bucket", *ITEM_KEY, "latest.*", "version_count")
+        )
+
+    fold_into(table, versions, checkpoint, merge)
     return table.read().drop("bucket")
 
 
 def stream_dictionary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-item dictionaries, kept current from a stream of versions that arrive out of order."""
-    versions = replay(spark, data_dir, "mapping_history")
-    return keep_item_dictionaries(versions, scratch_path(spark, "dictionaries"), scratch_path(spark, "progress"))
+    history = replay(spark, data_dir, "mapping_history")
+    return keep_item_dictionaries(history, scratch_path(spark, "dictionaries"), scratch_path(spark, "progress"))

@@ -4,11 +4,9 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.warehouse import SCHEMAS, load_table
+from marketloom.sources.warehouse import SCHEMAS, load_table, table_path
 
 
 @dataclass(frozen=True)
@@ -25,13 +23,13 @@ class Arrivals:
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream, its rows dealt out over several batches, to build up a new target."""
-    rows, folder = load_table(spark, data_dir, table), scratch_path(spark, table)
-    rows.withColumn("arrival", F.monotonically_increasing_id() % batches).write.partitionBy("arrival").parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return Arrivals(folder, SCHEMAS[table], max(math.ceil(files / batches), 1)).stream(spark)
-
-
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process the files that no earlier run with this checkpoint has finished, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    """A whole warehouse table as a stream of several batches, to build up a new target.
+
+    A table with enough files is streamed where it lies; one with fewer is first cut into more.
+    """
+    rows, folder = load_table(spark, data_dir, table), table_path(data_dir, table)
+    if len(rows.inputFiles()) < max(batches, 2):
+        folder = scratch_path(spark, table)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return Arrivals(folder, SCHEMAS[table], math.ceil(len(rows.inputFiles()) / batches)).stream(spark)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.frames import stack
+from marketloom.operators.dedupe import once_per_key
+from marketloom.operators.joins import without_keys_in
 from marketloom.operators.keywords import KeywordRules
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.stored import EMPTY_PARTITION, StoredTable, recode_partitions
+from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
-from marketloom.streaming.files import replay, run_available
+from marketloom.streaming.batches import fold_into, for_each_batch
+from marketloom.streaming.files import replay
 
 TOTALS_KEY = ("mark", "pt_ym", "category")
 TOTALS_MEASURES = ("listing_count", "total_qty", "sale_value")
@@ -18,44 +20,36 @@ TOTALS_SCHEMA = "mark string, pt_ym string, category string, listing_count long,
 def ingest_listings(listings: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Append the first row of each id, and every row without an id, to a table by month. Returns it.
 
-    An id may come again at any later time, so there is no watermark: the state store keeps each id,
-    and nothing else of its row. The file sink's log makes a batch visible exactly once.
+    An id may come again at any later time, so no watermark could bound a state store. The target's
+    own id column is the memory instead, read only within the batch's range of ids. Inside its month a
+    batch has a folder of its own, which a repeat of the batch replaces.
     """
-    table = StoredTable(listings.sparkSession, target, ["pt_ym"])
-    table.create_if_absent(listings.schema)
-    has_id = F.isnotnull("listing_id")
-    fresh = listings.where(has_id).dropDuplicates(["listing_id"]).union(listings.where(~has_id))
-    writer = recode_partitions(fresh, table.partition_by, "", EMPTY_PARTITION).writeStream
-    run_available(writer.format("parquet").partitionBy(*table.partition_by).option("path", target), checkpoint)
-    return table.read()
+    table = StoredTable(listings.sparkSession, target, ["pt_ym", "batch"])
+    table.create_if_absent(listings.withColumn("batch", F.lit("")).schema)
 
+    def ingest(batch: DataFrame, name: str) -> None:
+        id_range = batch.agg(F.min("listing_id"), F.max("listing_id")).first()
+        loaded = table.read().where((F.col("batch") != name) & F.col("listing_id").between(*id_range))
+        fresh = without_keys_in(once_per_key(batch, "listing_id"), loaded, ["listing_id"])
+        table.replace_partitions(fresh.withColumn("batch", F.lit(name)))
 
-def keep_keyword_totals(listings: DataFrame, rules: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Keep a table of listings, units and value per platform, month and category current. Returns it.
+    for_each_batch(listings, checkpoint, ingest)
+    return table.read().drop("batch")
 
-    The totals after a batch are those after the batch before plus its own. They alternate between two
-    folders, so a repeated batch finds its starting point intact. Doing this per batch, not in the
-    state store, lets the rules be of any size.
-    """
-    spark, keywords = listings.sparkSession, KeywordRules(rules)
-    table = StoredTable(spark, target)
-    table.create_if_absent(TOTALS_SCHEMA)
 
-    def totals_after(batch_id: int) -> StoredTable:
-        return StoredTable(spark, f"{checkpoint}/totals/{batch_id % 2}")
+def keep_keyword_totals(listings: DataFrame, rules: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Keep a table of listings, units and value per platform, month and category current. Returns it."""
+    keywords, table = KeywordRules(rules), StoredTable(listings.sparkSession, target)
+    table.create_if_absent(TOTALS_SCHEMA)
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def add(totals: DataFrame, batch: DataFrame) -> DataFrame:
         terms = keywords.categorize(batch, "goods_name").selectExpr(
             *TOTALS_KEY, "1L AS listing_count", "month_qty AS total_qty", "price * month_qty AS sale_value"
         )
-        if batch_id > 0:
-            terms = stack([terms, totals_after(batch_id - 1).read()])
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS_MEASURES]
-        totals_after(batch_id).replace(terms.groupBy(*TOTALS_KEY).agg(*sums))
-        table.replace(totals_after(batch_id).read())
+        return totals.unionByName(terms).groupBy(*TOTALS_KEY).agg(*sums)
 
-    needed = listings.select("mark", "pt_ym", "goods_name", "price", "month_qty")
-    run_available(needed.writeStream.foreachBatch(add), checkpoint)
+    fold_into(table, listings.select("mark", "pt_ym", "goods_name", "price", "month_qty"), checkpoint, add)
     return table.read()
 
 

@@ -9,7 +9,8 @@ from marketloom.operators.compare import compare_totals
 from marketloom.plans.vocabulary import sale_amount
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
-from marketloom.streaming.files import replay, run_available
+from marketloom.streaming.batches import for_each_batch
+from marketloom.streaming.files import replay
 
 
 def keep_month_comparison(source: DataFrame, replica: DataFrame, target: str, checkpoint: str) -> DataFrame:
@@ -23,7 +24,7 @@ def keep_month_comparison(source: DataFrame, replica: DataFrame, target: str, ch
     compared = compared.drop("count_diff", "source_amount", "target_amount")
     table = StoredTable(source.sparkSession, target)
     table.create_if_absent(compared.schema)
-    run_available(compared.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)), checkpoint)
+    for_each_batch(compared, checkpoint, lambda rows, _: table.replace(rows), output_mode="complete")
     return table.read()
 
 

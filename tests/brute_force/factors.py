@@ -96,7 +96,8 @@ def compared_factors(data_dir, markers, earlier_days):
             continue
         for marker, stand_in in zip(markers, ("§now", "§then"), strict=True):
             text = re.sub(f"{re.escape(name)} ?{marker}", stand_in, text)
-        formula = Formula("".join(character for character in text.replace("−", "-") if not 0x4E00 <= ord(character) <= 0x9FA5))
+        text = "".join(character for character in text if not 0x4E00 <= ord(character) <= 0x9FA5)
+        formula = Formula(text.replace("−", "-"))
         if formula.tree is None or formula.names - {"§now", "§then"}:
             continue
         days = {ymd: round(value, 10) for ymd, value in values.get(name, {}).items()}

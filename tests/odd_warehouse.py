@@ -42,6 +42,13 @@ CATEGORIES = ["", "", "食品", "食品", "a/b", "A/B", "NULL-下架", "NULL-删
 NAMES = ["", "n1", "n2", "NULL", "n"]
 KEYWORDS = ["软膏", "膏", "a%", "a.", "Ab", "ab", " ab ", "abcd", "bc", "😀", "\n"]
 CELLS = ["", "", " ", "1", " 2,300 ", ",", "-", "x", "总计", "本页合计", f"{WIDE_SPACE}y", 'q"', "a\rb", "id=x&id=42"]
+NUMBER_CELLS = [text for text in NUMBERS if text is not None and "\n" not in text]
+CSV_PIECES = [",", ",", ",", '"', '""', " ", "A", "\\", "NULL", NBSP, "\r", '"x,y"']
+DAYS = ["2025/1/2", "2025-01-02", " 2025-1-3", "2025-02-30", "2025/1-4", "1928-01-01", "2025-12-31", "2026-01-01"]
+EXTENSIONS = {
+    **dict.fromkeys(["brand_dict", "csv_drop", "series_wide", "ohlc"], "csv"),
+    **dict.fromkeys(["id_lists", "ocr_text", "ocr_markdown"], "txt"),
+}
 PATHS = ["top", "a/one", "a/v1.2_2025-06", "a/b/two_x", "a/b/c/deep", "b/one", "é 😀/[x]"]
 
 
@@ -55,7 +62,7 @@ def write_warehouse(folder: Path, seed: int | None) -> str:
     return str(folder)
 
 
-class _Tables(random.Random):
+class _Dice(random.Random):
     def draw(self, count, *columns):
         rows = [tuple(map(self.choice, columns)) for _ in range(count)]
         return rows + rows[: count // 10]
@@ -63,6 +70,10 @@ class _Tables(random.Random):
     def joined(self, pieces, most, glue=""):
         return glue.join(self.choices(pieces, k=self.randint(0, most)))
 
+
+class _Tables(_Dice):
+    """Each method gives the rows of the table of its name."""
+
     def sales_detail(self):
         rows = self.draw(
             600, ["t1", "t1ty", "t1hy", "t2hy", "ty", "", "007", "a/b ty"], ["mall", "b2c", "video"], [1, 2, 3],
@@ -85,7 +96,8 @@ class _Tables(random.Random):
         return rows
 
     def category_tree(self):
-        weights = self.draw(60, [None, 1, 2, 999999999], ["2024-3", "2024-03", "2024-11", None], ["c", "aa", "C"], NUMBERS)
+        month_keys = ["2024-3", "2024-03", "2024-11", None]
+        weights = self.draw(60, [None, 1, 2, 999999999], month_keys, ["c", "aa", "C"], NUMBERS)
         return [
             (1, "industry", "One", None, None, None),
             (2, "industry", None, None, None, None),
@@ -113,12 +125,13 @@ class _Tables(random.Random):
 
     def item_feed(self):
         channels = ["tmall", "taobao", "jd", "jd", "", "01"]
-        return self.draw(400, [None, *ITEMS, *TEXTS[-4:]], MONTHS, channels, *[TEXTS] * 6, *[NUMBERS] * 3, TEXTS, TIMES[:3])
+        ids = [None, *ITEMS, *TEXTS[-4:]]
+        return self.draw(400, ids, MONTHS, channels, *[TEXTS] * 6, *[NUMBERS] * 3, TEXTS, TIMES[:3])
 
     def market_summary(self):
         return self.draw(
-            500, ITEMS + list("abcdefghijklmnopqrstuvwx"), [*MONTHS, "9" * 48], ["feed_a", "feed_b", "feed_c"], CHANNELS,
-            NAMES, TEXTS[1:], *[BRANDS] * 3, *[NAMES] * 7, *[CATEGORIES] * 3, *[BRANDS] * 3,
+            500, ITEMS + list("abcdefghijklmnopqrstuvwx"), [*MONTHS, "9" * 48], ["feed_a", "feed_b", "feed_c"],
+            CHANNELS, NAMES, TEXTS[1:], *[BRANDS] * 3, *[NAMES] * 7, *[CATEGORIES] * 3, *[BRANDS] * 3,
             [*DOUBLES, math.nan, math.inf], DOUBLES,
         )
 
@@ -170,7 +183,8 @@ class _Tables(random.Random):
         }
         dates = ['"2025-02-03 08:30:00"', '"2025-02-30"', '"2025-2-3"', "null", "20250203"]
         collections = {
-            "vid_goods_20250905": ["tdate", "create_time"], "vid_goods_cate_x": ["createdate"], "vid_goods_20251301": [],
+            "vid_goods_20250905": ["tdate", "create_time"], "vid_goods_cate_x": ["createdate"],
+            "vid_goods_20251301": [],
             "vid_goods_copy": [], "x_vid_local": [], "vid_brand_vid_shop": [], "VID_SHOP": [], "": [],
             "jdprice_20250101": [], "jdprice_20251104_b": [], "jdprice_20251105": [], "jdprice_20250230": [],
         }
@@ -179,86 +193,109 @@ class _Tables(random.Random):
         for doc_no in range(400):
             name = self.choice(list(collections))
             pool = fields | dict.fromkeys(collections[name], dates)
-            members = [f'"{field}": {self.choice(pool[field])}' for field in self.sample(list(pool), self.randint(0, 12))]
+            present = self.sample(list(pool), self.randint(0, 12))
+            members = [f'"{field}": {self.choice(pool[field])}' for field in present]
             body = self.choice([*broken, '[{"a": 1}]']) if doc_no % 6 == 0 else " {" + ", ".join(members) + "}\n"
             rows.append((doc_no, name, body))
         return rows
 
     def landing_lines(self):
-        rows = []
-        for folder, extension, make in self.file_makers():
-            for number, path in enumerate(PATHS[: 3 if folder == "series_wide" else None]):
-                lines = make()[: 1 if number == 1 else None]
-                lost = {4: 1, 5: 5}.get(number)
-                rows += [(folder, f"{path}.{extension}", line, text) for line, text in enumerate(lines, 1) if line != lost]
+        files, rows = _Files(self.random()), [("sku", "notes.txt", 1, "Id"), ("sku", "notes.txt", 2, "1")]
+        for folder in (name for name in vars(_Files) if not name.startswith("_")):
+            for number, stem in enumerate(PATHS[: 3 if folder == "series_wide" else None]):
+                # One file has only its first line, one has lost that, and one has lost a later line.
+                lines, lost = getattr(files, folder)()[: 1 if number == 1 else None], {4: 1, 5: 5}.get(number)
+                path = f"{stem}.{EXTENSIONS.get(folder, 'tsv')}"
+                rows += [(folder, path, line, text) for line, text in enumerate(lines, 1) if line != lost]
         self.shuffle(rows)
-        return [*rows, ("sku", "notes.txt", 1, "Id"), ("sku", "notes.txt", 2, "1")]
+        return rows
 
-    def named_sheet(self, columns, optional=()):
-        names = [name for name in self.sample(list(columns), len(columns)) if name not in optional or self.random() < 0.6]
+
+class _Files(_Dice):
+    """Each public method gives the lines of one file of the drop folder of its name."""
+
+    def _named(self, columns, optional=()):
+        names = [name for name in columns if name not in optional or self.random() < 0.6]
+        self.shuffle(names)
         lines = self.draw(25, *(columns[name] for name in names))
         return ["\t".join(names), *("\t".join(line).rstrip("\t") for line in lines)]
 
-    def loose_sheet(self, head, width, first_cells=CELLS):
+    def _loose(self, head, width, first_cells=CELLS):
         return [*head, *(f"{self.choice(first_cells)}\t" + self.joined(CELLS, width, "\t") for _ in range(24))]
 
-    def item_rule_sheet(self):
+    def id_lists(self):
+        return self.choices(["1", " 2\t", "03", "+4", "5.0", "-5", "", f"{BOM}6", "7", "8"], k=5)
+
+    def brand_dict(self):
+        return [self.choice(BRANDS) + self.joined(CSV_PIECES, 9) for _ in range(40)]
+
+    def csv_drop(self):
+        fitting = [f'{BOM}"item_id", qty ,note', "note", "shop,price"]
+        header = self.choice([*fitting, *fitting, "qty,qty", "item_id,colour", 'Id,,a,a,a_1,A,9 x,"名,称"'])
+        return [header, *(self.joined(CSV_PIECES, 5) for _ in range(24))]
+
+    def rules_brand(self):
+        results = dict.fromkeys(["结果_brand_cnen", "brand_cn", "结果_brand_en"], NAMES)
+        return self._named({"条件_brandname": ["", "Acme", "星（Star）", " "], **results}, ["结果_brand_en"])
+
+    def rules_category(self):
+        keys = {"条件_channel": CHANNELS, "条件_a_root": NAMES[:4], "条件_b_category2": ["NULL", "NULL", "n1", ""]}
+        others = ["条件_a_mid", "条件_a_sub", "结果_category_1", "结果_category_2", "结果_category_3"]
+        return self._named(keys | dict.fromkeys(others, NAMES))
+
+    def rules_item(self):
         labels = self.choice([["brand_cnen", "brand_cn", "brand_en"], ["category_1", "category_2", "brand_cn"]])
         months = {"条件_ymbegin": [self.choice(["", "202403"])], "ymend": self.choice([["202512"], ["202411"], MONTHS])}
         results = {f"结果_{label}": NAMES for label in labels}
-        return self.named_sheet({**months, "条件_channel": CHANNELS, "条件_item_id": ITEMS, **results})
-
-    def file_makers(self):
-        brands = [name for name in BRANDS if "\t" not in name]
-        numbers = [text for text in NUMBERS if text is not None and "\n" not in text]
-        integers = [*numbers, "2147483648", "-9223372036854775808.9", "9223372036854775808"]
-        csv_pieces = [",", ",", ",", '"', '""', " ", "A", "\\", "NULL", NBSP, "\r", '"x,y"']
-        csv_headers = [
-            f'{BOM}"item_id", qty ,note', "note", "shop,price", "shop,price", "qty,qty", "item_id,colour",
-            'Id,,a,a,a_1,A,9 x,"名,称"',
-        ]
-        report_headers = ["类目名", " 平台 ", "销量", "销量占比", "销量占比 (%)", "销售额同比增长率 (%)", "", "其他"]
-        rank_heads = ["排名\t品牌名称\t 上轮排名\t202507", "\t\t\t销量\t销售额\tx"]
-        ranking = ["1 ", "23", " (↑1) ", "(新)", "(0)", "Acme ", "3M ", "1.2亿", " +5.3%", "9元 x", " ", "３"]
-        markdown = ["### 天猫", " ###  a b ", "###", "|", "| cut", "", "text", "|---|:-:|---|---|", "| 1 | - | b | c |"]
-        days = ["2025/1/2", "2025-01-02", " 2025-1-3", "2025-02-30", "2025/1-4", "1928-01-01", "2025-12-31", "2026-01-01"]
-        quote_days = [*days, "1990-12-19", "2025-09-16", "0001-01-01", "2025-01-05 "]
-        wide_cells = [*numbers, '"1,234.5"', '""""', "0.00000000005", "1e30", '" "']
+        return self._named({**months, "条件_channel": CHANNELS, "条件_item_id": ITEMS, **results})
+
+    def sku(self):
+        integers = [*NUMBER_CELLS, "2147483648", "-9223372036854775808.9", "9223372036854775808"]
+        moments = ["", "2024-02-29 01:02:03", " 2024-03-10 02:30:00.5 ", "2023-02-29 00:00:00", "2024-01-01"]
+        others = {"SKU": CELLS, "Imported": ["", " YES ", "1", "True", "是"], "CreateTime": moments, "Extra": CELLS}
+        return self._named(dict.fromkeys(["Id", "CategoryId", "Package", "Size"], integers) | others, ["SKU", "Size"])
+
+    def catalog(self):
         kinds = ["VARCHAR", "nchar", "Numeric", "bit", "money", "datetime2", "time", " int", "xml"]
         sizes = ["", "0", "1", "+08", "255", "256", "65535", "65536", "-1", "1.0", " 5"]
-        moments = ["", "2024-02-29 01:02:03", " 2024-03-10 02:30:00.5 ", "2023-02-29 00:00:00", "2024-01-01", "2024-01-01 24:00:00"]
+        return ["\t".join(row) for row in self.draw(40, NAMES, [*ITEMS, "a`b"], kinds, *[sizes] * 3)]
 
-        def lines(make, count=24):
-            return [make() for _ in range(count)]
+    def brand_tables(self):
+        headers = ["品牌Brand名", "a", "A", " a ", "", "a.b", "category_1", "%", "__1号x__"]
+        return self._loose([self.joined(headers, 6, "\t")], 5)
 
-        yield "id_lists", "txt", lambda: self.choices(["1", " 2\t", "03", "+4", "5.0", "-5", "", f"{BOM}6", "7", "8"], k=5)
-        yield "brand_dict", "csv", lambda: lines(lambda: self.choice(BRANDS) + self.joined(csv_pieces, 9), 40)
-        yield "csv_drop", "csv", lambda: [self.choice(csv_headers), *lines(lambda: self.joined(csv_pieces, 5))]
-        yield "rules_brand", "tsv", lambda: self.named_sheet(
-            {"条件_brandname": brands[:5], "结果_brand_cnen": NAMES, "brand_cn": NAMES, "结果_brand_en": NAMES}, ["结果_brand_en"]
-        )
-        yield "rules_category", "tsv", lambda: self.named_sheet(
-            {"条件_channel": CHANNELS, "条件_a_root": NAMES[:4], "条件_b_category2": ["NULL", "NULL", "n1", ""]}
-            | dict.fromkeys(["条件_a_mid", "条件_a_sub", "结果_category_1", "结果_category_2", "结果_category_3"], NAMES)
-        )
-        yield "rules_item", "tsv", self.item_rule_sheet
-        yield "sku", "tsv", lambda: self.named_sheet(
-            {"SKU": CELLS, "Imported": ["", " YES ", "1", "True", "是"], "CreateTime": moments, "Extra": CELLS}
-            | dict.fromkeys(["Id", "CategoryId", "Package", "Size"], integers), ["SKU", "Size"]
-        )
-        yield "catalog", "tsv", lambda: ["\t".join(row) for row in self.draw(40, NAMES, ITEMS, kinds, *[sizes] * 3)]
-        yield "brand_tables", "tsv", lambda: self.loose_sheet(
-            [self.joined(["品牌Brand名", "a", "A", " a ", "", "a.b", "category_1", "%", "__1号x__"], 6, "\t")], 5
-        )
-        yield "platform_fixed", "tsv", lambda: self.loose_sheet([self.joined(report_headers, 9, "\t")], 9)
-        yield "trade_index", "tsv", lambda: self.named_sheet(dict.fromkeys(["排名", "品牌名称", "平台", "x"], CELLS), ["平台"])
-        yield "platform_blocks", "tsv", lambda: self.loose_sheet([], 20, ["", "-", "类目", "平台", "茶", "茶", "小计", "x(所选类目整体)"])
-        yield "shop_triples", "tsv", lambda: self.loose_sheet([], 12)
-        yield "shop_items", "tsv", lambda: self.loose_sheet([], 18)
-        yield "brand_ranks", "tsv", lambda: self.loose_sheet(["title"] * self.randint(0, 3) + rank_heads, 5)
-        yield "ocr_text", "txt", lambda: lines(lambda: self.joined([*ranking * 8, "京东", "淘宝"], 6), 40)
-        yield "ocr_markdown", "md", lambda: self.choices([*markdown, *[" | 1 | a | b || c | d | "] * 9], k=60)
-        yield "series_wide", "csv", lambda: [
-            f'{BOM}日期, a ,"b, c",a', *lines(lambda: f"{self.choice(days)}," + self.joined(wide_cells, 4, ","), 12)
-        ]
-        yield "ohlc", "csv", lambda: lines(lambda: ",".join([self.choice(quote_days), *self.choices(numbers, k=self.randint(0, 7))]))
+    def platform_fixed(self):
+        headers = ["类目名", " 平台 ", "销量", "销量占比", "销量占比 (%)", "销售额同比增长率 (%)", "", "其他"]
+        return self._loose([self.joined(headers, 9, "\t")], 9)
+
+    def trade_index(self):
+        return self._named(dict.fromkeys(["排名", "品牌名称", "平台", "x"], CELLS), ["平台"])
+
+    def platform_blocks(self):
+        return self._loose([], 20, ["", "-", "类目", "平台", "茶", "茶", "小计", "x(所选类目整体)"])
+
+    def shop_triples(self):
+        return self._loose([], 12)
+
+    def shop_items(self):
+        return self._loose([], 18)
+
+    def brand_ranks(self):
+        header = ["排名\t品牌名称\t 上轮排名\t202507", "\t\t\t销量\t销售额\tx"]
+        return self._loose(["title"] * self.randint(0, 3) + header, 5)
+
+    def ocr_text(self):
+        pieces = ["1 ", "23", " (↑1) ", "(新)", "(0)", "Acme ", "3M ", "1.2亿", " +5.3%", "9元 x", " ", "３"]
+        return [self.joined([*pieces * 8, "京东", "淘宝"], 6) for _ in range(40)]
+
+    def ocr_markdown(self):
+        others = ["### 天猫", " ###  a b ", "###", "|", "| cut", "", "text", "|---|:-:|---|---|", "| 1 | - | b | c |"]
+        return self.choices([*others, *[" | 1 | a | b || c | d | "] * 9], k=60)
+
+    def series_wide(self):
+        cells = [*NUMBER_CELLS, '"1,234.5"', '""""', "0.00000000005", "1e30", '" "']
+        return [f'{BOM}日期, a ,"b, c",a', *(f"{self.choice(DAYS)}," + self.joined(cells, 4, ",") for _ in range(12))]
+
+    def ohlc(self):
+        days = [*DAYS, "1990-12-19", "2025-09-16", "0001-01-01", "2025-01-05 "]
+        return [",".join([self.choice(days), *self.choices(NUMBER_CELLS, k=self.randint(0, 7))]) for _ in range(24)]

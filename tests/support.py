@@ -1,17 +1,22 @@
 """Building small tables and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import zip_longest
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from marketloom.operators.frames import literal_frame
+from marketloom.sources.scratch import materialize
+from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import SCHEMAS
 
 # In these tables '' means missing, so that is what a text column defaults to.
@@ -53,6 +58,31 @@ def values(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows(frame, column)]
 
 
+def report(folder: str) -> list[dict[str, str]]:
+    """The records of a CSV report as Python's own reader sees them, in file order."""
+    records = []
+    for path in sorted(Path(folder).rglob("part-*.csv")):
+        with path.open(encoding="utf-8", newline="") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def files_in(folder: str) -> set[str]:
+    """The data files below a folder. Their names are random, so equal sets mean untouched files."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
+def stored(frame: DataFrame, path: str, *partition_by: str) -> str:
+    StoredTable(frame.sparkSession, path, partition_by).replace(frame)
+    return path
+
+
+def failing(frame: DataFrame, column: str, where: str) -> DataFrame:
+    """A frame that raises an error in the task that reads ``column`` of a row for which ``where`` holds."""
+    broken = F.when(F.expr(where), F.raise_error("made-up failure")).otherwise(F.col(column))
+    return materialize(frame).withColumn(column, broken)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):
     """Change session settings for the length of a block."""
@@ -96,7 +126,7 @@ def _assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _column_types(result: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in result.schema]
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in result.schema]
 
 
 def _sorted_table(result: pa.Table) -> pa.Table:
