@@ -87,6 +87,11 @@ def character_grams(text: ColumnOrName, length: int) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{length}}}))."), 1)
 
 
+def digest(text: ColumnOrName) -> Column:
+    """Sixteen bytes that stand for a text where carrying all of it on every row would cost too much."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def bracketed_list(elements: ColumnOrName) -> Column:
     """The non-null elements of an array as ``[a, b]``."""
     return F.concat(F.lit("["), F.array_join(elements, ", "), F.lit("]"))

@@ -8,7 +8,7 @@ whole numbers: their sums, and so the predictions, do not depend on the order of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.text import character_grams, compact_key
+from marketloom.functions.text import character_grams, compact_key, digest
 from marketloom.operators.joins import lookup_join
 
 GRAM_LENGTHS = (2, 3, 4)
@@ -37,9 +37,12 @@ def train(examples: DataFrame) -> DataFrame:
 
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``label`` with the most votes for each row's ``text``; null only if the model is empty."""
-    grams = rows.select("text").distinct().select("text", _grams("text"))
-    scores = lookup_join(grams, model, ["gram"], "inner").groupBy("text", "label").agg(F.sum("weight").alias("score"))
-    return lookup_join(rows, scores.groupBy("text").agg(_winner("score").alias("label")), ["text"])
+    rows = rows.withColumn("_digest", digest("text"))
+    grams = rows.select("_digest", "text").distinct().select("_digest", _grams("text"))
+    votes = lookup_join(grams, model, ["gram"], "inner")
+    scores = votes.groupBy("_digest", "label").agg(F.sum("weight").alias("score"))
+    winners = scores.groupBy("_digest").agg(_winner("score").alias("label"))
+    return lookup_join(rows, winners, ["_digest"]).drop("_digest")
 
 
 def _grams(text: str) -> Column:

@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.execution import task_count
+
+MAX_SALTS = 256
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table on equal keys; null keys match nothing.
@@ -14,12 +18,24 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     straight from a shuffle, which a table that was just grouped by the same key does not. Comparing
     the keys as one struct gives the table that shuffle.
     """
-    common = rows.select(*on).union(table.select(*on)).schema
-    key = F.struct(*(F.col(part.name).cast(part.dataType) for part in common))
+    key = F.struct(*_in_common_types(rows, table, on))
     keyed = table.dropna(subset=list(on)).withColumn("_lookup_key", key).drop(*on)
     return rows.join(keyed, key == F.col("_lookup_key"), how).drop("_lookup_key")
 
 
+def fan_out_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join in which a key may have many partners in the much smaller ``table``.
+
+    Spark judges skew by the size of the input, and so misses a key whose output explodes. Here the
+    rows of every key are salted by the column ``spread_by``, and the table is repeated for each salt.
+    """
+    tasks = task_count(rows.sparkSession)
+    salts = min(tasks, MAX_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)).repartition(tasks, *on, "_salt")
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [*on, "_salt"]).drop("_salt")
+
+
 def with_keys_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, which are reduced to their distinct keys first."""
     return lookup_join(rows, others.select(*on).distinct(), on, "left_semi")
@@ -35,3 +51,10 @@ def upserted(rows: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFram
     if kept := [name for name in rows.columns if name not in changes.columns]:
         changes = lookup_join(changes, rows.select(*on, *kept), on)
     return without_keys_in(rows, changes, on).unionByName(changes, allowMissingColumns=True)
+
+
+def _in_common_types(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Sequence[Column | str]:
+    if all(left.schema[name].dataType == right.schema[name].dataType for name in names):
+        return names
+    widened = left.select(*names).union(right.select(*names)).schema
+    return [F.col(field.name).cast(field.dataType) for field in widened]

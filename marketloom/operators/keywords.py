@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import ColumnOrName, as_column
-from marketloom.functions.text import character_grams
+from marketloom.functions.text import character_grams, digest
 from marketloom.operators.joins import lookup_join
 
 MAX_BROADCAST_BYTES = 16 << 20
@@ -41,10 +41,10 @@ class KeywordRules:
         """Add ``categories``: the distinct categories of each row's text, an empty array for none."""
         if self._scan is not None:
             return rows.withColumn("categories", self._scan(text))
-        rows = rows.withColumn("_text", as_column(text))
-        found = _join_on_anchors(rows.select("_text").distinct(), self._rules)
-        none = F.array().cast("array<string>")
-        return lookup_join(rows, found, ["_text"]).withColumn("categories", F.nvl("categories", none)).drop("_text")
+        rows = rows.withColumn("_digest", digest(text))
+        found = _join_on_anchors(rows.select("_digest", as_column(text).alias("_text")).distinct(), self._rules)
+        categories = F.coalesce("categories", F.array().cast("array<string>"))
+        return lookup_join(rows, found, ["_digest"]).withColumn("categories", categories).drop("_digest")
 
     def categorize(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
         """One row per input row and ``category`` that its text has."""
@@ -94,7 +94,9 @@ def _join_on_anchors(texts: DataFrame, rules: DataFrame) -> DataFrame:
     grams = [character_grams("_text", length) for length in range(1, ANCHOR_LENGTH + 1)]
     anchors = texts.withColumn("_anchor", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *grams))))
     return (
-        anchors.join(anchored, "_anchor")
+        anchors.drop("_text")
+        .join(anchored, "_anchor")
+        .join(texts, "_digest")
         .where(F.contains("_text", first) & F.contains("_text", second))
         .groupBy("_text")
         .agg(F.array_sort(F.collect_set("category")).alias("categories"))

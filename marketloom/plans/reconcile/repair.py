@@ -30,8 +30,9 @@ def repair_slices(source: DataFrame, path: str, slice_list: str, *, flag: str |
     listed.replace(_bad_slices(source, stored))
     bad = listed.read()
     if months := [month for (month,) in bad.select("pt_ym").distinct().collect()]:
-        kept = without_keys_in(stored.where(F.col("pt_ym").isin(months)), bad, SLICE)
-        fresh = with_keys_in(columns_for(target, filed_by_month(source)), bad, SLICE)
+        in_bad_month = F.col("pt_ym").isin(months)
+        kept = without_keys_in(stored.where(in_bad_month), bad, SLICE)
+        fresh = with_keys_in(columns_for(target, filed_by_month(source)).where(in_bad_month), bad, SLICE)
         if flag is not None:
             fresh = fresh.withColumn(flag, F.lit(True))
         target.replace_partitions(stack([kept, fresh]), [(month,) for month in months], evolve=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketloom.execution import in_parallel
 from marketloom.functions.numbers import round_half_ceiling
 from marketloom.operators.formulas import evaluated
-from marketloom.operators.joins import lookup_join, with_keys_in
+from marketloom.operators.joins import fan_out_join, with_keys_in
 from marketloom.operators.series import (
     carried_forward,
     dated_values,
@@ -102,7 +102,7 @@ def _operand_values(factors: DataFrame, values: DataFrame) -> DataFrame:
     operands = factors.select(
         "title_en", F.size("operands").alias("slots"), F.posexplode("operands").alias("slot", "indicator_name")
     )
-    return lookup_join(values, operands, ["indicator_name"], "inner").repartition("title_en")
+    return fan_out_join(values, operands, ["indicator_name"], "day").repartition("title_en")
 
 
 def _as_inputs(factors: DataFrame, operand_values: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def _compared_with(with_earlier: Callable[[DataFrame], DataFrame]) -> Callable[[
         inputs = F.array(F.round("value", DECIMAL_PLACES), F.round("earlier.value", DECIMAL_PLACES))
         pairs = with_earlier(values).where(F.isnotnull("earlier")).withColumn("inputs", inputs)
         by_indicator = factors.withColumn("indicator_name", F.get("operands", 0))
-        return lookup_join(pairs, by_indicator, ["indicator_name"], "inner")
+        return fan_out_join(pairs, by_indicator, ["indicator_name"], "day")
 
     return gather
 

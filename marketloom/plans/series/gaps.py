@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketloom.execution import in_parallel
 from marketloom.operators.series import carried_forward, daily_values, dated_values, or_missing, with_previous
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
+from marketloom.sources.scratch import safety_copy, scratch_path
 from marketloom.sources.stored import StoredTable, working_copy
 from marketloom.sources.warehouse import load_table
 
@@ -23,9 +23,9 @@ def fill_stored_series(spark: SparkSession, path: str, report: str) -> DataFrame
     """Forward-fill a stored series and report the filled days per indicator. Returns :func:`forward_filled`."""
     table = StoredTable(spark, path)
     series = table.read()
-    filled = materialize(forward_filled(series))
-    counts = filled.groupBy("indicator_name").agg(F.count_if("was_filled").alias("filled_days"))
-    in_parallel(spark, lambda: table.update(filled.select(*series.columns)), lambda: write_csv(counts, report))
+    with safety_copy(forward_filled(series)) as filled:
+        counts = filled.groupBy("indicator_name").agg(F.count_if("was_filled").alias("filled_days"))
+        in_parallel(spark, lambda: table.replace(filled.select(*series.columns)), lambda: write_csv(counts, report))
     return filled
 
 

@@ -24,8 +24,10 @@ RANK = r"^(\d+)"
 RANK_CHANGE = r"\(([0↑↓+-]\d*)\)"
 AMOUNT = r"([\d.]+[万亿千百元]+)"
 GROWTH = r"([+-]?[\d.]+%)"
-RANK_WITH_CHANGE = r"\d+\s*\([^)]*\)\s*"
-BRAND = RANK_WITH_CHANGE + r"(\D+?)\s*[\d.]+"
+BRAND = r"\d+\s*\([^)]*\)\s*(\D+?)\s*[\d.]+"
+# What is cut from a line in which BRAND finds nothing, to leave the brand.
+BEFORE_BRAND = r"^\d+\s*\([^)]*\)\s*"
+AFTER_BRAND = r"[\d.]+[万亿千百元]+.*$"
 
 SECTION_MARK = "### "
 TABLE_HEAD_LINES = 2
@@ -47,7 +49,7 @@ def ranking_rows(files: DataFrame) -> DataFrame:
     def part(pattern: str) -> Column:
         return F.regexp_extract(text, pattern, 1)
 
-    remainder = F.regexp_replace(F.regexp_replace(text, f"^{RANK_WITH_CHANGE}", ""), f"(?d){AMOUNT}.*$", "")
+    remainder = F.regexp_replace(F.regexp_replace(text, BEFORE_BRAND, ""), f"(?s){AFTER_BRAND}", "")
     rows = with_computed(candidates, brand=trimmed(F.coalesce(non_empty(part(BRAND)), remainder)), amount=part(AMOUNT))
     return rows.where("brand != '' OR amount != ''").select(
         *LINE,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import among, mapped
 from marketloom.functions.dates import in_month_range, quarter_of_month, utc_month, year_of_month
 from marketloom.functions.numbers import double_or_zero
-from marketloom.functions.text import or_empty
+from marketloom.operators.joins import without_keys_in
 from marketloom.plans.vocabulary import (
     BRAND_LABELS,
     CATEGORY_LABELS,
@@ -21,6 +21,7 @@ from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import append_to
 from marketloom.sources.warehouse import load_table
 
+ITEM_MONTH = ["pt_ym", "goods_id"]
 MALL_CHANNELS = {"tmall": TMALL, "taobao": TAOBAO}
 # Stored blank: the labels, which analysts give later, and the columns of the third feed.
 BLANK_COLUMNS = (*CATEGORY_LABELS, *BRAND_LABELS, "c_brand", "c_category", "c_subname")
@@ -44,20 +45,18 @@ def paired_summary(feed: DataFrame, detail: DataFrame) -> DataFrame:
         double_or_zero("price_text").alias("price"),
     )
     crawled = _crawled_items(detail).select(
-        "pt_ym",
-        "goods_id",
+        *ITEM_MONTH,
         F.lit("feed_b").alias("origin"),
         "detail_id",
         F.when(F.col("amount") == 0, sale_amount()).otherwise(F.col("amount")).cast("double").alias("b_value"),
         mall_platform().alias("b_platform"),
     )
-    return bought.join(crawled, ["pt_ym", "goods_id"], "left").select(
-        *bought.columns,
-        F.coalesce("origin", F.lit("feed_a")).alias("origin"),
-        "detail_id",
-        F.nvl2("origin", "b_value", F.lit(0.0)).alias("b_value"),
-        or_empty("b_platform").alias("b_platform"),
+    # Spark can split a hot item on either side of an inner join, but not on the right of a left join.
+    paired = bought.join(crawled, ITEM_MONTH)
+    unpaired = without_keys_in(bought, crawled, ITEM_MONTH).withColumns(
+        {"origin": F.lit("feed_a"), "detail_id": F.lit(None), "b_value": F.lit(0.0), "b_platform": F.lit("")}
     )
+    return unpaired.unionByName(paired)
 
 
 def build_summary(
@@ -72,12 +71,12 @@ def build_summary(
 
 def item_overlap(feed: DataFrame, detail: DataFrame) -> DataFrame:
     """Per month, how many items both sources have and how many only one has."""
-    bought = feed.where(F.col("goods_id") != "").select("pt_ym", "goods_id", F.lit(True).alias("is_bought"))
-    crawled = _crawled_items(detail).select("pt_ym", "goods_id", F.lit(False).alias("is_bought"))
+    bought = feed.where(F.col("goods_id") != "").select(*ITEM_MONTH, F.lit(True).alias("is_bought"))
+    crawled = _crawled_items(detail).select(*ITEM_MONTH, F.lit(False).alias("is_bought"))
     in_feed, in_crawl = F.col("in_feed"), F.col("in_crawl")
     return (
         bought.unionByName(crawled)
-        .groupBy("pt_ym", "goods_id")
+        .groupBy(*ITEM_MONTH)
         .agg(F.bool_or("is_bought").alias("in_feed"), F.bool_or(~F.col("is_bought")).alias("in_crawl"))
         .groupBy(F.col("pt_ym").alias("ym"))
         .agg(

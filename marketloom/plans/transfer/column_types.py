@@ -21,16 +21,24 @@ MAX_TABLE_COLUMNS = 4096
 
 @dataclass(frozen=True)
 class TypeMap:
-    """Target types by source type; a key lists source types in lower case, separated by spaces.
+    """Target types by source type; a key is one source type or several, in lower case.
 
     A target type is fixed text, or an expression over the catalog's length, precision and scale.
     """
 
-    types: Mapping[str, str | Callable[[], Column]]
+    types: Mapping[str | tuple[str, ...], str | Callable[[], Column]]
     otherwise: str
     quote: str = "`"
     table_options: str = ""
 
+    def target_type(self) -> Column:
+        """The target type of a catalog line whose ``data_type`` is in lower case."""
+        cases = []
+        for sources, target in self.types.items():
+            names = [sources] if isinstance(sources, str) else list(sources)
+            cases.append((F.col("data_type").isin(names), target() if callable(target) else target))
+        return first_case(cases, self.otherwise)
+
 
 def _sized(name: str, limit: int, otherwise: str) -> Callable[[], Column]:
     def target_type() -> Column:
@@ -56,22 +64,30 @@ def _same_name() -> Column:
 # The type of each target database that holds the values of a source type.
 SQL_SERVER_TO_MYSQL = TypeMap(
     {
-        "varchar nvarchar": _sized("VARCHAR", 65535, "TEXT"),
-        "char nchar": _sized("CHAR", 255, "CHAR"),
-        "decimal numeric": _scaled("DECIMAL", "DECIMAL"),
-        "int bigint smallint tinyint float datetime date time timestamp binary varbinary": _same_name,
+        ("varchar", "nvarchar"): _sized("VARCHAR", 65535, "TEXT"),
+        ("char", "nchar"): _sized("CHAR", 255, "CHAR"),
+        ("decimal", "numeric"): _scaled("DECIMAL", "DECIMAL"),
+        ("int", "bigint", "smallint", "tinyint", "float"): _same_name,
+        ("datetime", "date", "time", "timestamp"): _same_name,
+        ("binary", "varbinary"): _same_name,
         "bit": "BOOLEAN",
         "real": "FLOAT",
         "money": "DECIMAL(19,4)",
         "smallmoney": "DECIMAL(10,4)",
-        "datetime2 smalldatetime": "DATETIME",
+        ("datetime2", "smalldatetime"): "DATETIME",
         "image": "LONGBLOB",
         "uniqueidentifier": "VARCHAR(36)",
     },
     otherwise="TEXT",
 )
 SQL_SERVER_TO_CLICKHOUSE = TypeMap(
-    {"bit": "UInt8", "int": "Int32", "bigint": "Int64", "decimal float": "Float64", "datetime": "DateTime"},
+    {
+        "bit": "UInt8",
+        "int": "Int32",
+        "bigint": "Int64",
+        ("decimal", "float"): "Float64",
+        "datetime": "DateTime",
+    },
     otherwise="String",
     table_options=" ENGINE = MergeTree ORDER BY tuple()",
 )
@@ -80,27 +96,28 @@ MYSQL_TO_CLICKHOUSE = TypeMap(
         "bit": "UInt8",
         "tinyint": "Int8",
         "smallint": "Int16",
-        "mediumint int integer": "Int32",
+        ("mediumint", "int", "integer"): "Int32",
         "bigint": "Int64",
         "float": "Float32",
-        "double real": "Float64",
-        "decimal numeric": _scaled("Decimal", "Float64"),
+        ("double", "real"): "Float64",
+        ("decimal", "numeric"): _scaled("Decimal", "Float64"),
         "date": "Date",
-        "datetime timestamp": "DateTime",
+        ("datetime", "timestamp"): "DateTime",
     },
     otherwise="String",
     table_options=SQL_SERVER_TO_CLICKHOUSE.table_options,
 )
 MYSQL_TO_SQL_SERVER = TypeMap(
     {
-        "bit tinyint smallint bigint date time": _same_name,
-        "mediumint int integer": "INT",
-        "float double": "FLOAT",
-        "decimal numeric": _scaled("DECIMAL", "DECIMAL"),
-        "datetime timestamp": "DATETIME",
+        ("bit", "tinyint", "smallint", "bigint", "date", "time"): _same_name,
+        ("mediumint", "int", "integer"): "INT",
+        ("float", "double"): "FLOAT",
+        ("decimal", "numeric"): _scaled("DECIMAL", "DECIMAL"),
+        ("datetime", "timestamp"): "DATETIME",
         "year": "SMALLINT",
-        "char varchar": _sized("NVARCHAR", 4000, "NVARCHAR(MAX)"),
-        "binary varbinary tinyblob blob mediumblob longblob": _sized("VARBINARY", 8000, "VARBINARY(MAX)"),
+        ("char", "varchar"): _sized("NVARCHAR", 4000, "NVARCHAR(MAX)"),
+        ("binary", "varbinary", "tinyblob"): _sized("VARBINARY", 8000, "VARBINARY(MAX)"),
+        ("blob", "mediumblob", "longblob"): "VARBINARY(MAX)",
     },
     otherwise="NVARCHAR(MAX)",
     quote='"',
@@ -108,14 +125,14 @@ MYSQL_TO_SQL_SERVER = TypeMap(
 CLICKHOUSE_TO_SQL_SERVER = TypeMap(
     {
         "uint8": "TINYINT",
-        "int8 int16": "SMALLINT",
-        "uint16 int32": "INT",
-        "uint32 int64": "BIGINT",
+        ("int8", "int16"): "SMALLINT",
+        ("uint16", "int32"): "INT",
+        ("uint32", "int64"): "BIGINT",
         "uint64": "DECIMAL(20,0)",
         "float32": "REAL",
         "float64": "FLOAT",
         "decimal": _scaled("DECIMAL", "DECIMAL(18,2)"),
-        "date datetime": _same_name,
+        ("date", "datetime"): _same_name,
     },
     otherwise="NVARCHAR(MAX)",
     quote='"',
@@ -133,7 +150,7 @@ CLICKHOUSE_TO_MYSQL = TypeMap(
         "float32": "FLOAT",
         "float64": "DOUBLE",
         "fixedstring": _sized("VARCHAR", 65535, "VARCHAR(255)"),
-        "date datetime timestamp": _same_name,
+        ("date", "datetime", "timestamp"): _same_name,
     },
     otherwise="TEXT",
 )
@@ -172,11 +189,7 @@ def read_catalog(landing: DataFrame, folder: str = "catalog") -> DataFrame:
 
 def with_target_types(catalog: DataFrame, type_map: TypeMap) -> DataFrame:
     """Each catalog line's table and column with its ``target_type``."""
-    cases = [
-        (F.col("data_type").isin(sources.split()), target() if callable(target) else target)
-        for sources, target in type_map.types.items()
-    ]
-    target_type = first_case(cases, type_map.otherwise).alias("target_type")
+    target_type = type_map.target_type().alias("target_type")
     return catalog.withColumn("data_type", F.lower("data_type")).select(*LINE, "table_name", "column_name", target_type)
 
 

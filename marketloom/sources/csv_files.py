@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketloom.functions.columns import quoted
-from marketloom.sources.stored import EMPTY_PARTITION, partitioned_writer, recode_partitions
+from marketloom.sources.stored import EMPTY_PARTITION, recode_partitions, replacing_writer
 
 # RFC 4180 quoting. Null is an empty field and '' a pair of quotes.
 DIALECT = {
@@ -27,8 +27,7 @@ def write_csv(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> Dat
 
     With ``split_by``, each value of those columns gets a sub-folder of its own.
     """
-    writer = partitioned_writer(rows, split_by).options(**DIALECT, partitionOverwriteMode="static")
-    writer.csv(folder, mode="overwrite")
+    replacing_writer(rows, folder, split_by).options(**DIALECT).csv(folder)
     stored = read_csv(rows.sparkSession, folder, rows.schema)
     return recode_partitions(stored, split_by, EMPTY_PARTITION, "").selectExpr(*map(quoted, rows.columns))
 

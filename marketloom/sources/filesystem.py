@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,14 +21,16 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
-    def any_data_entry(self) -> str | None:
-        """The name of some entry that Spark would read; it skips those that start with ``_`` or ``.``."""
+    def data_entries(self) -> Iterator[str]:
+        """The names of the entries that Spark would read; it skips those that start with ``_`` or ``.``."""
         if self.exists():
             entries = self._system.listStatusIterator(self._path)
             while entries.hasNext():
                 if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
-                    return name
-        return None
+                    yield name
+
+    def any_data_entry(self) -> str | None:
+        return next(self.data_entries(), None)
 
     def read_text(self) -> str | None:
         """The content of a small file, or ``None`` if there is no such file."""

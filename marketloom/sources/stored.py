@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ LAYOUT_FILE = "_layout.json"
 # Spark files both null and '' under the first of these folder names; the second keeps them apart.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 EMPTY_PARTITION = "__EMPTY__"
+# Enough to notice a mistyped path without listing all of a large table.
+ENTRIES_CHECKED = 100
 
 
 class StoredTable:
@@ -63,8 +66,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content and their schema its schema."""
-        writer = partitioned_writer(rows, self.partition_by)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        replacing_writer(rows, self.path, self.partition_by).parquet(self.path)
         self._note_layout(rows.schema)
 
     def replace_verified(self, rows: DataFrame, same_count_as: DataFrame) -> None:
@@ -157,6 +159,14 @@ def partitioned_writer(rows: DataFrame, partition_by: Sequence[str], regroup: bo
     return (rows.hint("rebalance", *partition_by) if regroup else rows).write.partitionBy(*partition_by)
 
 
+def replacing_writer(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces a folder's earlier output. A folder that holds anything else is refused."""
+    for name in islice(Location(rows.sparkSession, folder).data_entries(), ENTRIES_CHECKED):
+        if not name.startswith("part-") and "=" not in name:
+            raise FileExistsError(f"{folder} holds {name}, which is no earlier output; it is not replaced")
+    return partitioned_writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def recode_partitions(rows: DataFrame, partition_by: Sequence[str], old: str, new: str) -> DataFrame:
     """Exchange one value in the partition columns that hold text."""
     names = [name for name, kind in rows.dtypes if name in partition_by and kind == "string"]

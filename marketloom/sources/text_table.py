@@ -10,7 +10,7 @@ from marketloom.functions.columns import quoted
 from marketloom.functions.text import BYTE_ORDER_MARK, without_separators
 from marketloom.operators.schema import strip_separators
 from marketloom.sources.filesystem import Location
-from marketloom.sources.stored import EMPTY_PARTITION, partitioned_writer, recode_partitions
+from marketloom.sources.stored import EMPTY_PARTITION, recode_partitions, replacing_writer
 
 NULL_TEXT = r"\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
@@ -20,8 +20,7 @@ def write_text_table(rows: DataFrame, folder: str, partition_by: Sequence[str] =
     """Replace the folder's content by one line per row. Text loses its tabs and line breaks."""
     body = [_encoded(field) for field in rows.schema if field.name not in partition_by]
     lines = strip_separators(rows).select(*partition_by, F.concat_ws("\t", *body).alias("line"))
-    writer = partitioned_writer(lines, partition_by).option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").text(folder)
+    replacing_writer(lines, folder, partition_by).text(folder)
 
 
 def read_text_table(

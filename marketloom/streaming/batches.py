@@ -3,14 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketloom.sources.filesystem import Location
 from marketloom.sources.stored import StoredTable
 
 
-def for_each_batch(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None]) -> None:
     """Handle the files that no earlier run with this checkpoint has finished, then stop.
 
     ``handle`` also gets the batch's name. A batch that is repeated after a stop has the same rows and
@@ -21,8 +20,24 @@ def for_each_batch(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(named).trigger(availableNow=True)
-    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
+    _start(stream.writeStream.foreachBatch(named), checkpoint).awaitTermination()
+
+
+def mirror_totals(table: StoredTable, totals: DataFrame, checkpoint: str, state_partitions: int = 4) -> None:
+    """Replace a table after each batch by a streaming aggregation that has few groups.
+
+    Every state partition commits files in every batch, and there are as many as the session has shuffle
+    partitions when the stream first starts. So that setting is lowered for just that moment.
+    """
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
+    settings, key = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(key)
+    settings.set(key, state_partitions)
+    try:
+        query = _start(writer, checkpoint)
+    finally:
+        settings.set(key, usual)
+    query.awaitTermination()
 
 
 def fold_into(
@@ -45,3 +60,7 @@ def fold_into(
         store(stage.read())
 
     for_each_batch(stream, checkpoint, fold)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

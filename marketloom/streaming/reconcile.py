@@ -9,7 +9,7 @@ from marketloom.operators.compare import compare_totals
 from marketloom.plans.vocabulary import sale_amount
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
-from marketloom.streaming.batches import for_each_batch
+from marketloom.streaming.batches import mirror_totals
 from marketloom.streaming.files import replay
 
 
@@ -24,7 +24,7 @@ def keep_month_comparison(source: DataFrame, replica: DataFrame, target: str, ch
     compared = compared.drop("count_diff", "source_amount", "target_amount")
     table = StoredTable(source.sparkSession, target)
     table.create_if_absent(compared.schema)
-    for_each_batch(compared, checkpoint, lambda rows, _: table.replace(rows), output_mode="complete")
+    mirror_totals(table, compared, checkpoint)
     return table.read()
 
 

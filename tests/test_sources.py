@@ -157,3 +157,12 @@ def test_collections_are_named_by_their_file_or_folder(spark, tmp_path):
 def test_an_export_replaces_the_one_before(spark, place):
     write_csv(months(spark, ("a", 1)), place("out"), ["pt_ym"])
     assert values(write_csv(months(spark, ("b", 2)), place("out"), ["pt_ym"]), "pt_ym") == ["b"]
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(months(spark), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        stored(months(spark), str(tmp_path / "notes.txt"))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
