@@ -66,6 +66,12 @@ def utc_timestamp(text: ColumnOrName) -> Column:
     return F.when(is_time, F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
+def utc_text(instant: ColumnOrName) -> Column:
+    """A timestamp as the UTC text that :func:`utc_timestamp` reads."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+
+
 def in_date_range(instant: ColumnOrName, start: date | None, end: date | None) -> Column:
     """Whether a timestamp lies from ``start`` up to but not including ``end``; ``None`` is open.
 

@@ -98,6 +98,6 @@ def _join_on_anchors(texts: DataFrame, rules: DataFrame) -> DataFrame:
         .join(anchored, "_anchor")
         .join(texts, "_digest")
         .where(F.contains("_text", first) & F.contains("_text", second))
-        .groupBy("_text")
+        .groupBy("_digest")
         .agg(F.array_sort(F.collect_set("category")).alias("categories"))
     )

@@ -12,7 +12,7 @@ from marketloom.plans.labels.dictionaries import ITEM_DICTIONARIES, entries_of,
 from marketloom.plans.vocabulary import BRAND_LABELS, CATEGORY_LABELS
 from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.stored import StoredTable
-from marketloom.sources.warehouse import load_table
+from marketloom.sources.warehouse import load_tables
 
 
 def relabelled(summary: DataFrame, entries: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def relabel_summary(summary: DataFrame, history: DataFrame, target: str) -> Data
 
 def summary_relabel_from_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary's labels and values according to the latest versions of all ten dictionaries."""
-    summary, history = (load_table(spark, data_dir, name) for name in ("market_summary", "mapping_history"))
+    summary, history = load_tables(spark, data_dir, "market_summary", "mapping_history")
     return relabel_summary(summary, history, scratch_path(spark, "summary")).select(
         "item_id", "pt_ym", "channel", *BRAND_LABELS, "brand_source",
         *CATEGORY_LABELS, "category_source", "value_rmb",

@@ -10,7 +10,7 @@ from marketloom.operators.dedupe import first_per_key
 from marketloom.operators.keywords import KeywordRules
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
-from marketloom.sources.warehouse import load_table
+from marketloom.sources.warehouse import load_tables
 
 DELIVERY_MONTH = "202601"
 FIRST_PLATFORM, SECOND_PLATFORM = "eleme", "mt_durg"
@@ -118,8 +118,8 @@ def unmatched_name_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched_words(*_listings_and_rules(spark, data_dir))
 
 
-def _listings_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "o2o_listings"), load_table(spark, data_dir, "keyword_rules")
+def _listings_and_rules(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return load_tables(spark, data_dir, "o2o_listings", "keyword_rules")
 
 
 def _standard_delivery(spark: SparkSession, data_dir: str, mark: str) -> DataFrame:

@@ -12,7 +12,7 @@ from marketloom.operators.compare import both_sides, side_counts
 from marketloom.plans.table_families import FAMILY, VARIANT_SUFFIXES, base_table, expected_tables
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.scratch import materialize, scratch_path
-from marketloom.sources.warehouse import load_table
+from marketloom.sources.warehouse import load_tables
 
 
 def check_families(
@@ -60,5 +60,5 @@ def check_families(
 
 def reconcile_table_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source table family with its missing variants, and its rows against the warehouse's."""
-    source, target = load_table(spark, data_dir, "sales_detail"), load_table(spark, data_dir, "detail_replica")
+    source, target = load_tables(spark, data_dir, "sales_detail", "detail_replica")
     return check_families(source, target, scratch_path(spark, "reports"), start=date(2024, 1, 1), end=date(2025, 10, 1))

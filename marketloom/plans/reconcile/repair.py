@@ -11,7 +11,7 @@ from marketloom.plans.reconcile.totals import compare_months
 from marketloom.plans.transfer.increments import columns_for, filed_by_month, replica_copy
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
-from marketloom.sources.warehouse import load_table
+from marketloom.sources.warehouse import load_table, load_tables
 
 COMPARED_COLUMNS = ("source_table", "channel", "industry_id", "item_id", "add_date", "price", "qty")
 SLICE = ["source_table", "pt_ym"]
@@ -44,7 +44,7 @@ def repair_slices(source: DataFrame, path: str, slice_list: str, *, flag: str |
 
 def reconcile_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail ids that are missing, surplus, changed or doubled in the warehouse."""
-    source, target = load_table(spark, data_dir, "sales_detail"), load_table(spark, data_dir, "detail_replica")
+    source, target = load_tables(spark, data_dir, "sales_detail", "detail_replica")
     return row_differences(source, target, "detail_id", COMPARED_COLUMNS)
 
 

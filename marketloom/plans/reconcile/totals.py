@@ -16,7 +16,7 @@ from marketloom.operators.compare import both_sides, compare_counts, compare_tot
 from marketloom.plans.vocabulary import sale_amount
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.warehouse import load_table
+from marketloom.sources.warehouse import load_table, load_tables
 
 TABLE_MONTH = ["source_table", "ym"]
 
@@ -150,8 +150,8 @@ def source_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table_profiles(load_table(spark, data_dir, "sales_detail"), scratch_path(spark, "report"))
 
 
-def _source_and_target(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "sales_detail"), load_table(spark, data_dir, "detail_replica")
+def _source_and_target(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return load_tables(spark, data_dir, "sales_detail", "detail_replica")
 
 
 def _with_months(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:

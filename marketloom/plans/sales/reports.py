@@ -19,7 +19,7 @@ from marketloom.operators.schema import leading
 from marketloom.plans.vocabulary import is_classified, mall_platform, sale_amount
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.warehouse import load_table
+from marketloom.sources.warehouse import load_tables
 
 # The sites whose coefficients apply to marketplace sales, and the grade of a shop that has none.
 WEIGHTED_SITES = ("c", "m", "q", "h", "s", "w", "z", "a", "l", "e", "k", "n", "t", "y", "aa")
@@ -158,8 +158,8 @@ def sales_weighted_month_report(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.drop("industry_name", "sub_name")
 
 
-def _detail_and_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "sales_detail"), load_table(spark, data_dir, "category_tree")
+def _detail_and_tree(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return load_tables(spark, data_dir, "sales_detail", "category_tree")
 
 
 def _industries(tree: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from marketloom.operators.joins import lookup_join, with_keys_in
 from marketloom.operators.series import daily_values
 from marketloom.plans.series.imports import INDICATOR_DAYS
 from marketloom.sources.scratch import materialize
-from marketloom.sources.warehouse import load_table
+from marketloom.sources.warehouse import load_tables
 
 # Other ways of writing an operator. Only comparisons take the minus sign, which a name may contain.
 PLAIN_SIGNS = {"÷": "/", "\N{EN DASH}": "-"}
@@ -107,7 +107,7 @@ def operand_coverage(definitions: DataFrame, series: DataFrame, first: date, las
 
 def factor_operand_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a factor run: which indicators each formula needs, and whether the series has them."""
-    definitions, series = (load_table(spark, data_dir, name) for name in ("factor_defs", "indicator_series"))
+    definitions, series = load_tables(spark, data_dir, "factor_defs", "indicator_series")
     return operand_coverage(definitions, series, *INDICATOR_DAYS)
 
 

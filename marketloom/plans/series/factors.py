@@ -28,7 +28,7 @@ from marketloom.plans.series.imports import DECIMAL_PLACES, INDICATOR_DAYS
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
-from marketloom.sources.warehouse import load_table
+from marketloom.sources.warehouse import load_tables
 
 RESULT_PLACES = 6
 
@@ -92,7 +92,7 @@ def factor_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standard_run(spark: SparkSession, data_dir: str, method: Method) -> DataFrame:
-    definitions, series = (load_table(spark, data_dir, name) for name in ("factor_defs", "indicator_series"))
+    definitions, series = load_tables(spark, data_dir, "factor_defs", "indicator_series")
     target, report = scratch_path(spark, "factors"), scratch_path(spark, "report")
     return compute_factors(definitions, series, target, report, *INDICATOR_DAYS, method=method)
 

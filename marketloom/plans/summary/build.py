@@ -19,7 +19,7 @@ from marketloom.plans.vocabulary import (
 )
 from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import append_to
-from marketloom.sources.warehouse import load_table
+from marketloom.sources.warehouse import load_tables
 
 ITEM_MONTH = ["pt_ym", "goods_id"]
 MALL_CHANNELS = {"tmall": TMALL, "taobao": TAOBAO}
@@ -98,8 +98,8 @@ def feed_item_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_overlap(*_feed_and_detail(spark, data_dir))
 
 
-def _feed_and_detail(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "item_feed"), load_table(spark, data_dir, "sales_detail")
+def _feed_and_detail(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return load_tables(spark, data_dir, "item_feed", "sales_detail")
 
 
 def _crawled_items(detail: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading into tables of the session's catalog, such as a Hive metastore."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from enum import StrEnum
 from uuid import uuid4
@@ -34,18 +34,20 @@ def load_into_catalog(
     mode: LoadMode | str = LoadMode.APPEND,
     *,
     files: int | None = 10,
+    partition_by: Sequence[str] = (),
     location: str | None = None,
 ) -> LoadOutcome:
     """Load rows into a catalog table, by column name.
 
-    An absent table is created as compressed Parquet with the source's schema, at ``location`` if one
-    is given. A load writes ``files`` files; with ``None``, Spark chooses their number from the size.
+    An absent table is created as compressed Parquet with the source's schema, with ``partition_by`` and
+    ``location`` if they are given. A load writes ``files`` files to each partition; with ``None``, which
+    suits large loads, Spark chooses their number from the size.
     """
     mode, spark = LoadMode(mode), source.sparkSession
-    rows = source.hint("rebalance") if files is None else source.repartition(files)
+    rows = source.hint("rebalance", *partition_by) if files is None else source.repartition(files)
     if not spark.catalog.tableExists(table):
         options = {} if location is None else {"path": location}
-        rows.write.saveAsTable(table, format="parquet", compression="snappy", **options)
+        rows.write.saveAsTable(table, format="parquet", partitionBy=list(partition_by), compression="snappy", **options)
         return LoadOutcome.CREATED
     if mode is LoadMode.ERROR:
         return LoadOutcome.REFUSED

@@ -1,4 +1,4 @@
-"""Tab-delimited text tables in Hive's format: ``\\N`` is null and a backslash escapes itself."""
+"""Tab-delimited text tables in Hive's format: ``\\N`` is null and a backslash escapes itself. Times are UTC."""
 
 from collections.abc import Sequence
 
@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType, TimestampType
 
 from marketloom.functions.columns import quoted
+from marketloom.functions.dates import utc_text, utc_timestamp
 from marketloom.functions.text import BYTE_ORDER_MARK, without_separators
 from marketloom.operators.schema import strip_separators
 from marketloom.sources.filesystem import Location
 from marketloom.sources.stored import EMPTY_PARTITION, recode_partitions, replacing_writer
 
 NULL_TEXT = r"\N"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
 def write_text_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -46,7 +46,7 @@ def _encoded(field: StructField) -> Column:
         # A byte order mark is escaped too, because readers drop one that opens a file.
         text = F.regexp_replace(value, rf"[\\{BYTE_ORDER_MARK}]", r"\\$0")
     elif isinstance(field.dataType, TimestampType):
-        text = F.date_format(value, TIMESTAMP_FORMAT)
+        text = utc_text(value)
     elif isinstance(field.dataType, BinaryType):
         text = without_separators(F.base64(value))
     else:
@@ -58,6 +58,8 @@ def _decoded(text: Column, field: StructField) -> Column:
     text = F.nullif(text, F.lit(NULL_TEXT))
     if isinstance(field.dataType, StringType):
         return F.regexp_replace(text, r"\\(.)", "$1")
+    if isinstance(field.dataType, TimestampType):
+        return utc_timestamp(text)
     if isinstance(field.dataType, BinaryType):
         return F.unbase64(text)
     return text.cast(field.dataType)

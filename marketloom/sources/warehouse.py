@@ -59,3 +59,8 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables, in the order of their names."""
+    return [load_table(spark, data_dir, name) for name in names]

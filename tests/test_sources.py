@@ -124,6 +124,14 @@ def test_a_catalog_load_writes_the_chosen_number_of_files_and_needs_all_columns(
     assert not spark.catalog.tableExists(name)
 
 
+def test_a_catalog_table_can_be_partitioned(spark, place):
+    with scratch_table_name(spark) as name:
+        load_into_catalog(months(spark, ("a", 1)), name, files=None, partition_by=["pt_ym"], location=place("t"))
+        load_into_catalog(months(spark, ("b", 2)), name)
+        assert rows(spark.table(name), "pt_ym", "id") == [("a", 1), ("b", 2)]
+    assert len(files_in(place("t/pt_ym=b"))) == 1
+
+
 @pytest.mark.parametrize("max_fields", [0, 2, 100])
 def test_a_wide_table_keeps_every_field_under_its_exact_name(spark, place, max_fields):
     loads = [(1, {"id": "x", "a.b": "y", "A b": "z"}), (2, {"a.b": "", "": "blank name", "late": None})]

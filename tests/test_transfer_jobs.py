@@ -11,7 +11,7 @@ from marketloom.operators.frames import literal_frame
 from marketloom.operators.ordering import page_after
 from marketloom.plans.transfer import column_types
 from marketloom.plans.transfer.copies import copy_in_ranges, copy_in_shards, copy_without_nulls, equal_ranges
-from marketloom.plans.transfer.database import copy_database_table
+from marketloom.plans.transfer.database import copy_database_table, reload_database_rows
 from marketloom.plans.transfer.detail_sync import sync_detail_tables
 from marketloom.plans.transfer.increments import append_beyond_marks, insert_missing, reload_months
 from marketloom.plans.transfer.keyset import copy_in_key_order, paginate
@@ -193,6 +193,13 @@ def test_a_database_copy_keeps_null_keys_and_can_append_a_selection(spark, datab
     assert database.count(spark, "copied") == 13
 
 
+def test_a_month_of_a_database_table_can_be_reloaded_again(spark, database):
+    for month, ids in [(1, [1, 2]), (2, [3, 4]), (2, [5, None])]:
+        fresh = literal_frame(spark, [(month, key) for key in ids], "YM int, ID int")
+        reload_database_rows(fresh, database, "monthly", f"YM = {month}")
+    assert rows(database.read_shards(spark, "monthly", "MOD(ID, 3)", 3)) == [(2, None), (1, 1), (1, 2), (2, 5)]
+
+
 def test_connection_details_are_not_printed():
     # The address and password are made up for this test.
     assert "secret" not in repr(Database("jdbc:example://host?password=secret", {"password": "secret"}))
