@@ -91,7 +91,8 @@ def with_item_rules(summary: DataFrame, rules: DataFrame) -> DataFrame:
         precedence = F.struct("file_path", -F.col("line_no"), *values_as(labels))
         choices.append(F.max(F.when(F.col("dict_name") == kind, precedence)).alias(kind))
         updates |= {**overwritten_from(kind, labels), file_column: F.col(f"{kind}.file_path")}
-    winners = applying.groupBy(*ITEM_MONTH).agg(*choices)
+    # Once stored, the winners have a known size, and the summary need not be shuffled if they are few.
+    winners = materialize(applying.groupBy(*ITEM_MONTH).agg(*choices))
     return lookup_join(summary, winners, ITEM_MONTH).withColumns(updates).drop(*ITEM_RULE_KINDS)
 
 

@@ -3,7 +3,6 @@
 The jobs give the same results in any session; these settings only affect speed.
 """
 
-import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,9 +25,6 @@ LOCAL_SETTINGS = {
     # Small tables should still use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
-if sys.platform == "linux":
-    # Without Hadoop's native library, every local file that is written starts a chmod process.
-    LOCAL_SETTINGS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,6 +1,7 @@
 """Parquet tables in folders: the target of most jobs."""
 
 import json
+import secrets
 from collections.abc import Iterable, Sequence
 from itertools import islice
 
@@ -15,6 +16,7 @@ from marketloom.sources.filesystem import Location
 from marketloom.sources.scratch import safety_copy, scratch_path
 
 LAYOUT_FILE = "_layout.json"
+ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 # Spark files both null and '' under the first of these folder names; the second keeps them apart.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 EMPTY_PARTITION = "__EMPTY__"
@@ -65,7 +67,7 @@ class StoredTable:
             self._note_layout(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content and their schema its schema."""
+        """Empty the table and load ``rows``, with their schema. If they read this table, use :meth:`update`."""
         replacing_writer(rows, self.path, self.partition_by).parquet(self.path)
         self._note_layout(rows.schema)
 
@@ -77,9 +79,12 @@ class StoredTable:
     def append(self, rows: DataFrame, *, evolve: bool = False) -> None:
         """Add rows by column name, creating the table if it is absent.
 
-        With ``evolve`` the table gains the rows' new columns; without it they are refused.
+        With ``evolve`` the table gains the rows' new columns, and the rows get null in those that they
+        lack. Without it, any difference in the columns is refused.
         """
-        partitioned_writer(self._fitted(rows, evolve), self.partition_by).parquet(self.path, mode="append")
+        writer = partitioned_writer(self._fitted(rows, evolve), self.partition_by)
+        # Hadoop commits all task output under an attempt's number, even what a killed run left there.
+        writer.option(ATTEMPT_NUMBER, secrets.randbelow(1 << 31)).parquet(self.path, mode="append")
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[tuple] = (), *, evolve: bool = False
@@ -133,8 +138,8 @@ class StoredTable:
             return rows
         stored = self.schema()
         added = [field for field in rows.schema if field.name not in stored.names]
-        if added and not evolve:
-            raise MissingColumnsError(field.name for field in added)
+        if not evolve and (unshared := set(stored.names) ^ set(rows.columns)):
+            raise MissingColumnsError(sorted(unshared))
         schema = StructType(stored.fields + added).toNullable()
         if added or not self._layout_file.exists():
             self._note_layout(schema)

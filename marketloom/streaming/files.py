@@ -18,7 +18,8 @@ class Arrivals:
     files_per_batch: int = 1000
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+        """The rows of all files, also of one that arrives late with an old modification time."""
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
         return spark.readStream.schema(self.schema).options(**options).parquet(self.folder)
 
 

@@ -67,6 +67,19 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, place, partition_by, m
     assert rows(table.read()) == rows(content)
 
 
+def test_the_leftovers_of_a_killed_append_do_not_enter_the_table(spark, place):
+    table = StoredTable(spark, stored(months(spark, ("a", 1)), place("t")))
+    # Made up to look like the output of a task that finished just before its application was killed.
+    months(spark, ("b", 2)).write.parquet(place("t/_temporary/0/task_202601010000_0001_m_000000"))
+    table.append(months(spark, ("b", 2)))
+    assert rows(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_rows_that_lack_a_column_are_refused(spark, place):
+    with pytest.raises(MissingColumnsError, match="id"):
+        StoredTable(spark, stored(months(spark), place("t"))).append(months(spark).drop("id"))
+
+
 def test_new_columns_need_permission_and_read_null_in_old_rows(spark, place):
     table = StoredTable(spark, stored(months(spark, ("a", 1)), place("t")))
     wider = literal_frame(spark, [("x", 2)], "note string, id int")

@@ -1,5 +1,7 @@
 """Every standard query against an independent statement of its result, on three warehouses."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketloom.registry import sql_statement, standard_queries
@@ -19,16 +21,28 @@ OPEN_RESULTS = {
 }
 
 
-def test_every_query_is_documented_and_checked():
-    assert all(query.__doc__ for query in QUERIES.values())
-    assert set(QUERIES) == {*WITH_SQL, *BRUTE_FORCE, *OPEN_RESULTS}
+def check(spark, warehouse, name):
+    result = QUERIES[name](spark, warehouse)
+    if name in BRUTE_FORCE:
+        assert_rows(result, BRUTE_FORCE[name](warehouse))
+    else:
+        assert_matches_sql(result, sql_statement(QUERIES[name]), warehouse)
+
 
+@pytest.fixture(scope="module")
+def checks(request, spark, warehouse):
+    """The selected checks, running side by side: one small query alone leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, spark, warehouse, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_equals_its_sql(spark, warehouse, name):
-    assert_matches_sql(QUERIES[name](spark, warehouse), sql_statement(QUERIES[name]), warehouse)
+
+def test_every_query_is_documented_and_checked():
+    assert all(query.__doc__ for query in QUERIES.values())
+    assert sorted(QUERIES) == sorted([*WITH_SQL, *BRUTE_FORCE, *OPEN_RESULTS])
 
 
-@pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_equals_its_brute_force_version(spark, warehouse, name):
-    assert_rows(QUERIES[name](spark, warehouse), BRUTE_FORCE[name](warehouse))
+@pytest.mark.parametrize("name", [*WITH_SQL, *BRUTE_FORCE])
+def test_equals_its_sql_or_brute_force_version(checks, name):
+    checks[name].result()
