@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("smaller")).distinct()
-    links = materialize(links.sortWithinPartitions("node").mapInArrow(_contract_batches, links.schema))
+    links = materialize(links.sortWithinPartitions("node").mapInArrow(_collapse_batches, links.schema))
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)))
     members = links.withColumnRenamed("smaller", "component")
@@ -50,7 +50,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return degrees.where((F.col("first_end") == 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn the links of each Arrow batch into stars by union-find, which saves the first few passes."""
     for batch in batches:
         parents = {}

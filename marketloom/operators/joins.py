@@ -26,7 +26,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 def fan_out_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join in which a key may have many partners in the much smaller ``table``.
 
-    Spark judges skew by the size of the input, and so misses a key whose output explodes. Here the
+    Spark measures skew by the size of the input, and so misses a key whose output explodes. Here the
     rows of every key are salted by the column ``spread_by``, and the table is repeated for each salt.
     """
     tasks = task_count(rows.sparkSession)

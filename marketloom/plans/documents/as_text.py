@@ -7,8 +7,8 @@ from marketloom.execution import in_parallel
 from marketloom.functions.document_text import field_texts
 from marketloom.functions.documents import object_fields
 from marketloom.functions.text import without_separators
-from marketloom.plans.documents.typed import report_unreadable
-from marketloom.sources.scratch import materialize, scratch_path
+from marketloom.plans.documents.typed import parse_once, report_unreadable
+from marketloom.sources.scratch import scratch_path
 from marketloom.sources.warehouse import load_table
 from marketloom.sources.wide_text import WideTextTable
 
@@ -41,7 +41,7 @@ def documents_evolving_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(documents: DataFrame, fields: Column, target: str, report: str) -> WideTextTable:
-    parsed = materialize(documents.select("doc_no", "collection_name", fields.alias("fields")))
+    parsed = parse_once(documents, fields)
     table = WideTextTable(documents.sparkSession, target)
     in_parallel(
         documents.sparkSession,

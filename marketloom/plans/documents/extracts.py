@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
+from marketloom.execution import in_parallel, spread
 from marketloom.functions.dates import compact_date
 from marketloom.functions.documents import VALUE_KINDS, field_kinds, object_fields, value_at
 from marketloom.functions.text import bracketed_list, non_empty
@@ -105,4 +105,4 @@ def documents_nested_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
-    return with_computed(documents, fields=object_fields("body"), field_kinds=field_kinds("body"))
+    return with_computed(spread(documents, "doc_no"), fields=object_fields("body"), field_kinds=field_kinds("body"))

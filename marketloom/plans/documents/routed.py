@@ -1,21 +1,21 @@
 """Sending each document collection to the table that its name points at."""
 
 from collections.abc import Collection, Sequence
-from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
+from marketloom.execution import spread
 from marketloom.functions.columns import among, first_case
 from marketloom.functions.documents import object_fields, object_id
+from marketloom.functions.text import contains_any
 from marketloom.operators.compare import compare_counts
-from marketloom.operators.frames import stack, with_computed
+from marketloom.operators.frames import with_computed
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.stored import append_to
+from marketloom.sources.stored import appending_writer
 from marketloom.sources.warehouse import load_table
 
 
@@ -45,27 +45,26 @@ def route_documents(
     collections: Collection[str] | None = None,
     routes: Sequence[Route] = VIDEO_ROUTES,
 ) -> DataFrame:
-    """Append each readable document to ``<root>/<table>`` of its route; every route has a table of its own.
+    """Append each readable document to the table of its route, ``<root>/table=<name>``.
 
     Writes and returns an account of every collection, with the skipped ones that no route takes.
     """
-    spark, name, load_id = documents.sparkSession, F.col("collection_name"), uuid4().hex
+    name, load_id = F.col("collection_name"), uuid4().hex
     documents = documents.where(among(name, collections))
     target_table = first_case((name.contains(route.pattern), route.table) for route in routes)
+    pattern = first_case((name.contains(route.pattern), route.pattern) for route in routes)
+    tagged = documents.withColumns({"table": target_table, "route": pattern, "load_id": F.lit(load_id)})
 
-    def load(route: Route) -> DataFrame:
-        parsed = with_computed(documents.where(target_table == route.table), fields=object_fields("body"))
-        rows = parsed.where(F.isnotnull("fields")).select(
-            object_id(F.col("fields")).alias(route.id_column),
-            "doc_no",
-            name,
-            F.lit(route.pattern).alias("route"),
-            F.lit(load_id).alias("load_id"),
-            "fields",
-        )
-        return append_to(f"{root}/{route.table}", rows).where(F.col("load_id") == load_id)
+    # Tables with the same columns are written in one pass.
+    for id_column in dict.fromkeys(route.id_column for route in routes):
+        patterns = [route.pattern for route in routes if route.id_column == id_column]
+        routed = spread(tagged.where(contains_any(name, patterns) & F.col("route").isin(patterns)), "doc_no")
+        readable = with_computed(routed, fields=object_fields("body")).where(F.isnotnull("fields"))
+        rows = readable.drop("body").withColumn(id_column, object_id(F.col("fields")))
+        appending_writer(rows, ["table"], regroup=False).parquet(root)
 
-    stored = stack(in_parallel(spark, *(partial(load, route) for route in routes)))
+    stored = documents.sparkSession.read.schema("collection_name string, load_id string").parquet(root)
+    stored = stored.where(F.col("load_id") == load_id)
     account = compare_counts(documents, stored, ["collection_name"])
     account = account.withColumn("target_table", target_table).selectExpr(
         "collection_name",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from marketloom.execution import in_parallel
+from marketloom.execution import in_parallel, spread
 from marketloom.functions.columns import first_case
 from marketloom.functions.dates import iso_date, month_key
 from marketloom.functions.documents import object_fields, object_id
@@ -41,7 +41,7 @@ def load_typed_documents(
     """
     spark = documents.sparkSession
     table = StoredTable(spark, target, ["pt_ym"])
-    parsed = materialize(documents.select("doc_no", "collection_name", object_fields("body").alias("fields")))
+    parsed = parse_once(documents, object_fields("body"))
     readable = parsed.where(F.isnotnull("fields"))
     collections = materialize(_dating_of_collections(readable))
     is_dated = F.isnotnull("date_field") | F.isnotnull("name_month")
@@ -67,6 +67,11 @@ def load_typed_documents(
     return table.read()
 
 
+def parse_once(documents: DataFrame, fields: Column) -> DataFrame:
+    """The documents with ``fields`` in place of their body, stored so that no later step parses them again."""
+    return materialize(spread(documents, "doc_no").select("doc_no", "collection_name", fields.alias("fields")))
+
+
 def report_unreadable(parsed: DataFrame, report: str) -> None:
     """List the documents that have no ``fields``."""
     write_csv(parsed.where(F.isnull("fields")).select("collection_name", "doc_no"), report)

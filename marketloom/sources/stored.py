@@ -36,10 +36,10 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._layout_file = Location(spark, f"{path}/{LAYOUT_FILE}")
-        stored = self._layout().get("partition_by")
+        stored = self._stored_partitioning()
         if None not in (stored, partition_by) and stored != list(partition_by):
             raise ValueError(f"{path} is partitioned by {stored}, not by {list(partition_by)}")
-        self.partition_by = list(stored if stored is not None else partition_by or self._folder_levels())
+        self.partition_by = list(stored or partition_by or ())
 
     def exists(self) -> bool:
         return self._layout_file.exists() or Location(self.spark, self.path).any_data_entry() is not None
@@ -82,9 +82,7 @@ class StoredTable:
         With ``evolve`` the table gains the rows' new columns, and the rows get null in those that they
         lack. Without it, any difference in the columns is refused.
         """
-        writer = partitioned_writer(self._fitted(rows, evolve), self.partition_by)
-        # Hadoop commits all task output under an attempt's number, even what a killed run left there.
-        writer.option(ATTEMPT_NUMBER, secrets.randbelow(1 << 31)).parquet(self.path, mode="append")
+        appending_writer(self._fitted(rows, evolve), self.partition_by).parquet(self.path)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[tuple] = (), *, evolve: bool = False
@@ -114,13 +112,15 @@ class StoredTable:
             with safety_copy(rows) as copy:
                 self.replace(copy)
 
-    def _folder_levels(self) -> list[str]:
-        """The partition columns that the folder names show, for a table that has no noted layout."""
+    def _stored_partitioning(self) -> list[str] | None:
+        """The noted partition columns, else those that the folder names show; ``None`` without a table."""
+        if layout := self._layout():
+            return layout["partition_by"]
         levels, folder = [], self.path
         while "=" in (entry := Location(self.spark, folder).any_data_entry() or ""):
             levels.append(entry.partition("=")[0])
             folder = f"{folder}/{entry}"
-        return levels
+        return levels if levels or entry else None
 
     def _folder_of(self, partition: tuple) -> str:
         special = {None: NULL_PARTITION, "": EMPTY_PARTITION}
@@ -164,6 +164,16 @@ def partitioned_writer(rows: DataFrame, partition_by: Sequence[str], regroup: bo
     return (rows.hint("rebalance", *partition_by) if regroup else rows).write.partitionBy(*partition_by)
 
 
+def appending_writer(rows: DataFrame, partition_by: Sequence[str], regroup: bool = True) -> DataFrameWriter:
+    """A writer that adds to a folder.
+
+    Hadoop commits all task output that it finds under an attempt's number, even what a killed run left
+    there. So every append takes a number of its own.
+    """
+    attempt = secrets.randbelow(1 << 31)
+    return partitioned_writer(rows, partition_by, regroup).mode("append").option(ATTEMPT_NUMBER, attempt)
+
+
 def replacing_writer(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces a folder's earlier output. A folder that holds anything else is refused."""
     for name in islice(Location(rows.sparkSession, folder).data_entries(), ENTRIES_CHECKED):

@@ -4,9 +4,10 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.warehouse import SCHEMAS, load_table, table_path
+from marketloom.sources.warehouse import load_table, table_path
 
 
 @dataclass(frozen=True)
@@ -14,7 +15,7 @@ class Arrivals:
     """A folder tree in which files with the given schema arrive."""
 
     folder: str
-    schema: str
+    schema: StructType | str
     files_per_batch: int = 1000
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -23,14 +24,15 @@ class Arrivals:
         return spark.readStream.schema(self.schema).options(**options).parquet(self.folder)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A whole warehouse table as a stream of several batches, to build up a new target.
+def replay(spark: SparkSession, data_dir: str, table: str, *columns: str, batches: int = 3) -> DataFrame:
+    """A warehouse table, or all rows of some of its ``columns``, as a stream of several batches.
 
-    A table with enough files is streamed where it lies; one with fewer is first cut into more.
+    This builds up a new target from what is already stored. A table with enough files is streamed where
+    it lies; one with fewer is first cut into more.
     """
-    rows, folder = load_table(spark, data_dir, table), table_path(data_dir, table)
+    rows, folder = load_table(spark, data_dir, table).select(list(columns) or "*"), table_path(data_dir, table)
     if len(rows.inputFiles()) < max(batches, 2):
         folder = scratch_path(spark, table)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return Arrivals(folder, SCHEMAS[table], math.ceil(len(rows.inputFiles()) / batches)).stream(spark)
+    return Arrivals(folder, rows.schema, math.ceil(len(rows.inputFiles()) / batches)).stream(spark)

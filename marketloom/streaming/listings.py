@@ -12,6 +12,7 @@ from marketloom.sources.warehouse import load_table
 from marketloom.streaming.batches import fold_into, for_each_batch
 from marketloom.streaming.files import replay
 
+TOTALS_INPUT = ("mark", "pt_ym", "goods_name", "price", "month_qty")
 TOTALS_KEY = ("mark", "pt_ym", "category")
 TOTALS_MEASURES = ("listing_count", "total_qty", "sale_value")
 TOTALS_SCHEMA = "mark string, pt_ym string, category string, listing_count long, total_qty double, sale_value double"
@@ -49,7 +50,7 @@ def keep_keyword_totals(listings: DataFrame, rules: DataFrame, target: str, chec
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS_MEASURES]
         return totals.unionByName(terms).groupBy(*TOTALS_KEY).agg(*sums)
 
-    fold_into(table, listings.select("mark", "pt_ym", "goods_name", "price", "month_qty"), checkpoint, add)
+    fold_into(table, listings.select(*TOTALS_INPUT), checkpoint, add)
     return table.read()
 
 
@@ -63,5 +64,6 @@ def stream_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_keyword_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per keyword category, kept current while the listings arrive."""
-    listings, rules = replay(spark, data_dir, "o2o_listings"), load_table(spark, data_dir, "keyword_rules")
+    listings = replay(spark, data_dir, "o2o_listings", *TOTALS_INPUT)
+    rules = load_table(spark, data_dir, "keyword_rules")
     return keep_keyword_totals(listings, rules, scratch_path(spark, "totals"), scratch_path(spark, "progress"))

@@ -31,6 +31,8 @@ def keep_month_comparison(source: DataFrame, replica: DataFrame, target: str, ch
 def stream_month_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between source and warehouse per industry and month, tracked over two streams."""
     source, replica = in_parallel(
-        spark, lambda: replay(spark, data_dir, "sales_detail"), lambda: replay(spark, data_dir, "detail_replica")
+        spark,
+        lambda: replay(spark, data_dir, "sales_detail", "industry_id", "add_date", "price", "qty"),
+        lambda: replay(spark, data_dir, "detail_replica", "industry_id", "pt_ym", "price", "qty"),
     )
     return keep_month_comparison(source, replica, scratch_path(spark, "comparison"), scratch_path(spark, "progress"))

@@ -31,9 +31,11 @@ def test_routed_documents_are_tagged_and_keep_their_id(spark, place):
     body = f'{{"_id": {{"$oid": "{OBJECT_ID}"}}}}'
     source = documents(spark, vid_local_1=[body], vid_goods_cate_1=[body, None], vid_shop_1=[body], other=[body])
     route_documents(source, place("t"), place("r"), collections=["vid_local_1", "vid_goods_cate_1", "other"])
-    assert rows(StoredTable(spark, place("t/local_month")).read(), "mongo_id", "route") == [(OBJECT_ID, "vid_local")]
-    assert values(StoredTable(spark, place("t/goods_category_month")).read(), "id") == [OBJECT_ID]
-    assert StoredTable(spark, place("t/shop_month")).read().isEmpty()
+    local, goods = (StoredTable(spark, place(f"t/table={name}_month")).read() for name in ("local", "goods_category"))
+    assert rows(local, "mongo_id", "route") == [(OBJECT_ID, "vid_local")]
+    assert rows(goods, "id", "collection_name") == [(OBJECT_ID, "vid_goods_cate_1")]
+    assert "id" not in local.columns and "mongo_id" not in goods.columns
+    assert not StoredTable(spark, place("t/table=shop_month")).exists()
     assert [line["collection_name"] for line in report(place("r")) if line["status"] == "skipped"] == ["other"]
 
 

@@ -47,6 +47,9 @@ def test_a_folder_written_by_other_means_is_adopted_with_its_partitions(spark, p
 def test_another_partitioning_is_refused(spark, place):
     with pytest.raises(ValueError, match="partitioned by"):
         StoredTable(spark, stored(months(spark), place("t"), "pt_ym"), ["id"])
+    months(spark, ("a", 1)).write.parquet(place("flat"))
+    with pytest.raises(ValueError, match="partitioned by"):
+        StoredTable(spark, place("flat"), ["pt_ym"])
 
 
 def test_replacing_partitions_empties_listed_ones_and_spares_the_rest(spark, place):
