@@ -67,3 +67,7 @@ class OwnFolder(Location):
     def delete_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._path)
+
+    def keep(self) -> None:
+        """Take back :meth:`delete_at_exit`."""
+        self._system.cancelDeleteOnExit(self._path)

@@ -39,7 +39,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def safety_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a block that destroys the rows' source: if it fails, the copy stays."""
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "marketloom-safety")
+    folder.delete_at_exit()
     copy = _written(rows, f"{folder.path}/rows")
+    folder.keep()
     try:
         yield copy
     except Exception as error:
