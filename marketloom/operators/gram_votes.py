@@ -39,7 +39,8 @@ def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``label`` with the most votes for each row's ``text``; null only if the model is empty."""
     rows = rows.withColumn("_digest", digest("text"))
     grams = rows.select("_digest", "text").distinct().select("_digest", _grams("text"))
-    votes = lookup_join(grams, model, ["gram"], "inner")
+    # In a left join only the model can be broadcast, never the grams, whose size Spark underestimates.
+    votes = lookup_join(grams, model, ["gram"])
     scores = votes.groupBy("_digest", "label").agg(F.sum("weight").alias("score"))
     winners = scores.groupBy("_digest").agg(_winner("score").alias("label"))
     return lookup_join(rows, winners, ["_digest"]).drop("_digest")
@@ -52,4 +53,4 @@ def _grams(text: str) -> Column:
 
 def _winner(score: str) -> Column:
     """An aggregate: the label with the highest score, the smallest of equals."""
-    return F.min(F.struct(-F.col(score), "label")).label
+    return F.min(F.when(F.isnotnull("label"), F.struct(-F.col(score), "label"))).label

@@ -33,7 +33,8 @@ def fan_out_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by
     salts = min(tasks, MAX_SALTS)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts)).repartition(tasks, *on, "_salt")
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*on, "_salt"]).drop("_salt")
+    # Spark's size estimate leaves out the repetition, so it must not decide on a broadcast.
+    return salted.join(repeated.hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:

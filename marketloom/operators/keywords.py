@@ -93,8 +93,10 @@ def _join_on_anchors(texts: DataFrame, rules: DataFrame) -> DataFrame:
     anchored = rules.distinct().withColumn("_anchor", F.substring(longer, 1, ANCHOR_LENGTH))
     grams = [character_grams("_text", length) for length in range(1, ANCHOR_LENGTH + 1)]
     anchors = texts.withColumn("_anchor", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), *grams))))
+    # Spark's size estimate leaves out the explosion, so it must not decide to broadcast the anchors.
     return (
         anchors.drop("_text")
+        .hint("merge")
         .join(anchored, "_anchor")
         .join(texts, "_digest")
         .where(F.contains("_text", first) & F.contains("_text", second))

@@ -55,7 +55,7 @@ def route_documents(
     pattern = first_case((name.contains(route.pattern), route.pattern) for route in routes)
     tagged = documents.withColumns({"table": target_table, "route": pattern, "load_id": F.lit(load_id)})
 
-    # Tables with the same columns are written in one pass.
+    # Tables with the same columns are written in one pass. Of its two filters, the first reaches the scan.
     for id_column in dict.fromkeys(route.id_column for route in routes):
         patterns = [route.pattern for route in routes if route.id_column == id_column]
         routed = spread(tagged.where(contains_any(name, patterns) & F.col("route").isin(patterns)), "doc_no")

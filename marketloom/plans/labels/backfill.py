@@ -108,7 +108,7 @@ def mixed_labels(summary: DataFrame) -> DataFrame:
 
 def backfill_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary with blank categories, brands and shops filled from each item's other rows."""
-    table = working_copy(load_table(spark, data_dir, "market_summary"), "summary", ["pt_ym"])
+    table = working_copy(load_table(spark, data_dir, "market_summary"), "summary")
     return backfill_labels(spark, table, scratch_path(spark, "chosen"), audit=True).select(
         "item_id", "pt_ym", "channel", *CATEGORY_LABELS, *BRAND_LABELS, "shop",
         "category_filled", "brand_filled", "shop_filled",

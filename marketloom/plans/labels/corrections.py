@@ -189,7 +189,7 @@ def _on_working_copies(
 ) -> DataFrame:
     summary, history = in_parallel(
         spark,
-        lambda: working_copy(load_table(spark, data_dir, "market_summary"), "summary", ["pt_ym"]),
+        lambda: working_copy(load_table(spark, data_dir, "market_summary"), "summary"),
         lambda: working_copy(load_table(spark, data_dir, "mapping_history"), "history"),
     )
     store = LabelStore(summary, history, scratch_path(spark, "lookups"), scratch_path(spark, "reports"), audit=True)

@@ -8,9 +8,9 @@ from marketloom.operators.compare import row_differences
 from marketloom.operators.frames import stack
 from marketloom.operators.joins import with_keys_in, without_keys_in
 from marketloom.plans.reconcile.totals import compare_months
-from marketloom.plans.transfer.increments import columns_for, filed_by_month, replica_copy
+from marketloom.plans.transfer.increments import columns_for, filed_by_month
 from marketloom.sources.scratch import scratch_path
-from marketloom.sources.stored import StoredTable
+from marketloom.sources.stored import StoredTable, working_copy
 from marketloom.sources.warehouse import load_table, load_tables
 
 COMPARED_COLUMNS = ("source_table", "channel", "industry_id", "item_id", "add_date", "price", "qty")
@@ -50,7 +50,7 @@ def reconcile_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's detail table after reloading exactly the table months that disagreed with the source."""
-    target = replica_copy(load_table(spark, data_dir, "detail_replica"))
+    target = working_copy(load_table(spark, data_dir, "detail_replica"), "replica", ["pt_ym"])
     source = load_table(spark, data_dir, "sales_detail")
     return repair_slices(source, target, scratch_path(spark, "slices"), flag="reloaded").fillna(False, ["reloaded"])
 

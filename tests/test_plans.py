@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import in_month_range
-from marketloom.operators.joins import lookup_join
+from marketloom.operators.joins import fan_out_join, lookup_join
 from marketloom.operators.series import on_every_day
 from marketloom.plans.listings.extracts import categorized_listings
 from marketloom.plans.reconcile.repair import reconcile_row_differences
@@ -49,6 +49,16 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, lopsided
         assert "skew=true" in final_plan(lookup_join(lopsided, lopsided.groupBy("key").count(), ["key"], how))
 
 
+def test_a_key_with_many_partners_is_spread_and_never_broadcast(spark):
+    days = spark.range(400).selectExpr("id DIV 400 AS key", "id AS day")
+    users = spark.range(9).selectExpr("id DIV 400 AS key", "id AS formula")
+    joined = fan_out_join(days, users, ["key"], "day")
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3600
+    assert max(per_task) < 1800
+    assert "Broadcast" not in final_plan(joined)
+
+
 def test_a_hot_partition_is_written_by_several_tasks(spark, lopsided, place):
     with settings(spark, MINIATURE_CLUSTER):
         stored(lopsided.withColumn("key", F.col("key") % 20), place("t"), "key")
