@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from marketloom.registry import standard_queries
-from marketloom.session import build_session
+from marketloom.runtime.session import build_session
 from marketloom.sources.landing import read_collections, read_landing
 from marketloom.sources.warehouse import table_path
 

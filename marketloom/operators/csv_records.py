@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.delimited import csv_fields, quote_count
 from marketloom.operators.frames import with_computed
 from marketloom.operators.ordering import with_running_by_line
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
 
 
 def csv_records(lines: DataFrame, delimiter: str = ",") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import lookup_join
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

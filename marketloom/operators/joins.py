@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.execution import task_count
+from marketloom.runtime.execution import task_count
 
 MAX_SALTS = 256
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.frames import literal_frame
 from marketloom.operators.joins import lookup_join
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
 
 # A 32-bit line number falls into at most this many chunks of at most this many lines.
 LINES_PER_CHUNK = 1 << 16

@@ -10,11 +10,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.execution import task_count
 from marketloom.functions.columns import ColumnOrName
 from marketloom.functions.dates import iso_date
 from marketloom.functions.numbers import is_finite
 from marketloom.operators.frames import stack
+from marketloom.runtime.execution import task_count
 
 MISSING = -99_999_999.0
 MAX_LOOK_BACK_DAYS = 400

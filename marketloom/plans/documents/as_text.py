@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.functions.document_text import field_texts
 from marketloom.functions.documents import object_fields
 from marketloom.functions.text import without_separators
 from marketloom.plans.documents.typed import parse_once, report_unreadable
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.warehouse import load_table
 from marketloom.sources.wide_text import WideTextTable
 

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel, spread
 from marketloom.functions.dates import compact_date
 from marketloom.functions.documents import VALUE_KINDS, field_kinds, object_fields, value_at
 from marketloom.functions.text import bracketed_list, non_empty
 from marketloom.operators.frames import with_computed
 from marketloom.operators.joins import lookup_join
+from marketloom.runtime.execution import in_parallel, spread
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

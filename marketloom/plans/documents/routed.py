@@ -7,14 +7,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import spread
 from marketloom.functions.columns import among, first_case
 from marketloom.functions.documents import object_fields, object_id
 from marketloom.functions.text import contains_any
 from marketloom.operators.compare import compare_counts
 from marketloom.operators.frames import with_computed
+from marketloom.runtime.execution import spread
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import appending_writer
 from marketloom.sources.warehouse import load_table
 

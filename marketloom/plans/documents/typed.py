@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from marketloom.execution import in_parallel, spread
 from marketloom.functions.columns import first_case
 from marketloom.functions.dates import iso_date, month_key
 from marketloom.functions.documents import object_fields, object_id
@@ -14,8 +13,9 @@ from marketloom.functions.numbers import to_double, truncated_integer
 from marketloom.functions.text import non_empty
 from marketloom.operators.joins import lookup_join
 from marketloom.operators.schema import align_to_schema, strip_separators
+from marketloom.runtime.execution import in_parallel, spread
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

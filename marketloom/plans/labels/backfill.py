@@ -18,7 +18,7 @@ from marketloom.plans.vocabulary import (
     TMALL,
     WITHDRAWN_CATEGORIES,
 )
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable, working_copy
 from marketloom.sources.warehouse import load_table
 

@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.operators.dedupe import first_per_key
 from marketloom.operators.frames import stack
 from marketloom.operators.joins import lookup_join
@@ -22,8 +21,9 @@ from marketloom.plans.labels.rule_sheets import (
     unusable_lines,
 )
 from marketloom.plans.vocabulary import BRAND_LABELS, CATEGORY_LABELS, DOUYIN, TAOBAO, TMALL
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.stored import StoredTable, working_copy
 from marketloom.sources.warehouse import load_table
 

@@ -5,7 +5,6 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import Outcome, of_unit, together_or_apart
 from marketloom.functions.delimited import cell, csv_fields
 from marketloom.functions.text import compact_key, narrow_key, trimmed
 from marketloom.operators.compare import compare_counts
@@ -14,7 +13,8 @@ from marketloom.operators.frames import literal_frame, with_computed
 from marketloom.operators.schema import rename_columns
 from marketloom.operators.sheets import LINE, data_lines, folder_lines
 from marketloom.plans.vocabulary import BRAND_LABELS
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.execution import Outcome, of_unit, together_or_apart
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

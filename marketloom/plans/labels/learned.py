@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from marketloom.operators import gram_votes
 from marketloom.plans.vocabulary import has_top_category
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

@@ -10,7 +10,7 @@ from marketloom.operators.joins import lookup_join
 from marketloom.operators.lookups import Lookup, apply_lookups, entry_of
 from marketloom.plans.labels.dictionaries import ITEM_DICTIONARIES, entries_of, latest_entries, values_as
 from marketloom.plans.vocabulary import BRAND_LABELS, CATEGORY_LABELS
-from marketloom.sources.scratch import materialize, scratch_path
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_tables
 

@@ -9,7 +9,7 @@ from marketloom.operators.joins import lookup_join
 from marketloom.operators.ordering import with_descending_rank
 from marketloom.plans.labels.backfill import chosen_labels, with_filled_labels
 from marketloom.plans.vocabulary import OTHER_BRANDS, has_top_category
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
 from marketloom.sources.warehouse import load_table
 
 MARKET = ["category_1", "pt_ym"]

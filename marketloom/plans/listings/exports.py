@@ -7,13 +7,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import SPARK_FAILURES, failure_reason, in_parallel
 from marketloom.functions.text import trimmed
 from marketloom.operators.joins import with_keys_in
 from marketloom.operators.sheets import folder_lines
 from marketloom.plans.listings.extracts import DELIVERY_MONTH
+from marketloom.runtime.execution import SPARK_FAILURES, failure_reason, in_parallel
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import append_to
 from marketloom.sources.warehouse import load_table
 

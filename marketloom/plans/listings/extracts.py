@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.text import trimmed, words
 from marketloom.operators.dedupe import first_per_key
 from marketloom.operators.keywords import KeywordRules
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_tables
 

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.functions.dates import in_date_range
 from marketloom.operators.compare import both_sides, side_counts
 from marketloom.plans.table_families import FAMILY, VARIANT_SUFFIXES, base_table, expected_tables
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.warehouse import load_tables
 
 

@@ -9,7 +9,7 @@ from marketloom.operators.frames import stack
 from marketloom.operators.joins import with_keys_in, without_keys_in
 from marketloom.plans.reconcile.totals import compare_months
 from marketloom.plans.transfer.increments import columns_for, filed_by_month
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable, working_copy
 from marketloom.sources.warehouse import load_table, load_tables
 

@@ -14,8 +14,8 @@ from marketloom.functions.dates import in_month_range, month_range, utc_month
 from marketloom.functions.numbers import sum_or_zero
 from marketloom.operators.compare import both_sides, compare_counts, compare_totals, side_counts
 from marketloom.plans.vocabulary import sale_amount
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import scratch_path
 from marketloom.sources.warehouse import load_table, load_tables
 
 TABLE_MONTH = ["source_table", "ym"]

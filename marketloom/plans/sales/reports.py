@@ -17,8 +17,8 @@ from marketloom.functions.text import shop_key
 from marketloom.operators.joins import lookup_join
 from marketloom.operators.schema import leading
 from marketloom.plans.vocabulary import is_classified, mall_platform, sale_amount
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import scratch_path
 from marketloom.sources.warehouse import load_tables
 
 # The sites whose coefficients apply to marketplace sales, and the grade of a shop that has none.

@@ -15,7 +15,7 @@ from marketloom.functions.columns import among
 from marketloom.operators.dedupe import last_per_key
 from marketloom.operators.joins import with_keys_in
 from marketloom.plans.search.metadata import indexed_rows
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

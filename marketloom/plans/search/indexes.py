@@ -10,13 +10,13 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import Outcome, of_unit, together_or_apart
 from marketloom.functions.columns import ColumnOrName, among
 from marketloom.functions.dates import year_of_month
 from marketloom.operators.frames import literal_frame, stack
 from marketloom.plans.search.metadata import indexed_rows, update_metadata
-from marketloom.sources.filesystem import Location
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.execution import Outcome, of_unit, together_or_apart
+from marketloom.runtime.filesystem import Location
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable, partitioned_writer
 from marketloom.sources.warehouse import load_table
 

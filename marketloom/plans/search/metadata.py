@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators.joins import upserted
 from marketloom.plans.vocabulary import DOUYIN, JD, PDD, TAOBAO, TMALL, has_top_category
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

@@ -17,7 +17,7 @@ from marketloom.operators.frames import stack_tagged
 from marketloom.operators.joins import lookup_join, with_keys_in
 from marketloom.operators.series import daily_values
 from marketloom.plans.series.imports import INDICATOR_DAYS
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
 from marketloom.sources.warehouse import load_tables
 
 # Other ways of writing an operator. Only comparisons take the minus sign, which a name may contain.

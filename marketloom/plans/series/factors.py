@@ -11,7 +11,6 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.functions.numbers import round_half_ceiling
 from marketloom.operators.formulas import evaluated
 from marketloom.operators.joins import fan_out_join, with_keys_in
@@ -25,8 +24,9 @@ from marketloom.operators.series import (
 )
 from marketloom.plans.series.definitions import PERIOD, YEAR, read_factors
 from marketloom.plans.series.imports import DECIMAL_PLACES, INDICATOR_DAYS
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_tables
 

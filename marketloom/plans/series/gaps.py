@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.operators.series import carried_forward, daily_values, dated_values, or_missing, with_previous
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import safety_copy, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import safety_copy, scratch_path
 from marketloom.sources.stored import StoredTable, working_copy
 from marketloom.sources.warehouse import load_table
 

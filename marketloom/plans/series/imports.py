@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.functions.dates import iso_date, loose_date
 from marketloom.functions.delimited import all_trimmed, cell, csv_fields
 from marketloom.functions.numbers import to_decimal, to_double
@@ -15,8 +14,9 @@ from marketloom.operators.frames import with_computed
 from marketloom.operators.joins import lookup_join, without_keys_in
 from marketloom.operators.series import MISSING, on_every_day
 from marketloom.operators.sheets import LINE, data_lines, folder_lines, header_lines
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.functions.delimited import cell
 from marketloom.functions.paths import folder_at
 from marketloom.functions.text import contains_any, non_empty
@@ -11,8 +10,9 @@ from marketloom.operators.joins import lookup_join
 from marketloom.operators.sheets import LINE, sheet_cells, with_next_line
 from marketloom.plans.sheets.market_reports import folder_and_file_categories
 from marketloom.plans.vocabulary import TMALL
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.stored import append_to
 from marketloom.sources.warehouse import load_table
 

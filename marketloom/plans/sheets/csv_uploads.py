@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.functions.delimited import last_index, numbered_repeats, safe_names
 from marketloom.functions.text import BYTE_ORDER_MARK, non_empty, or_empty, trimmed, without_characters
 from marketloom.operators.csv_records import csv_records
 from marketloom.operators.joins import lookup_join
 from marketloom.operators.sheets import LINE, folder_lines
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.stored import StoredTable, append_to
 from marketloom.sources.warehouse import load_table
 

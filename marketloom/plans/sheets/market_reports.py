@@ -10,7 +10,7 @@ from marketloom.functions.text import mixed_script_name, trimmed
 from marketloom.operators.joins import lookup_join
 from marketloom.operators.sheets import LINE, by_header, data_lines, header_lines, is_sheet, sheet_cells
 from marketloom.plans.vocabulary import TAOBAO
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import append_to
 from marketloom.sources.warehouse import load_table
 from marketloom.sources.wide_text import WideTextTable

@@ -6,7 +6,6 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.functions.delimited import cell
 from marketloom.functions.text import contains_any
 from marketloom.operators.frames import stack_tagged
@@ -14,7 +13,8 @@ from marketloom.operators.joins import lookup_join
 from marketloom.operators.sheets import LINE, line_blocks, sheet_cells
 from marketloom.plans.sheets.market_reports import folder_and_file_categories
 from marketloom.plans.vocabulary import DEWU, DOUYIN, JD, PDD, TAOBAO, TMALL, XIAOHONGSHU
-from marketloom.sources.scratch import materialize, scratch_path
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.stored import append_to
 from marketloom.sources.warehouse import load_table
 

@@ -12,8 +12,8 @@ from marketloom.operators.joins import lookup_join
 from marketloom.operators.ordering import with_running_by_line
 from marketloom.operators.sheets import LINE, folder_lines
 from marketloom.plans.vocabulary import DEWU, DOUYIN, JD, TAOBAO, TMALL, XIAOHONGSHU
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.warehouse import load_table
 
 # The platform headings in order of precedence, starting with "all selected platforms".

@@ -8,8 +8,8 @@ from marketloom.functions.paths import file_stem
 from marketloom.functions.text import contains_any, without_characters
 from marketloom.operators.frames import stack_tagged
 from marketloom.operators.sheets import LINE, data_lines, line_blocks, sheet_cells
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

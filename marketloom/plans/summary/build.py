@@ -17,7 +17,7 @@ from marketloom.plans.vocabulary import (
     mall_platform,
     sale_amount,
 )
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import append_to
 from marketloom.sources.warehouse import load_tables
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import Outcome, of_unit, together_or_apart
 from marketloom.operators.dedupe import last_per_key
 from marketloom.operators.joins import lookup_join
 from marketloom.plans.vocabulary import JD
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.execution import Outcome, of_unit, together_or_apart
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

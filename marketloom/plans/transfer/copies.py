@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.errors import verify_count
-from marketloom.execution import in_parallel
 from marketloom.functions.columns import among, first_case
 from marketloom.functions.numbers import sum_or_zero
 from marketloom.operators.frames import literal_frame, stack, stack_tagged
 from marketloom.operators.schema import align_to_schema, strip_separators
 from marketloom.plans.transfer.increments import insert_missing
 from marketloom.plans.vocabulary import sale_amount
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

@@ -6,15 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import Outcome, of_unit, together_or_apart
 from marketloom.functions.dates import in_date_range
 from marketloom.functions.numbers import to_decimal
 from marketloom.operators.frames import literal_frame, stack
 from marketloom.operators.joins import with_keys_in
 from marketloom.operators.schema import missing_columns
 from marketloom.plans.table_families import VARIANT_SUFFIXES, base_table, expected_tables
+from marketloom.runtime.execution import Outcome, of_unit, together_or_apart
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.errors import verify_count
 from marketloom.operators.frames import literal_frame
 from marketloom.operators.ordering import with_row_numbers
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marketloom.operators.frames import stack
 from marketloom.operators.schema import align_to_schema, leading
 from marketloom.operators.sheets import by_header, own_names, sheet_cells
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.catalog import LoadMode, load_into_catalog, scratch_table_name
-from marketloom.sources.scratch import materialize, scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.text_table import read_text_table, write_text_table
 from marketloom.sources.warehouse import load_table

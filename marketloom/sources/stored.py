@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketloom.errors import MissingColumnsError, verify_count
-from marketloom.execution import in_parallel
 from marketloom.functions.columns import mapped, quoted
-from marketloom.sources.filesystem import Location
-from marketloom.sources.scratch import safety_copy, scratch_path
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.filesystem import Location
+from marketloom.runtime.scratch import safety_copy, scratch_path
 
 LAYOUT_FILE = "_layout.json"
 ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"

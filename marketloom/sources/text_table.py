@@ -10,7 +10,7 @@ from marketloom.functions.columns import quoted
 from marketloom.functions.dates import utc_text, utc_timestamp
 from marketloom.functions.text import BYTE_ORDER_MARK, without_separators
 from marketloom.operators.schema import strip_separators
-from marketloom.sources.filesystem import Location
+from marketloom.runtime.filesystem import Location
 from marketloom.sources.stored import EMPTY_PARTITION, recode_partitions, replacing_writer
 
 NULL_TEXT = r"\N"

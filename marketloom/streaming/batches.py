@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketloom.sources.filesystem import Location
+from marketloom.runtime.filesystem import Location
 from marketloom.sources.stored import StoredTable
 
 

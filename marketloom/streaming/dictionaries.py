@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.plans.labels.dictionaries import ITEM_DICTIONARIES, VALUE_COLUMNS, VERSION_ORDER
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.streaming.batches import fold_into
 from marketloom.streaming.files import replay

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.warehouse import load_table, table_path
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketloom.operators.dedupe import once_per_key
 from marketloom.operators.joins import without_keys_in
 from marketloom.operators.keywords import KeywordRules
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 from marketloom.streaming.batches import fold_into, for_each_batch

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.execution import in_parallel
 from marketloom.functions.dates import utc_month
 from marketloom.operators.compare import compare_totals
 from marketloom.plans.vocabulary import sale_amount
-from marketloom.sources.scratch import scratch_path
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.streaming.batches import mirror_totals
 from marketloom.streaming.files import replay

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from marketloom.session import build_session
+from marketloom.runtime.session import build_session
 from tests.odd_warehouse import write_warehouse
 
 

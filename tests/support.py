@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from marketloom.operators.frames import literal_frame
-from marketloom.sources.scratch import materialize
+from marketloom.runtime.scratch import materialize
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import SCHEMAS
 

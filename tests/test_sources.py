@@ -8,12 +8,12 @@ from types import SimpleNamespace
 import pytest
 
 from marketloom.errors import MissingColumnsError, VerificationError
-from marketloom.execution import SPARK_FAILURES
 from marketloom.operators.frames import literal_frame
+from marketloom.runtime.execution import SPARK_FAILURES
+from marketloom.runtime.scratch import materialize, safety_copy, shared_folder
 from marketloom.sources.catalog import load_into_catalog, scratch_table_name
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.landing import read_collections, read_landing
-from marketloom.sources.scratch import materialize, safety_copy, shared_folder
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.text_table import read_text_table, write_text_table
 from marketloom.sources.wide_text import WideTextTable
