@@ -78,7 +78,7 @@ def patch_months(
 
 def clone_month_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four months patched in turn, each from the patched month before it, compounding the coefficients."""
-    table = working_copy(load_table(spark, data_dir, "o2o_listings"), "listings", ["pt_ym"])
+    table = working_copy(load_table(spark, data_dir, "o2o_listings"), "listings")
     return patch_months(spark, table, AUTUMN_CHAIN).select(
         "mark", "pt_ym", "origin_ym", "hops", "listing_id", "goods_id", "price", "month_qty"
     )

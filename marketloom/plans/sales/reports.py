@@ -25,7 +25,7 @@ from marketloom.sources.warehouse import load_tables
 WEIGHTED_SITES = ("c", "m", "q", "h", "s", "w", "z", "a", "l", "e", "k", "n", "t", "y", "aa")
 UNKNOWN_GRADE = 999_999_999
 
-NAMED_SUB_INDUSTRY = ("source_table", "industry_id", "industry_name", "sub_id", "sub_name")
+NAMES = ["industry_name", "sub_name"]
 
 
 def seller_months(detail: DataFrame, tree: DataFrame) -> DataFrame:
@@ -33,15 +33,15 @@ def seller_months(detail: DataFrame, tree: DataFrame) -> DataFrame:
 
     The industry is that of the row's category. Rows whose path in the tree is broken do not count.
     """
-    paths = (
+    sound_categories = (
         _categories(tree)
-        .join(_industries(tree), "industry_id")
-        .join(_sub_industries(tree), ["industry_id", "sub_id"])
+        .join(_industries(tree), "industry_id", "left_semi")
+        .join(_sub_industries(tree), ["industry_id", "sub_id"], "left_semi")
     )
-    return (
+    totals = (
         detail.drop("industry_id")
-        .join(paths, "category_id")
-        .groupBy(*NAMED_SUB_INDUSTRY, "seller_id", utc_month("add_date").alias("ym"))
+        .join(sound_categories, "category_id")
+        .groupBy("source_table", "industry_id", "sub_id", "seller_id", utc_month("add_date").alias("ym"))
         .agg(
             F.count("*").alias("cnt"),
             F.count_distinct("shop").alias("shop_cnt"),
@@ -50,6 +50,7 @@ def seller_months(detail: DataFrame, tree: DataFrame) -> DataFrame:
         )
         .withColumns({"val000": F.col("val") / 1000, "vol000": F.col("vol") / 1000})
     )
+    return _with_names(totals, tree)
 
 
 def retailer_months(detail: DataFrame, tree: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def retailer_months(detail: DataFrame, tree: DataFrame) -> DataFrame:
         F.sum("vol2").alias("pre_vol"),
         F.sum(F.col("zk_price") * F.col("vol2")).alias("pre_zk_val"),
     )
-    return _with_names(totals, tree)
+    return _with_names(totals, tree).fillna("", NAMES)
 
 
 def weighted_months(detail: DataFrame, tree: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def weighted_months(detail: DataFrame, tree: DataFrame) -> DataFrame:
         F.sum(F.col("qty") * weight).alias("vol_coef"),
         F.sum(discounted * weight).alias("zk_val_coef"),
     )
-    return _with_names(totals, tree)
+    return _with_names(totals, tree).fillna("", NAMES)
 
 
 def write_seller_report(
@@ -155,7 +156,7 @@ def sales_b2c_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_weighted_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly marketplace sales weighted by shop-grade coefficients, beside the unweighted figures."""
     reports = write_weighted_reports(*_detail_and_tree(spark, data_dir), scratch_path(spark, "reports"))
-    return reports.drop("industry_name", "sub_name")
+    return reports.drop(*NAMES)
 
 
 def _detail_and_tree(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -187,11 +188,11 @@ def _classified_sales(detail: DataFrame, tree: DataFrame, channel: str) -> DataF
 
 
 def _with_names(totals: DataFrame, tree: DataFrame) -> DataFrame:
+    """Names are added after the aggregation, so that only ids are shuffled."""
     return (
         totals.join(_industries(tree), "industry_id", "left")
         .join(_sub_industries(tree), ["industry_id", "sub_id"], "left")
-        .fillna("", ["industry_name", "sub_name"])
-        .transform(leading, *NAMED_SUB_INDUSTRY)
+        .transform(leading, "source_table", "industry_id", "industry_name", "sub_id", "sub_name")
     )
 
 

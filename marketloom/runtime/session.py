@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Dropping a join whose table turns out empty would leave its hot partition unsplit.
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
     # Keep sketches for this many groups in a hash table before falling back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A job is many small plans that share generated code.

@@ -49,6 +49,12 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, lopsided
         assert "skew=true" in final_plan(lookup_join(lopsided, lopsided.groupBy("key").count(), ["key"], how))
 
 
+def test_a_hot_key_is_split_even_if_the_table_turns_out_empty(spark, lopsided):
+    nothing = lopsided.groupBy("key").count().where("count > 90000")
+    with settings(spark, MINIATURE_CLUSTER):
+        assert "skew=true" in final_plan(lookup_join(lopsided, nothing, ["key"]))
+
+
 def test_a_key_with_many_partners_is_spread_and_never_broadcast(spark):
     days = spark.range(400).selectExpr("id DIV 400 AS key", "id AS day")
     users = spark.range(9).selectExpr("id DIV 400 AS key", "id AS formula")
