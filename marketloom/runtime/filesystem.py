@@ -21,6 +21,10 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._system.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full address with its scheme, for clients other than Spark."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def data_entries(self) -> Iterator[str]:
         """The names of the entries that Spark would read; it skips those that start with ``_`` or ``.``."""
         if self.exists():

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.runtime.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +36,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "stage"))
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some later time.
+
+    For steps whose results are stored, so that the disks hold one step's shuffles at a time.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def safety_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a block that destroys the rows' source: if it fails, the copy stays."""
