@@ -5,12 +5,13 @@ open sequences that have a gap of ``g`` tokens, a piece goes where the sum of al
 That keeps gaps of many sizes on offer, so that later pieces close them exactly.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,10 +29,14 @@ PIECES = pa.schema(
 
 
 class SumOfSquares:
-    """Places pieces one at a time in sequences of ``capacity`` tokens."""
+    """Places pieces one at a time in sequences of ``capacity`` tokens.
 
-    def __init__(self, capacity: int):
-        self._capacity, self._opened = capacity, 0
+    The rule opens sequences in the hope of pieces to come. Where the ``total`` of all lengths is known, it
+    stops doing so once there is room for that: a new sequence is then a choice only if no gap is large enough.
+    """
+
+    def __init__(self, capacity: int, total: float = math.inf):
+        self._capacity, self._total, self._opened = capacity, total, 0
         self._counts = np.zeros(capacity + 1, np.int64)
         self._with_gap = defaultdict(list)
 
@@ -40,8 +45,10 @@ class SumOfSquares:
         if not 0 < length <= self._capacity:
             raise ValueError(f"a piece of {length} tokens does not go into a sequence of {self._capacity}")
         counts = self._counts
-        # The whole capacity stands for a new sequence. Neither that nor a full sequence is counted.
-        gaps = np.append(np.flatnonzero(counts[length:] > 0) + length, self._capacity)
+        gaps = np.flatnonzero(counts[length:] > 0) + length
+        if not len(gaps) or self._opened * self._capacity < self._total:
+            # The whole capacity stands for a new sequence. Neither that nor a full sequence is counted.
+            gaps = np.append(gaps, self._capacity)
         gained = 2 * counts[gaps - length] + (gaps > length)
         lost = 2 * counts[gaps] - (gaps < self._capacity)
         gap = int(gaps[np.argmin(gained - lost)])
@@ -92,6 +99,7 @@ def pack(
     rows = pieces.select(group.alias("group"), F.struct(*map(quoted, pieces.columns)).alias("row"))
     # Twice as many tasks as groups, or hashing would often give one task several.
     ordered = rows.repartition(2 * groups, "group")
+    ordered = ordered.withColumn("total", F.sum("row.length").over(Window.partitionBy("group")))
     ordered = ordered.sortWithinPartitions("group", F.desc("row.length"), "row.doc_id", "row.piece")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +109,7 @@ def pack(
             lengths = batch["row"].field("length").to_pylist()
             for at, (number, length) in enumerate(zip(batch["group"].to_pylist(), lengths, strict=True)):
                 if number != current:
-                    current, packer = number, SumOfSquares(capacity)
+                    current, packer = number, SumOfSquares(capacity, batch["total"][at].as_py())
                 sequence, offset = packer.place(length)
                 places[:, at] = number << SEQUENCE_BITS | sequence, offset
             yield pa.record_batch({"row": batch["row"], "sequence_id": places[0], "offset": places[1]})
