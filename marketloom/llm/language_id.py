@@ -21,6 +21,7 @@ from marketloom.llm.tasks import Shared, WordCache, text_blocks
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
+MIN_SCORE, FULL_LENGTH = 0.25, 400
 SPACE, CODE_POINT_BITS = ord(" "), 21
 # Letters are bundled, and n-gram vectors bound, this many at a time, however long a text is.
 LETTERS_AT_ONCE, GRAMS_AT_ONCE = 1 << 19, 1 << 9
@@ -160,18 +161,20 @@ def fit_languages(docs: DataFrame, profiler: Profiler | None = None) -> Language
 
 
 def in_languages(
-    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.1
+    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``text`` is in a wanted language.
 
     By default every learned language is wanted. Texts that are null, have no letter or come no closer
-    than ``min_score`` to any prototype are in no language.
+    than ``min_score`` to any prototype are in no language. A few words cannot resemble a whole language,
+    so texts under ``FULL_LENGTH`` characters need only a part of that score, in proportion to their length.
     """
     names = F.lit(list(model.languages if wanted is None else wanted)).cast("array<string>")
     guess = model.identify(docs.sparkSession, F.col("text"))
+    needed = min_score * F.least(F.length("text") / FULL_LENGTH, F.lit(1.0))
 
     def accepted(found: Column) -> Column:
-        return F.array_contains(names, found["lang"]) & (found["score"] >= min_score)
+        return F.array_contains(names, found["lang"]) & (found["score"] >= needed)
 
     return docs.where(F.exists(F.array(guess), accepted))
 
