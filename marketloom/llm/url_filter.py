@@ -5,12 +5,12 @@ path prefix, and the whole address. A blocked Bloom filter of the lists turns mo
 are read. Only possible hits go on to an exact hash join, which removes the false positives.
 """
 
-import math
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.llm.bloom import BITS_PER_KEY, BlockedBloomFilter
 from marketloom.operators.frames import with_computed
 from marketloom.operators.joins import lookup_join
 
@@ -18,11 +18,6 @@ URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only track where a visitor came from.
 TRACKING_PARAMETER = r"^(utm_[a-z]+|gclid|fbclid)="
 VERDICTS = ("allow", "block")
-
-# A block is one cache line of eight 64-bit lanes, and a key sets one bit in each lane.
-LANES = [f"lane{number}" for number in range(8)]
-BLOCK_BITS = 64 * len(LANES)
-MAX_BLOCKS = 1 << 20
 MAX_BROADCAST_BYTES = 16 << 20
 ENTRY_OVERHEAD_BYTES = 96
 
@@ -49,40 +44,12 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.nullif(host, F.lit("")), F.rtrim(path_of(url), F.lit("/")), F.lit("?"), query)
 
 
-class BlockedBloomFilter:
-    """A Bloom filter over the column ``key``, held as a table with one row per block.
-
-    It never has more than ``MAX_BLOCKS`` rows (64 MB of bits), which makes it safe to broadcast. A list
-    too long for that only lets more false positives through.
-    """
-
-    def __init__(self, keys: DataFrame, bits: float):
-        self._blocks = min(max(math.ceil(bits / BLOCK_BITS), 1), MAX_BLOCKS)
-        one = F.lit(1).cast("long")
-        self._table = keys.groupBy(self._block().alias("block")).agg(
-            *(F.bit_or(F.call_function("shiftleft", one, bit)).alias(lane) for lane, bit in self._bits().items())
-        )
-
-    def possible_hits(self, probes: DataFrame) -> DataFrame:
-        """The rows whose ``key`` is listed, and a few more. Nothing is shuffled."""
-        all_set = F.least(*(F.getbit(lane, bit) for lane, bit in self._bits().items())) == 1
-        return probes.join(F.broadcast(self._table), (self._block() == F.col("block")) & all_set, "left_semi")
-
-    def _block(self) -> Column:
-        return F.pmod(F.hash("key"), self._blocks)
-
-    @staticmethod
-    def _bits() -> dict[str, Column]:
-        digest = F.xxhash64("key")
-        return {lane: F.shiftright(digest, 6 * at).bitwiseAND(63).cast("int") for at, lane in enumerate(LANES)}
-
-
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
     blocked: DataFrame | None = None,
     *,
-    bits_per_entry: float = 16,
+    bits_per_entry: float = BITS_PER_KEY,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """``(page_id, url, host, path, rule, verdict)`` for every row of ``pages``, repeated rows included.
@@ -107,7 +74,7 @@ def judge_urls(
     located = with_computed(pages.select("page_id", "url"), host=host_of(url), path=path_of(url))
     keys = _rule_keys(rules) if blocked is None else F.array_append(_rule_keys(rules), canonical_url(url))
     probes = located.select("url", F.explode(keys).alias("key"))
-    possible = BlockedBloomFilter(entries, count * bits_per_entry).possible_hits(probes)
+    possible = BlockedBloomFilter(entries, "key", count, bits_per_entry).possible_hits(probes)
     hits = possible.join(entries.hint("broadcast" if small else "shuffle_hash"), "key")
     winners = hits.groupBy("url").agg(F.max("entry").alias("entry"))
     verdict = F.coalesce("entry.verdict", F.lit("allow"))
