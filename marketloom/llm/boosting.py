@@ -6,6 +6,8 @@ import numpy as np
 
 TREES, DEPTH, BINS = 40, 3, 32
 LEARNING_RATE, RIDGE, MIN_LEAF_ROWS = 0.3, 1.0, 3
+# A split has to gain more than the best of many chance splits would.
+SPLIT_COST = 6.0
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def _fit_tree(bins: np.ndarray, cuts: np.ndarray, residuals: np.ndarray, curvatu
         pulls, curves, sizes = (_sides(cells, weights, width) for weights in (residuals, curvatures, None))
         gains = (pulls**2 / (curves + RIDGE)).sum(axis=0)
         # The last cut sends all rows left, and so stands for leaving the node unsplit.
-        gains[..., :-1][sizes.min(axis=0)[..., :-1] < MIN_LEAF_ROWS] = -np.inf
+        gains[..., :-1] -= np.where(sizes.min(axis=0)[..., :-1] < MIN_LEAF_ROWS, np.inf, SPLIT_COST)
         features, at = np.divmod(gains.reshape(width, -1).round(9).argmax(axis=1), BINS)
         chosen_features.append(features)
         chosen_cuts.append(cuts[features, at])

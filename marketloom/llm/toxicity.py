@@ -3,15 +3,16 @@
 The lexicons are learned from the labels, so they exist for every language that the labels cover:
 
 - *related* terms are words and stems that occur mostly in toxic texts;
-- *leading* terms are the strongest related term of several toxic texts. That leaves out words which only
-  keep bad company, such as the rare words of one much-copied toxic page;
+- *leading* terms are the strongest related term of several toxic texts, or are strong and appear beside
+  different such terms. That leaves out words which only keep bad company, such as the rare words of one
+  much-copied toxic page;
 - *certain* terms are leading terms that hardly any clean text has.
 
 Training rows get their features from lexicons learned on the other folds. Otherwise the trees would meet
 lexicons that already know each row's label, and would trust them too much.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -19,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketloom.llm.boosting import CalibratedTrees
-from marketloom.llm.tasks import Shared, WordCache, text_blocks
+from marketloom.llm.tasks import Shared, WordCache, batches_of, text_blocks
 from marketloom.llm.toxicity_features import CERTAIN, FEATURES, LEADING, RELATED, FeatureReader, readings, terms_of
 from marketloom.runtime.scratch import materialize
 
@@ -32,7 +34,8 @@ ROWS_PER_TASK = 500
 # Lexicon number i is learned without fold i. No row has the fold FOLDS, so that one is learned from all.
 FOLDS = 4
 MIN_TOXIC_TEXTS, MIN_LEADS = 3, 2
-RELATED_PRECISION, CERTAIN_PRECISION = 0.75, 0.98
+RELATED_PRECISION, CERTAIN_PRECISION, STRONG = 0.75, 0.98, 0.5
+LEADERS = pa.schema([("lexicon", pa.int64()), ("term", pa.string()), ("leader", pa.string())])
 
 
 class ToxicityModel:
@@ -150,19 +153,21 @@ def _learn_lexicons(examples: DataFrame) -> list[dict[str, int]]:
     related = _related_terms(examples)
     shared = Shared(examples.sparkSession, related)
 
-    def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, str]]:
         for fold, _, term_sets in _term_sets(batches):
-            votes = defaultdict(list)
             for terms in term_sets:
                 for number, lexicon in enumerate(shared.value):
                     if number != fold and (present := lexicon.keys() & terms):
-                        votes["lexicon"].append(number)
-                        votes["term"].append(max((lexicon[term], len(term), term) for term in present)[-1])
-            if votes:
-                yield pa.record_batch(votes)
+                        *_, leader = max((lexicon[term], len(term), term) for term in present)
+                        yield from ((number, term, leader) for term in present)
 
-    votes = examples.where(F.col("toxic") == 1).mapInArrow(leads, "lexicon long, term string")
+    led = examples.where(F.col("toxic") == 1).mapInArrow(
+        lambda batches: batches_of(with_leaders(batches), LEADERS, 10_000), from_arrow_schema(LEADERS)
+    )
+    votes = led.groupBy("lexicon", "term").agg(F.count_if(F.col("term") == F.col("leader")), F.count_distinct("leader"))
     lexicons = [dict.fromkeys(terms, RELATED) for terms in related]
-    for number, term, _ in votes.groupBy("lexicon", "term").count().where(F.col("count") >= MIN_LEADS).collect():
-        lexicons[number][term] |= LEADING | CERTAIN * (related[number][term][1] >= CERTAIN_PRECISION)
+    for number, term, leads, leaders in votes.collect():
+        strength, precision = related[number][term]
+        if leads >= MIN_LEADS or (leaders >= MIN_LEADS and strength > STRONG):
+            lexicons[number][term] |= LEADING | CERTAIN * (precision >= CERTAIN_PRECISION)
     return lexicons
