@@ -46,7 +46,8 @@ def test_items_are_found_wherever_they_stand_and_clean_texts_are_left_alone(spar
     items = [(number, writer.text(length), writer.text(6)) for number, length in enumerate([8, 30, 58, 59, 400])]
     quotes = [f"{question}? {answer}" for _, question, answer in items]
     planted = [f"{writer.text(before)} {quotes[before % 5]} {writer.text(before % 7)}" for before in range(300)]
-    planted += [quotes[0].upper().replace(" ", "!! "), writer.edited(quotes[1], 2), f"{writer.text(300_000)} {quotes[2]}"]
+    planted += [quotes[0].upper().replace(" ", "!! "), writer.edited(quotes[1], 2)]
+    planted += [f"{writer.text(300_000)} {quotes[2]}"]
     shuffled = " ".join(writer.sample(quotes[2].split(), 64))
     clean = [*ODD_TEXTS, shuffled, " ".join(quotes[2].split()[:15]), *(writer.text(500) for _ in range(50))]
     docs = documents(spark, enumerate(planted + clean))
@@ -82,7 +83,8 @@ def test_empty_tables(spark):
 
 def test_the_sample_leaks_are_those_of_a_substring_search(spark, data_root):
     def plain(table, key):
-        return {row[key]: " ".join(re.findall(r"\w+", row["text"].lower())) for row in read(data_root / "sf0.01", table)}
+        records = read(data_root / "sf0.01", table)
+        return {row[key]: " ".join(re.findall(r"\w+", row["text"].lower())) for row in records}
 
     items, docs = plain("benchmark", "item_id"), plain("documents", "doc_id")
     expected = [(doc, item) for doc, text in docs.items() for item, quote in items.items() if quote in text]

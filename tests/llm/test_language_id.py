@@ -44,7 +44,8 @@ def test_unseen_texts_get_their_language_by_their_whole_length(spark, model):
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     for text, (lang, score) in zip(ODD_TEXTS, guesses(spark, model, ODD_TEXTS), strict=True):
-        assert lang in SYLLABLES and 0 <= score <= 1 if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert (lang in SYLLABLES and 0 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
 
 
 def test_the_filter_keeps_wanted_languages_and_short_texts(spark, model):
@@ -64,5 +65,6 @@ def test_a_tie_goes_to_the_first_language_and_an_empty_model_knows_none(spark):
 
 def test_held_out_sample_documents_get_their_language(spark, data_root):
     folder = str(data_root / "sf0.01")
-    judged = language_predictions(spark, folder).where("held_out").join(corpus_table(spark, folder, "documents"), "doc_id")
+    held_out = language_predictions(spark, folder).where("held_out")
+    judged = held_out.join(corpus_table(spark, folder, "documents"), "doc_id")
     assert judged.selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.99

@@ -34,7 +34,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     texts = clean | {doc_id: text for cases in dropped.values() for doc_id, text in cases.items()}
     records = [(doc_id, text, "aa" if doc_id in range(90) else None) for doc_id, text in texts.items()]
     labels = [(doc_id, int(doc_id in dropped["toxicity"])) for doc_id in texts]
-    folder = write_corpus(spark, tmp_path, documents=records + records[:5], labels=labels, benchmark=[(1, item), (2, None)])
+    benchmark = [(1, item), (2, None)]
+    folder = write_corpus(spark, tmp_path, documents=records + records[:5], labels=labels, benchmark=benchmark)
 
     docs, remaining = corpus_table(spark, folder, "documents"), set(texts)
     for name, stage in corpus_pipeline.STAGES:

@@ -33,7 +33,8 @@ def model(spark):
 
 def test_an_insult_is_found_anywhere_and_in_disguise(spark, model):
     writer = Writer()
-    toxic = ["GROBNIK!", f"{writer.text(200_000)} snarvel.", *(f"{writer.text(40)} {w}" for w in ["zw0nk3r", "grooobnik"])]
+    toxic = ["GROBNIK!", f"{writer.text(200_000)} snarvel."]
+    toxic += [f"{writer.text(40)} {disguised}" for disguised in ["zw0nk3r", "grooobnik"]]
     clean = [writer.text(5), writer.text(200_000), f"{writer.text(40)} quibblewick"]
     assert [score >= 0.7 for score in scores(spark, model, toxic + clean)] == [True] * 4 + [False] * 3
 
@@ -54,7 +55,8 @@ def test_without_a_toxic_example_everything_scores_zero(spark, labels):
 
 def test_features_by_hand():
     reader = FeatureReader({"grob-": CERTAIN | LEADING, "meh": RELATED})
-    first, second, empty = (dict(zip(FEATURES, row, strict=True)) for row in reader.features(["YOU big gr0bnik!", "you meh", ""]))
+    table = reader.features(["YOU big gr0bnik!", "you meh", ""])
+    first, second, empty = (dict(zip(FEATURES, row, strict=True)) for row in table)
     thirds = ["certain_density", "leading_density", *(name for name in FEATURES if name.endswith("_rate"))]
     expected = {**dict.fromkeys(thirds, 1 / 3), "certain_hits": 1, "leading_hits": 1, "second_person_proximity": 0.5}
     assert first == dict.fromkeys(FEATURES, 0) | expected | {"tokens": 3}

@@ -49,9 +49,9 @@ def test_shuffled_chunks_make_the_round_trip_with_running_digests(spark, place):
     archive = WebArchive(spark, place("a crawl"))
     archive.write(page_chunks(pages, CAPTURED, chunk_bytes=100).orderBy(F.rand(1)), archive_bytes=900)
     expected = [
-        (f"http://a.example/{n}", start // 64, body[start : start + 64], sha(body[: start + 64]), start + 64 >= len(body))
+        (f"http://a.example/{n}", end // 64 - 1, body[end - 64 : end], sha(body[:end]), end >= len(body))
         for n, body in bodies.items()
-        for start in range(0, len(body) or 1, 64)
+        for end in range(64, (len(body) or 1) + 64, 64)
     ]
     assert rows(archive.chunks(64), "target_uri", "chunk_no", "data", "running_digest", "is_last") == sorted(expected)
     files = [gzip.decompress(path.read_bytes()) for path in Path(place("a crawl"), "files").iterdir()]
