@@ -82,9 +82,10 @@ def evaluated(program: ColumnOrName, operands: ColumnOrName) -> Column:
 
 def _tokens(text: str, signs: Mapping[str, str]) -> Iterator[str]:
     term, depth = "", 0
-    for character in text:
+    for at, character in enumerate(text):
         sign = signs.get(character, character)
-        if depth or sign not in "+-*/()" or (sign == "(" and term):
+        in_exponent = character in "+-" and re.fullmatch(UNSIGNED_NUMBER, term + text[at : at + 2])
+        if depth or in_exponent or sign not in "+-*/()" or (sign == "(" and term):
             depth += (character == "(") - (character == ")")
             term = (term + character).lstrip(TRIMMED_CHARACTERS)
             continue

@@ -12,7 +12,6 @@ from marketloom.functions.documents import object_fields, object_id
 from marketloom.functions.text import contains_any
 from marketloom.operators.compare import compare_counts
 from marketloom.operators.frames import with_computed
-from marketloom.runtime.execution import spread
 from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.stored import appending_writer
@@ -58,7 +57,7 @@ def route_documents(
     # Tables with the same columns are written in one pass. Of its two filters, the first reaches the scan.
     for id_column in dict.fromkeys(route.id_column for route in routes):
         patterns = [route.pattern for route in routes if route.id_column == id_column]
-        routed = spread(tagged.where(contains_any(name, patterns) & F.col("route").isin(patterns)), "doc_no")
+        routed = tagged.where(contains_any(name, patterns) & F.col("route").isin(patterns))
         readable = with_computed(routed, fields=object_fields("body")).where(F.isnotnull("fields"))
         rows = readable.drop("body").withColumn(id_column, object_id(F.col("fields")))
         appending_writer(rows, ["table"], regroup=False).parquet(root)

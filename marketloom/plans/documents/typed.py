@@ -13,7 +13,7 @@ from marketloom.functions.numbers import to_double, truncated_integer
 from marketloom.functions.text import non_empty
 from marketloom.operators.joins import lookup_join
 from marketloom.operators.schema import align_to_schema, strip_separators
-from marketloom.runtime.execution import in_parallel, spread
+from marketloom.runtime.execution import in_parallel
 from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.stored import StoredTable
@@ -69,7 +69,7 @@ def load_typed_documents(
 
 def parse_once(documents: DataFrame, fields: Column) -> DataFrame:
     """The documents with ``fields`` in place of their body, stored so that no later step parses them again."""
-    return materialize(spread(documents, "doc_no").select("doc_no", "collection_name", fields.alias("fields")))
+    return materialize(documents.select("doc_no", "collection_name", fields.alias("fields")))
 
 
 def report_unreadable(parsed: DataFrame, report: str) -> None:

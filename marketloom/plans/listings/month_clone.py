@@ -1,5 +1,6 @@
 """Patching a thinly crawled month with the missing items of another month, at scaled quantities."""
 
+import json
 import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -15,7 +16,6 @@ from marketloom.sources.warehouse import load_table
 
 # Marks a row as a copy, not a crawled one.
 COPY_SERIAL = "100"
-MAX_CONTROL_ROWS = 1000
 ITEM = ["mark", "goods_id"]
 
 
@@ -37,9 +37,7 @@ AUTUMN_CHAIN = (
 
 def read_clone_steps(spark: SparkSession, path: str) -> list[CloneStep]:
     """Read a control file: a header, then target month, source month (as ``2025/9``) and coefficient."""
-    rows = read_csv(spark, path, "target string, source string, coefficient string").head(MAX_CONTROL_ROWS + 1)
-    if len(rows) > MAX_CONTROL_ROWS:
-        raise ValueError(f"{path} has more than {MAX_CONTROL_ROWS} control rows")
+    rows = read_csv(spark, path, "target string, source string, coefficient string").collect()
     return [CloneStep(_month_key(row.target), _month_key(row.source), float(row.coefficient)) for row in rows]
 
 
@@ -100,8 +98,8 @@ def _months_after(steps: Sequence[CloneStep], crawled: Column) -> Column:
         )
         return F.when(F.array_contains(held.pt_ym, step.target), held).otherwise(F.concat(held, copied))
 
-    plan = F.array(*(F.struct(*map(F.lit, step)) for step in steps))
-    plan = plan.cast("array<struct<target: string, source: string, coefficient: double>>")
+    listed = F.lit(json.dumps([CloneStep(*step)._asdict() for step in steps]))
+    plan = F.from_json(listed, "array<struct<target: string, source: string, coefficient: double>>")
     start = F.transform(crawled, lambda month: holding(month, month, month, F.array().cast("array<double>")))
     return F.aggregate(plan, start, apply)
 

@@ -4,6 +4,7 @@ A source row belongs to the month of its ``add_date``; a warehouse row to the mo
 """
 
 import re
+from decimal import Decimal
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,7 +70,8 @@ def write_count_grid(
 
 def parse_id_list(text: str) -> set[int] | None:
     """The ids of a comma list, ignoring bad items. ``None``, for all, if it names none."""
-    return {int(item) for item in text.split(",") if re.fullmatch(r"\s*[+-]?[0-9]{1,18}\s*", item)} or None
+    numbers = [Decimal(item) for item in text.split(",") if re.fullmatch(r"\s*[+-]?[0-9]+\s*", item)]
+    return {int(number) for number in numbers if -(2**63) <= number < 2**63} or None
 
 
 def compare_industries(

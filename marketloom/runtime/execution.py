@@ -18,7 +18,6 @@ logger = logging.getLogger(__name__)
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
 MAX_PARALLEL_ACTIONS = 8
-SMALL_BYTES_PER_CORE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -47,13 +46,6 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Before costly row-wise work, deal a table that is too small to occupy all cores out over them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, key) if size < cores * SMALL_BYTES_PER_CORE else rows
-
-
 def failure_reason(error: Exception) -> str:
     """The first line of an error, short enough for a report."""
     message = str(error.java_exception if isinstance(error, Py4JJavaError) else error)

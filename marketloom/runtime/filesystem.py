@@ -25,12 +25,17 @@ class Location:
         """The full address with its scheme, for clients other than Spark."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def data_entries(self) -> Iterator[str]:
-        """The names of the entries that Spark would read; it skips those that start with ``_`` or ``.``."""
+        """The names of the entries that Spark would read: not ``.hidden``, nor ``_hidden`` unless a partition."""
         if self.exists():
             entries = self._system.listStatusIterator(self._path)
             while entries.hasNext():
-                if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                name = entries.next().getPath().getName()
+                if not name.startswith("." if "=" in name else (".", "_")):
                     yield name
 
     def any_data_entry(self) -> str | None:
@@ -53,13 +58,6 @@ class Location:
         finally:
             stream.close()
 
-    def nest_content(self, name: str) -> None:
-        """Move all that the folder holds into its new sub-folder ``name``, with two renames."""
-        system, folder = self._system, self._path
-        aside, nested = folder.suffix(f".{uuid4().hex}"), folder.suffix(f"/{name}")
-        if not (system.rename(folder, aside) and system.mkdirs(folder) and system.rename(aside, nested)):
-            raise OSError(f"could not move the content of {self.path} into {name}")
-
 
 class OwnFolder(Location):
     """A new folder with a random name: the only kind of path that this library deletes."""

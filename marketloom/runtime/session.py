@@ -3,7 +3,8 @@
 The jobs give the same results in any session; these settings only affect speed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block, where Spark offers no option for a single action."""
+    usual = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)

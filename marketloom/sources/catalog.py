@@ -1,6 +1,6 @@
 """Loading into tables of the session's catalog, such as a Hive metastore."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from enum import StrEnum
 from uuid import uuid4
@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.columns import quoted
 from marketloom.operators.schema import require_columns
+from marketloom.runtime.session import changed_setting
+
+PARQUET = {"format": "parquet", "compression": "snappy"}
 
 
 class LoadMode(StrEnum):
@@ -36,24 +39,28 @@ def load_into_catalog(
     files: int | None = 10,
     partition_by: Sequence[str] = (),
     location: str | None = None,
+    storage: Mapping[str, object] = PARQUET,
 ) -> LoadOutcome:
-    """Load rows into a catalog table, by column name.
+    """Load rows into a catalog table, by column name. A source with other columns than the table is refused.
 
-    An absent table is created as compressed Parquet with the source's schema, with ``partition_by`` and
-    ``location`` if they are given. A load writes ``files`` files to each partition; with ``None``, which
-    suits large loads, Spark chooses their number from the size.
+    An absent table is created with the source's schema, in the format and options of ``storage``, and with
+    ``partition_by`` and ``location`` if they are given. An overwrite replaces all partitions. A load writes
+    ``files`` files to each partition; with ``None``, which suits large loads, Spark chooses their number.
     """
     mode, spark = LoadMode(mode), source.sparkSession
     rows = source.hint("rebalance", *partition_by) if files is None else source.repartition(files)
     if not spark.catalog.tableExists(table):
         options = {} if location is None else {"path": location}
-        rows.write.saveAsTable(table, format="parquet", partitionBy=list(partition_by), compression="snappy", **options)
+        rows.write.saveAsTable(table, partitionBy=list(partition_by), **storage, **options)
         return LoadOutcome.CREATED
     if mode is LoadMode.ERROR:
         return LoadOutcome.REFUSED
     columns = spark.table(table).columns
     require_columns(source, columns)
-    rows.selectExpr(*map(quoted, columns)).write.insertInto(table, overwrite=mode is LoadMode.OVERWRITE)
+    require_columns(spark.table(table), source.columns)
+    # With the dynamic mode, an overwrite would keep the partitions for which the source has no rows.
+    with changed_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        rows.selectExpr(*map(quoted, columns)).write.insertInto(table, overwrite=mode is LoadMode.OVERWRITE)
     return LoadOutcome.REPLACED if mode is LoadMode.OVERWRITE else LoadOutcome.APPENDED
 
 

@@ -2,8 +2,7 @@
 
 import json
 import secrets
-from collections.abc import Iterable, Sequence
-from itertools import islice
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 # Spark files both null and '' under the first of these folder names; the second keeps them apart.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 EMPTY_PARTITION = "__EMPTY__"
-# Enough to notice a mistyped path without listing all of a large table.
-ENTRIES_CHECKED = 100
+# Spark swaps in new files only by partition, so a table that is replaced as a whole gets this single one.
+WHOLE_TABLE = {"_content": "current"}
 
 
 class StoredTable:
@@ -30,6 +29,9 @@ class StoredTable:
     The schema and partitioning are noted beside the data. So an empty table keeps its columns, a
     month key such as ``202601`` comes back as text, and older files read null in columns added
     later. ``partition_by`` may be left out for a table that exists. One job writes at a time.
+
+    New content is written beside the old and swapped in only when it is complete. So a write that fails
+    leaves the table as it was, and the rows that are written may read the table itself.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] | None = None):
@@ -56,8 +58,6 @@ class StoredTable:
         """The rows that are stored now."""
         schema = self.schema()
         rows = self.spark.read.schema(schema).parquet(self.path)
-        if not self.partition_by:
-            return rows
         rows = recode_partitions(rows, self.partition_by, EMPTY_PARTITION, "")
         return rows.selectExpr(*map(quoted, schema.names))
 
@@ -67,13 +67,28 @@ class StoredTable:
             self._note_layout(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def replace(self, rows: DataFrame) -> None:
-        """Empty the table and load ``rows``, with their schema. If they read this table, use :meth:`update`."""
-        replacing_writer(rows, self.path, self.partition_by).parquet(self.path)
+        """Exchange all of the content for ``rows``, with their schema."""
+        whole = {} if self.partition_by else WHOLE_TABLE
+        levels, filed = [*self.partition_by, *whole], _with_constants(rows, whole)
+        if Location(self.spark, self.path).any_data_entry() is None:
+            replacing_writer(filed, self.path, levels, regroup=not whole).parquet(self.path)
+        elif self.partition_by or self._is_one_partition():
+            refuse_foreign_folder(self.spark, self.path)
+            held = [tuple(whole.values())] if whole else self.read().select(*levels).distinct().collect()
+            self._swap_in(filed, levels, held, regroup=not whole)
+        else:
+            # Loose files from appends or other tools cannot be swapped. Afterwards they lie in one partition.
+            with safety_copy(filed) as copy:
+                replacing_writer(copy, self.path, levels, regroup=False).parquet(self.path)
         self._note_layout(rows.schema)
 
     def replace_verified(self, rows: DataFrame, same_count_as: DataFrame) -> None:
-        """Replace the content, then fail unless it has as many rows as ``same_count_as``."""
-        _, expected = in_parallel(self.spark, lambda: self.replace(rows), same_count_as.count)
+        """Replace the content if ``rows`` are as many as ``same_count_as``, and check what was stored."""
+        if self.exists():
+            verify_count(self.path, expected := same_count_as.count(), rows.count())
+            self.replace(rows)
+        else:
+            _, expected = in_parallel(self.spark, lambda: self.replace(rows), same_count_as.count)
         verify_count(self.path, expected, self.read().count())
 
     def append(self, rows: DataFrame, *, evolve: bool = False) -> None:
@@ -82,35 +97,41 @@ class StoredTable:
         With ``evolve`` the table gains the rows' new columns, and the rows get null in those that they
         lack. Without it, any difference in the columns is refused.
         """
-        appending_writer(self._fitted(rows, evolve), self.partition_by).parquet(self.path)
+        whole = WHOLE_TABLE if self._is_one_partition() else {}
+        rows = _with_constants(self._fitted(rows, evolve), whole)
+        appending_writer(rows, [*self.partition_by, *whole], regroup=not whole).parquet(self.path)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[tuple] = (), *, evolve: bool = False
     ) -> None:
         """Replace the partitions in which ``rows`` fall; the files of all others are not touched.
 
-        If ``partitions`` are listed, the rows must fall in them, and one that gets no row ends up
-        empty. New files are swapped in only when all are written, so ``rows`` may read this table.
+        If ``partitions`` are listed, the rows must fall in them, and one that gets no row ends up empty.
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        folders = map(self._folder_of, partitions)
-        old_files = {folder: Location(self.spark, folder).any_data_entry() for folder in folders}
-        rows = self._fitted(rows, evolve)
-        writer = partitioned_writer(rows, self.partition_by, regroup=len(old_files) != 1)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        # Spark passes over a partition that gets no rows, which shows in an old file still being there.
-        for folder, name in old_files.items():
-            if name is not None and Location(self.spark, f"{folder}/{name}").exists():
-                rows.drop(*self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
+        partitions = list(partitions)
+        self._swap_in(self._fitted(rows, evolve), self.partition_by, partitions, regroup=len(partitions) != 1)
 
     def update(self, rows: DataFrame) -> None:
         """Store a changed version of the table's own rows, each still in its partition."""
         if self.partition_by:
             self.replace_partitions(rows, evolve=True)
         else:
-            with safety_copy(rows) as copy:
-                self.replace(copy)
+            self.replace(rows)
+
+    def _swap_in(self, rows: DataFrame, levels: Sequence[str], partitions: Iterable[tuple], regroup: bool) -> None:
+        folders = [self._folder_of(levels, partition) for partition in partitions]
+        old_files = {folder: Location(self.spark, folder).any_data_entry() for folder in folders}
+        writer = partitioned_writer(rows, levels, regroup).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+        # Spark passes over a partition that gets no rows, which shows in an old file still being there.
+        for folder, name in old_files.items():
+            if name is not None and Location(self.spark, f"{folder}/{name}").exists():
+                rows.drop(*levels).limit(0).write.parquet(folder, mode="overwrite")
+
+    def _is_one_partition(self) -> bool:
+        return Location(self.spark, self._folder_of(list(WHOLE_TABLE), tuple(WHOLE_TABLE.values()))).exists()
 
     def _stored_partitioning(self) -> list[str] | None:
         """The noted partition columns, else those that the folder names show; ``None`` without a table."""
@@ -120,16 +141,13 @@ class StoredTable:
         while "=" in (entry := Location(self.spark, folder).any_data_entry() or ""):
             levels.append(entry.partition("=")[0])
             folder = f"{folder}/{entry}"
-        return levels if levels or entry else None
+        return [name for name in levels if name not in WHOLE_TABLE] if levels or entry else None
 
-    def _folder_of(self, partition: tuple) -> str:
+    def _folder_of(self, levels: Sequence[str], partition: tuple) -> str:
         special = {None: NULL_PARTITION, "": EMPTY_PARTITION}
         escape = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-        levels = [
-            f"{name}={escape(str(special.get(value, value)))}"
-            for name, value in zip(self.partition_by, partition, strict=True)
-        ]
-        return "/".join([self.path, *levels])
+        names = (escape(str(special.get(value, value))) for value in partition)
+        return "/".join([self.path, *(f"{level}={name}" for level, name in zip(levels, names, strict=True))])
 
     def _fitted(self, rows: DataFrame, evolve: bool) -> DataFrame:
         """The rows in the table's column order and types, with null in the columns they lack."""
@@ -174,12 +192,19 @@ def appending_writer(rows: DataFrame, partition_by: Sequence[str], regroup: bool
     return partitioned_writer(rows, partition_by, regroup).mode("append").option(ATTEMPT_NUMBER, attempt)
 
 
-def replacing_writer(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrameWriter:
+def replacing_writer(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], regroup: bool = True
+) -> DataFrameWriter:
     """A writer that replaces a folder's earlier output. A folder that holds anything else is refused."""
-    for name in islice(Location(rows.sparkSession, folder).data_entries(), ENTRIES_CHECKED):
+    refuse_foreign_folder(rows.sparkSession, folder)
+    return partitioned_writer(rows, partition_by, regroup).mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def refuse_foreign_folder(spark: SparkSession, folder: str) -> None:
+    """Fail unless every entry of a folder is a file or partition that Spark wrote."""
+    for name in Location(spark, folder).data_entries():
         if not name.startswith("part-") and "=" not in name:
             raise FileExistsError(f"{folder} holds {name}, which is no earlier output; it is not replaced")
-    return partitioned_writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def recode_partitions(rows: DataFrame, partition_by: Sequence[str], old: str, new: str) -> DataFrame:
@@ -200,3 +225,7 @@ def working_copy(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -
     path = scratch_path(rows.sparkSession, name)
     StoredTable(rows.sparkSession, path, partition_by).replace(rows)
     return path
+
+
+def _with_constants(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in values.items()})

@@ -10,20 +10,16 @@ from marketloom.sources.stored import StoredTable
 
 # The key under which a column's metadata keeps the exact name of its field.
 FIELD_NAME = "field_name"
-OVERFLOW_COLUMN = "_more_fields"
 
 
 class WideTextTable:
     """A stored table that gains a text column for every new field and never drops one.
 
     A field's name may be any text, so its column gets a safe spelling that is unique ignoring case.
-    Once there are ``max_fields`` such columns, further fields are kept together as JSON in one more
-    column: the schema stays bounded and no value is lost.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_fields: int = 2000):
+    def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path)
-        self._max_fields = max_fields
 
     def field_columns(self) -> dict[str, str]:
         """The column of every field that has one."""
@@ -39,10 +35,9 @@ class WideTextTable:
         tags = [name for name in rows.columns if name != "fields"]
         names = rows.select(F.explode(F.map_keys("fields"))) if names is None else names
         columns = self.field_columns()
-        room = max(self._max_fields - len(columns), 0)
-        new = names.toDF("name").where(~F.col("name").isin(list(columns))).distinct().orderBy("name").head(room + 1)
+        new = {name for (name,) in names.distinct().collect()} - columns.keys()
         taken = {name.lower() for name in (*tags, *columns.values())}
-        for (name,) in new[:room]:
+        for name in sorted(new):
             columns[name] = _unused_spelling(name, taken)
             taken.add(columns[name].lower())
 
@@ -51,9 +46,6 @@ class WideTextTable:
             F.coalesce(fields[name], filler).alias(column, metadata={FIELD_NAME: name})
             for name, column in columns.items()
         ]
-        if len(new) > room:
-            others = F.map_filter(fields, lambda name, _: ~name.isin(list(columns)))
-            cells.append(F.to_json(others).alias(OVERFLOW_COLUMN))
         self._table.append(rows.select(*tags, *cells), evolve=True)
 
     def read(self) -> DataFrame:
@@ -67,10 +59,7 @@ class WideTextTable:
             _text_array(*map(F.lit, columns)).alias("key"),
             _text_array(*map(quoted, columns.values())).alias("value"),
         )
-        if OVERFLOW_COLUMN in rows.columns:
-            more = F.from_json(F.coalesce(OVERFLOW_COLUMN, F.lit("{}")), "map<string,string>")
-            cells = F.concat(cells, F.map_entries(more))
-        tags = rows.drop(OVERFLOW_COLUMN, *columns.values()).columns
+        tags = rows.drop(*columns.values()).columns
         return rows.select(*tags, F.inline(cells).alias(name, value)).dropna(subset=[value])
 
 

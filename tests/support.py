@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -83,6 +84,20 @@ def failing(frame: DataFrame, column: str, where: str) -> DataFrame:
     return materialize(frame).withColumn(column, broken)
 
 
+@contextmanager
+def stopping_after(owner: object, name: str):
+    """Expect the job in the block to die right after its first call of a function or method."""
+    action = getattr(owner, name)
+
+    def act_and_die(*arguments, **options):
+        action(*arguments, **options)
+        raise OSError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(owner, name, act_and_die)
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):
     """Change session settings for the length of a block."""

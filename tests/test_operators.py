@@ -161,3 +161,8 @@ def test_alignment_names_all_missing_required_columns(spark):
 def test_a_renamed_column_displaces_its_namesake(spark):
     renamed = rename_columns(literal_frame(spark, [(1, 2, 3)], "old int, new int, other int"), {"OLD": "New"})
     assert renamed.first().asDict() == {"New": 1, "other": 3}
+
+
+def test_the_sign_of_an_exponent_belongs_to_its_constant():
+    assert read_arithmetic("A*1e-5") == read_arithmetic("A*0.00001")
+    assert read_arithmetic("rate-5")[0] == ["rate"]

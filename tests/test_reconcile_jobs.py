@@ -55,6 +55,7 @@ def test_the_grid_is_written_by_month_and_then_table(source, replica, place):
 
 def test_industries_are_chosen_by_a_lenient_list_and_a_strict_range(source, replica):
     assert [parse_id_list(text) for text in ("", " 3, x,4,,1.5", "x")] == [None, {3, 4}, None]
+    assert parse_id_list(f"{2**63 - 1},{2**63}") == {2**63 - 1}
     chosen = compare_industries(source, replica, first="202401", last="202412", industry_ids="2,two")
     assert values(chosen, "industry_id") == [2]
     with pytest.raises(ValueError):

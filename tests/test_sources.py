@@ -10,6 +10,7 @@ import pytest
 from marketloom.errors import MissingColumnsError, VerificationError
 from marketloom.operators.frames import literal_frame
 from marketloom.runtime.execution import SPARK_FAILURES
+from marketloom.runtime.progress import Progress
 from marketloom.runtime.scratch import materialize, safety_copy, shared_folder
 from marketloom.sources.catalog import load_into_catalog, scratch_table_name
 from marketloom.sources.csv_files import write_csv
@@ -61,7 +62,7 @@ def test_replacing_partitions_empties_listed_ones_and_spares_the_rest(spark, pla
 
 
 @pytest.mark.parametrize("partition_by", [(), ("pt_ym",)])
-@pytest.mark.parametrize("method", ["append", "update"])
+@pytest.mark.parametrize("method", ["append", "update", "replace"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, place, partition_by, method):
     content = months(spark, ("a", 1), ("b", 2))
     table = StoredTable(spark, stored(content, place("t"), *partition_by))
@@ -95,6 +96,31 @@ def test_new_columns_need_permission_and_read_null_in_old_rows(spark, place):
 def test_a_wrong_count_fails_a_verified_replacement(spark, place):
     with pytest.raises(VerificationError, match="expected 3 rows, found 2"):
         StoredTable(spark, place("t")).replace_verified(spark.range(2), same_count_as=spark.range(3))
+    table = StoredTable(spark, stored(spark.range(5), place("old")))
+    with pytest.raises(VerificationError):
+        table.replace_verified(spark.range(2), same_count_as=spark.range(3))
+    assert table.read().count() == 5
+
+
+@pytest.mark.parametrize(("first_write", "partition_by"), [("replace", []), ("append", []), ("replace", ["pt_ym"])])
+def test_a_table_can_be_replaced_by_a_part_of_itself(spark, place, first_write, partition_by):
+    table = StoredTable(spark, place("t"), partition_by)
+    getattr(table, first_write)(months(spark, ("a", 1), ("b", 2)))
+    table.replace(table.read().where("id = 1"))
+    table.append(months(spark, ("c", 3)))
+    assert rows(table.read()) == rows(spark.read.parquet(place("t")), "pt_ym", "id") == [("a", 1), ("c", 3)]
+    table.replace(table.read().limit(0))
+    assert table.read().isEmpty()
+
+
+def test_a_cut_off_progress_note_gives_way_to_the_one_before(spark, tmp_path):
+    progress = Progress(spark, str(tmp_path / "note"))
+    progress.write({"step": 1})
+    # Made up to look like a stop in the middle of the second write.
+    (tmp_path / "note.0.json").write_text('{"version": 2, "no')
+    assert progress.read() == {"step": 1}
+    progress.write({"step": 2})
+    assert progress.read() == {"step": 2}
 
 
 def test_stages_lie_in_the_shared_folder(spark):
@@ -148,15 +174,23 @@ def test_a_catalog_table_can_be_partitioned(spark, place):
     assert len(files_in(place("t/pt_ym=b"))) == 1
 
 
-@pytest.mark.parametrize("max_fields", [0, 2, 100])
-def test_a_wide_table_keeps_every_field_under_its_exact_name(spark, place, max_fields):
+def test_a_catalog_overwrite_is_whole_in_any_session_and_refuses_surplus_columns(spark, place):
+    with scratch_table_name(spark) as name, settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        load_into_catalog(months(spark, ("a", 1)), name, partition_by=["pt_ym"], location=place("t"))
+        with pytest.raises(MissingColumnsError, match="surplus"):
+            load_into_catalog(months(spark, ("b", 2)).selectExpr("*", "1 AS surplus"), name, "overwrite")
+        load_into_catalog(months(spark, ("b", 2)), name, "overwrite")
+        assert rows(spark.table(name), "pt_ym", "id") == [("b", 2)]
+
+
+def test_a_wide_table_keeps_every_field_under_its_exact_name(spark, place):
     loads = [(1, {"id": "x", "a.b": "y", "A b": "z"}), (2, {"a.b": "", "": "blank name", "late": None})]
-    table = WideTextTable(spark, place("t"), max_fields)
+    table = WideTextTable(spark, place("t"))
     for load in loads:
         table.append(literal_frame(spark, [load], "id int, fields map<string,string>"))
     cells = [(key, name, text) for key, fields in loads for name, text in fields.items() if text is not None]
     assert rows(table.read_cells("name", "text")) == sorted(cells)
-    assert len(table.field_columns()) == min(max_fields, 5)
+    assert len(table.field_columns()) == 5
 
 
 def test_landed_files_keep_their_line_numbers_across_splits(spark, tmp_path):
@@ -184,6 +218,8 @@ def test_an_export_replaces_the_one_before(spark, place):
 
 
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    for number in range(600):
+        (tmp_path / f"part-{number}").touch()
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
         write_csv(months(spark), str(tmp_path))
