@@ -1,6 +1,6 @@
 """Small building blocks for column expressions."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -36,3 +36,8 @@ def mapped(value: ColumnOrName, mapping: Mapping[Any, Any], otherwise: Any = Non
 def among(value: ColumnOrName, wanted: Collection[Any] | None) -> Column:
     """Whether a value is one of ``wanted``; ``None`` stands for no restriction."""
     return F.lit(True) if wanted is None else as_column(value).isin(list(wanted))
+
+
+def using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """``compute(value)``, with a costly value evaluated once however often it is used."""
+    return F.transform(F.array(value), compute)[0]

@@ -1,7 +1,7 @@
-"""Rendering every field of a JSON document as text, without losing digits or key order.
+"""Rendering every field of a JSON document as readable text, without losing digits or key order.
 
-This runs in Python because Spark's parser passes numbers through doubles, and because arrays nest
-to any depth.
+Spark renders strings, booleans, ids, objects and numbers without an exponent. Only arrays, dates, exponents
+and escaped characters go to Python, which reads them token by token and so at any depth.
 """
 
 import json
@@ -10,100 +10,120 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import ColumnOrName
+from marketloom.functions.columns import using
+from marketloom.functions.documents import CHARACTERS, MARK, NUMBER, kind_of, marked_fields, members, text_of
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-# Spelling out an exponent of five or more digits would take a field of at least 10,000 characters.
-ABSURD_EXPONENT = re.compile(r"[eE][+-]?0*[1-9][0-9]{4}")
+TOKEN = re.compile(rf'"{CHARACTERS}"|{NUMBER}|[a-z]+|.')
+# A Parquet page holds less than 2 GiB. This leaves room for a batch of such cells.
+MAX_DIGITS = 1 << 24
 
 
-class _Number(str):
-    """A JSON number exactly as it was written."""
+def with_field_texts(documents: DataFrame, body: str) -> DataFrame:
+    """Add ``fields``, a map of each document's top-level fields to their text; null if it is no JSON object.
 
-
-def field_texts(body: ColumnOrName) -> Column:
-    """A map of a document's top-level fields to their text; null if it is no JSON object.
-
-    Numbers are plain decimals, ``$oid`` and ``$date`` wrappers give their content, other objects are
-    compact JSON, and arrays list their elements' texts as ``[a, b]``.
+    Numbers are plain decimals, ``$oid`` and ``$date`` wrappers give their content, other objects are compact
+    JSON, and arrays list their elements' texts as ``[a, b]``. A value whose exponent stands for more than
+    ``MAX_DIGITS`` digits is null, and its field is named in the added column ``unstorable``.
     """
 
-    @F.arrow_udf("map<string,string>")
-    def render(bodies: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-        return pa.array([_fields(text, decoder) for text in bodies.to_pylist()], pa.map_(pa.string(), pa.string()))
-
-    return render(body)
-
-
-def _fields(body: str | None, decoder: json.JSONDecoder) -> dict[bytes, bytes | None] | None:
+    @F.arrow_udf("array<string>")
+    def render(lists: pa.Array) -> pa.Array:
+        distinct = lists.values.dictionary_encode()
+        texts = pa.array([_storable(text) for text in distinct.dictionary.to_pylist()], pa.string())
+        return pa.ListArray.from_arrays(lists.offsets, texts.take(distinct.indices))
+
+    def text(_: Column, value: Column) -> Column:
+        from_python = F.get("_rendered", F.array_position("_hard", value).cast("int") - 1)
+        return F.when(_needs_python(value), from_python).otherwise(_simple_text(value))
+
+    lost = F.map_filter("_marked", lambda name, value: value.isNotNull() & F.col("fields")[name].isNull())
+    return (
+        documents.withColumn("_marked", marked_fields(body))
+        .withColumn("_hard", F.filter(F.map_values("_marked"), _needs_python))
+        .withColumn("_rendered", render.asNondeterministic()(F.transform("_hard", text_of)))
+        .withColumn("fields", F.transform_values("_marked", text))
+        .withColumn("unstorable", F.when(F.exists("_rendered", lambda text: text.isNull()), F.map_keys(lost)))
+        .drop("_marked", "_hard", "_rendered")
+    )
+
+
+def _needs_python(value: Column) -> Column:
+    return using(
+        kind_of(value),
+        lambda kind: (kind == "array")
+        | ((kind == "number") & (F.lower(value).contains("e") | value.contains("-0")))
+        | ((kind == "object") & (value.startswith('{"$date":') | value.contains("\\u"))),
+    )
+
+
+def _simple_text(value: Column) -> Column:
+    is_id = value.rlike(rf'\A\{{"\$oid":"{CHARACTERS}(?<={MARK})"\}}\z')
+    is_fraction = (kind_of(value) == "number") & value.contains(".")
+    without_zeros = F.rtrim(F.rtrim(text_of(value), F.lit("0")), F.lit("."))
+    return (
+        F.when(is_fraction, without_zeros)
+        .when(value.endswith("}") & is_id, using(members(value)["$oid"], text_of))
+        .otherwise(text_of(value))
+    )
+
+
+def _storable(compact_json: str) -> bytes | None:
     try:
-        document = decoder.decode(body or "")
-        if not isinstance(document, dict):
-            return None
-        return {_utf8(name): None if value is None else _utf8(_text(value)) for name, value in document.items()}
-    except (ValueError, RecursionError):
+        # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+        return _text(compact_json).encode(errors="replace")
+    except OverflowError:
         return None
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def _text(compact_json: str) -> str:
+    parts, depth, opened = [], 0, 0
+    for token in TOKEN.finditer(compact_json):
+        if token[0] == "{":
+            opened, depth = opened if depth else token.start(), depth + 1
+        elif token[0] == "}":
+            if not (depth := depth - 1):
+                parts.append(_unwrapped(compact_json[opened : token.end()]))
+        elif not depth:
+            parts.append(_token_text(token[0]))
+    return "".join(parts)
 
 
-def _utf8(text: str) -> bytes:
-    # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
-    return text.encode(errors="replace")
-
-
-def _text(value: object) -> str:
-    match value:
-        case _Number():
-            return _plain_decimal(value)
-        case str():
-            return value
-        case list():
-            return f"[{', '.join(map(_text, value))}]"
-        case {"$oid": content} if len(value) == 1 and type(content) is str:
-            return content
-        case {"$date": content} if len(value) == 1 and (instant := _instant(content)):
-            return instant.replace(tzinfo=None).isoformat(" ", "milliseconds")
-        case _:
-            return _compact_json(value)
+def _token_text(token: str) -> str:
+    if token.startswith('"'):
+        return json.loads(token)
+    return _plain_decimal(token) if token[-1].isdigit() else token.replace(",", ", ")
 
 
 def _plain_decimal(number: str) -> str:
-    if number.isdigit() or ABSURD_EXPONENT.search(number):
-        return number
-    digits = format(Decimal(number), "zf")
+    mantissa, _, exponent = number.lower().partition("e")
+    if not Decimal(mantissa):
+        return "0"
+    if abs(float(exponent or 0)) > MAX_DIGITS:
+        raise OverflowError(number)
+    digits = format(Decimal(number), "f")
     return digits.rstrip("0").rstrip(".") if "." in digits else digits
 
 
-def _instant(content: object) -> datetime | None:
-    """A ``$date`` given as ISO text or as milliseconds; ``None`` if it is neither."""
+def _unwrapped(compact_object: str) -> str:
+    """The content of an ``$oid`` or ``$date`` wrapper; any other object without needless escapes."""
+    tokens = TOKEN.findall(compact_object)
     try:
-        match content:
-            case (_Number() as milliseconds) | {"$numberLong": str(milliseconds)}:
-                return EPOCH + timedelta(milliseconds=int(milliseconds))
-            case str():
-                written = datetime.fromisoformat(content)
-                return written.replace(tzinfo=written.tzinfo or UTC).astimezone(UTC)
+        match tokens:
+            case ["{", '"$oid"', ":", content, "}"] if content.startswith('"'):
+                return json.loads(content)
+            case ["{", '"$date"', ":", content, "}"] if content.startswith('"'):
+                written = datetime.fromisoformat(json.loads(content))
+                return _utc_text(written.replace(tzinfo=written.tzinfo or UTC))
+            case ["{", '"$date"', ":", ms, "}"] | ["{", '"$date"', ":", "{", '"$numberLong"', ":", ms, "}", "}"]:
+                return _utc_text(EPOCH + timedelta(milliseconds=int(ms.strip('"'))))
     except (ValueError, OverflowError):
         pass
-    return None
-
-
-def _compact_json(value: object) -> str:
-    match value:
-        case _Number():
-            return value
-        case str():
-            return json.encoder.encode_basestring(value)
-        case dict():
-            return "{" + ",".join(f"{_compact_json(key)}:{_compact_json(item)}" for key, item in value.items()) + "}"
-        case list():
-            return "[" + ",".join(map(_compact_json, value)) + "]"
-        case _:
-            return json.dumps(value)
+    return "".join(json.dumps(json.loads(token), ensure_ascii=False) if "\\" in token else token for token in tokens)
+
+
+def _utc_text(instant: datetime) -> str:
+    return instant.astimezone(UTC).replace(tzinfo=None).isoformat(" ", "milliseconds")

@@ -1,55 +1,77 @@
-"""Reading schemaless JSON documents with Spark's own parser."""
+"""Reading schemaless JSON documents with Spark's own parser, once and without losing digits.
+
+That parser unquotes strings, which then pass for whatever they spell, and takes fractions through doubles.
+So before parsing, every number becomes a string that starts with ``MARK``, and every string value gets one at
+its end. Such *marked* values tell their kind, keep numbers as written, and can be taken apart further.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import ColumnOrName
+from marketloom.functions.columns import ColumnOrName, using
 from marketloom.functions.text import or_empty, trimmed
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 VALUE_KINDS = ("array", "boolean", "number", "object", "string")
 
+MARK = "~"
+# JSON's grammar of a number and of what stands between a string's quotes.
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+NEXT_SCALAR = rf'\G((?:[^-"0-9]++|"{CHARACTERS}"\s*+:)*+)(?:({NUMBER})|"({CHARACTERS})")(?=\s*+[,\]}}])'
+MARKED_TOKEN = rf'("{CHARACTERS}":)|"{MARK}({NUMBER})"|("(?:[^"\\{MARK}]++|\\.|{MARK}(?!"))*+){MARK}(")'
 
-def object_fields(body: ColumnOrName) -> Column:
-    """A document's top-level fields as a map; null unless the body is exactly one complete JSON object.
 
-    Strings are unquoted, JSON null is null, and other values are their JSON text.
-    """
+def marked_fields(body: ColumnOrName) -> Column:
+    """A document's top-level fields as a map of marked values; null unless it is exactly one JSON object."""
     # Spark's parser ignores whatever follows the first value. So the body is parsed in an array before
     # an end mark, which comes second only if the body ends where it should. The mark holds the body's
     # checksum, which the body cannot imitate.
-    checksum = F.crc32(body).cast("string")
-    framed = F.concat(F.lit("["), body, F.lit(',{"end":'), checksum, F.lit("}]"))
-    parsed = F.array(F.from_json(framed, "array<map<string,string>>", STRICT_JSON))
-    return F.transform(parsed, lambda values: F.when(F.get(values, 1)["end"] == checksum, F.get(values, 0)))[0]
+    checksum, marked = F.crc32(body).cast("string"), F.regexp_replace(body, NEXT_SCALAR, f'$1"$3{MARK}$2"')
+    framed = F.concat(F.lit("["), marked, F.lit(',{"end":'), checksum, F.lit("}]"))
+    parsed = F.from_json(framed, "array<map<string,string>>", STRICT_JSON)
+    return using(parsed, lambda values: F.when(F.get(values, 1)["end"] == checksum, F.get(values, 0)))
+
+
+def object_fields(body: ColumnOrName) -> Column:
+    """Like :func:`marked_fields`, with each value as its :func:`text_of`."""
+    return F.transform_values(marked_fields(body), lambda _, value: text_of(value))
+
+
+def kind_of(value: Column) -> Column:
+    """Which of ``VALUE_KINDS`` a marked value is, or null for null."""
+    return (
+        F.when(value.endswith(MARK), "string")
+        .when(value.startswith(MARK), "number")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isNotNull(), "boolean")
+    )
 
 
-def field_kinds(body: ColumnOrName) -> Column:
-    """A map of a readable document's top-level fields to one of ``VALUE_KINDS``, or to null for null."""
-    # Once unquoted, a string could pass for the number or array that it spells. So every string that is
-    # no field name is emptied first, and only strings are empty afterwards.
-    rest_of_string = r'(?:[^"\\]++|\\.)*+"'
-    outline = F.regexp_replace(body, rf'("{rest_of_string}\s*+:)|("){rest_of_string}', "$1$2$2")
+def text_of(value: Column) -> Column:
+    """A marked value as text: a string unquoted, a number as written, anything else as compact JSON."""
+    return (
+        F.when(value.endswith(MARK), F.left(value, F.length(value) - 1))
+        .when(value.startswith(MARK), F.substr(value, F.lit(2)))
+        .otherwise(F.regexp_replace(value, MARKED_TOKEN, "$1$2$3$4"))
+    )
 
-    def kind(_: Column, text: Column) -> Column:
-        return (
-            F.when(text == "", "string")
-            .when(text.startswith("{"), "object")
-            .when(text.startswith("["), "array")
-            .when(text.isin("true", "false"), "boolean")
-            .when(text.isNotNull(), "number")
-        )
 
-    return F.transform_values(F.from_json(outline, "map<string,string>"), kind)
+def members(value: Column) -> Column:
+    """The fields of a marked value as a map of marked values; null unless it is an object."""
+    return using(value, lambda marked: F.from_json(F.when(kind_of(marked) == "object", marked), "map<string,string>"))
 
 
-def value_at(body: ColumnOrName, path: str) -> Column:
-    """The value at a dotted path: a string trimmed, anything else as JSON text.
+def value_at(fields: Column, path: str) -> Column:
+    """The trimmed text at a dotted path below a map of marked values.
 
     It is null if a step is absent, null, or applied to something that is no object.
     """
-    steps = "".join(f".{step}" if "'" in step or "?" in step else f"['{step}']" for step in path.split("."))
-    return trimmed(F.get_json_object(body, f"${steps}"))
+    *steps, last = path.split(".")
+    for step in steps:
+        fields = members(fields[step])
+    return trimmed(using(fields[last], text_of))
 
 
 def object_id(fields: Column) -> Column:

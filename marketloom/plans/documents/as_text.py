@@ -1,14 +1,17 @@
 """Loading documents of unknown shape into all-text tables. Every document is read; none is sampled."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.document_text import field_texts
+from marketloom.functions.document_text import with_field_texts
 from marketloom.functions.documents import object_fields
 from marketloom.functions.text import without_separators
 from marketloom.plans.documents.typed import parse_once, report_unreadable
 from marketloom.runtime.execution import in_parallel
-from marketloom.runtime.scratch import scratch_path
+from marketloom.runtime.scratch import materialize, scratch_path
+from marketloom.sources.csv_files import write_csv
 from marketloom.sources.warehouse import load_table
 from marketloom.sources.wide_text import WideTextTable
 
@@ -16,15 +19,22 @@ from marketloom.sources.wide_text import WideTextTable
 def load_as_raw_text(documents: DataFrame, target: str, report: str) -> WideTextTable:
     """Append documents with one column per field: nested values as JSON, and no tabs or line breaks."""
     cleaned = F.transform_values(object_fields("body"), lambda _, text: without_separators(text))
-    return _load(documents, cleaned, target, report)
+    return _load(parse_once(documents, cleaned), target, lambda parsed: report_unreadable(parsed, report))
 
 
 def sync_as_readable_text(documents: DataFrame, target: str, report: str) -> WideTextTable:
     """Append documents with one column per field: plain numbers, unwrapped ids and dates, listed arrays.
 
-    A field that is new in this load becomes a new column, in which earlier rows read null.
+    A field that is new in this load becomes a new column, in which earlier rows read null. The report
+    lists unreadable documents and, with its ``field_name``, any value whose digits no cell could hold.
     """
-    return _load(documents, field_texts("body"), target, report)
+
+    def write_report(parsed: DataFrame) -> None:
+        faulty = parsed.where(F.isnull("fields") | (F.size("unstorable") > 0))
+        write_csv(faulty.select("collection_name", "doc_no", F.explode_outer("unstorable").alias("field_name")), report)
+
+    rendered = with_field_texts(documents, "body").select("doc_no", "collection_name", "fields", "unstorable")
+    return _load(materialize(rendered), target, write_report)
 
 
 def documents_inferred_text_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +50,8 @@ def documents_evolving_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_cells("field_name", "field_text").drop("collection_name")
 
 
-def _load(documents: DataFrame, fields: Column, target: str, report: str) -> WideTextTable:
-    parsed = parse_once(documents, fields)
-    table = WideTextTable(documents.sparkSession, target)
-    in_parallel(
-        documents.sparkSession,
-        lambda: table.append(parsed.where(F.isnotnull("fields"))),
-        lambda: report_unreadable(parsed, report),
-    )
+def _load(parsed: DataFrame, target: str, write_report: Callable[[DataFrame], None]) -> WideTextTable:
+    table = WideTextTable(parsed.sparkSession, target)
+    readable = parsed.where(F.isnotnull("fields")).select("doc_no", "collection_name", "fields")
+    in_parallel(parsed.sparkSession, lambda: table.append(readable), lambda: write_report(parsed))
     return table

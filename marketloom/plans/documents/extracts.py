@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import compact_date
-from marketloom.functions.documents import VALUE_KINDS, field_kinds, object_fields, value_at
+from marketloom.functions.documents import VALUE_KINDS, kind_of, marked_fields, members, text_of, value_at
 from marketloom.functions.text import bracketed_list, non_empty
 from marketloom.operators.frames import with_computed
 from marketloom.operators.joins import lookup_join
-from marketloom.runtime.execution import in_parallel, spread
+from marketloom.runtime.execution import in_parallel
 from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 
-SHOP_PATHS = {"shop_name": "shop.name", "shop_id": "shop.id", "city": "shop.geo.city"}
+SHOP_PATHS = {"shop_name": "name", "shop_id": "id", "city": "geo.city"}
 
 
 def dated_collections(documents: DataFrame, prefix: str, first: date, last: date) -> DataFrame:
@@ -34,10 +34,11 @@ def harvest_keys(
     The report counts the documents that gave an id and those that were skipped.
     """
     spark = documents.sparkSession
-    item_id = F.when(object_fields("body").isNotNull(), non_empty(value_at("body", path)))
+    chosen = dated_collections(documents, prefix, first, last)
+    found = with_computed(chosen, item_id=value_at(marked_fields("body"), path))
     keys = materialize(
-        dated_collections(documents, prefix, first, last).select(
-            "doc_no", "collection_name", F.lit(prefix).alias("key_name"), item_id.alias("item_id")
+        found.select(
+            "doc_no", "collection_name", F.lit(prefix).alias("key_name"), non_empty("item_id").alias("item_id")
         )
     )
     counts = keys.selectExpr("count(item_id) AS inserted", "count_if(item_id IS NULL) AS skipped")
@@ -50,7 +51,7 @@ def field_inventory(documents: DataFrame) -> DataFrame:
     """Per collection and top-level field: in how many documents it is present, null and absent, and as what."""
 
     def described(name: Column) -> Column:
-        return F.struct(name.alias("field_name"), F.col("field_kinds")[name].alias("kind"))
+        return F.struct(name.alias("field_name"), kind_of(F.col("fields")[name]).alias("kind"))
 
     # One more entry without a name counts the documents themselves in the same pass.
     names = F.array_append(F.array_distinct(F.map_keys("fields")), F.lit(None).cast("string"))
@@ -74,10 +75,12 @@ def field_inventory(documents: DataFrame) -> DataFrame:
 
 def flattened_shops(documents: DataFrame) -> DataFrame:
     """Each document's nested shop values and its tags as text; all null for an unreadable body."""
-    tags, kind = F.col("fields")["tags"], F.col("field_kinds")["tags"]
-    tags_text = F.when(kind == "array", bracketed_list(F.from_json(tags, "array<string>"))).when(kind == "string", tags)
-    nested = [F.when(F.isnotnull("fields"), value_at("body", path)).alias(name) for name, path in SHOP_PATHS.items()]
-    return _parsed(documents).select("doc_no", *nested, tags_text.alias("tags_text"))
+    tags, shop = F.col("fields")["tags"], F.col("shop")
+    listed = bracketed_list(F.transform(F.from_json(tags, "array<string>"), text_of))
+    tags_text = F.when(kind_of(tags) == "array", listed).when(kind_of(tags) == "string", text_of(tags))
+    nested = [value_at(shop, path).alias(name) for name, path in SHOP_PATHS.items()]
+    shops = with_computed(_parsed(documents), shop=members(F.col("fields")["shop"]))
+    return shops.select("doc_no", *nested, tags_text.alias("tags_text"))
 
 
 def documents_dated_key_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +108,4 @@ def documents_nested_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
-    return with_computed(spread(documents, "doc_no"), fields=object_fields("body"), field_kinds=field_kinds("body"))
+    return with_computed(documents, fields=marked_fields("body"))

@@ -3,7 +3,7 @@
 from datetime import date
 
 from marketloom.plans.documents.as_text import sync_as_readable_text
-from marketloom.plans.documents.extracts import field_inventory, harvest_keys
+from marketloom.plans.documents.extracts import field_inventory, flattened_shops, harvest_keys
 from marketloom.plans.documents.routed import route_documents
 from marketloom.plans.documents.typed import load_typed_documents
 from marketloom.sources.stored import StoredTable
@@ -50,7 +50,7 @@ def test_later_loads_add_columns_and_drop_none(spark, place):
     synced = sync_as_readable_text(documents(spark, second=['{"new": [true]}', "[]"]), place("t"), place("r"))
     cells = set(rows(synced.read(), "collection_name", "old", "new"))
     assert cells == {("first", "1.5", None), ("second", None, "[true]")}
-    assert report(place("r")) == [{"collection_name": "second", "doc_no": "1"}]
+    assert report(place("r")) == [{"collection_name": "second", "doc_no": "1", "field_name": ""}]
 
 
 def test_keys_are_harvested_from_a_nested_path_and_counted(spark, place):
@@ -65,3 +65,34 @@ def test_a_repeated_field_name_counts_once_at_any_depth(spark):
     inventory = field_inventory(documents(spark, c=['{"a": 1, "a": 2, "b": {"x": 1, "x": 2}, "c": "3"}']))
     assert rows(inventory, "field_name", "kinds") == [("a", "number"), ("b", "object"), ("c", "string")]
     assert values(inventory, "present_count") == [1, 1, 1]
+
+
+def test_every_kind_of_value_has_one_readable_text(spark, place):
+    deep_object, deep_array = '{"a":' * 600 + "1.0" + "}" * 600, "[" * 600 + "]" * 600
+    texts = {
+        "2.5e7": "25000000",
+        "0.150": "0.15",
+        "100.0": "100",
+        "-0": "0",
+        "0e10000": "0",
+        "1e10000": "1" + "0" * 10_000,
+        '{"$oid": "a1"}': "a1",
+        '{"$oid": 1}': '{"$oid":1}',
+        '{"$date": {"$numberLong": "-1"}}': "1969-12-31 23:59:59.999",
+        '{"$date": "soon"}': '{"$date":"soon"}',
+        '{"z": 1.50, "a": [null, "店😀"]}': '{"z":1.50,"a":[null,"店😀"]}',
+        '[1.0, "a,\\"b", [null, {"$oid": "ab"}]]': '[1, a,"b, [null, ab]]',
+        '"\\ud800"': "?",
+        deep_object: deep_object,
+        deep_array: deep_array,
+    }
+    bodies = [f'{{"v": {value}}}' for value in [*texts, "1e999999999"]]
+    synced = sync_as_readable_text(documents(spark, c=bodies), place("t"), place("r"))
+    assert dict(rows(synced.read(), "doc_no", "v")) == dict(enumerate([*texts.values(), None]))
+    assert report(place("r")) == [{"collection_name": "c", "doc_no": str(len(texts)), "field_name": "v"}]
+
+
+def test_nested_numbers_keep_their_digits_after_a_single_parse(spark):
+    body = '{"shop": {"name": 1e400, "id": 12345678901234567890.5}, "tags": [25000000.5]}'
+    flattened = flattened_shops(documents(spark, c=[body]))
+    assert rows(flattened) == [(0, "1e400", "12345678901234567890.5", None, "[25000000.5]")]
