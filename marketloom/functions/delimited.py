@@ -72,3 +72,17 @@ def numbered_repeats(names: ColumnOrName) -> Column:
         return F.when(repeats > 0, F.concat_ws("_", name, repeats.cast("string"))).otherwise(name)
 
     return F.transform(names, numbered)
+
+
+def distinct_ignoring_case(names: ColumnOrName) -> Column:
+    """Names with ``_<column number>`` added for as long as they equal an earlier result in any case."""
+
+    def settled(earlier: Column, name: Column) -> Column:
+        def lengthened(spelling: Column, _: Column | None = None) -> Column:
+            is_taken = F.exists(earlier, lambda other: F.lower(other) == F.lower(spelling))
+            return F.when(is_taken, F.format_string("%s_%d", spelling, F.size(earlier) + 1)).otherwise(spelling)
+
+        unique = F.when(lengthened(name) == name, name).otherwise(F.aggregate(earlier, name, lengthened))
+        return F.array_append(earlier, unique)
+
+    return F.aggregate(names, F.array().cast("array<string>"), settled)

@@ -10,29 +10,46 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.delimited import csv_fields, quote_count
 from marketloom.operators.frames import with_computed
+from marketloom.operators.joins import lookup_join
 from marketloom.operators.ordering import with_running_by_line
 from marketloom.runtime.scratch import materialize
 
 
-def csv_records(lines: DataFrame, delimiter: str = ",") -> DataFrame:
-    """One row per record: ``file_path``, ``record_no`` (0 is the header), first ``line_no``, ``text``, ``cells``."""
+def record_lines(lines: DataFrame) -> DataFrame:
+    """Each line's ``file_path``, ``line_no`` and ``text`` with the record that it belongs to.
+
+    That is its ``record_no`` (0 is the header), its ``first_line``, and whether the line ``is_whole``.
+    """
     own_quotes = quote_count("line_text")
-    counted = with_running_by_line(lines, sums={"quotes": own_quotes})
+    counted = materialize(with_running_by_line(lines, sums={"quotes": own_quotes}))
     starts, ends = (F.col("quotes") - own_quotes) % 2 == 0, F.col("quotes") % 2 == 0
-    numbered = materialize(
-        with_running_by_line(counted, sums={"started": starts.cast("int")}).select(
+    first_line = F.when(starts, F.col("line_no"))
+    return materialize(
+        with_running_by_line(counted, sums={"started": starts.cast("int")}, latest={"first_line": first_line}).select(
             "file_path",
             (F.col("started") - 1).cast("int").alias("record_no"),
+            "first_line",
             "line_no",
             F.col("line_text").alias("text"),
             (starts & ends).alias("is_whole"),
         )
     )
+
+
+def with_record_width(lines: DataFrame, delimiter: str = ",") -> DataFrame:
+    """Add to :func:`record_lines` the number of fields of each line's record, without assembling any."""
+    reopened = F.when(F.col("line_no") > F.col("first_line"), F.concat(F.lit('"'), "text")).otherwise(F.col("text"))
+    counted = lines.withColumn("delimiters", F.size(csv_fields(reopened, delimiter)) - 1)
+    parts, record = counted.where("NOT is_whole"), ["file_path", "first_line"]
+    totals = parts.groupBy(*record).agg(F.sum("delimiters").alias("delimiters"))
+    summed = counted.where("is_whole").unionByName(lookup_join(parts.drop("delimiters"), totals, record))
+    return summed.withColumn("width", F.col("delimiters") + 1).drop("delimiters")
+
+
+def assembled(lines: DataFrame, delimiter: str = ",") -> DataFrame:
+    """One row with its ``cells`` for each record of :func:`record_lines`; ``line_no`` is its first line."""
+    shared = lines.drop("line_no", "text", "is_whole").columns
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = (
-        numbered.where("NOT is_whole")
-        .groupBy("file_path", "record_no")
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order.text, "\n").alias("text"))
-    )
-    records = numbered.where("is_whole").drop("is_whole").unionByName(joined)
-    return with_computed(records, cells=csv_fields("text", delimiter))
+    joined = lines.where("NOT is_whole").groupBy(*shared).agg(F.array_join(in_order.text, "\n").alias("text"))
+    records = lines.where("is_whole").select(*shared, "text").unionByName(joined)
+    return with_computed(records.withColumnRenamed("first_line", "line_no"), cells=csv_fields("text", delimiter))

@@ -3,46 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.delimited import last_index, numbered_repeats, safe_names
+from marketloom.functions.delimited import distinct_ignoring_case, last_index, numbered_repeats, safe_names
 from marketloom.functions.text import BYTE_ORDER_MARK, non_empty, or_empty, trimmed, without_characters
-from marketloom.operators.csv_records import csv_records
+from marketloom.operators.csv_records import assembled, record_lines, with_record_width
 from marketloom.operators.joins import lookup_join
 from marketloom.operators.sheets import LINE, folder_lines
 from marketloom.runtime.execution import in_parallel
 from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.csv_files import write_csv
-from marketloom.sources.stored import StoredTable, append_to
+from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
+from marketloom.sources.wide_text import WideTextTable
 
+RUNNING_ID = "id"
 UPLOAD_SCHEMA = """
     file_path string, line_no int,
     item_id string, item_name string, price string, qty string, shop string, note string"""
 
 
-def load_ragged_files(files: DataFrame, target: str, *, delimiter: str = ",") -> DataFrame:
-    """Append the records of any CSV files, padded or cut to their header's width, and return the table.
+class Uploads:
+    """CSV files of any shape in one all-text table, which has a column for every cleaned column name.
 
-    Every file has its own columns, so a record is stored as ``fields``: its cells in order, each under
-    its cleaned column name. Records of a file without an id column get a running ``id``.
+    A second table lists the columns that each file had, in its order.
     """
-    records = csv_records(files, delimiter)
-    headers = records.where("record_no = 0").select("file_path", safe_names("cells").alias("names"))
-    headers = headers.select(
-        "file_path",
-        numbered_repeats("names").alias("names"),
-        F.exists("names", lambda name: name.ilike("id")).alias("has_id"),
-    )
-    fields = F.transform(
-        "names",
-        lambda name, index: F.struct(
-            name.alias("column_name"),
-            without_characters(or_empty(F.get("cells", index)), "\r\n").alias("cell"),
-        ),
-    )
-    rows = lookup_join(records.where("record_no > 0"), headers, ["file_path"]).select(
-        "file_path", "record_no", F.when(~F.col("has_id"), F.col("record_no")).alias("id"), fields.alias("fields")
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.records, self.columns = WideTextTable(spark, f"{root}/records"), StoredTable(spark, f"{root}/columns")
+
+    def table_of(self, file_path: str) -> DataFrame:
+        """One file as a table of its own columns, after a running ``id`` if it had none."""
+        of_file, stored_as = F.col("file_path") == file_path, self.records.field_columns()
+        listed = self.columns.read().where(of_file).select("column_no", "column_name").distinct().collect()
+        names = [name for _, name in sorted(listed)]
+        names = names if RUNNING_ID in map(str.lower, names) else [RUNNING_ID, *names]
+        return self.records.read().where(of_file).select(*(F.col(stored_as[name]).alias(name) for name in names))
+
+    def cells(self) -> DataFrame:
+        """``(file_path, record_no, column_no, column_name, cell)`` for the own columns of all files."""
+        cells = self.records.read_cells("column_name", "cell")
+        own = lookup_join(cells, self.columns.read().distinct(), ["file_path", "column_name"], "inner")
+        return own.select("file_path", "record_no", "column_no", "column_name", "cell")
+
+
+def load_ragged_files(files: DataFrame, target: str, *, delimiter: str = ",") -> Uploads:
+    """Append the records of any CSV files, padded or cut to their header's width, under safe column names.
+
+    Records of a file without an id column get a running ``id``.
+    """
+    lines, uploads = record_lines(files), Uploads(files.sparkSession, target)
+    headers = assembled(lines.where("record_no = 0"), delimiter).select("file_path", safe_names("cells").alias("names"))
+    headers = materialize(headers.withColumn("names", distinct_ignoring_case(numbered_repeats("names"))))
+    columns = headers.select("file_path", F.posexplode("names").alias("index", "column_name"))
+    columns = columns.selectExpr("file_path", "index + 1 AS column_no", "column_name")
+
+    has_id = F.exists("names", lambda name: F.lower(name) == RUNNING_ID)
+    stored_names = F.when(has_id, F.col("names")).otherwise(F.array_append("names", RUNNING_ID))
+    texts = F.transform("names", lambda _, index: without_characters(or_empty(F.get("cells", index)), "\r\n"))
+    texts = F.slice(F.array_append(texts, F.col("record_no").cast("string")), 1, F.size(stored_names))
+    rows = lookup_join(assembled(lines.where("record_no > 0"), delimiter), headers, ["file_path"])
+    rows = rows.select("file_path", "record_no", F.map_from_arrays(stored_names, texts).alias("fields"))
+    in_parallel(
+        files.sparkSession,
+        lambda: uploads.records.append(rows, names=headers.select(F.explode(stored_names))),
+        lambda: uploads.columns.append(columns),
     )
-    return append_to(target, rows)
+    return uploads
 
 
 def append_validated_files(files: DataFrame, target: str, reports: str, *, delimiter: str = ",") -> DataFrame:
@@ -54,10 +79,10 @@ def append_validated_files(files: DataFrame, target: str, reports: str, *, delim
     table = StoredTable(files.sparkSession, target)
     stored = table.schema().names
     columns = [name for name in stored if name not in LINE]
-    records = csv_records(files, delimiter)
+    lines = record_lines(files)
 
     names = F.transform("cells", lambda name: trimmed(F.replace(name, F.lit(BYTE_ORDER_MARK))))
-    headers = materialize(records.where("record_no = 0").select("file_path", names.alias("names")))
+    headers = materialize(assembled(lines.where("record_no = 0"), delimiter).select("file_path", names.alias("names")))
     unknown = F.array_except("names", F.lit(columns))
     repeats = F.size(F.array_distinct("names")) < F.size("names")
     is_rejected = (F.size(unknown) > 0) | repeats
@@ -65,24 +90,27 @@ def append_validated_files(files: DataFrame, target: str, reports: str, *, delim
         "file_path", F.array_join(unknown, ", ").alias("unknown_columns"), repeats.alias("repeats_a_name")
     )
 
-    body = lookup_join(records.where("record_no > 0"), headers.where(~is_rejected), ["file_path"], "inner")
-    problem = F.when(F.col("text") == "", "empty line").when(F.size("cells") != F.size("names"), "wrong width")
+    # Records are judged before they are assembled: after an unclosed quote, one may hold the rest of a file.
+    measured = with_record_width(lines.where("record_no > 0"), delimiter)
+    body = lookup_join(measured, headers.where(~is_rejected), ["file_path"], "inner")
+    is_empty = F.col("is_whole") & (F.col("text") == "")
+    problem = F.when(is_empty, "empty line").when(F.col("width") != F.size("names"), "wrong width")
+    skipped = body.where("line_no = first_line").select(*LINE, problem.alias("problem")).dropna()
     values = {name: non_empty(trimmed(F.get("cells", last_index("names", name)))) for name in columns}
-    accepted = body.where(problem.isNull()).select(*(values.get(name, F.col(name)).alias(name) for name in stored))
+    accepted = assembled(body.where(problem.isNull()), delimiter)
+    accepted = accepted.select(*(values.get(name, F.col(name)).alias(name) for name in stored))
     in_parallel(
         files.sparkSession,
         lambda: table.append(accepted),
         lambda: write_csv(rejected, f"{reports}/rejected_files"),
-        lambda: write_csv(body.select(*LINE, problem.alias("problem")).dropna(), f"{reports}/skipped_records"),
+        lambda: write_csv(skipped, f"{reports}/skipped_records"),
     )
     return table.read()
 
 
 def csv_ragged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of all CSV uploads under a safe column name, despite quoted line breaks and ragged records."""
-    stored = load_ragged_files(_uploads(spark, data_dir), scratch_path(spark, "uploads"))
-    cells = stored.select("file_path", "record_no", F.posexplode("fields").alias("index", "field"))
-    return cells.selectExpr("file_path", "record_no", "index + 1 AS column_no", "field.*")
+    return load_ragged_files(_uploads(spark, data_dir), scratch_path(spark, "uploads")).cells()
 
 
 def csv_validated_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,12 +100,15 @@ def csv_dictionary_load(data_dir):
 def csv_ragged_load(data_dir):
     for path, lines in files_of(data_dir, "csv_drop").items():
         header, *records = (fields for _, fields in csv_records(lines))
-        seen = Counter()
+        seen, final = Counter(), set()
         for column, written in enumerate(header, 1):
             name = "_".join(re.findall("[A-Za-z0-9]+", written)) or f"col_{column}"
             name = f"c_{name}" if name[0].isdigit() else name
             unique = f"{name}_{seen[name]}" if seen[name] else name
             seen[name] += 1
+            while unique.lower() in final:
+                unique += f"_{column}"
+            final.add(unique.lower())
             for record, fields in enumerate(records, 1):
                 yield path, record, column, unique, re.sub("[\r\n]", "", "".join(fields[column - 1 : column]))
 

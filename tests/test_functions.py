@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketloom.functions import dates, delimited, documents, numbers, paths, text
-from marketloom.functions.document_text import field_texts
 from marketloom.operators.frames import literal_frame
 from tests.support import at
 
@@ -55,23 +54,23 @@ CASES = {
         {' {"a": "x", "b": [1]} ': {"a": "x", "b": "[1]"}, "{}": {}, '{"a": 1}]': None, '{},{"end":0}]': None},
     ),
     "path": (
-        lambda value: documents.value_at(value, "a b.c"),
+        lambda value: documents.value_at(documents.marked_fields(value), "a b.c"),
         {'{"a b": {"c": " x "}}': "x", '{"a b": [{"c": 1}]}': None, '{"a b.c": 1}': None},
     ),
-    "field text": (
-        lambda value: field_texts(F.format_string('{"v": %s}', value))["v"],
+    "values as written": (
+        lambda value: documents.object_fields(F.format_string('{"v": %s}', value))["v"],
         {
-            "2.5e7": "25000000",
-            "0.150": "0.15",
-            "-0": "0",
-            "1e999999999": "1e999999999",
-            '{"$date": {"$numberLong": "-1"}}': "1969-12-31 23:59:59.999",
-            '{"$date": "soon"}': '{"$date":"soon"}',
-            '{"z": 1.50, "a": [null, "店😀"]}': '{"z":1.50,"a":[null,"店😀"]}',
-            '[1.0, [null, {"$oid": "ab"}]]': "[1, [null, ab]]",
-            '"\\ud800"': "?",
+            **{text: text for text in ["12345678901234567890.5", "1e400", "25000000.50", '{"~":["~1","a~",-0.0,""]}']},
+            '"~1"': "~1",
+            '"1.5~"': "1.5~",
+            "01.5": None,
+            "{1: 2}": None,
         },
     ),
+    "names in any case": (
+        lambda value: delimited.distinct_ignoring_case(F.split(value, ",")),
+        {"a,a_3,A,a_1,a_1": ["a", "a_3", "A_3_3", "a_1", "a_1_5"]},
+    ),
 }
 
 

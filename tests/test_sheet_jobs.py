@@ -26,7 +26,15 @@ def test_records_and_sections_may_cross_chunks_of_a_file(spark, tmp_path, monkey
 def test_only_files_without_an_id_column_get_a_running_id(spark, place):
     landing = landed(spark, drop={"own.csv": ["ID;x", "9"], "plain.csv": ["x", '"a;', 'b"', "c"]})
     loaded = load_ragged_files(folder_lines(landing, "drop"), place("t"), delimiter=";")
-    assert rows(loaded, "id", "fields.cell") == [(None, ["9", ""]), (1, ["a;b"]), (2, ["c"])]
+    assert rows(loaded.table_of("plain.csv"), "id", "x") == [("1", "a;b"), ("2", "c")]
+    assert loaded.table_of("own.csv").first().asDict() == {"ID": "9", "x": ""}
+    assert rows(spark.read.parquet(place("t/records")), "x") == [("",), ("a;b",), ("c",)]
+
+
+def test_every_header_gets_a_column_however_many_there_are(spark, place):
+    files = {"a.tsv": ["\t".join(f"h{number}" for number in range(2001)), "x"], "b.tsv": ["h0", "y"]}
+    wide = load_header_union(landed(spark, brand_tables=files), place("t"))
+    assert len(wide.field_columns()) == 2001 and wide.read_cells("name", "cell").count() == 4002
 
 
 def test_rejected_files_and_skipped_records_are_reported(spark, place):
