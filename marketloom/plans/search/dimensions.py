@@ -1,8 +1,9 @@
 """The category, segment and brand filter lists of each index.
 
 The three tables lie at ``<root>/entries/kind=<kind>``. A refresh adds its entries under an id of its
-own, and then one row per index to ``<root>/refreshes``. Readers follow each index's latest such row,
-so its three lists change together or, if the refresh stops before that row, not at all.
+own, and then names that id for each of its indexes in ``<root>/refreshes``. Readers follow those rows, so
+an index's three lists change together or, if the refresh stops before then, not at all. Last, the tables
+are rewritten without the entries that no row names.
 """
 
 from collections.abc import Collection
@@ -12,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import among
-from marketloom.operators.dedupe import last_per_key
 from marketloom.operators.joins import with_keys_in
 from marketloom.plans.search.metadata import indexed_rows
 from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 
+REFRESH = ["index_category", "refresh_id"]
+
 
 def filter_lists(rows: DataFrame) -> DataFrame:
     """Each index's categories, and within each category its distinct segments and brands."""
@@ -32,22 +34,28 @@ def filter_lists(rows: DataFrame) -> DataFrame:
 
 
 def refresh_dimensions(summary: DataFrame, root: str, *, categories: Collection[str] | None = None) -> DataFrame:
-    """Replace the lists of the chosen indexes, by default all in the summary, and return the current lists."""
-    spark = summary.sparkSession
+    """Replace the lists of the chosen indexes, by default all, and return the current lists.
+
+    An index for which the summary has no rows loses its lists.
+    """
+    spark, refresh_id = summary.sparkSession, F.lit(uuid4().hex)
     entries, refreshes = _tables(spark, root)
+    is_first = not entries.exists()
     rows = indexed_rows(summary).where(among("index_category", categories))
-    previous = refreshes.read().agg(F.max("refresh_no")).first()[0] if refreshes.exists() else None
-    stamp = {"refresh_id": F.lit(uuid4().hex), "refresh_no": F.lit((previous or 0) + 1)}
-    entries.append(filter_lists(rows).withColumn("refresh_id", stamp["refresh_id"]))
-    refreshes.append(rows.select("index_category").distinct().withColumns(stamp))
+    entries.append(filter_lists(rows).withColumn("refresh_id", refresh_id))
+    current = entries.read().where(F.col("refresh_id") == refresh_id).select(*REFRESH).distinct()
+    if refreshes.exists():
+        current = current.unionByName(refreshes.read().where(~among("index_category", categories)))
+    refreshes.replace(current)
+    if not is_first:
+        entries.replace(with_keys_in(entries.read(), refreshes.read(), REFRESH))
     return read_dimensions(spark, root)
 
 
 def read_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """The current entries of all three lists."""
     entries, refreshes = _tables(spark, root)
-    latest = last_per_key(refreshes.read(), ["index_category"], ["refresh_no"])
-    current = with_keys_in(entries.read(), latest, ["index_category", "refresh_id"])
+    current = with_keys_in(entries.read(), refreshes.read(), REFRESH)
     return current.select("index_category", "kind", "category", "member")
 
 
@@ -57,4 +65,4 @@ def search_index_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, root: str) -> tuple[StoredTable, StoredTable]:
-    return StoredTable(spark, f"{root}/entries", ["kind", "refresh_id"]), StoredTable(spark, f"{root}/refreshes")
+    return StoredTable(spark, f"{root}/entries", ["kind"]), StoredTable(spark, f"{root}/refreshes")

@@ -1,7 +1,9 @@
 """One index of flat JSON documents per top category.
 
-An index lies at ``<root>/index_key=<key>/<level>_<key>_<run time>/`` as JSON lines, which is what a
-search engine's bulk loader takes.
+An index lies at ``<root>/index_key=<key>/slot=<0 or 1>/index_name=<level>_<key>_<run time>/`` as JSON lines,
+which is what a search engine's bulk loader takes. The metadata names each category's current index. A new one
+is written straight into the other slot, readers switch when the metadata does, and then the old slot is
+emptied. Whatever a stopped run leaves behind lies in a slot that no reader opens and the next run empties.
 """
 
 from collections.abc import Collection
@@ -13,18 +15,19 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import ColumnOrName, among
 from marketloom.functions.dates import year_of_month
 from marketloom.operators.frames import literal_frame, stack
+from marketloom.operators.joins import lookup_join
 from marketloom.plans.search.metadata import indexed_rows, update_metadata
 from marketloom.runtime.execution import Outcome, of_unit, together_or_apart
 from marketloom.runtime.filesystem import Location
-from marketloom.runtime.scratch import scratch_path
-from marketloom.sources.stored import StoredTable, partitioned_writer
+from marketloom.runtime.scratch import materialize, scratch_path
+from marketloom.sources.stored import StoredTable, appending_writer, partitioned_writer
 from marketloom.sources.warehouse import load_table
 
 DOCUMENT_SCHEMA = """
     index_category string, category string, segment string, brand string, channel string,
     subchannel string, sale_year string, ym string, sale_value double, volume double,
     parm_category string, parm_segment string, parm_channelandsubchannel string"""
-PUBLISHED_SCHEMA = "index_category string, index_name string, load_time timestamp"
+PUBLISHED_SCHEMA = "index_category string, index_name string, load_time timestamp, slot int"
 # Joins the parts of the composite filter fields.
 PART_SEPARATOR = "__"
 
@@ -65,40 +68,50 @@ def publish_indexes(
 ) -> Outcome:
     """Publish the chosen categories, by default all, and record each new index's name and load time.
 
-    One job writes all indexes. Spark swaps a category's folder, and with it the previous index, only
-    once the new documents are complete. A category that fails keeps its previous index, is listed in
-    the outcome, and does not stop the others.
+    One job writes all indexes. A category without rows loses its index. A category that fails keeps its
+    previous index, is listed in the outcome, and does not stop the others.
     """
     spark, run_time = summary.sparkSession, run_time or datetime.now(UTC)
-    documents = search_documents(summary).where(among("index_category", categories))
+    chosen = among("index_category", categories)
+    documents = search_documents(summary).where(chosen)
+    name = F.concat_ws("_", F.lit(level), index_key(), F.lit(f"{run_time.astimezone(UTC):%Y%m%d%H%M%S}"))
+    filled = documents.select("index_category").distinct().withColumn("index_name", name)
+    planned = filled.join(_current(spark, metadata).where(chosen).drop("index_name"), "index_category", "full")
+    planned = materialize(planned.withColumns({"index_key": index_key(), "slot": F.zeroifnull(1 - F.col("slot"))}))
+    if published_before := Location(spark, root).exists():
+        _empty_slots(planned, root)
 
     def write(category: str | None) -> None:
-        keyed = of_unit(documents, "index_category", category).withColumn("index_key", index_key())
-        writer = partitioned_writer(keyed, ["index_key"]).option("partitionOverwriteMode", "dynamic")
-        writer.json(root, mode="overwrite")
+        filed = lookup_join(of_unit(documents, "index_category", category), planned, ["index_category"])
+        appending_writer(filed, ["index_key", "slot", "index_name"]).json(root)
 
-    wanted = documents.select("index_category").distinct()
-    failures, published = together_or_apart(wanted, write), []
-    for category, key in wanted.withColumn("index_key", index_key()).toLocalIterator():
-        if category not in failures:
-            name = f"{level}_{key}_{run_time.astimezone(UTC):%Y%m%d%H%M%S}"
-            Location(spark, _folder(root, key)).nest_content(name)
-            published.append((category, name, run_time))
-    update_metadata(literal_frame(spark, published, PUBLISHED_SCHEMA), metadata)
-    return Outcome(read_documents(spark, root), failures)
+    failures = together_or_apart(filled.select("index_category"), write)
+    done = planned.where(~among("index_category", failures))
+    update_metadata(done.select("index_category", "index_name", F.lit(run_time).alias("load_time"), "slot"), metadata)
+    if published_before:
+        _empty_slots(done.withColumn("slot", 1 - F.col("slot")), root)
+    return Outcome(read_documents(spark, root, metadata), failures)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of all indexes in or below a folder."""
-    return spark.read.json(folder, DOCUMENT_SCHEMA, recursiveFileLookup=True, mode="FAILFAST")
+def index_folders(spark: SparkSession, root: str, metadata: str) -> dict[str, str]:
+    """The folder of every current index, by its key."""
+    current = _current(spark, metadata).select(index_key(), "slot", "index_name").collect()
+    return {key: f"{root}/index_key={key}/slot={slot}/index_name={name}" for key, slot, name in current}
 
 
-def check_index_counts(summary: DataFrame, root: str) -> DataFrame:
-    """Compare each category's rows with the documents stored in its index.
+def read_documents(spark: SparkSession, root: str, metadata: str) -> DataFrame:
+    """The documents of all current indexes."""
+    folders = list(index_folders(spark, root, metadata).values())
+    return spark.read.json(folders, DOCUMENT_SCHEMA, recursiveFileLookup=True, mode="FAILFAST")
 
-    An index with a damaged document or an unreadable file has the status 'error'; the others are
-    still checked.
+
+def check_index_counts(summary: DataFrame, root: str, metadata: str) -> DataFrame:
+    """Compare each category's rows with the documents stored in its current index.
+
+    An index with a damaged document, an unreadable file or no folder has the status 'error'; the
+    others are still checked.
     """
+    counts = _stored_counts(summary.sparkSession, index_folders(summary.sparkSession, root, metadata))
     expected = indexed_rows(summary).groupBy("index_category").agg(F.count("*").alias("source_count"))
     expected = expected.withColumn("index_key", index_key())
     difference = F.col("source_count") - F.col("index_count")
@@ -109,7 +122,7 @@ def check_index_counts(summary: DataFrame, root: str) -> DataFrame:
         .otherwise("index_more")
     )
     return (
-        expected.join(_stored_counts(expected.select("index_key"), root), "index_key", "left")
+        expected.join(counts, "index_key", "left")
         .fillna(0, ["index_count"])
         .select("index_category", "source_count", "index_count", difference.alias("difference"), status.alias("status"))
     )
@@ -121,25 +134,34 @@ def search_index_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_indexes(summary, scratch_path(spark, "indexes"), scratch_path(spark, "metadata")).complete()
 
 
-def _folder(root: str, key: str | None) -> str:
-    return root if key is None else f"{root}/index_key={key}"
+def _current(spark: SparkSession, metadata: str) -> DataFrame:
+    """The category, name and slot of every index that the metadata names."""
+    table, none = StoredTable(spark, metadata), literal_frame(spark, [], PUBLISHED_SCHEMA)
+    rows = stack([none, table.read()]) if table.exists() else none
+    return rows.select("index_category", "index_name", "slot").dropna()
+
+
+def _empty_slots(slots: DataFrame, root: str) -> None:
+    """Overwrite each slot with one blank line, all in one job."""
+    blanks = partitioned_writer(slots.select("index_key", "slot", F.lit("").alias("line")), ["index_key", "slot"])
+    blanks.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
 
 
-def _stored_counts(keys: DataFrame, root: str) -> DataFrame:
-    spark = keys.sparkSession
+def _stored_counts(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     counts = StoredTable(spark, scratch_path(spark, "counts"))
     counts.create_if_absent("index_key string, index_count long, is_damaged boolean")
 
     def count(key: str | None) -> None:
-        if Location(spark, _folder(root, key)).exists():
-            lines = spark.read.json(_folder(root, key), "index_category string", recursiveFileLookup=True)
-            stored_under = F.regexp_extract("_metadata.file_path", ".*/index_key=([^/]*)/", 1).alias("index_key")
-            counts.append(
-                lines.groupBy(stored_under).agg(
-                    F.count("index_category").alias("index_count"),
-                    F.bool_or(F.isnull("index_category")).alias("is_damaged"),
-                )
+        paths = list(folders.values()) if key is None else [folders[key]]
+        lines = spark.read.json(paths, "index_category string", recursiveFileLookup=True)
+        stored_under = F.regexp_extract("_metadata.file_path", ".*/index_key=([^/]*)/", 1).alias("index_key")
+        counts.append(
+            lines.groupBy(stored_under).agg(
+                F.count("index_category").alias("index_count"),
+                F.bool_or(F.isnull("index_category")).alias("is_damaged"),
             )
+        )
 
-    unreadable = [(key, True) for key in together_or_apart(keys, count)]
-    return stack([counts.read(), literal_frame(spark, unreadable, "index_key string, is_damaged boolean")])
+    failed = together_or_apart(literal_frame(spark, zip(folders), "index_key string"), count)
+    unreadable = literal_frame(spark, [(key, True) for key in failed], "index_key string, is_damaged boolean")
+    return stack([counts.read(), unreadable])

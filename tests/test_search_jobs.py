@@ -2,11 +2,12 @@ from pathlib import Path
 
 import pytest
 
+from marketloom.plans.search import indexes
 from marketloom.plans.search.dimensions import read_dimensions, refresh_dimensions
 from marketloom.plans.search.indexes import check_index_counts, publish_indexes
 from marketloom.plans.search.metadata import time_ranges, update_metadata
 from marketloom.sources.stored import StoredTable
-from tests.support import at, failing, rows, table
+from tests.support import at, failing, rows, stopping_after, table
 
 MONDAY, TUESDAY = at("2026-03-02"), at("2026-03-03")
 
@@ -16,6 +17,32 @@ def summary(spark, brand, *categories):
     return table(spark, "market_summary", *(common | {"category_1": name} for name in categories))
 
 
+def index_names(root):
+    return [folder.name for folder in sorted(Path(root).glob("*/*/index_name=*"))]
+
+
+@pytest.mark.parametrize("step", ["_empty_slots", "together_or_apart", "update_metadata"])
+def test_a_stop_after_any_step_and_a_rerun_give_each_document_once(spark, place, step):
+    paths = place("indexes"), place("metadata")
+    publish_indexes(summary(spark, "old", "a"), *paths, run_time=MONDAY)
+    with stopping_after(indexes, step):
+        publish_indexes(summary(spark, "new", "a"), *paths, run_time=TUESDAY)
+    assert indexes.read_documents(spark, *paths).count() == 1
+    assert rows(publish_indexes(summary(spark, "new", "a"), *paths, run_time=TUESDAY).complete(), "brand") == [("new",)]
+    assert len(index_names(paths[0])) == 1
+
+
+def test_an_emptied_category_loses_its_index_and_its_lists(spark, place):
+    paths = place("indexes"), place("metadata")
+    for content, categories in [(summary(spark, "old", *"abc"), None), (summary(spark, "new", "b"), ["a", "b"])]:
+        documents = publish_indexes(content, *paths, categories=categories).complete()
+        lists = refresh_dimensions(content, place("d"), categories=categories)
+    expected = [("b", "new"), ("c", "old")]
+    assert rows(documents, "index_category", "brand") == expected and len(index_names(paths[0])) == 2
+    assert rows(lists.where("kind = 'brand'"), "index_category", "member") == expected
+    assert rows(spark.read.parquet(place("d/entries/kind=brand")), "index_category", "member") == expected
+
+
 def test_republishing_replaces_the_chosen_indexes_and_a_failed_one_keeps_its_old(spark, place):
     paths = place("indexes"), place("metadata")
     publish_indexes(summary(spark, "old", *"abc"), *paths, run_time=MONDAY).complete()
@@ -24,9 +51,9 @@ def test_republishing_replaces_the_chosen_indexes_and_a_failed_one_keeps_its_old
     assert list(outcome.failures) == ["b"]
     assert rows(outcome.rows, "index_category", "brand") == [("a", "new"), ("b", "old"), ("c", "old")]
 
-    recorded = rows(StoredTable(spark, place("metadata")).read())
+    recorded = rows(StoredTable(spark, place("metadata")).read().drop("slot"))
     assert [load_time for _, _, load_time in recorded] == [TUESDAY, MONDAY, MONDAY]
-    assert [name for _, name, _ in recorded] == [folder.name for folder in sorted(Path(paths[0]).glob("*/*"))]
+    assert [f"index_name={name}" for _, name, _ in recorded] == index_names(paths[0])
     assert recorded[0][1].startswith("sku_a-") and recorded[0][1].endswith("_20260303000000")
 
 
@@ -41,26 +68,19 @@ def test_time_ranges_join_the_metadata_without_erasing_it(spark, place):
 def test_unreadable_indexes_are_errors_and_the_rest_is_still_checked(spark, place):
     publish_indexes(summary(spark, "x", *"abcdd"), place("indexes"), place("metadata"))
     # Both kinds of damage are made up: a cut-off document, and a file that is not the archive it claims to be.
-    (next(Path(place("indexes")).glob("index_key=a-*/*")) / "cut.json").write_text('{"index_category": "a", "br')
-    (next(Path(place("indexes")).glob("index_key=b-*/*")) / "bad.json.gz").write_text("no archive")
-    checked = check_index_counts(summary(spark, "x", *"abcde"), place("indexes"))
+    (next(Path(place("indexes")).glob("index_key=a-*/*/*")) / "cut.json").write_text('{"index_category": "a", "br')
+    (next(Path(place("indexes")).glob("index_key=b-*/*/*")) / "bad.json.gz").write_text("no archive")
+    checked = check_index_counts(summary(spark, "x", *"abcde"), place("indexes"), place("metadata"))
     statuses = dict(rows(checked, "index_category", "status"))
     assert statuses == {"a": "error", "b": "error", "c": "match", "d": "index_more", "e": "source_more"}
 
 
-def test_filter_lists_change_together_or_not_at_all(spark, place, monkeypatch):
+def test_filter_lists_change_together_or_not_at_all(spark, place):
     def brands():
         return rows(read_dimensions(spark, place("d")).where("kind = 'brand'"), "index_category", "member")
 
-    def stop_before_the_commit(self, content):
-        if self.path.endswith("refreshes"):
-            raise OSError("made-up stop")
-        append(self, content)
-
-    append = StoredTable.append
     refresh_dimensions(summary(spark, "old", "a", "b"), place("d"))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoredTable, "append", stop_before_the_commit)
+    with stopping_after(StoredTable, "append"):
         refresh_dimensions(summary(spark, "lost", "a", "b"), place("d"))
     assert brands() == [("a", "old"), ("b", "old")]
     refresh_dimensions(summary(spark, "new", "a", "b"), place("d"), categories=["a"])
