@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.runtime.execution import task_count
+from marketloom.runtime.scratch import materialize
 
 MAX_SALTS = 256
+PAIRS_PER_SALT = 1_000_000
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,6 +39,25 @@ def fan_out_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by
     return salted.join(repeated.hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
+def salted_left_join(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: str, pairs_per_salt: int = PAIRS_PER_SALT
+) -> DataFrame:
+    """A left join in which a key may have many rows on both sides. ``spread_by`` is a key of the partners.
+
+    Spark never splits the right side of a left join, nor a key whose output explodes. So the pairs of each
+    key are counted first. Where they are many, the partners are salted and the rows repeated for each salt.
+    """
+    sides = rows.select(*on, F.lit(True).alias("_left")).union(partners.select(*on, F.lit(False)))
+    left, right = F.count_if("_left"), F.count_if(~F.col("_left"))
+    salts = F.least(F.ceil(left / pairs_per_salt * right), right).cast("int")
+    heavy = materialize(sides.groupBy(*on).agg(salts.alias("_salts")).where(F.col("_salts") > 1))
+    rows, partners = (lookup_join(side, heavy, on).fillna(1, ["_salts"]) for side in (rows, partners))
+    repeated = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    salted = partners.withColumn("_salt", F.pmod(F.hash(spread_by), "_salts")).drop("_salts")
+    joined = repeated.join(salted, [*on, "_salt"], "left")
+    return joined.where(F.isnotnull(spread_by) | (F.col("_salts") == 1)).drop("_salt", "_salts")
+
+
 def with_keys_in(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, which are reduced to their distinct keys first."""
     return lookup_join(rows, others.select(*on).distinct(), on, "left_semi")

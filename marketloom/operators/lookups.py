@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import ColumnOrName, as_column
+from marketloom.functions.columns import ColumnOrName, as_column, quoted
+from marketloom.operators.frames import stack
 from marketloom.operators.joins import lookup_join
+from marketloom.runtime.scratch import materialize
 
 NO_MATCH = "none"
 
@@ -16,8 +18,8 @@ NO_MATCH = "none"
 class Lookup:
     """One step of a cascade.
 
-    ``entries`` has one row per key. ``keys`` maps each of its key columns to the value of the row
-    that must equal it. Only rows for which ``only_if`` holds are looked up.
+    ``entries`` has one row per key. ``keys`` maps each of its key columns, which hold text, to the
+    value of the row that must equal it. Only rows for which ``only_if`` holds are looked up.
     """
 
     name: str
@@ -25,6 +27,11 @@ class Lookup:
     keys: Mapping[str, ColumnOrName]
     only_if: Column | None = None
 
+    def probe(self) -> Column:
+        """A row's key values as an array, or null if the row is not looked up."""
+        values = F.array(*self.keys.values())
+        return values if self.only_if is None else F.when(self.only_if, values)
+
 
 def entry_of(name: ColumnOrName, labels: Sequence[ColumnOrName]) -> Column:
     """A dictionary entry as :func:`apply_lookups` carries it: its labels and where they are from."""
@@ -43,25 +50,39 @@ def apply_lookups(
     source_column: str,
     *,
     found: Column | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the ``labels`` of the first lookup that has an entry for it.
 
     ``source_column`` names that lookup, or is 'none' where the row keeps its labels. ``found`` is an
     :func:`entry_of` that some rows carry already and that goes before all lookups.
+
+    The cascade is resolved on the distinct combinations of keys, read from ``keys_from`` if that is a cheaper
+    form of the rows. The rows themselves are joined once, however many steps there are.
     """
-    rows = rows.withColumn("_found", F.lit(None) if found is None else found)
-    for lookup in lookups:
-        keys = {f"_key_{name}": name for name in lookup.keys}
-        allowed = F.lit(True) if lookup.only_if is None else lookup.only_if
-        probes = {key: F.when(allowed, as_column(lookup.keys[name])) for key, name in keys.items()}
-        entries = lookup.entries.select(
-            *(F.col(name).alias(key) for key, name in keys.items()),
-            entry_of(F.lit(lookup.name), labels).alias("_entry"),
-        )
-        rows = (
-            lookup_join(rows.withColumns(probes), entries, list(keys))
-            .withColumn("_found", F.coalesce("_found", "_entry"))
-            .drop("_entry", *keys)
-        )
+    probes = F.array(*(lookup.probe() for lookup in lookups))
+    resolved = _resolved((rows if keys_from is None else keys_from).select(probes.alias("_probes")), lookups, labels)
+    # Rows with nothing to look up would all share one key. They match nothing, so any task may take them.
+    scatter = F.when(F.size(F.array_compact("_probes")) == 0, F.hash(*map(quoted, rows.columns))).otherwise(0)
+    keyed = rows.withColumn("_probes", probes).withColumn("_scatter", scatter)
+    joined = keyed.join(resolved, ["_probes", "_scatter"], "left")
+    joined = joined.withColumn("_found", F.col("_found") if found is None else F.coalesce(found, "_found"))
     source = F.coalesce("_found.source", F.lit(NO_MATCH))
-    return rows.withColumns({**overwritten_from("_found", labels), source_column: source}).drop("_found")
+    updates = {**overwritten_from("_found", labels), source_column: source}
+    return joined.withColumns(updates).drop("_probes", "_scatter", "_found")
+
+
+def _resolved(probes: DataFrame, lookups: Sequence[Lookup], labels: Sequence[str]) -> DataFrame:
+    """The first entry for each combination of keys that has one. Stored, so that Spark knows its size."""
+    entries = stack(
+        lookup.entries.select(
+            F.lit(step).alias("step"),
+            F.array(*lookup.keys).alias("key"),
+            entry_of(F.lit(lookup.name), labels).alias("entry"),
+        )
+        for step, lookup in enumerate(lookups)
+    )
+    steps = probes.distinct().select("_probes", F.posexplode("_probes").alias("step", "key")).dropna()
+    hits = lookup_join(steps, entries, ["step", "key"], "inner")
+    first = hits.groupBy("_probes").agg(F.min_by("entry", "step").alias("_found"))
+    return materialize(first.withColumn("_scatter", F.lit(0)))

@@ -52,12 +52,11 @@ class LabelStore:
 
 def with_brand_rules(summary: DataFrame, lookup: DataFrame) -> DataFrame:
     """Set brands by the third feed's name on its own channel, else by the first, else by the second."""
-    entries = entries_of(lookup, "brand", BRAND_LABELS).where(F.col("key1") != "")
+    entries = entries_of(lookup, "brand", BRAND_LABELS)
     from_first_two = F.col("pt_channel").isin("feed_a", "feed_b")
     cascade = [
-        Lookup("c", entries, {"key1": "c_brand"}, F.col("channel") == DOUYIN),
-        Lookup("a", entries, {"key1": "a_brand"}, from_first_two),
-        Lookup("b", entries, {"key1": "b_brand"}, from_first_two),
+        Lookup(feed, entries, {"key1": f"{feed}_brand"}, applies & (F.col(f"{feed}_brand") != ""))
+        for feed, applies in {"c": F.col("channel") == DOUYIN, "a": from_first_two, "b": from_first_two}.items()
     ]
     return apply_lookups(summary, cascade, BRAND_LABELS, "matched_by")
 

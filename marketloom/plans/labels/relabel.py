@@ -1,9 +1,12 @@
 """Relabelling the whole summary from all ten dictionaries, most specific entry first."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import ColumnOrName
+from marketloom.functions.columns import ColumnOrName, as_column
 from marketloom.functions.numbers import to_double
 from marketloom.functions.text import compact_key
 from marketloom.operators.joins import lookup_join
@@ -18,17 +21,15 @@ from marketloom.sources.warehouse import load_tables
 def relabelled(summary: DataFrame, entries: DataFrame) -> DataFrame:
     """Apply the dictionaries' current ``entries``; ``brand_source`` and ``category_source`` tell which.
 
-    The four per-item dictionaries grow with the items, so they are merged and share one join. The
-    others are keyed by names and are usually small enough for Spark to broadcast.
+    The summary is joined three times: to the four per-item dictionaries, which are merged, and to the
+    resolved cascades of brands and of categories. Blank names are never looked up.
     """
     entries = entries.where(F.col("key1") != "")
 
-    def brands(name: str, **keys: ColumnOrName) -> Lookup:
-        return Lookup(name, entries_of(entries, name, BRAND_LABELS), keys)
-
-    def categories(name: str, **keys: ColumnOrName) -> Lookup:
-        return Lookup(name, entries_of(entries, name, CATEGORY_LABELS), keys)
+    def lookup(labels: Sequence[str], name: str, **keys: ColumnOrName) -> Lookup:
+        return Lookup(name, entries_of(entries, name, labels), keys, only_if=as_column(keys["key1"]) != "")
 
+    brands, categories = partial(lookup, BRAND_LABELS), partial(lookup, CATEGORY_LABELS)
     brand_cascade = [
         brands("shop_brand", key1="shop"),
         *(brands("brand", key1=compact_key(name)) for name in ("c_brand", "a_brand", "b_brand")),
@@ -41,9 +42,10 @@ def relabelled(summary: DataFrame, entries: DataFrame) -> DataFrame:
         categories("c_category", key1="c_category"),
     ]
     rows = lookup_join(summary, _item_entries(entries), ["channel", "item_id"])
-    rows = apply_lookups(rows, brand_cascade, BRAND_LABELS, "brand_source", found=F.col("item_brand"))
+    by_item = F.col("item_brand")
+    rows = apply_lookups(rows, brand_cascade, BRAND_LABELS, "brand_source", found=by_item, keys_from=summary)
     by_item = F.coalesce("removed_item", "item_category")
-    rows = apply_lookups(rows, category_cascade, CATEGORY_LABELS, "category_source", found=by_item)
+    rows = apply_lookups(rows, category_cascade, CATEGORY_LABELS, "category_source", found=by_item, keys_from=summary)
     repriced = F.coalesce(F.col("price_override") * F.col("volume"), "value_rmb")
     return rows.withColumn("value_rmb", repriced).drop(*ITEM_DICTIONARIES)
 

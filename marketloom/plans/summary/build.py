@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import among, mapped
 from marketloom.functions.dates import in_month_range, quarter_of_month, utc_month, year_of_month
 from marketloom.functions.numbers import double_or_zero
-from marketloom.operators.joins import without_keys_in
+from marketloom.operators.joins import salted_left_join
 from marketloom.plans.vocabulary import (
     BRAND_LABELS,
     CATEGORY_LABELS,
@@ -17,7 +17,7 @@ from marketloom.plans.vocabulary import (
     mall_platform,
     sale_amount,
 )
-from marketloom.runtime.scratch import scratch_path
+from marketloom.runtime.scratch import materialize, scratch_path
 from marketloom.sources.stored import append_to
 from marketloom.sources.warehouse import load_tables
 
@@ -51,12 +51,11 @@ def paired_summary(feed: DataFrame, detail: DataFrame) -> DataFrame:
         F.when(F.col("amount") == 0, sale_amount()).otherwise(F.col("amount")).cast("double").alias("b_value"),
         mall_platform().alias("b_platform"),
     )
-    # Spark can split a hot item on either side of an inner join, but not on the right of a left join.
-    paired = bought.join(crawled, ITEM_MONTH)
-    unpaired = without_keys_in(bought, crawled, ITEM_MONTH).withColumns(
-        {"origin": F.lit("feed_a"), "detail_id": F.lit(None), "b_value": F.lit(0.0), "b_platform": F.lit("")}
-    )
-    return unpaired.unionByName(paired)
+    # The detail is by far the larger table. It is read once, and its few needed columns are stored.
+    paired = salted_left_join(bought, materialize(crawled), ITEM_MONTH, spread_by="detail_id")
+    alone = {"origin": "feed_a", "b_value": 0.0, "b_platform": ""}
+    paired = paired.withColumns({name: F.nvl2("detail_id", name, F.lit(value)) for name, value in alone.items()})
+    return paired.select(*dict.fromkeys([*bought.columns, *crawled.columns]))
 
 
 def build_summary(

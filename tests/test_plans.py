@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import in_month_range
-from marketloom.operators.joins import fan_out_join, lookup_join
+from marketloom.operators.joins import fan_out_join, lookup_join, salted_left_join
+from marketloom.operators.lookups import Lookup, apply_lookups
 from marketloom.operators.series import on_every_day
+from marketloom.plans.labels.dictionaries import latest_entries
+from marketloom.plans.labels.relabel import relabelled
 from marketloom.plans.listings.extracts import categorized_listings
 from marketloom.plans.reconcile.repair import reconcile_row_differences
 from marketloom.plans.reconcile.totals import reconcile_by_month
+from marketloom.plans.summary.build import paired_summary
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
-from tests.support import files_in, settings, stored
+from tests.support import files_in, rows, settings, stored
 
 # Makes a few megabytes behave as terabytes would: nothing is broadcast, and small partitions count as large.
 MINIATURE_CLUSTER = {
@@ -102,3 +106,31 @@ def test_the_calendar_is_generated_after_the_last_shuffle(spark):
     plan = final_plan(on_every_day(known, known.select("id"), date(2024, 1, 1), date(2024, 12, 31)))
     assert plan.count("Exchange") == 1
     assert plan.index("Generate") < plan.index("Exchange")
+
+
+def test_relabelling_joins_the_summary_three_times(spark, sample):
+    summary, history = (load_table(spark, sample, name) for name in ("market_summary", "mapping_history"))
+    with settings(spark, MINIATURE_CLUSTER):
+        assert final_plan(relabelled(summary, latest_entries(history))).count("Join") == 3
+
+
+def test_rows_with_nothing_to_look_up_do_not_meet_in_one_task(spark):
+    names = spark.range(4000).selectExpr("id", "if(id % 10 = 0, string(id), '') AS name", "'old' AS label")
+    lookup = Lookup("names", names.where("name != ''"), {"name": "name"}, only_if=F.col("name") != "")
+    with settings(spark, MINIATURE_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
+        per_task = apply_lookups(names, [lookup], ["label"], "source").groupBy(F.spark_partition_id(), "source").count()
+        assert max(row["count"] for row in per_task.collect()) < 300
+
+
+def test_a_key_with_many_pairs_is_salted_and_the_result_is_a_left_join(spark):
+    left = spark.range(90).selectExpr("if(id = 89, NULL, greatest(id, 59)) AS key", "id AS own")
+    right = spark.range(70).selectExpr("greatest(id, 59) AS key", "id AS partner")
+    with settings(spark, MINIATURE_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_left_join(left, right, ["key"], "partner", pairs_per_salt=100)
+        assert rows(joined) == rows(left.join(right, "key", "left"))
+        assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 900
+
+
+def test_pairing_does_not_return_to_the_detail_once_it_is_reduced(spark, sample):
+    feed, detail = (load_table(spark, sample, name) for name in ("item_feed", "sales_detail"))
+    assert not any("sales_detail" in path for path in paired_summary(feed, detail).inputFiles())
