@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketloom.runtime.filesystem import Location
+from marketloom.runtime.session import changed_setting
 from marketloom.sources.stored import StoredTable
 
 
@@ -30,34 +31,27 @@ def mirror_totals(table: StoredTable, totals: DataFrame, checkpoint: str, state_
     partitions when the stream first starts. So that setting is lowered for just that moment.
     """
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
-    settings, key = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(key)
-    settings.set(key, state_partitions)
-    try:
+    with changed_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
         query = _start(writer, checkpoint)
-    finally:
-        settings.set(key, usual)
     query.awaitTermination()
 
 
 def fold_into(
     table: StoredTable, stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Merge each batch into a table exactly once. The table itself is the state, so it may be of any size.
+    """Merge each batch exactly once into a table of totals, which is small next to a batch.
 
-    ``merge(stored, batch)`` gives the table's new content or, if that is partitioned, the new content
-    of the partitions that change. It is staged before the table is touched. A repeated batch finishes
-    from the stage, since the table may by then hold the batch already or be half replaced.
+    ``merge(stored, batch)`` gives the table's new content. It is staged before the table is touched. A
+    repeated batch finishes from the stage, since the table may by then hold the batch already.
     """
     stage = StoredTable(table.spark, f"{checkpoint}/stage")
     staged_batch = Location(table.spark, f"{checkpoint}/staged_batch")
-    store = table.replace_partitions if table.partition_by else table.replace
 
     def fold(batch: DataFrame, name: str) -> None:
         if staged_batch.read_text() != name:
             stage.replace(merge(table.read(), batch))
             staged_batch.write_text(name)
-        store(stage.read())
+        table.replace(stage.read())
 
     for_each_batch(stream, checkpoint, fold)
 

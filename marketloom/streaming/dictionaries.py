@@ -3,43 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.plans.labels.dictionaries import ITEM_DICTIONARIES, VALUE_COLUMNS, VERSION_ORDER
+from marketloom.plans.labels.dictionaries import ITEM_DICTIONARIES, VERSION_ORDER
 from marketloom.runtime.scratch import scratch_path
-from marketloom.sources.stored import StoredTable
-from marketloom.streaming.batches import fold_into
+from marketloom.sources.layered import LayeredTable
+from marketloom.streaming.batches import for_each_batch
 from marketloom.streaming.files import replay
 
 ITEM_KEY = ("dict_name", "channel", "item_id")
+ITEM_SCHEMA = """
+    dict_name string, channel string, item_id string,
+    value1 string, value2 string, value3 string, create_time timestamp, version_count long"""
 
 
-def keep_item_dictionaries(history: DataFrame, target: str, checkpoint: str, *, buckets: int = 8) -> DataFrame:
-    """Update or insert each batch's keys with their latest version and version count. Returns the table.
+def item_dictionaries(spark: SparkSession, path: str) -> LayeredTable:
+    """The table with one row per dictionary, channel and item: its latest version and its ``version_count``."""
 
-    A key's stored version competes with its new ones on equal terms, so none is ever too late. The
-    table is partitioned by a hash of the key, and a batch rewrites only the buckets that it touches.
-    ``buckets`` must stay the same for the life of a table.
+    def combine(versions: DataFrame) -> DataFrame:
+        latest, count = F.max(F.struct(*VERSION_ORDER)).alias("latest"), F.sum("version_count").alias("version_count")
+        return versions.groupBy(*ITEM_KEY).agg(latest, count).select(*ITEM_KEY, "latest.*", "version_count")
+
+    return LayeredTable(spark, path, ITEM_SCHEMA, combine)
+
+
+def keep_item_dictionaries(history: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Update or insert each batch's keys in :func:`item_dictionaries`, and return that table.
+
+    A key's stored version competes with its new ones on equal terms, so none is ever too late. A batch
+    writes only its own keys, however large the table is.
     """
-    versions = (
-        history.where(F.col("dict_name").isin(*ITEM_DICTIONARIES))
-        .withColumnRenamed("key1", "item_id")
-        .select(*ITEM_KEY, *VALUE_COLUMNS, "create_time")
-        .withColumns({"version_count": F.lit(1).cast("long"), "bucket": F.pmod(F.xxhash64(*ITEM_KEY), buckets)})
-    )
-    table = StoredTable(history.sparkSession, target, ["bucket"])
-    table.create_if_absent(versions.schema)
-
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        touched = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
-        return (
-            stored.where(F.col("bucket").isin(touched))
-            .unionByName(batch)
-            .groupBy("bucket", *ITEM_KEY)
-            .agg(F.max(F.struct(*VERSION_ORDER)).alias("latest"), F.sum("version_count").alias("version_count"))
-            .select("bucket", *ITEM_KEY, "latest.*", "version_count")
-        )
-
-    fold_into(table, versions, checkpoint, merge)
-    return table.read().drop("bucket")
+    versions = history.where(F.col("dict_name").isin(*ITEM_DICTIONARIES)).withColumnRenamed("key1", "item_id")
+    table = item_dictionaries(history.sparkSession, target)
+    for_each_batch(versions.withColumn("version_count", F.lit(1)), checkpoint, table.add)
+    return table.read()
 
 
 def stream_dictionary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketloom.runtime.filesystem import Location
 from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.warehouse import load_table, table_path
 
+BATCH_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -16,23 +19,28 @@ class Arrivals:
 
     folder: str
     schema: StructType | str
-    files_per_batch: int = 1000
+    batch_bytes: int = BATCH_BYTES
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows of all files, also of one that arrives late with an old modification time."""
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        """The rows of all files, also of one that arrives late with an old modification time.
+
+        A batch takes files of at most ``batch_bytes`` together, or a single larger one.
+        """
+        options = {"maxBytesPerTrigger": self.batch_bytes, "recursiveFileLookup": True, "maxFileAge": "36500d"}
         return spark.readStream.schema(self.schema).options(**options).parquet(self.folder)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, *columns: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, *columns: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """A warehouse table, or all rows of some of its ``columns``, as a stream of several batches.
 
-    This builds up a new target from what is already stored. A table with enough files is streamed where
-    it lies; one with fewer is first cut into more.
+    This builds up a new target from what is already stored. A batch holds at most ``batch_bytes`` and at most
+    half of the table. The files are streamed where they lie; only a table in a single file is cut up first.
     """
     rows, folder = load_table(spark, data_dir, table).select(list(columns) or "*"), table_path(data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
+    if len(rows.inputFiles()) <= 1:
+        parts = max(3, math.ceil(Location(spark, folder).size() / batch_bytes))
         folder = scratch_path(spark, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return Arrivals(folder, rows.schema, math.ceil(len(rows.inputFiles()) / batches)).stream(spark)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(folder)
+    return Arrivals(folder, rows.schema, min(batch_bytes, Location(spark, folder).size() // 2 + 1)).stream(spark)

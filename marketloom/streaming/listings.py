@@ -1,12 +1,18 @@
 """Following arriving listings: storing each id once, and keeping totals per keyword category."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.operators.dedupe import once_per_key
 from marketloom.operators.joins import without_keys_in
 from marketloom.operators.keywords import KeywordRules
-from marketloom.runtime.scratch import scratch_path
+from marketloom.runtime.filesystem import Location
+from marketloom.runtime.scratch import materialize, scratch_path
+from marketloom.sources.layered import LayeredTable
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 from marketloom.streaming.batches import fold_into, for_each_batch
@@ -21,23 +27,50 @@ TOTALS_SCHEMA = "mark string, pt_ym string, category string, listing_count long,
 def ingest_listings(listings: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Append the first row of each id, and every row without an id, to a table by month. Returns it.
 
-    An id may come again at any later time, so no watermark could bound a state store. The target's
-    own id column is the memory instead, read only within the batch's range of ids. Inside its month a
-    batch has a folder of its own, which a repeat of the batch replaces.
+    An id may come again at any later time, so no watermark could bound a state store. The memory is an
+    index of the loaded ids instead, sorted and read only near the ids of the batch. Rows carry the name
+    of their batch, by which those of a batch that stopped before it reached the index are taken back.
     """
-    table = StoredTable(listings.sparkSession, target, ["pt_ym", "batch"])
+    spark, table = listings.sparkSession, StoredTable(listings.sparkSession, target, ["pt_ym"])
     table.create_if_absent(listings.withColumn("batch", F.lit("")).schema)
+    index = LayeredTable(spark, f"{target}/_ids", "listing_id long", lambda ids: ids.orderBy("listing_id"))
+    begun = Location(spark, f"{target}/_begun_batch")
 
     def ingest(batch: DataFrame, name: str) -> None:
-        id_range = batch.agg(F.min("listing_id"), F.max("listing_id")).first()
-        loaded = table.read().where((F.col("batch") != name) & F.col("listing_id").between(*id_range))
-        fresh = without_keys_in(once_per_key(batch, "listing_id"), loaded, ["listing_id"])
-        table.replace_partitions(fresh.withColumn("batch", F.lit(name)))
+        if index.last_batch() == name:
+            return
+        if (unfinished := begun.read_text()) not in (None, index.last_batch()):
+            _take_back(table, unfinished)
+        loaded = index.unmerged().where(near_values_of(batch, "listing_id"))
+        fresh = materialize(without_keys_in(once_per_key(batch, "listing_id"), loaded, ["listing_id"]))
+        begun.write_text(name)
+        table.append(fresh.withColumn("batch", F.lit(name)))
+        index.add(fresh.select("listing_id").dropna(), name)
 
     for_each_batch(listings, checkpoint, ingest)
     return table.read().drop("batch")
 
 
+def compact_months(spark: SparkSession, target: str, months: Collection[str]) -> None:
+    """Rewrite the small files that batches have left in some months as few large ones, between two runs."""
+    table = StoredTable(spark, target)
+    table.replace_partitions(table.read().where(F.col("pt_ym").isin(*months)))
+
+
+def near_values_of(rows: DataFrame, column: str) -> Column:
+    """A condition of at most 35 ranges that holds for all values of an integer column.
+
+    Scans of sorted files skip what lies between the ranges. Values are grouped by how many hex digits their
+    distance from the median has, so a few far-off ones do not widen the range of all the others.
+    """
+    value = F.col(column)
+    median = rows.agg(F.percentile_approx(value, 0.5)).first()[0]
+    distance = value.cast("double") - F.lit(median)
+    band = F.signum(distance) * F.ceil(F.log(16.0, F.abs(distance) + 1))
+    spans = rows.where(value.isNotNull()).groupBy(band).agg(F.min(value), F.max(value)).collect()
+    return reduce(or_, (value.between(low, high) for _, low, high in spans), F.lit(False))
+
+
 def keep_keyword_totals(listings: DataFrame, rules: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Keep a table of listings, units and value per platform, month and category current. Returns it."""
     keywords, table = KeywordRules(rules), StoredTable(listings.sparkSession, target)
@@ -67,3 +100,9 @@ def stream_keyword_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = replay(spark, data_dir, "o2o_listings", *TOTALS_INPUT)
     rules = load_table(spark, data_dir, "keyword_rules")
     return keep_keyword_totals(listings, rules, scratch_path(spark, "totals"), scratch_path(spark, "progress"))
+
+
+def _take_back(table: StoredTable, batch: str) -> None:
+    rows, of_batch = table.read(), F.col("batch") == batch
+    if months := rows.where(of_batch).select("pt_ym").distinct().collect():
+        table.replace_partitions(rows.where(F.col("pt_ym").isin([row.pt_ym for row in months]) & ~of_batch), months)

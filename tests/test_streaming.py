@@ -6,15 +6,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from marketloom.sources.layered import LayeredTable
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import SCHEMAS
 from marketloom.streaming.batches import for_each_batch
 from marketloom.streaming.dictionaries import keep_item_dictionaries
 from marketloom.streaming.files import Arrivals, replay
-from marketloom.streaming.listings import ingest_listings, keep_keyword_totals
+from marketloom.streaming.listings import compact_months, ingest_listings, keep_keyword_totals, near_values_of
 from marketloom.streaming.reconcile import keep_month_comparison
-from tests.support import at, rows, table
+from tests.support import at, files_in, rows, stopping_after, table
 
 
 class Inbox:
@@ -26,7 +28,7 @@ class Inbox:
         table(self.spark, self.name, *records).coalesce(1).write.parquet(self.folder, mode="append")
 
     def stream(self):
-        return Arrivals(self.folder, SCHEMAS[self.name], files_per_batch=1).stream(self.spark)
+        return Arrivals(self.folder, SCHEMAS[self.name], batch_bytes=1).stream(self.spark)
 
 
 @pytest.fixture
@@ -44,7 +46,7 @@ def stopped_after_storing(monkeypatch, place):
     @contextmanager
     def stopped():
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up stop"):
-            for method in ("replace", "replace_partitions"):
+            for method in ("replace", "append"):
                 patch.setattr(StoredTable, method, dying(getattr(StoredTable, method)))
             yield
 
@@ -68,6 +70,23 @@ def test_a_new_stream_adds_to_what_an_earlier_one_loaded(spark, tmp_path, place)
         inbox.receive(*({"listing_id": key, "pt_ym": "01"} for key in ids))
         loaded = ingest_listings(inbox.stream(), place("target"), place(f"progress{run}"))
     assert rows(loaded, "listing_id") == [(1,), (2,), (3,)]
+    compact_months(spark, place("target"), ["01"])
+    assert len(files_in(place("target/pt_ym=01"))) == 1 and StoredTable(spark, place("target")).read().count() == 3
+
+
+def test_one_old_id_does_not_widen_the_ids_that_are_read(spark):
+    batch = spark.range(900_000, 901_000).union(spark.range(7, 8))
+    assert spark.range(1_000_000).where(near_values_of(batch, "id")).count() == 1001
+
+
+def test_small_batches_leave_the_files_of_a_large_table_alone_and_few_layers(spark, place):
+    layered = LayeredTable(spark, place("t"), "id long", lambda ids: ids.distinct())
+    layered.add(spark.range(50_000), "first")
+    large = files_in(place("t"))
+    for number in range(9):
+        layered.add(spark.range(49_950 + 100 * number, 50_050 + 100 * number), str(number))
+    assert large < files_in(place("t")) and len(list(Path(place("t")).glob("layer-*"))) <= 5
+    assert layered.read().count() == 50_850
 
 
 def test_keyword_totals_count_a_repeated_batch_once(spark, tmp_path, place, stopped_after_storing):
@@ -85,19 +104,20 @@ def test_keyword_totals_count_a_repeated_batch_once(spark, tmp_path, place, stop
     assert run() == run() == [(2, 3.0, 6.0)]
 
 
-def test_a_late_older_version_is_counted_but_does_not_win(spark, tmp_path, place, stopped_after_storing):
+@pytest.mark.parametrize(("owner", "method"), [(LayeredTable, "add"), (DataFrameWriter, "parquet")])
+def test_a_late_older_version_is_counted_but_does_not_win(spark, tmp_path, place, owner, method):
     def version(item, value, day):
         return {"dict_name": "item_brand", "key1": item, "value1": value, "create_time": at(day)}
 
     def run():
-        current = keep_item_dictionaries(inbox.stream(), place("target"), place("progress"), buckets=2)
+        current = keep_item_dictionaries(inbox.stream(), place("target"), place("progress"))
         return rows(current, "item_id", "value1", "version_count")
 
     inbox = Inbox(spark, tmp_path, "mapping_history")
     inbox.receive(*(version(item, "new", "2025-01-01") for item in "abc"))
     run()
     inbox.receive(version("a", "older", "2020-01-01"))
-    with stopped_after_storing():
+    with stopping_after(owner, method):
         run()
     assert run() == [("a", "new", 2), ("b", "new", 1), ("c", "new", 1)]
 
@@ -119,10 +139,13 @@ def test_the_comparison_closes_when_the_warehouse_catches_up(spark, tmp_path, pl
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_gives_every_row_once_in_several_batches(spark, tmp_path, place, files):
-    inbox, batches = Inbox(spark, tmp_path, "o2o_listings"), []
+    inbox, batches, sizes = Inbox(spark, tmp_path, "o2o_listings"), [], []
     for first in range(files):
         inbox.receive(*({"listing_id": key} for key in range(first, 12, files)))
     stream = replay(spark, str(tmp_path), "o2o_listings")
     for_each_batch(stream, place("progress"), lambda batch, _: batches.append(rows(batch, "listing_id")))
-    assert len(batches) == 3
+    assert 2 <= len(batches) <= 3
+    small = replay(spark, str(tmp_path), "o2o_listings", batch_bytes=900)
+    for_each_batch(small, place("again"), lambda batch, _: sizes.append(batch.count()))
+    assert sum(sizes) == 12 and max(sizes) <= 3
     assert sorted(key for batch in batches for (key,) in batch) == list(range(12))
