@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.dates import in_date_range
 from marketloom.functions.numbers import to_decimal
 from marketloom.operators.frames import literal_frame, stack
-from marketloom.operators.joins import with_keys_in
+from marketloom.operators.joins import with_keys_in, without_keys_in
 from marketloom.operators.schema import missing_columns
 from marketloom.plans.table_families import VARIANT_SUFFIXES, base_table, expected_tables
 from marketloom.runtime.execution import Outcome, of_unit, together_or_apart
@@ -40,6 +40,8 @@ def sync_detail_tables(
     Each source holds one or more tables, named by ``channel`` and ``source_table``. ``control`` lists
     the families (``channel``, ``base_table``) to copy, by default all. The report gives every
     expected table as 'copied', 'missing' or 'failed'; a failure never stops another family.
+
+    A table of which the target has rows in the window is only verified, so a rerun doubles nothing.
     """
     spark, in_window = sources[0].sparkSession, in_date_range("add_date", start, end)
     found = materialize(stack(_inventory(source, in_window) for source in sources))
@@ -47,20 +49,20 @@ def sync_detail_tables(
     expected = expected_tables(families, variants)
     table = StoredTable(spark, target)
     table.create_if_absent(TARGET_SCHEMA)
-    earlier_rows = table.read()
+    pending = without_keys_in(expected, materialize(_stored_counts(table, in_window)), TABLE)
 
     failures = {}
     if usable := [source for source in sources if not missing_columns(source, REQUIRED_COLUMNS)]:
         rows = stack(source.where(in_window).select(*TABLE, *REQUIRED_COLUMNS) for source in usable)
-        rows = with_keys_in(rows, expected, TABLE).withColumn("base_table", base_table())
+        rows = with_keys_in(rows, pending, TABLE).withColumn("base_table", base_table())
         failures = together_or_apart(
-            expected.select("base_table"),
+            pending.select("base_table"),
             lambda family: table.append(_target_rows(of_unit(rows, "base_table", family))),
         )
 
     tables = (
         expected.join(found, TABLE, "left")
-        .join(_rows_gained(earlier_rows, table.read()), TABLE, "left")
+        .join(_stored_counts(table, in_window), TABLE, "left")
         .join(literal_frame(spark, failures.items(), "base_table string, error string"), "base_table", "left")
     )
     failed = write_csv(_with_status(tables), report).where(F.col("status") == "failed")
@@ -97,17 +99,17 @@ def _target_rows(rows: DataFrame) -> DataFrame:
     return tagged.withColumn("zk_price", discount_price)
 
 
-def _rows_gained(before: DataFrame, after: DataFrame) -> DataFrame:
-    signed = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
-    return signed.groupBy("channel", F.col("table_name").alias("source_table")).agg(F.sum("sign").alias("gained"))
+def _stored_counts(table: StoredTable, in_window: Column) -> DataFrame:
+    rows = table.read().where(in_window).withColumnRenamed("table_name", "source_table")
+    return rows.groupBy(*TABLE).agg(F.count("*").alias("stored"))
 
 
 def _with_status(tables: DataFrame) -> DataFrame:
-    gained = F.zeroifnull("gained")
+    stored = F.zeroifnull("stored")
     exists = F.isnotnull("source_count") | F.isnotnull("defect")
-    reason = F.when(exists, F.coalesce("defect", "error", F.when(gained != F.col("source_count"), "counts differ")))
+    reason = F.when(exists, F.coalesce("defect", "error", F.when(stored != F.col("source_count"), "counts differ")))
     status = F.when(~exists, "missing").when(reason.isNull(), "copied").otherwise("failed")
     return tables.select(
         *TABLE, "base_table", "variant", status.alias("status"),
-        "source_count", gained.alias("copied_count"), reason.alias("reason"),
+        "source_count", stored.alias("copied_count"), reason.alias("reason"),
     )

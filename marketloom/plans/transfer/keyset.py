@@ -1,75 +1,63 @@
 """Working through a table in key order: a copy that can be resumed, and stable pages."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.errors import verify_count
-from marketloom.operators.frames import literal_frame
+from marketloom.operators.key_ranges import STRETCH_ROWS, greatest_key, stretches_after
 from marketloom.operators.ordering import with_row_numbers
+from marketloom.runtime.progress import Progress
 from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
 
-PROGRESS_FOLDER = "_progress/commits"
-PROGRESS_SCHEMA = "stretch_no int, run_no int, last_key long"
-
-
-class _Commit(NamedTuple):
-    stretch_no: int = 0
-    run_no: int = 0
-    last_key: int | None = None
-
 
 def copy_in_key_order(
     source: DataFrame,
     target: str,
     *,
-    key: str,
+    key: str | Sequence[str],
     condition: Column | str | None = None,
-    stretches: int = 4,
+    stretch_rows: int = STRETCH_ROWS,
     stop_after: int | None = None,
 ) -> bool:
-    """Copy the rows above the last committed ``key``, an integer, in stretches of about equal size.
+    """Copy the rows above the last committed ``key``, one or more columns of any type, in stretches.
 
-    Each stretch is written in parallel to a partition of its own and then committed by one row in a
-    progress table inside the target. A stretch without that row is overwritten by the next run, so
-    no row is doubled. ``stop_after`` ends the run after that many stretches, to fit a time window.
+    Each stretch of about ``stretch_rows`` is written in parallel to a partition of its own and then committed
+    by a note inside the target. A stretch without that note is overwritten by the next run, so no row is
+    doubled. ``stop_after`` ends the run after that many stretches, to fit a time window.
     Returns whether the copy is complete, in which case the counts have been verified.
     """
-    spark = source.sparkSession
-    rows = source if condition is None else source.where(condition)
-    table = StoredTable(spark, target, ["stretch_no"])
-    progress = StoredTable(spark, f"{target}/{PROGRESS_FOLDER}")
-    commit = _last_commit(progress)
-    run_no = commit.run_no + 1
-
-    def next_stretch(after: _Commit) -> DataFrame:
-        above = rows if after.last_key is None else rows.where(F.col(key) > after.last_key)
-        return above.withColumns({"run_no": F.lit(run_no), "stretch_no": F.lit(after.stretch_no + 1)})
-
-    table.create_if_absent(next_stretch(commit).schema)
-    bounds = _upper_bounds(next_stretch(commit), key, stretches)
-    for bound in bounds[:stop_after]:
-        stretch = next_stretch(commit).where(F.col(key) <= bound)
-        commit = _Commit(commit.stretch_no + 1, run_no, bound)
-        table.replace_partitions(stretch, [(commit.stretch_no,)])
-        progress.append(literal_frame(spark, [commit], PROGRESS_SCHEMA))
-    if bounds[:stop_after] != bounds:
+    spark, key = source.sparkSession, [key] if isinstance(key, str) else key
+    table, progress = StoredTable(spark, target, ["stretch_no"]), Progress(spark, f"{target}/_progress")
+    committed, last_run = (progress.read().get(name, 0) for name in ("stretch_no", "run_no"))
+    rows = (source if condition is None else source.where(condition)).withColumn("run_no", F.lit(last_run + 1))
+    table.create_if_absent(rows.withColumn("stretch_no", F.lit(0)).schema)
+
+    last_key = greatest_key(table.read().where(F.col("stretch_no") == committed), key) if committed else None
+    stretches = stretches_after(rows, key, last_key, stretch_rows)
+    for number, (stretch, _) in enumerate(islice(stretches, stop_after), committed + 1):
+        table.replace_partitions(stretch.withColumn("stretch_no", F.lit(number)), [(number,)])
+        progress.write({"stretch_no": number, "run_no": last_run + 1})
+    if next(stretches, None):
         return False
     verify_count(target, rows.count(), table.read().count())
     return True
 
 
-def paginate(rows: DataFrame, key: str, page_size: int) -> DataFrame:
+def paginate(rows: DataFrame, key: str | Sequence[str], page_size: int) -> DataFrame:
     """Number rows in order of a unique key, and add what fetches their page in each of three ways.
 
-    Those are the ``row_no`` range of ``page_no``, the ``page_offset``, and the cursor ``after_id``.
+    Those are the ``row_no`` range of ``page_no``, the ``page_offset``, and the cursor ``after_id``,
+    which is a struct for a key of several columns.
     """
-    numbered = with_row_numbers(rows, [key]).withColumn("page_no", F.expr(f"(row_no - 1) DIV {page_size:d} + 1"))
+    order, cursor = ([key], F.col(key)) if isinstance(key, str) else (key, F.struct(*key))
+    numbered = with_row_numbers(rows, order).withColumn("page_no", F.expr(f"(row_no - 1) DIV {page_size:d} + 1"))
     page_ends = numbered.where(F.col("row_no") % page_size == 0)
-    cursors = page_ends.select((F.col("page_no") + 1).alias("page_no"), F.col(key).alias("after_id"))
+    cursors = page_ends.select((F.col("page_no") + 1).alias("page_no"), cursor.alias("after_id"))
     return numbered.join(cursors, "page_no", "left").select(
         *rows.columns, "row_no", "page_no", ((F.col("page_no") - 1) * page_size).alias("page_offset"), "after_id"
     )
@@ -78,8 +66,9 @@ def paginate(rows: DataFrame, key: str, page_size: int) -> DataFrame:
 def resumable_keyset_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales detail as copied by two runs: one that stops early and one that continues after it."""
     detail, target = load_table(spark, data_dir, "sales_detail"), scratch_path(spark, "detail")
-    copy_in_key_order(detail, target, key="detail_id", stretches=3, stop_after=1)
-    copy_in_key_order(detail, target, key="detail_id", stretches=2)
+    stretch_rows = min(max(detail.count() // 2, 1), STRETCH_ROWS)
+    copy_in_key_order(detail, target, key="detail_id", stretch_rows=stretch_rows, stop_after=1)
+    copy_in_key_order(detail, target, key="detail_id", stretch_rows=stretch_rows)
     copied = StoredTable(spark, target).read()
     return copied.select("detail_id", "source_table", "item_id", "item_name", "add_date", "price", "qty", "run_no")
 
@@ -87,18 +76,3 @@ def resumable_keyset_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All detail ids in order, cut into pages of 5000, with the cursor that fetches each page."""
     return paginate(load_table(spark, data_dir, "sales_detail").select("detail_id"), "detail_id", 5000)
-
-
-def _last_commit(progress: StoredTable) -> _Commit:
-    latest = progress.read().orderBy(F.desc("stretch_no")).first() if progress.exists() else None
-    return _Commit(*latest) if latest else _Commit()
-
-
-def _upper_bounds(rows: DataFrame, key: str, stretches: int) -> list[int]:
-    """The last key of each stretch. They are quantiles, so gaps in the keys do not unbalance them."""
-    shares = [number / stretches for number in range(1, stretches + 1)]
-    low, high, cuts = rows.agg(F.min(key), F.max(key), F.percentile_approx(key, shares)).first()
-    if high is None:
-        return []
-    # The sketch works in doubles and may round a very large key beyond the true range.
-    return sorted({max(low, min(cut, high - 1)) for cut in cuts[:-1]} | {high})

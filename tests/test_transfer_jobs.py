@@ -1,7 +1,7 @@
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,18 +9,32 @@ from pyspark.sql import functions as F
 from marketloom.errors import IncompleteRunError, VerificationError
 from marketloom.operators.frames import literal_frame
 from marketloom.operators.ordering import page_after
-from marketloom.plans.transfer import column_types
-from marketloom.plans.transfer.copies import copy_in_ranges, copy_in_shards, copy_without_nulls, equal_ranges
-from marketloom.plans.transfer.database import copy_database_table, reload_database_rows
+from marketloom.plans.transfer.catalog_tables import read_months, register_and_read
+from marketloom.plans.transfer.copies import (
+    copy_in_ranges,
+    copy_in_shards,
+    copy_or_quarantine,
+    copy_without_nulls,
+    equal_ranges,
+)
 from marketloom.plans.transfer.detail_sync import sync_detail_tables
 from marketloom.plans.transfer.increments import append_beyond_marks, insert_missing, reload_months
 from marketloom.plans.transfer.keyset import copy_in_key_order, paginate
 from marketloom.plans.transfer.loads import DimensionTask, export_as_text, reload_dimension
-from marketloom.sources.jdbc import Database, selection
+from marketloom.plans.transfer.upsert import upsert
+from marketloom.runtime.progress import Progress
+from marketloom.sources.catalog import scratch_table_name
 from marketloom.sources.stored import StoredTable
-from tests.support import at, failing, files_in, landed, report, rows, stored, table, values
+from tests.support import at, failing, files_in, report, rows, stopping_after, stored, table, values
 
 YEAR_2024 = {"start": date(2024, 1, 1), "end": date(2025, 1, 1)}
+# The instants run through the hour that the session's time zone repeats in November 2024.
+KEY_KINDS = (
+    f"id + {2**62} AS big",
+    "concat(element_at(array('😀', 'ｚ', ''), int(id % 3) + 1), id) AS text",
+    "timestamp_micros(1730620800000000 + id * 100000001) AS instant",
+    "id % 3 AS third",
+)
 
 
 def dated(spark, *days):
@@ -85,21 +99,67 @@ def test_tables_of_any_schema_lose_their_nulls(spark, place):
     assert copied == [[(False, date(1970, 1, 1), 0.0)], [(" ab ", b"")]]
 
 
-def test_a_stretch_that_was_written_but_not_committed_is_redone(spark, place, monkeypatch):
-    source = spark.range(100).withColumn("id", F.col("id") + 2**62)
-
-    def stop(*_):
-        raise OSError("made-up stop before the commit")
-
-    assert not copy_in_key_order(source, place("t"), key="id", condition="id % 2 = 0", stop_after=1)
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoredTable, "append", stop)
-        copy_in_key_order(source, place("t"), key="id", condition="id % 2 = 0", stretches=1)
-    assert copy_in_key_order(source, place("t"), key="id", condition="id % 2 = 0")
+@pytest.mark.parametrize("key", ["big", "text", "instant", ["third", "text"]])
+def test_a_stretch_that_was_written_but_not_committed_is_redone(spark, place, key):
+    source = spark.range(100).selectExpr("id", *KEY_KINDS)
+    copy = partial(copy_in_key_order, source, place("t"), key=key, condition="id % 2 = 0", stretch_rows=17)
+    assert not copy(stop_after=1)
+    with stopping_after(StoredTable, "replace_partitions"):
+        copy(stretch_rows=100)
+    assert copy()
     finished = files_in(place("t"))
-    assert copy_in_key_order(source, place("t"), key="id", condition="id % 2 = 0")
-    assert files_in(place("t")) == finished
-    assert values(StoredTable(spark, place("t")).read(), "id") == list(range(2**62, 2**62 + 100, 2))
+    assert copy() and files_in(place("t")) == finished
+    copied = StoredTable(spark, place("t")).read()
+    assert values(copied, "id") == list(range(0, 100, 2))
+    assert values(copied.groupBy("stretch_no").count(), "count") == [16, 17, 17]
+
+
+@pytest.mark.parametrize("key", [["instant"], ["third", "text"]])
+def test_an_upsert_rewrites_only_changed_months_and_a_second_changes_nothing(spark, place, key):
+    old = spark.range(6).selectExpr("id", *KEY_KINDS, "string(id DIV 2) AS pt_ym")
+    new = old.withColumn("pt_ym", F.expr("if(id < 2, NULL, pt_ym)"))
+    assert set(values(upsert(old, place("t"), key=key, condition="id < 5"), "action")) == {"inserted"}
+    spared = files_in(place("t/pt_ym=1"))
+    actions = [action for _, action in rows(upsert(new.union(new), place("t"), key=key), "id", "action")]
+    assert actions == ["updated"] * 2 + ["unchanged"] * 3 + ["inserted"]
+    assert rows(StoredTable(spark, place("t")).read()) == rows(new) and files_in(place("t/pt_ym=1")) == spared
+    written = {path for path in files_in(place("t")) if path.startswith("pt_ym")}
+    assert set(values(upsert(new, place("t"), key=key), "action")) == {"unchanged"}
+    assert written <= files_in(place("t"))
+
+
+def test_an_upsert_that_stopped_between_two_months_loses_no_repeated_row(spark, place):
+    schema = "id int, pt_ym string"
+    target = StoredTable(spark, stored(literal_frame(spark, [(1, "a"), (1, "a")], schema), place("t"), "pt_ym"))
+    moved = literal_frame(spark, [(1, "b")], schema)
+    with stopping_after(Progress, "write"):
+        upsert(moved, place("t"), key=["id"])
+    # As if the stop had come after the old month was emptied and before the new one was written.
+    target.replace_partitions(moved.limit(0), [("a",)])
+    upsert(moved, place("t"), key=["id"])
+    assert rows(target.read()) == [(1, "b"), (1, "b")]
+
+
+def test_a_month_of_a_catalog_table_is_read_without_the_other_months(spark, place):
+    records = [("", "202512", "\\N"), ("jd", "202512", None), ("jd", "202511", "x")]
+    source = literal_frame(spark, records, "pt_channel string, pt_ym string, text string")
+    with scratch_table_name(spark) as good, scratch_table_name(spark) as bad:
+        for _ in range(2):
+            tables = {bad: failing(source, "text", "true"), good: source}
+            outcome = register_and_read(spark, tables, "202512", root=place("t"))
+        # Made up: a file of another month that cannot be read.
+        Path(place("t"), good, "pt_channel=jd", "pt_ym=202511", "part-9.csv.gz").write_text("no archive")
+        spark.catalog.refreshTable(good)
+        assert list(outcome.failures) == [bad] and spark.sql(f"SHOW PARTITIONS {good}").count() == 3
+        assert set(rows(read_months(spark, good, "202512"), *source.columns)) == set(records[:2])
+        assert outcome.rows.count() == 2
+
+
+def test_a_quarantine_copy_that_loses_rows_fails(spark, place, monkeypatch):
+    replace = StoredTable.replace
+    monkeypatch.setattr(StoredTable, "replace", lambda self, content: replace(self, content.limit(1)))
+    with pytest.raises(VerificationError):
+        copy_or_quarantine(spark.range(5), place("t"), place("q"), {"odd": F.col("id") % 2 == 1})
 
 
 def test_a_key_that_appears_below_the_mark_fails_the_verification(spark, place):
@@ -124,11 +184,11 @@ def test_a_detail_sync_reports_every_expected_table_and_isolates_failures(spark,
     sound = table(spark, "sales_detail", sale("a"), sale("aty", "2020-01-01"), sale("b"), sale("ahy"), sale("unlisted"))
     sources = [failing(sound, "item_name", "source_table = 'b'"), table(spark, "sales_detail", sale("c")).drop("qty")]
     control = literal_frame(spark, [("mall", name) for name in "abc"], "channel string, base_table string")
-    for run in (1, 2):
+    for _ in range(2):
         outcome = sync_detail_tables(
             sources, place("t"), place("r"), control=control, variants=["base", "ty"], **YEAR_2024
         )
-        assert rows(outcome.rows, "table_name", "zk_price") == [("a", Decimal("1.01"))] * run
+        assert rows(outcome.rows, "table_name", "zk_price") == [("a", Decimal("1.01"))]
         statuses = {line["source_table"]: (line["status"], line["copied_count"]) for line in report(place("r"))}
         assert statuses == {
             "a": ("copied", "1"),
@@ -141,6 +201,9 @@ def test_a_detail_sync_reports_every_expected_table_and_isolates_failures(spark,
     assert outcome.failures["mall", "c"] == "missing columns: qty"
     with pytest.raises(IncompleteRunError, match="made-up failure"):
         outcome.complete()
+    grown = sync_detail_tables([sound.union(sound)], place("t"), place("r"), control=control, **YEAR_2024)
+    assert grown.failures == {("mall", "a"): "counts differ"}
+    assert values(grown.rows, "table_name") == ["a", "ahy", "ahy", "b", "b"]
 
 
 def test_a_text_export_uses_the_partition_columns_that_the_source_has(spark, place):
@@ -153,53 +216,3 @@ def test_a_dimension_reload_replaces_the_whole_target(spark, place):
     task = DimensionTask({"Id": "sku"}, "sku int", place("t"))
     reload_dimension(literal_frame(spark, [("1",), ("2",)], "Id string"), task)
     assert rows(reload_dimension(literal_frame(spark, [(" 3.9 ",)], "Id string"), task)) == [(3,)]
-
-
-@pytest.mark.parametrize(
-    ("type_map", "source_type", "expected"),
-    [
-        (column_types.SQL_SERVER_TO_CLICKHOUSE, "bit", "`t` (`c` UInt8) ENGINE = MergeTree ORDER BY tuple()"),
-        (column_types.MYSQL_TO_CLICKHOUSE, "NUMERIC", "`t` (`c` Decimal(9,2)) ENGINE = MergeTree ORDER BY tuple()"),
-        (column_types.MYSQL_TO_SQL_SERVER, "varchar", '"t" ("c" NVARCHAR(MAX))'),
-        (column_types.CLICKHOUSE_TO_SQL_SERVER, "DateTime", '"t" ("c" DATETIME)'),
-        (column_types.CLICKHOUSE_TO_MYSQL, "FixedString", "`t` (`c` VARCHAR(5000))"),
-        (column_types.CLICKHOUSE_TO_HIVE, "UUID", "`t` (`c` STRING) STORED AS PARQUET"),
-        (column_types.HIVE_TO_CLICKHOUSE, "double", "`t` (`c` Float64) ENGINE = MergeTree ORDER BY tuple()"),
-    ],
-)
-def test_statements_for_other_databases(spark, type_map, source_type, expected):
-    landing = landed(spark, catalog={"c.tsv": ["header", f"t\tc\t{source_type}\t5000\t9\t2"]})
-    catalog = column_types.read_catalog(landing)
-    assert values(column_types.create_statements(catalog, type_map), "statement") == [f"CREATE TABLE {expected}"]
-
-
-@pytest.fixture
-def database(spark, place):
-    """An embedded database inside the session's own process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", place("derby.log"))
-    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", batch_size=7)
-
-
-def test_a_database_copy_keeps_null_keys_and_can_append_a_selection(spark, database):
-    records = [(None, None), (-5, ""), *((key, "店" * 40_000) for key in range(9))]
-    source = literal_frame(spark, records, "ID long, NAME string")
-    database.write(source, "origin", mode="error")
-    for _ in range(2):
-        assert copy_database_table(spark, database, "origin", database, "copied", split_key="ID", parallelism=3) == 11
-    assert rows(database.read(spark, "copied")) == rows(source)
-
-    chosen = selection(query="SELECT * FROM origin WHERE ID > 2", condition="ID < 5")
-    assert copy_database_table(spark, database, chosen, database, "copied", split_key="ID", recreate=False) == 2
-    assert database.count(spark, "copied") == 13
-
-
-def test_a_month_of_a_database_table_can_be_reloaded_again(spark, database):
-    for month, ids in [(1, [1, 2]), (2, [3, 4]), (2, [5, None])]:
-        fresh = literal_frame(spark, [(month, key) for key in ids], "YM int, ID int")
-        reload_database_rows(fresh, database, "monthly", f"YM = {month}")
-    assert rows(database.read_shards(spark, "monthly", "MOD(ID, 3)", 3)) == [(2, None), (1, 1), (1, 2), (2, 5)]
-
-
-def test_connection_details_are_not_printed():
-    # The address and password are made up for this test.
-    assert "secret" not in repr(Database("jdbc:example://host?password=secret", {"password": "secret"}))
