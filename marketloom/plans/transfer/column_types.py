@@ -1,184 +1,34 @@
 """Translating a database's column catalog into the types and tables of another database."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import first_case
+from marketloom.functions.columns import mapped
 from marketloom.functions.delimited import cell
 from marketloom.functions.numbers import to_integer
+from marketloom.functions.sql_types import MYSQL, SQL_SERVER, Dialect
 from marketloom.operators.dedupe import first_per_key
-from marketloom.operators.joins import lookup_join
 from marketloom.operators.sheets import LINE, data_lines, sheet_cells
 from marketloom.sources.warehouse import load_table
 
 CATALOG_CELLS = ("table_name", "column_name", "data_type", "length", "precision", "scale")
-# MySQL's limit, which is the widest of the targets that have one.
-MAX_TABLE_COLUMNS = 4096
-
-
-@dataclass(frozen=True)
-class TypeMap:
-    """Target types by source type; a key is one source type or several, in lower case.
-
-    A target type is fixed text, or an expression over the catalog's length, precision and scale.
-    """
-
-    types: Mapping[str | tuple[str, ...], str | Callable[[], Column]]
-    otherwise: str
-    quote: str = "`"
-    table_options: str = ""
-
-    def target_type(self) -> Column:
-        """The target type of a catalog line whose ``data_type`` is in lower case."""
-        cases = []
-        for sources, target in self.types.items():
-            names = [sources] if isinstance(sources, str) else list(sources)
-            cases.append((F.col("data_type").isin(names), target() if callable(target) else target))
-        return first_case(cases, self.otherwise)
-
-
-def _sized(name: str, limit: int, otherwise: str) -> Callable[[], Column]:
-    def target_type() -> Column:
-        length = to_integer("length")
-        return F.when(length.between(1, limit), F.format_string(f"{name}(%d)", length)).otherwise(otherwise)
-
-    return target_type
-
-
-def _scaled(name: str, otherwise: str) -> Callable[[], Column]:
-    def target_type() -> Column:
-        precision, scale = to_integer("precision"), to_integer("scale")
-        written = F.format_string(f"{name}(%d,%d)", precision, scale)
-        return F.when((precision > 0) & (scale >= 0), written).otherwise(otherwise)
-
-    return target_type
-
-
-def _same_name() -> Column:
-    return F.upper("data_type")
-
-
-# The type of each target database that holds the values of a source type.
-SQL_SERVER_TO_MYSQL = TypeMap(
-    {
-        ("varchar", "nvarchar"): _sized("VARCHAR", 65535, "TEXT"),
-        ("char", "nchar"): _sized("CHAR", 255, "CHAR"),
-        ("decimal", "numeric"): _scaled("DECIMAL", "DECIMAL"),
-        ("int", "bigint", "smallint", "tinyint", "float"): _same_name,
-        ("datetime", "date", "time", "timestamp"): _same_name,
-        ("binary", "varbinary"): _same_name,
-        "bit": "BOOLEAN",
-        "real": "FLOAT",
-        "money": "DECIMAL(19,4)",
-        "smallmoney": "DECIMAL(10,4)",
-        ("datetime2", "smalldatetime"): "DATETIME",
-        "image": "LONGBLOB",
-        "uniqueidentifier": "VARCHAR(36)",
-    },
-    otherwise="TEXT",
-)
-SQL_SERVER_TO_CLICKHOUSE = TypeMap(
-    {
-        "bit": "UInt8",
-        "int": "Int32",
-        "bigint": "Int64",
-        ("decimal", "float"): "Float64",
-        "datetime": "DateTime",
-    },
-    otherwise="String",
-    table_options=" ENGINE = MergeTree ORDER BY tuple()",
-)
-MYSQL_TO_CLICKHOUSE = TypeMap(
-    {
-        "bit": "UInt8",
-        "tinyint": "Int8",
-        "smallint": "Int16",
-        ("mediumint", "int", "integer"): "Int32",
-        "bigint": "Int64",
-        "float": "Float32",
-        ("double", "real"): "Float64",
-        ("decimal", "numeric"): _scaled("Decimal", "Float64"),
-        "date": "Date",
-        ("datetime", "timestamp"): "DateTime",
-    },
-    otherwise="String",
-    table_options=SQL_SERVER_TO_CLICKHOUSE.table_options,
-)
-MYSQL_TO_SQL_SERVER = TypeMap(
-    {
-        ("bit", "tinyint", "smallint", "bigint", "date", "time"): _same_name,
-        ("mediumint", "int", "integer"): "INT",
-        ("float", "double"): "FLOAT",
-        ("decimal", "numeric"): _scaled("DECIMAL", "DECIMAL"),
-        ("datetime", "timestamp"): "DATETIME",
-        "year": "SMALLINT",
-        ("char", "varchar"): _sized("NVARCHAR", 4000, "NVARCHAR(MAX)"),
-        ("binary", "varbinary", "tinyblob"): _sized("VARBINARY", 8000, "VARBINARY(MAX)"),
-        ("blob", "mediumblob", "longblob"): "VARBINARY(MAX)",
-    },
-    otherwise="NVARCHAR(MAX)",
-    quote='"',
-)
-CLICKHOUSE_TO_SQL_SERVER = TypeMap(
-    {
-        "uint8": "TINYINT",
-        ("int8", "int16"): "SMALLINT",
-        ("uint16", "int32"): "INT",
-        ("uint32", "int64"): "BIGINT",
-        "uint64": "DECIMAL(20,0)",
-        "float32": "REAL",
-        "float64": "FLOAT",
-        "decimal": _scaled("DECIMAL", "DECIMAL(18,2)"),
-        ("date", "datetime"): _same_name,
-    },
-    otherwise="NVARCHAR(MAX)",
-    quote='"',
-)
-CLICKHOUSE_TO_MYSQL = TypeMap(
-    {
-        "int8": "TINYINT",
-        "int16": "SMALLINT",
-        "int32": "INT",
-        "int64": "BIGINT",
-        "uint8": "TINYINT UNSIGNED",
-        "uint16": "SMALLINT UNSIGNED",
-        "uint32": "INT UNSIGNED",
-        "uint64": "BIGINT UNSIGNED",
-        "float32": "FLOAT",
-        "float64": "DOUBLE",
-        "fixedstring": _sized("VARCHAR", 65535, "VARCHAR(255)"),
-        ("date", "datetime", "timestamp"): _same_name,
-    },
-    otherwise="TEXT",
-)
-CLICKHOUSE_TO_HIVE = TypeMap(
-    {
-        "int32": "INT",
-        "int64": "BIGINT",
-        "float32": "FLOAT",
-        "float64": "DOUBLE",
-        "date": "DATE",
-        "datetime": "TIMESTAMP",
-    },
-    otherwise="STRING",
-    table_options=" STORED AS PARQUET",
-)
-HIVE_TO_CLICKHOUSE = TypeMap(
-    {
-        "boolean": "UInt8",
-        "int": "Int32",
-        "bigint": "Int64",
-        "float": "Float32",
-        "double": "Float64",
-        "date": "Date",
-        "timestamp": "DateTime",
-    },
-    otherwise="String",
-    table_options=SQL_SERVER_TO_CLICKHOUSE.table_options,
+# SQL Server's types without sizes: those that MySQL calls the same, and the customary names of the others.
+SAME_IN_MYSQL = (
+    "int", "bigint", "smallint", "tinyint", "float", "datetime", "date", "time", "timestamp", "binary", "varbinary",
 )
+RENAMED_IN_MYSQL = {
+    "bit": "BOOLEAN",
+    "real": "FLOAT",
+    "money": "DECIMAL(19,4)",
+    "smallmoney": "DECIMAL(10,4)",
+    "datetime2": "DATETIME",
+    "smalldatetime": "DATETIME",
+    "image": "LONGBLOB",
+    "uniqueidentifier": "VARCHAR(36)",
+}
 
 
 def read_catalog(landing: DataFrame, folder: str = "catalog") -> DataFrame:
@@ -187,40 +37,67 @@ def read_catalog(landing: DataFrame, folder: str = "catalog") -> DataFrame:
     return data_lines(sheet_cells(landing, folder)).select(*LINE, *cells)
 
 
-def with_target_types(catalog: DataFrame, type_map: TypeMap) -> DataFrame:
-    """Each catalog line's table and column with its ``target_type``."""
-    target_type = type_map.target_type().alias("target_type")
-    return catalog.withColumn("data_type", F.lower("data_type")).select(*LINE, "table_name", "column_name", target_type)
+def customary_mysql_type() -> Column:
+    """The MySQL type that goes by the name of a catalog line's SQL Server type. It may hold fewer values."""
+    name, (length, precision, scale) = F.lower("data_type"), map(to_integer, CATALOG_CELLS[3:])
+    is_varying, is_fixed = name.isin("varchar", "nvarchar"), name.isin("char", "nchar")
+    is_decimal = name.isin("decimal", "numeric")
+    return (
+        F.when(is_varying & length.between(1, 65535), F.format_string("VARCHAR(%d)", length))
+        .when(is_fixed & length.between(1, 255), F.format_string("CHAR(%d)", length))
+        .when(is_fixed, "CHAR")
+        .when(is_decimal & (precision > 0) & (scale >= 0), F.format_string("DECIMAL(%d,%d)", precision, scale))
+        .when(is_decimal, "DECIMAL")
+        .when(name.isin(*SAME_IN_MYSQL), F.upper(name))
+        .otherwise(mapped(name, RENAMED_IN_MYSQL, "TEXT"))
+    )
+
+
+def holding_type(source: Dialect, target: Dialect) -> Column:
+    """The target's smallest type that holds all values of a catalog line's type, and null."""
 
+    @F.arrow_udf("string")
+    def translate(names: pa.Array, lengths: pa.Array, precisions: pa.Array, scales: pa.Array) -> pa.Array:
+        @cache
+        def written(name: str, length: int | None, *digits: int | None) -> str:
+            return target.nullable.format(target.write(source.read(name, length, digits)))
 
-def create_statements(catalog: DataFrame, type_map: TypeMap) -> DataFrame:
+        columns = (column.to_pylist() for column in (names, lengths, precisions, scales))
+        return pa.array(list(map(written, *columns)), pa.string())
+
+    return translate("data_type", *map(to_integer, CATALOG_CELLS[3:]))
+
+
+def create_statements(catalog: DataFrame, source: Dialect, target: Dialect) -> DataFrame:
     """One CREATE TABLE statement for each table of each catalog file, with its columns in line order.
 
-    A column that is listed twice, in any case, counts once. A table with more columns than a
-    database allows gets its count but no statement.
+    A column that is listed twice, in any case, counts once. ``problem`` tells of a table with more
+    columns than the target allows.
     """
 
     def identifier(name: str) -> Column:
-        quote = type_map.quote
-        return F.concat(F.lit(quote), F.replace(name, F.lit(quote), F.lit(quote * 2)), F.lit(quote))
-
-    table = ["file_path", "table_name"]
-    typed = with_target_types(catalog, type_map).where("table_name != '' AND column_name != ''")
-    columns = first_per_key(typed.withColumn("name_key", F.lower("column_name")), [*table, "name_key"], ["line_no"])
-    widths = columns.groupBy(*table).agg(F.count("*").alias("column_count"))
-    fits = F.col("column_count") <= MAX_TABLE_COLUMNS
-    definition = F.struct("line_no", F.concat_ws(" ", identifier("column_name"), "target_type").alias("text"))
-    body = F.array_join(F.sort_array(F.collect_list(F.when(fits, definition))).text, ", ")
-    statement = F.format_string("CREATE TABLE %s (%s)%s", identifier("table_name"), body, F.lit(type_map.table_options))
-    tables = lookup_join(columns, widths, table).groupBy(*table, "column_count")
-    return tables.agg(F.when(fits, statement).alias("statement"))
+        quote = F.lit(target.quote)
+        return F.concat(quote, F.replace(name, quote, F.lit(target.quote * 2)), quote)
+
+    table, named = ["file_path", "table_name"], catalog.where("table_name != '' AND column_name != ''")
+    text = F.concat_ws(" ", identifier("column_name"), holding_type(source, target))
+    typed = named.select(*table, "line_no", F.lower("column_name").alias("name_key"), text.alias("text"))
+    body = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text"))).text, ", ")
+    statement = F.format_string("CREATE TABLE %s (%s)%s", identifier("table_name"), body, F.lit(target.table_options))
+    problem = F.when(F.count("*") > target.max_columns, f"more than {target.max_columns} columns")
+    return (
+        first_per_key(typed, [*table, "name_key"], ["line_no"])
+        .groupBy(*table)
+        .agg(F.count("*").alias("column_count"), statement.alias("statement"), problem.alias("problem"))
+    )
 
 
 def schema_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A SQL Server column catalog translated into MySQL column types."""
-    return with_target_types(read_catalog(load_table(spark, data_dir, "landing_lines")), SQL_SERVER_TO_MYSQL)
+    """A SQL Server column catalog translated into the customary MySQL column types."""
+    catalog = read_catalog(load_table(spark, data_dir, "landing_lines"))
+    return catalog.select(*LINE, "table_name", "column_name", customary_mysql_type().alias("target_type"))
 
 
 def migration_create_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MySQL statements that create the tables of a SQL Server column catalog."""
-    return create_statements(read_catalog(load_table(spark, data_dir, "landing_lines")), SQL_SERVER_TO_MYSQL)
+    return create_statements(read_catalog(load_table(spark, data_dir, "landing_lines")), SQL_SERVER, MYSQL)
