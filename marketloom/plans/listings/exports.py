@@ -1,7 +1,5 @@
 """One-off deliveries: the rows that a caller's query or list of ids asks for."""
 
-from collections.abc import Mapping
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,6 @@ from marketloom.functions.text import trimmed
 from marketloom.operators.joins import with_keys_in
 from marketloom.operators.sheets import folder_lines
 from marketloom.plans.listings.extracts import DELIVERY_MONTH
-from marketloom.runtime.execution import SPARK_FAILURES, failure_reason, in_parallel
 from marketloom.runtime.scratch import scratch_path
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.stored import append_to
@@ -49,22 +46,6 @@ def export_query(source: DataFrame, query: str, target: str, *, preview_rows: in
     return append_to(target, requested)
 
 
-def check_queries(source: DataFrame, queries: Mapping[str, str]) -> dict[str, str]:
-    """Try named queries before a delivery: each is 'has rows', 'empty' or 'failed: <reason>'.
-
-    A blank query counts as empty. A query runs only until its first row.
-    """
-
-    def verdict(query: str) -> str:
-        try:
-            return "empty" if not query.strip() or run_over(source, query).isEmpty() else "has rows"
-        except SPARK_FAILURES as error:
-            return f"failed: {failure_reason(error)}"
-
-    verdicts = in_parallel(source.sparkSession, *(partial(verdict, query) for query in queries.values()))
-    return dict(zip(queries, verdicts, strict=True))
-
-
 def export_requested_ids(listings: DataFrame, id_lines: DataFrame, folder: str, *, month: str) -> DataFrame:
     """Replace the folder by CSV files of the month's listings whose id is a ``line_text`` of ``id_lines``.
 

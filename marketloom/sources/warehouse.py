@@ -48,6 +48,8 @@ SCHEMAS = {
     "crawl_documents": "doc_no bigint, collection_name string, body string",
     # The files that the loaders receive, line by line.
     "landing_lines": "folder string, file_path string, line_no int, line_text string",
+    # The stored queries that select each delivery's rows.
+    "delivery_queries": "query_id bigint, query_name string, query_text string",
 }
 
 

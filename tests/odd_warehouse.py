@@ -199,6 +199,16 @@ class _Tables(_Dice):
             rows.append((doc_no, name, body))
         return rows
 
+    def delivery_queries(self):
+        texts = [
+            None, " \n", "-- only a remark", "SELECT NULL FROM item_feed; -- done", "SELECT 1; SELECT 2", "SELEC 1",
+            "SELECT * FROM market_summary WHERE shop = 'N1'", "SELECT CAST(pt_channel AS INT) FROM market_summary",
+            "SELECT \"shop\" FROM market_summary WHERE shop = 'n1'", "SELECT nope FROM item_feed", "SELECT * FROM x",
+            "DROP VIEW item_feed", "WITH a AS (SELECT 1) INSERT INTO item_feed SELECT * FROM item_feed",
+            "SELECT 1) UNION (SELECT 2", "SELECT * FROM keyword_rules", "SHOW TABLES", "SELECT ';', '${x}'",
+        ]
+        return [(number, f"query {number % 5}", text) for number, text in enumerate(texts * 2)]
+
     def landing_lines(self):
         files, rows = _Files(self.random()), [("sku", "notes.txt", 1, "Id"), ("sku", "notes.txt", 2, "1")]
         for folder in (name for name in vars(_Files) if not name.startswith("_")):

@@ -1,12 +1,16 @@
 import random
+import re
 from pathlib import Path
 
+import duckdb
 import pytest
 
-from marketloom.plans.listings.exports import check_queries, export_query
+from marketloom.plans.listings.exports import export_query
 from marketloom.plans.listings.extracts import deliver_extract
 from marketloom.plans.listings.month_clone import CloneStep, missing_item_copies, patch_months, read_clone_steps
+from marketloom.plans.listings.query_check import DELIVERY_TABLES, configured_query_check
 from marketloom.sources.stored import StoredTable
+from tests.brute_force.basics import read
 from tests.support import files_in, rows, stored, table, values
 
 
@@ -32,11 +36,30 @@ def test_a_callers_query_is_previewed_and_appended_without_touching_their_views(
     spark.catalog.dropTempView("result")
 
 
-def test_queries_are_checked_one_by_one(spark):
-    everything = "SELECT * FROM result"
-    queries = {"some": everything, "none": f"{everything} WHERE id < 0", "blank": " ", "bad": "SELECT x"}
-    verdicts = {name: verdict.partition(":")[0] for name, verdict in check_queries(spark.range(3), queries).items()}
-    assert verdicts == {"some": "has rows", "none": "empty", "blank": "empty", "bad": "failed"}
+def test_delivery_queries_get_the_status_that_duckdb_finds(spark, warehouse):
+    def status(text):
+        try:
+            if not (text or "").strip():
+                return "empty"
+            if len(database.extract_statements(text)) != 1 or re.search("^(SHOW|DROP|CREATE)|INSERT INTO", text):
+                return "failed"
+            return "has_rows" if database.execute(text).fetchall() else "empty"
+        except duckdb.Error:
+            return "failed"
+
+    with duckdb.connect() as database:
+        for name in DELIVERY_TABLES:
+            database.execute(f"CREATE VIEW {name} AS FROM '{warehouse}/{name}.parquet'")
+        expected = {row["query_id"]: status(row["query_text"]) for row in read(warehouse, "delivery_queries")}
+    checked = rows(configured_query_check(spark, warehouse))
+    assert {query_id: status for query_id, _, status, _ in checked} == expected
+    assert all(bool(error) == (status == "failed") for *_, status, error in checked)
+
+
+def test_a_control_file_may_have_any_length(spark, place):
+    Path(place("control.csv")).write_text("header,,\n" + "2020/1,2020/2,1\n" * 1000 + "2025/10,2025/9,2\n")
+    listings = table(spark, "o2o_listings", {"mark": "a", "pt_ym": "202509", "goods_id": "g", "month_qty": 2.0})
+    assert values(missing_item_copies(listings, read_clone_steps(spark, place("control.csv"))), "month_qty") == [4.0]
 
 
 def test_control_files_are_read_in_order_and_checked(spark, place):

@@ -10,12 +10,14 @@ from tests.support import assert_matches_sql, assert_rows
 
 QUERIES = standard_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_statement(query)]
-# These have more than one right result; their properties are checked in test_open_results.py.
+# These have more than one right result, or take several steps to state; they have tests of their own.
 OPEN_RESULTS = {
     "approx_price_quantiles",
     "approx_shop_counts",
+    "configured_query_check",
     "documents_inferred_text_load",
     "learned_item_category",
+    "monthly_summary_refresh",
     "resumable_keyset_copy",
     "stream_listing_ingest",
 }
