@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.joins import lookup_join
-from marketloom.runtime.scratch import materialize
+from marketloom.runtime.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("smaller")).distinct()
     links = materialize(links.sortWithinPartitions("node").mapInArrow(_collapse_batches, links.schema))
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links, previous = materialize(_small_star(_large_star(links))), links
+        release(previous)
     members = links.withColumnRenamed("smaller", "component")
     return members.union(members.selectExpr("component AS node", "component").distinct())
 

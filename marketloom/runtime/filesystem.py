@@ -66,6 +66,9 @@ class OwnFolder(Location):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._system.mkdirs(self._path)
 
+    def delete(self) -> None:
+        self._system.delete(self._path, True)
+
     def delete_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._path)

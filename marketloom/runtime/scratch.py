@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from marketloom.runtime.session import changed_setting
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_stage_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -34,7 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later steps can prune columns and see the true size of the rows.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "stage"))
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, _session_folder(spark, shared_folder(spark)), "stage")
+    stage = _written(rows, f"{folder.path}/rows")
+    _stage_folders[stage] = folder
+    return stage
+
+
+def release(stage: DataFrame) -> None:
+    """Free the files of a frame that :func:`materialize` returned. Any other frame is left alone."""
+    if folder := _stage_folders.pop(stage, None):
+        folder.delete()
 
 
 def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:

@@ -11,7 +11,7 @@ from marketloom.operators.dedupe import once_per_key
 from marketloom.operators.joins import without_keys_in
 from marketloom.operators.keywords import KeywordRules
 from marketloom.runtime.filesystem import Location
-from marketloom.runtime.scratch import materialize, scratch_path
+from marketloom.runtime.scratch import materialize, release, scratch_path
 from marketloom.sources.layered import LayeredTable
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
@@ -46,6 +46,7 @@ def ingest_listings(listings: DataFrame, target: str, checkpoint: str) -> DataFr
         begun.write_text(name)
         table.append(fresh.withColumn("batch", F.lit(name)))
         index.add(fresh.select("listing_id").dropna(), name)
+        release(fresh)
 
     for_each_batch(listings, checkpoint, ingest)
     return table.read().drop("batch")

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +12,7 @@ from marketloom.errors import MissingColumnsError, VerificationError
 from marketloom.operators.frames import literal_frame
 from marketloom.runtime.execution import SPARK_FAILURES
 from marketloom.runtime.progress import Progress
-from marketloom.runtime.scratch import materialize, safety_copy, shared_folder
+from marketloom.runtime.scratch import materialize, release, safety_copy, shared_folder
 from marketloom.sources.catalog import load_into_catalog, scratch_table_name
 from marketloom.sources.csv_files import write_csv
 from marketloom.sources.landing import read_collections, read_landing
@@ -127,6 +128,13 @@ def test_stages_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_stages_can_be_released(spark, place):
+    stage, table = materialize(spark.range(3)), StoredTable(spark, stored(spark.range(3), place("t"))).read()
+    for frame in (stage, table):
+        release(frame)
+    assert table.count() == 3 and not any(Path(urlparse(uri).path).exists() for uri in stage.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
