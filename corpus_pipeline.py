@@ -11,7 +11,7 @@ from marketloom.llm.jaccard_join import without_near_duplicates
 from marketloom.llm.language_id import fit_languages, in_languages
 from marketloom.llm.queries import corpus_table, packing_plan
 from marketloom.llm.toxicity import fit_toxicity, without_toxic
-from marketloom.runtime.scratch import materialize
+from marketloom.runtime.scratch import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +53,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, previous = materialize(stage(spark, docs, sf_dir)), docs
+        release(previous)
     return docs
