@@ -8,6 +8,7 @@ from marketloom.registry import standard_queries
 from marketloom.runtime.session import build_session
 from marketloom.sources.landing import read_collections, read_landing
 from marketloom.sources.warehouse import table_path
+from marketloom.sources.workbooks import read_workbooks
 
 FOLDER_READERS = {"landing_lines": read_landing, "crawl_documents": read_collections}
 
@@ -22,6 +23,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
     if options.command == "ingest":
         rows = FOLDER_READERS[options.table](spark, options.folder)
+        if options.workbooks:
+            workbooks = read_workbooks(spark, options.workbooks)
+            workbooks.unreadable.show(truncate=False)
+            rows = rows.unionByName(workbooks.lines())
         rows.write.parquet(table_path(options.data_dir, options.table))
     elif options.output:
         queries[options.query](spark, options.data_dir).write.parquet(options.output)
@@ -45,6 +50,7 @@ def _parser(query_names: list[str]) -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", parents=[common], help="make a new warehouse table from a folder of files")
     ingest.add_argument("table", choices=list(FOLDER_READERS))
     ingest.add_argument("folder", help="the landing area, or the exported collections")
+    ingest.add_argument("--workbooks", help="a folder tree of Excel files whose sheets join the landing lines")
     return parser
 
 
