@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import quoted
+from marketloom.llm.bloom import BlockedBloomFilter
 from marketloom.llm.count_tree import CountTree, Verifier, count_vector
 from marketloom.llm.shingles import Similarity, fingerprint
 from marketloom.llm.tasks import Shared, batches_of, identified_texts, offsets_of, rows_of, text_blocks
@@ -75,12 +76,18 @@ def similarity_classes(
 
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for the smallest document of each of :func:`similarity_classes`."""
-    kept = similarity_classes(docs, similarity).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text"), F.struct(*map(quoted, docs.columns)).alias("row"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    once = rows.withColumn("number", first).where(F.col("number") == 1)
-    return once.join(kept, "doc_id", "left_semi").select("row.*")
+    """One row, with all its columns, for the smallest document of each of :func:`similarity_classes`.
+
+    Only rows that may have to go are shuffled; a Bloom filter of their ids lets the others pass.
+    """
+    classes, docs = similarity_classes(docs, similarity), docs.where(F.isnotnull("doc_id"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct(*map(quoted, docs.columns)).alias("row"))
+    dropped = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    doubtful = dropped.union(materialize(rows.groupBy("doc_id").count().where(F.col("count") > 1).drop("count")))
+    ids = BlockedBloomFilter(doubtful, "doc_id", doubtful.count())
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    once = ids.possible_hits(rows).withColumn("number", first).where(F.col("number") == 1).drop("number")
+    return ids.certain_misses(rows).union(once.join(dropped, "doc_id", "left_anti")).select("row.*")
 
 
 def _frequent_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -148,15 +155,22 @@ def _seats(profiles: DataFrame, sets: DataFrame, chunk_sets: int) -> DataFrame:
 
 
 def _join_tiles(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile and each set with links in it: the ``root`` of its component there, and its ``links``."""
-    chunk, other = F.pmod(F.xxhash64("doc_id"), F.col("chunks")), F.col("other")
-    tile = F.struct("cell", F.least(chunk, other).alias("low"), F.greatest(chunk, other).alias("high"))
+    """For each tile and each set with links in it: the ``root`` of its component there, and its ``links``.
+
+    Most documents have no seat, and a Bloom filter keeps their texts out of the shuffle.
+    """
+    tasks, chunk, other = task_count(texts.sparkSession), F.pmod(F.xxhash64("doc_id"), F.col("chunks")), F.col("other")
+    low, high = F.least(chunk, other), F.greatest(chunk, other)
+    tile = F.struct("cell", (F.shiftright(high * (high + 1), 1) + low).alias("number"))
     roles = (chunk <= other).alias("indexed"), (chunk >= other).alias("probing")
+    in_turn = F.pmod(F.hash("tile.cell") + F.col("tile.number"), tasks).cast("int")
     tiles = (
-        texts.join(seats, "doc_id")
+        BlockedBloomFilter(seats, "doc_id", seats.count())
+        .possible_hits(texts)
+        .join(seats, "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select(tile.alias("tile"), "doc_id", "text", "fingerprint", "copies", "earlier", *roles)
-        .repartition(task_count(texts.sparkSession), "tile")
+        .repartitionById(tasks, in_turn)
         .sortWithinPartitions("tile")
     )
 
