@@ -12,7 +12,7 @@ from marketloom.functions.text import character_grams, compact_key, digest
 from marketloom.operators.joins import lookup_join
 
 GRAM_LENGTHS = (2, 3, 4)
-# Every text has this gram. It votes with weight 0 for the commonest label, as the last resort.
+# In training every text has this gram, so its row holds the commonest label: that of texts without votes.
 UNIVERSAL_GRAM = ""
 # Imagined counter-examples of every gram, so that a rare gram cannot outvote a well-attested one.
 DOUBT = 1.0
@@ -25,7 +25,8 @@ def train(examples: DataFrame) -> DataFrame:
     A gram votes for the label that it most often occurs with, by the log-odds of being right. Grams
     that are not right more often than wrong say nothing and are left out.
     """
-    seen = examples.select(_grams("text"), "label").groupBy("gram", "label").count()
+    grams = F.explode(F.array_append(_grams("text"), UNIVERSAL_GRAM)).alias("gram")
+    seen = examples.select(grams, "label").groupBy("gram", "label").count()
     best = seen.groupBy("gram").agg(
         _winner("count").alias("label"), F.max("count").alias("hits"), F.sum("count").alias("uses")
     )
@@ -38,17 +39,18 @@ def train(examples: DataFrame) -> DataFrame:
 def predict(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``label`` with the most votes for each row's ``text``; null only if the model is empty."""
     rows = rows.withColumn("_digest", digest("text"))
-    grams = rows.select("_digest", "text").distinct().select("_digest", _grams("text"))
+    grams = rows.select("_digest", "text").distinct().select("_digest", F.explode(_grams("text")).alias("gram"))
     # In a left join only the model can be broadcast, never the grams, whose size Spark underestimates.
     votes = lookup_join(grams, model, ["gram"])
     scores = votes.groupBy("_digest", "label").agg(F.sum("weight").alias("score"))
     winners = scores.groupBy("_digest").agg(_winner("score").alias("label"))
-    return lookup_join(rows, winners, ["_digest"]).drop("_digest")
+    commonest = model.where(F.col("gram") == UNIVERSAL_GRAM).agg(F.min("label")).scalar()
+    return lookup_join(rows, winners, ["_digest"]).withColumn("label", F.coalesce("label", commonest)).drop("_digest")
 
 
 def _grams(text: str) -> Column:
     grams = [character_grams(compact_key(text), length) for length in GRAM_LENGTHS]
-    return F.explode(F.array_distinct(F.concat(F.array(F.lit(UNIVERSAL_GRAM)), *grams))).alias("gram")
+    return F.array_distinct(F.concat(*grams))
 
 
 def _winner(score: str) -> Column:
