@@ -20,7 +20,7 @@ ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 EMPTY_PARTITION = "__EMPTY__"
 # Spark swaps in new files only by partition, so a table that is replaced as a whole gets this single one.
-WHOLE_TABLE = {"_content": "current"}
+WHOLE_TABLE = {"table_content": "current"}
 
 
 class StoredTable:

@@ -34,7 +34,7 @@ def test_quotes_are_stored_in_date_order_and_rejected_files_reported(spark, plac
     quotes = ["header", *(f"2025-01-{day:02},X,1,1,1,1" for day in (9, 2, 30, 4))]
     files = folder_lines(landed(spark, ohlc={"q.csv": quotes, "bad.csv": ["header", "no code"]}), "ohlc")
     import_quotes_for_trading_days(files, place("t"), place("r"))
-    parts = [pq.read_table(path) for path in Path(place("t")).glob("part-*")]
+    parts = [pq.read_table(path) for path in Path(place("t")).rglob("part-*")]
     assert [ymd[-2:] for part in parts for ymd in part["ymd"].to_pylist()] == ["02", "04", "09", "30"]
     assert [line["file_path"] for line in report(place("r"))] == ["bad.csv"]
 
