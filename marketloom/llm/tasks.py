@@ -1,5 +1,6 @@
 """Helpers for the Python code that runs inside Spark tasks."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import Any
@@ -11,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 BLOCK_BYTES = 1 << 20
 # What a row is charged on top of its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
@@ -28,6 +30,8 @@ class Shared:
     def value(self) -> Any:
         slot = self._slot.value
         if "value" not in slot:
+            # An earlier job's model and its caches refer to each other, and would linger in the worker.
+            gc.collect()
             slot["value"] = self.unpacked()
         return slot["value"]
 
@@ -56,6 +60,15 @@ class WordCache(dict):
         return value
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python workers ``BATCH_BYTES`` at a time, unless its owner has chosen a size.
+
+    Both the executor and the worker keep room for a few batches, and no operator gains from larger ones.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text`` of the rows that have an id."""
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
