@@ -22,6 +22,12 @@ def count_vector(tokens: np.ndarray) -> np.ndarray:
     return np.bincount((tokens % np.uint64(GROUPS)).astype(np.intp), minlength=GROUPS).astype(np.int32)
 
 
+def majority(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The tokens that more than half of the sets hold."""
+    tokens, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return tokens[2 * holders > len(sets)]
+
+
 class CountTree:
     """A bulk-loaded R-tree. Node ``n`` of a level covers the ``FAN_OUT`` nodes from ``n * FAN_OUT`` below it."""
 
@@ -59,12 +65,11 @@ class Verifier:
 
     def __init__(self, sets: Sequence[np.ndarray]):
         self._sizes = np.array([len(tokens) for tokens in sets])
-        tokens, holders = np.unique(np.concatenate(sets), return_counts=True)
-        usual = tokens[2 * holders > len(sets)]
+        usual = majority(sets)
         edits = [np.setxor1d(own, usual, assume_unique=True) for own in sets]
         self._lengths = np.array([len(own) for own in edits])
         self._starts = offsets_of(self._lengths)
-        self._edits = np.searchsorted(tokens, np.concatenate(edits))
+        tokens, self._edits = np.unique(np.concatenate(edits), return_inverse=True)
         self._marked = np.zeros(len(tokens), bool)
 
     def similar(self, probe: int, others: np.ndarray, min_percent: int) -> np.ndarray:

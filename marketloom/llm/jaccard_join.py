@@ -7,38 +7,46 @@ sets are first dealt into *cells* in a way that never separates a similar pair:
 2. Similar sets share tokens of their *prefixes*, their rarest shingles. A token leads to the cell of the
    smallest document that has it, so a group of near copies meets in a few cells, not once per token.
 3. A set skips the cells that only a few stray tokens lead it to; its prefix is longer by as many.
-4. A large cell is cut into chunks of bounded size, and each pair of chunks is a *tile* for a task of its own.
+4. In a crowded cell, sets within half the allowed distance of its centre form a *clique*. Jaccard distance
+   is a metric, so they are all linked, and they are counted instead of compared.
+5. A large cell is cut into chunks of bounded size. Each pair of chunks, unless both belong to one clique,
+   is a *tile* for a task of its own.
 
 A tile indexes one chunk, probes it with the other and verifies what survives. It returns one row per document,
-never the pairs, and Spark connects the tiles' components.
+never the pairs, and Spark connects the tiles' components. Most documents share no cell with another; a Bloom
+filter keeps their texts out of every shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketloom.functions.columns import quoted
 from marketloom.llm.bloom import BlockedBloomFilter
-from marketloom.llm.count_tree import CountTree, Verifier, count_vector
+from marketloom.llm.count_tree import CountTree, Verifier, count_vector, majority
 from marketloom.llm.shingles import Similarity, fingerprint
 from marketloom.llm.tasks import Shared, batches_of, identified_texts, offsets_of, rows_of, text_blocks
 from marketloom.operators.dedupe import first_per_key
 from marketloom.operators.graph import connected_components
 from marketloom.operators.joins import lookup_join
 from marketloom.runtime.execution import task_count
-from marketloom.runtime.scratch import materialize, shuffles_released
+from marketloom.runtime.scratch import materialize, release, shuffles_released
 
 CHUNK_SETS, CHUNK_SHINGLES = 256, 1 << 20
+CENTRE_SETS = 15
 # At most this many frequent shingles are broadcast, to be put last in every prefix. Which ones
 # they are decides how much work the join does, never what it finds.
 MAX_FREQUENT, MIN_FREQUENCY = 500_000, 8
 COUNTING_BYTES = 8 << 20
 LINKS = pa.schema([(name, pa.int64()) for name in ("doc_id", "root", "links")])
+CLOSE = pa.schema([(name, pa.int64()) for name in ("doc_id", "cell", "copies")])
 
 
 def similarity_classes(
@@ -57,8 +65,12 @@ def similarity_classes(
         members = first_per_key(profiles.drop("prefix"), ["doc_id"], ["fingerprint"])
         sets = members.where(F.col("size") > 0).groupBy("fingerprint", "size", "spare")
         sets = materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-        seats = materialize(_seats(profiles, sets, chunk_sets))
-        links = materialize(_join_tiles(texts, seats, similarity))
+        seats = materialize(_seats(profiles, sets))
+        seated = materialize(_texts_for(seats, texts))
+        cliques = materialize(_cliques(seats.where(F.col("sets") > chunk_sets), seated, similarity))
+        tiles = _tiles(seats.join(cliques.drop("copies"), "doc_id", "left"), seated, chunk_sets)
+        links = materialize(_join_tiles(tiles, similarity).union(_clique_links(cliques)))
+        release(seated)
 
     components = connected_components(links.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
     linked = links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(components, "doc_id")
@@ -136,8 +148,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(profile, "doc_id long, fingerprint binary, size long, spare long, prefix array<long>")
 
 
-def _seats(profiles: DataFrame, sets: DataFrame, chunk_sets: int) -> DataFrame:
-    """Each set's cells that it shares with others, with their number of chunks and the set's ``earlier`` cells."""
+def _seats(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set's cells that it shares with others, with their number of ``sets`` and the set's ``earlier`` cells."""
     tokens = profiles.select("doc_id", F.explode("prefix").alias("token"))
     leaders = tokens.groupBy("token").agg(F.min("doc_id").alias("cell"), F.count("*").alias("holders"))
     leaders = materialize(leaders.where(F.col("holders") > 1).drop("holders"))
@@ -149,36 +161,85 @@ def _seats(profiles: DataFrame, sets: DataFrame, chunk_sets: int) -> DataFrame:
     earlier = F.collect_list("cell").over(own.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1))
     seats = materialize(needed.select("doc_id", "fingerprint", "copies", "size", "cell", earlier.alias("earlier")))
 
-    chunks = F.ceil(F.greatest(F.count("*") / chunk_sets, F.least(F.sum("size") / CHUNK_SHINGLES, F.count("*"))))
-    cells = seats.groupBy("cell").agg(chunks.alias("chunks"), F.count("*").alias("sets")).where(F.col("sets") > 1)
-    return lookup_join(seats, cells, ["cell"], "inner").drop("size", "sets")
+    cells = seats.groupBy("cell").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
+    return lookup_join(seats, cells, ["cell"], "inner")
 
 
-def _join_tiles(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile and each set with links in it: the ``root`` of its component there, and its ``links``.
+def _texts_for(seats: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the seated documents and a few more, without a shuffle."""
+    return BlockedBloomFilter(seats, "doc_id", seats.count()).possible_hits(texts)
 
-    Most documents have no seat, and a Bloom filter keeps their texts out of the shuffle.
+
+def _cliques(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``clique`` of each set that lies close to the centre of one of its cells.
+
+    Any set would do as a centre. The tokens that most of a few members hold make a good one.
+    """
+
+    def centre(members: pa.Table) -> pa.Table:
+        sets = [similarity.shingles(text or "") for text in members["text"].to_pylist()]
+        return pa.table({"cell": members["cell"][:1], "centre": [majority(sets).tobytes()]})
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
+        for doc_id, cell, copies, text, chosen, middle in rows_of(batches):
+            shingles = similarity.shingles(text or "")
+            if fingerprint(shingles) == chosen and similarity.is_halfway(shingles, np.frombuffer(middle, np.uint64)):
+                yield doc_id, cell, copies
+
+    crowded = _texts_for(seats, texts).join(seats, "doc_id")
+    turn = F.row_number().over(Window.partitionBy("cell").orderBy("fingerprint"))
+    few = crowded.select("cell", "text", turn.alias("turn")).where(F.col("turn") <= CENTRE_SETS)
+    centres = few.groupBy("cell").applyInArrow(centre, "cell long, centre binary")
+    placed = lookup_join(crowded, centres, ["cell"]).select(*CLOSE.names, "text", "fingerprint", "centre")
+    near = placed.mapInArrow(lambda batches: batches_of(close(batches), CLOSE), from_arrow_schema(CLOSE))
+    return near.groupBy("doc_id", "copies").agg(F.min("cell").alias("clique"))
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("total"))
+    links = lookup_join(cliques, totals, ["clique"]).selectExpr("doc_id", "root", "total - copies AS links")
+    return links.where(F.col("links") > 0)
+
+
+def _tiles(seats: DataFrame, texts: DataFrame, chunk_sets: int) -> DataFrame:
+    """Each seated set once for every tile that it is ``indexed`` or ``probing`` in, the tiles dealt out in turn.
+
+    A cell's first ``fringe`` chunks meet all its chunks. The others hold its largest clique and meet only those.
     """
-    tasks, chunk, other = task_count(texts.sparkSession), F.pmod(F.xxhash64("doc_id"), F.col("chunks")), F.col("other")
+    in_core = F.coalesce(F.col("clique") == F.col("core"), F.lit(False))
+
+    def chunks(chosen: Column) -> Column:
+        count, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+        return F.ceil(F.greatest(count / chunk_sets, F.least(shingles / CHUNK_SHINGLES, count)))
+
+    cores = seats.dropna(subset="clique").groupBy("cell").agg(F.mode("clique", deterministic=True).alias("core"))
+    cells = lookup_join(seats, cores, ["cell"]).groupBy("cell", "core")
+    cells = materialize(cells.agg(chunks(~in_core).alias("fringe"), chunks(in_core).alias("inner")))
+
+    digest, fringe, inner, other = F.xxhash64("doc_id"), F.col("fringe"), F.col("inner"), F.col("other")
+    chunk = F.when(in_core, fringe + F.pmod(digest, inner)).otherwise(F.pmod(digest, fringe))
     low, high = F.least(chunk, other), F.greatest(chunk, other)
-    tile = F.struct("cell", (F.shiftright(high * (high + 1), 1) + low).alias("number"))
+    tile = F.struct("cell", (high * fringe + low).alias("number"))
     roles = (chunk <= other).alias("indexed"), (chunk >= other).alias("probing")
-    in_turn = F.pmod(F.hash("tile.cell") + F.col("tile.number"), tasks).cast("int")
-    tiles = (
-        BlockedBloomFilter(seats, "doc_id", seats.count())
-        .possible_hits(texts)
-        .join(seats, "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select(tile.alias("tile"), "doc_id", "text", "fingerprint", "copies", "earlier", *roles)
-        .repartitionById(tasks, in_turn)
+    tasks = task_count(seats.sparkSession)
+    return (
+        lookup_join(seats, cells.where(fringe > 0), ["cell"], "inner")
+        .join(texts, "doc_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, fringe).otherwise(fringe + inner) - 1)))
+        .select(tile.alias("tile"), "doc_id", "text", "fingerprint", "copies", "earlier", "clique", *roles)
+        .repartitionById(tasks, F.pmod(F.hash("tile.cell") + F.col("tile.number"), tasks).cast("int"))
         .sortWithinPartitions("tile")
     )
 
+
+def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each tile and each set with links in it: the ``root`` of its component there, and its ``links``."""
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each_tile = groupby(rows_of(batches), itemgetter(0))
         return batches_of((link for _, rows in each_tile for link in _join_tile(rows, similarity)), LINKS)
 
-    return tiles.mapInArrow(join, "doc_id long, root long, links long")
+    return tiles.mapInArrow(join, from_arrow_schema(LINKS))
 
 
 def _join_tile(rows: Iterable[tuple], similarity: Similarity) -> Iterator[tuple[int, int, int]]:
@@ -186,11 +247,11 @@ def _join_tile(rows: Iterable[tuple], similarity: Similarity) -> Iterator[tuple[
     for _, doc_id, text, chosen, *facts in rows:
         if doc_id not in members and fingerprint(shingles := similarity.shingles(text or "")) == chosen:
             members[doc_id] = shingles, *facts
-    sets, copies, earlier, indexed, probing = zip(*members.values(), strict=True)
+    sets, copies, earlier, cliques, indexed, probing = zip(*members.values(), strict=True)
     doc_ids, copies = np.array(list(members)), np.array(copies)
     both_roles, indexed, probing = indexed == probing, np.flatnonzero(indexed), np.flatnonzero(probing)
 
-    points, verifier, met = np.stack(list(map(count_vector, sets))), Verifier(sets), _have_met(earlier)
+    points, verifier, met = np.stack(list(map(count_vector, sets))), Verifier(sets), _have_met(earlier, cliques)
     candidates = CountTree(points[indexed]).candidates(points[probing], similarity.min_percent)
     roots, links = doc_ids.copy(), np.zeros(len(doc_ids), np.int64)
     for probe, found in zip(probing, candidates, strict=True):
@@ -205,12 +266,12 @@ def _join_tile(rows: Iterable[tuple], similarity: Similarity) -> Iterator[tuple[
     return zip(doc_ids[links > 0].tolist(), roots[links > 0].tolist(), links[links > 0].tolist(), strict=True)
 
 
-def _have_met(earlier: tuple[list[int], ...]) -> np.ndarray:
-    """Which pairs of sets share an earlier cell. A pair is compared only in the first that it has."""
-    visitors, met = {}, np.zeros((len(earlier), len(earlier)), bool)
-    for member, cells in enumerate(earlier):
-        for cell in cells:
-            visitors.setdefault(cell, []).append(member)
+def _have_met(earlier: tuple[list[int], ...], cliques: tuple[int | None, ...]) -> np.ndarray:
+    """Which pairs of sets are settled elsewhere: by their clique, or in an earlier cell that they share."""
+    visitors, met = defaultdict(list), np.zeros((len(earlier), len(earlier)), bool)
+    for member, (cells, clique) in enumerate(zip(earlier, cliques, strict=True)):
+        for place in cells if clique is None else [*cells, ("clique", clique)]:
+            visitors[place].append(member)
     for together in visitors.values():
         if len(together) > 1:
             met[np.ix_(together, together)] = True

@@ -40,6 +40,11 @@ class Similarity:
         shortness = ~np.minimum(lengths, (1 << LENGTH_BITS) - 1)
         return sorted_distinct(shortness << np.uint64(64 - LENGTH_BITS) | keys >> np.uint64(LENGTH_BITS))
 
+    def is_halfway(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """Whether two sets lie within half the Jaccard distance that similar ones may have."""
+        shared = len(np.intersect1d(first, second, assume_unique=True))
+        return 200 * shared >= (100 + self.min_percent) * (len(first) + len(second) - shared)
+
     def spare_tokens(self, size: int) -> int:
         """How many of its prefix tokens a set of this size may ignore: a few percent of the set."""
         return size * self.min_percent**2 * (100 - self.min_percent) // 4_000_000

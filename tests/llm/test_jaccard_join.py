@@ -56,6 +56,19 @@ def test_classes_and_link_counts_equal_brute_force(spark, corpus, monkeypatch, s
     assert rows(similarity_classes(docs, similarity, chunk_sets=chunk_sets)) == brute_force(corpus, similarity)
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    text, tiled, join_tiles = Writer().text(150), [], jaccard_join._join_tiles
+
+    def counting(tiles, similarity):
+        tiled.append(tiles.count())
+        return join_tiles(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", counting)
+    docs = [*((number, f"{text} {number}") for number in range(3000)), (3000, f"{text} {Writer(1).text(25)}")]
+    classes = similarity_classes(documents(spark, docs), chunk_sets=50)
+    assert set(rows(classes, "component_id", "n_links")) == {(0, 3000)} and tiled[0] < 3100
+
+
 def test_the_threshold_itself_links_and_an_id_counts_once(spark):
     words = [f"w{number}" for number in range(100)]
     docs = [(1, " ".join(words)), (2, " ".join(words[:90])), (3, " ".join(words[11:])), (4, "one"), (4, "other")]
