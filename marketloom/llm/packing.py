@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketloom.functions.columns import quoted
-from marketloom.llm.tasks import batches_of, identified_texts, rows_of
-from marketloom.llm.tokenizing import ID_BYTES, shared_encoder
+from marketloom.llm.tasks import batches_of, identified_texts
+from marketloom.llm.tokenizing import ID_BYTES, encoded_documents, shared_encoder
 
 GROUP_PIECES = 1 << 16
 # A sequence id is its group's number, followed by this many bits for its number within the group.
@@ -73,8 +73,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc_id, text in rows_of(batches):
-            ids = encoder.value.encode(text)
+        for doc_id, ids in encoded_documents(batches, encoder):
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                 own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                 yield doc_id, number, start, len(own) // ID_BYTES, own

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketloom.llm.addressable_codes import WORD, Codes, encode
 from marketloom.llm.files import FileSet, task_per_file
 from marketloom.llm.tasks import Shared, identified_texts, offsets_of, rows_of, runs
-from marketloom.llm.tokenizing import ID_BYTES, shared_encoder
+from marketloom.llm.tokenizing import ID_BYTES, encoded_documents, shared_encoder
 from marketloom.operators.frames import literal_frame
 from marketloom.runtime.execution import task_count
 
@@ -101,7 +101,7 @@ class TokenStore:
 def _write_files(
     batches: Iterator[pa.RecordBatch], files: FileSet, encoder: Shared, file_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    documents, start = ((doc_id, encoder.value.encode(text)) for doc_id, text in rows_of(batches)), 0
+    documents, start = encoded_documents(batches, encoder), 0
     for first in documents:
         doc_ids, lengths, ids = [], [], bytearray()
         for doc_id, own in chain([first], documents):

@@ -1,43 +1,66 @@
 """Token ids from a published tokenizer file, at the speed of a dictionary lookup for known words."""
 
 import os
-import re
 from array import array
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from marketloom.llm.tasks import Shared, WordCache
+from marketloom.llm.tasks import Shared, WordCache, runs
 
 ID_BYTES = 4
-# A space that follows something other than white space.
-WORD_GAP = re.compile(r" (?<=\S )")
-# Every kind of neighbour that such a space can have.
-CUT_PROBE = "It's  a b.\n c \n\nd 1 23 , . x\t y  z e ́f 's 語 語 g  "
+BLOCK_BYTES = 4 << 20
+CACHED_WORDS = 600_000
+
+VISIBLE = bytes(range(0x21, 0x7F))
+# In UTF-8, white space beyond ASCII starts with one of these bytes.
+MAYBE_SPACE = b"\xc2\xe1\xe2\xe3"
+PUNCTUATION = ".,!?:;#%&*"
+# A text is cut between a byte of the first set and one of the second.
+WORD_EDGES = [(VISIBLE, b"\n "), (ascii_lowercase.encode(), PUNCTUATION.encode())]
+# Every kind of neighbour that a cut can have.
+CUT_PROBE = "It's  a b.\n c \n\nd 1 23 , . x\t é \u00a0z e \u0301f 's 語 語\n g!? h.i j,1 k;l m:n o#p q%r s&t u*v\n\nw  "
 
 
 class Encoder:
-    """Gives a text's ids and then ``end_id``, as little-endian unsigned 32-bit integers.
+    """Gives each text's ids and then ``end_id``, as little-endian unsigned 32-bit integers.
 
     The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``. Where the tokenizer's own
-    splitting starts afresh at the space before a word, each distinct word is encoded only once.
+    splitting starts afresh at the edges of words, each distinct word is encoded only once.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._definition = definition
         self._end = end_id.to_bytes(ID_BYTES, "little")
 
-    def encode(self, text: str | None) -> bytes:
-        first, *words = WORD_GAP.split(text or "") if self._splits_at_words else [text or ""]
-        return b"".join((self._ids(first), *map(self._known.__getitem__, words), self._end))
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Null reads as empty."""
+        for rows in runs(pc.binary_length(texts).fill_null(0).to_numpy(), BLOCK_BYTES):
+            block = texts[rows].fill_null("")
+            if not self._splits_at_words:
+                yield from (self._ids(text) + self._end for text in block.to_pylist())
+                continue
+            words, firsts = _cut_into_words(block)
+            numbered = words.dictionary_encode()
+            known = map(self._known.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False))
+            edges, ids = _buffers(pa.array(list(known), pa.large_binary()).take(numbered.indices))
+            yield from (ids[start:stop].tobytes() + self._end for start, stop in pairwise(edges[firsts].tolist()))
 
     def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -45,21 +68,23 @@ class Encoder:
 
     @cached_property
     def _known(self) -> WordCache:
-        return WordCache(lambda word: self._ids(f" {word}"))
+        return WordCache(self._ids, CACHED_WORDS)
 
     @cached_property
     def _splits_at_words(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if splitter is None or any(token.lstrip or token.rstrip or " " in token.content for token in added):
-            return False
+
+        def words(text: str) -> list[str]:
+            return _cut_into_words(pa.array([text]))[0].to_pylist()
 
         def pieces(*texts: str) -> list[str]:
             texts = texts if normalizer is None else map(normalizer.normalize_str, texts)
             return [piece for text in texts for piece, _ in splitter.pre_tokenize_str(text)]
 
-        first, *words = WORD_GAP.split(CUT_PROBE)
-        return pieces(CUT_PROBE) == pieces(first, *(f" {word}" for word in words))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(token.lstrip or token.rstrip or len(words(token.content)) > 1 for token in added):
+            return False
+        return pieces(CUT_PROBE) == pieces(*words(CUT_PROBE))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,6 +92,39 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def encoded_documents(batches: Iterator[pa.RecordBatch], encoder: Shared) -> Iterator[tuple[int, bytes]]:
+    """In a task: the ``doc_id`` and the ids of the ``text`` of every row."""
+    for batch in batches:
+        yield from zip(batch["doc_id"].to_pylist(), encoder.value.encode(batch["text"]), strict=True)
+
+
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Shared:
     """An :class:`Encoder` for tasks. Only the submitting machine needs the file, a fixed vocabulary."""
     return Shared(spark, Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id))
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts in pieces, with the number of each text's first piece and then the number of pieces.
+
+    Cuts fall at ``WORD_EDGES`` and before each space that precedes something other than white space.
+    """
+    edges, data = _buffers(texts.cast(pa.large_binary()))
+    raw, cuts = data.tobytes(), np.zeros(len(data) + 1, bool)
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), bool)
+
+    for before, after in WORD_EDGES:
+        cuts[1:-1] |= among(before)[:-1] & among(after)[1:]
+    cuts[:-2] |= (data[:-1] == ord(" ")) & ~among(bytes(range(0x21)) + MAYBE_SPACE)[1:]
+    cuts[edges] = True
+    starts = np.flatnonzero(cuts)
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(raw))
+    return words, np.searchsorted(starts, edges)
+
+
+def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets, from 0, and the bytes of an array's values."""
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    return edges - edges[0], np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]]

@@ -3,6 +3,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,10 +41,10 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, splits):
     encoder = Encoder(tokenizer.to_str(), end_id=7)
 
     @settings(max_examples=500, deadline=None, database=None)
-    @given(st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text())
-    def check(text):
-        whole = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == [*whole, 7]
+    @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text() | st.none(), min_size=1))
+    def check(texts):
+        wholes = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in texts[1:]]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, "string")[1:])] == wholes
 
     check()
 
