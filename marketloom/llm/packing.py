@@ -94,10 +94,9 @@ def pack(
     """
     groups = (pieces.count() if expected_pieces is None else expected_pieces) // group_pieces + 1
     pieces = pieces.drop("sequence_id", "offset").where(F.col("length") > 0)
-    group = F.pmod(F.xxhash64("doc_id", "piece"), groups)
+    group = F.pmod(F.xxhash64("doc_id", "piece"), groups).cast("int")
     rows = pieces.select(group.alias("group"), F.struct(*map(quoted, pieces.columns)).alias("row"))
-    # Twice as many tasks as groups, or hashing would often give one task several.
-    ordered = rows.repartition(2 * groups, "group")
+    ordered = rows.repartitionById(groups, "group")
     ordered = ordered.withColumn("total", F.sum("row.length").over(Window.partitionBy("group")))
     ordered = ordered.sortWithinPartitions("group", F.desc("row.length"), "row.doc_id", "row.piece")
 
