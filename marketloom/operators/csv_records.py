@@ -1,37 +1,38 @@
 """Assembling CSV records, which may span lines, from numbered lines.
 
 Spark's multi-line CSV reader gives a whole file to one task. Here a line starts a record exactly
-when an even number of quotes comes before it in its file, and that is a running sum which any
-number of tasks can share.
+when an even number of quotes comes before it in its file. A file is cut into chunks, and each chunk
+numbers its records for both cases: that it begins outside quotes, and inside. One row per chunk then
+settles which case holds, so the lines are shuffled once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.delimited import csv_fields, quote_count
 from marketloom.operators.frames import with_computed
 from marketloom.operators.joins import lookup_join
-from marketloom.operators.ordering import with_running_by_line
+from marketloom.operators.ordering import LINES_PER_CHUNK
 from marketloom.runtime.scratch import materialize
 
+CHUNK = ["file_path", "chunk"]
+
 
 def record_lines(lines: DataFrame) -> DataFrame:
     """Each line's ``file_path``, ``line_no`` and ``text`` with the record that it belongs to.
 
     That is its ``record_no`` (0 is the header), its ``first_line``, and whether the line ``is_whole``.
     """
-    own_quotes = quote_count("line_text")
-    counted = materialize(with_running_by_line(lines, sums={"quotes": own_quotes}))
-    starts, ends = (F.col("quotes") - own_quotes) % 2 == 0, F.col("quotes") % 2 == 0
-    first_line = F.when(starts, F.col("line_no"))
+    chunked = _numbered_both_ways(lines)
+    placed = chunked.join(_chunk_entries(chunked), CHUNK, "left").fillna(0, ["entry", "started_before"])
     return materialize(
-        with_running_by_line(counted, sums={"started": starts.cast("int")}, latest={"first_line": first_line}).select(
+        placed.select(
             "file_path",
-            (F.col("started") - 1).cast("int").alias("record_no"),
-            "first_line",
+            (F.col("started_before") + _as_entered("started") - 1).cast("int").alias("record_no"),
+            F.coalesce(_as_entered("first_line"), "first_line_before").alias("first_line"),
             "line_no",
-            F.col("line_text").alias("text"),
-            (starts & ends).alias("is_whole"),
+            "text",
+            ((F.col("parity") == F.col("entry")) & (F.col("quotes") % 2 == 0)).alias("is_whole"),
         )
     )
 
@@ -53,3 +54,37 @@ def assembled(lines: DataFrame, delimiter: str = ",") -> DataFrame:
     joined = lines.where("NOT is_whole").groupBy(*shared).agg(F.array_join(in_order.text, "\n").alias("text"))
     records = lines.where("is_whole").select(*shared, "text").unionByName(joined)
     return with_computed(records.withColumnRenamed("first_line", "line_no"), cells=csv_fields("text", delimiter))
+
+
+def _numbered_both_ways(lines: DataFrame) -> DataFrame:
+    """The records started so far in each line's chunk, if that begins outside quotes (0) and inside them (1)."""
+    chunk = F.floor(F.col("line_no") / LINES_PER_CHUNK).alias("chunk")
+    dealt = lines.select("file_path", chunk, "line_no", F.col("line_text").alias("text"))
+    # Spark would infer this filter for one side of the join only, and then shuffle the lines once for each.
+    dealt = dealt.where(F.isnotnull("file_path") & F.isnotnull("chunk")).repartition(*CHUNK)
+    so_far = Window.partitionBy(*CHUNK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    counted = dealt.withColumn("quotes", quote_count("text"))
+    counted = counted.withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
+    numbers = {}
+    for entry in (0, 1):
+        start = F.when(F.col("parity") == entry, F.col("line_no"))
+        numbers |= {f"started_{entry}": F.count(start).over(so_far), f"first_line_{entry}": F.max(start).over(so_far)}
+    return counted.withColumns(numbers)
+
+
+def _chunk_entries(chunked: DataFrame) -> DataFrame:
+    """For all chunks but each file's first: the ``entry`` parity, and the records that earlier chunks started."""
+    latest = [F.max(name).alias(name) for name in ("started_0", "started_1", "first_line_0", "first_line_1")]
+    earlier = Window.partitionBy("file_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = chunked.groupBy(*CHUNK).agg(F.sum("quotes").alias("quotes"), *latest)
+    entries = totals.withColumn("entry", F.zeroifnull(F.sum("quotes").over(earlier)) % 2).select(
+        *CHUNK,
+        "entry",
+        F.sum(_as_entered("started")).over(earlier).alias("started_before"),
+        F.max(_as_entered("first_line")).over(earlier).alias("first_line_before"),
+    )
+    return entries.where(F.isnotnull("started_before"))
+
+
+def _as_entered(name: str) -> Column:
+    return F.when(F.col("entry") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
