@@ -5,8 +5,9 @@ The jobs give the same results in any session; these settings only affect speed.
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +39,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def in_own_session(rows: DataFrame, changes: Mapping[str, str]) -> DataFrame:
+    """The same rows or stream in a session with some other settings, which no other user of the first one sees."""
+    spark, view = rows.sparkSession, f"rows_{uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **changes}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block, where Spark offers no option for a single action."""

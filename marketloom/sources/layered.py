@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketloom.runtime.execution import in_parallel
 from marketloom.runtime.progress import Progress
 
 
@@ -34,10 +35,17 @@ class LayeredTable:
         """The name of the latest batch that the table holds."""
         return self._state.read().get("batch")
 
-    def add(self, batch: DataFrame, name: str) -> None:
-        """Add a batch whole or not at all. Adding the latest one again changes nothing."""
-        if self.last_batch() == name:
-            return
+    def add(self, batch: DataFrame, name: str, *alongside: Callable[[], object]) -> None:
+        """Add a batch whole or not at all. Adding the latest one again changes nothing.
+
+        The actions ``alongside`` run while the layer is written, and the batch counts only if they succeed too.
+        """
+        if self.last_batch() != name:
+            layers, *_ = in_parallel(self._spark, lambda: self._write_layer(batch), *alongside)
+            self._state.write({"batch": name, "layers": layers})
+
+    def _write_layer(self, batch: DataFrame) -> list[dict]:
+        """Write into a folder that no layer uses, and return the layers that would then make up the table."""
         layers, size = self._state.read().get("layers", []), batch.count()
         number = next(number for number in count() if all(layer["number"] != number for layer in layers))
         merged = []
@@ -47,7 +55,7 @@ class LayeredTable:
         rows = self._combine(batch.to(self._schema).unionByName(self._rows(merged))).to(self._schema)
         rows.write.parquet(self._folder(number), mode="overwrite")
         layer = {"number": number}
-        self._state.write({"batch": name, "layers": [*layers, layer | {"rows": self._rows([layer]).count()}]})
+        return [*layers, layer | {"rows": self._rows([layer]).count()}]
 
     def _rows(self, layers: list[dict]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(self._folder(layer["number"]) for layer in layers))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketloom.runtime.filesystem import Location
-from marketloom.runtime.session import changed_setting
+from marketloom.runtime.session import in_own_session
 from marketloom.sources.stored import StoredTable
 
 
@@ -28,12 +28,11 @@ def mirror_totals(table: StoredTable, totals: DataFrame, checkpoint: str, state_
     """Replace a table after each batch by a streaming aggregation that has few groups.
 
     Every state partition commits files in every batch, and there are as many as the session has shuffle
-    partitions when the stream first starts. So that setting is lowered for just that moment.
+    partitions when the stream first starts. So the stream runs in a session of its own that has few.
     """
+    totals = in_own_session(totals, {"spark.sql.shuffle.partitions": str(state_partitions)})
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
-    with changed_setting(totals.sparkSession, "spark.sql.shuffle.partitions", str(state_partitions)):
-        query = _start(writer, checkpoint)
-    query.awaitTermination()
+    _start(writer, checkpoint).awaitTermination()
 
 
 def fold_into(

@@ -41,11 +41,12 @@ def ingest_listings(listings: DataFrame, target: str, checkpoint: str) -> DataFr
             return
         if (unfinished := begun.read_text()) not in (None, index.last_batch()):
             _take_back(table, unfinished)
-        loaded = index.unmerged().where(near_values_of(batch, "listing_id"))
-        fresh = materialize(without_keys_in(once_per_key(batch, "listing_id"), loaded, ["listing_id"]))
+        fresh = once_per_key(batch, "listing_id")
+        if index.last_batch() is not None:
+            fresh = without_keys_in(fresh, index.unmerged().where(near_values_of(batch, "listing_id")), ["listing_id"])
+        fresh = materialize(fresh.withColumn("batch", F.lit(name)))
         begun.write_text(name)
-        table.append(fresh.withColumn("batch", F.lit(name)))
-        index.add(fresh.select("listing_id").dropna(), name)
+        index.add(fresh.select("listing_id").dropna(), name, lambda: table.append(fresh))
         release(fresh)
 
     for_each_batch(listings, checkpoint, ingest)

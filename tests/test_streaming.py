@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from marketloom.runtime.session import in_own_session
 from marketloom.sources.layered import LayeredTable
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import SCHEMAS
@@ -16,7 +17,7 @@ from marketloom.streaming.dictionaries import keep_item_dictionaries
 from marketloom.streaming.files import Arrivals, replay
 from marketloom.streaming.listings import compact_months, ingest_listings, keep_keyword_totals, near_values_of
 from marketloom.streaming.reconcile import keep_month_comparison
-from tests.support import at, files_in, rows, stopping_after, table
+from tests.support import at, files_in, rows, settings, stopping_after, table
 
 
 class Inbox:
@@ -89,6 +90,23 @@ def test_small_batches_leave_the_files_of_a_large_table_alone_and_few_layers(spa
     assert layered.read().count() == 50_850
 
 
+def test_a_batch_does_not_count_if_an_action_alongside_it_fails(spark, place):
+    layered = LayeredTable(spark, place("t"), "id long", lambda ids: ids.distinct())
+    layered.add(spark.range(2), "first")
+    with pytest.raises(ZeroDivisionError):
+        layered.add(spark.range(5), "second", lambda: 1 / 0)
+    assert (layered.last_batch(), layered.read().count()) == ("first", 2)
+
+
+def test_a_session_of_its_own_inherits_settings_and_leaves_the_callers_alone(spark):
+    partitions, zone = "spark.sql.shuffle.partitions", "spark.sql.session.timeZone"
+    with settings(spark, {partitions: "9", zone: "Asia/Tokyo"}):
+        moved = in_own_session(spark.range(3), {partitions: "2"})
+        assert spark.conf.get(partitions) == "9"
+    assert [moved.sparkSession.conf.get(key) for key in (partitions, zone)] == ["2", "Asia/Tokyo"]
+    assert moved.count() == 3 and spark.sql("SHOW VIEWS IN global_temp LIKE 'rows_*'").isEmpty()
+
+
 def test_keyword_totals_count_a_repeated_batch_once(spark, tmp_path, place, stopped_after_storing):
     inbox, rules = Inbox(spark, tmp_path, "o2o_listings"), table(spark, "keyword_rules", {"keyword1": "tea"})
 
