@@ -114,10 +114,10 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> None:
     """Same columns, types and rows as DuckDB gives; doubles may differ by the order of summing."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
         expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
