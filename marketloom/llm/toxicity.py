@@ -14,6 +14,7 @@ lexicons that already know each row's label, and would trust them too much.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -25,7 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketloom.llm.boosting import CalibratedTrees
 from marketloom.llm.tasks import Shared, WordCache, batches_of, text_blocks
 from marketloom.llm.toxicity_features import CERTAIN, FEATURES, LEADING, RELATED, FeatureReader, readings, terms_of
-from marketloom.runtime.scratch import materialize
+from marketloom.runtime.execution import in_parallel
+from marketloom.runtime.scratch import materialize, release
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 20_000
@@ -81,6 +83,7 @@ def fit_toxicity(
             yield pa.record_batch({"row": pa.array(rows, pa.list_(pa.float64()))})
 
     collected = examples.mapInArrow(featurize, "row array<double>").toArrow()["row"].combine_chunks()
+    release(examples)
     table = collected.flatten().to_numpy().reshape(-1, 2 + len(FEATURES))
     table = table[np.lexsort(table.T)]
     return ToxicityModel(FeatureReader(lexicons[FOLDS]), CalibratedTrees(table[:, 2:], table[:, 1], table[:, 0]))
@@ -136,17 +139,19 @@ def _related_terms(examples: DataFrame) -> list[dict[str, tuple[float, float]]]:
     totals = counts.groupBy("term").agg(F.array(*map(seen_by, range(FOLDS + 1))).alias("totals"))
     toxic, texts = F.col("seen.toxic"), F.col("seen.texts")
     strength = (toxic + 2 - 2 * F.sqrt(toxic * (texts - toxic) / texts + 1)) / (texts + 4)
-    strongest = (
+    related = materialize(
         totals.select("term", F.posexplode("totals").alias("lexicon", "seen"))
         .where((toxic >= MIN_TOXIC_TEXTS) & (toxic >= RELATED_PRECISION * texts))
         .select("lexicon", "term", strength.alias("strength"), (toxic / texts).alias("precision"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lexicon").orderBy(F.desc("strength"), "term")))
-        .where(F.col("rank") <= MAX_TERMS)
     )
-    related = [{} for _ in range(FOLDS + 1)]
-    for row in strongest.collect():
-        related[row.lexicon][row.term] = row.strength, row.precision
-    return related
+
+    def strongest(lexicon: int) -> dict[str, tuple[float, float]]:
+        best = related.where(F.col("lexicon") == lexicon).orderBy(F.desc("strength"), "term").limit(MAX_TERMS)
+        return {row.term: (row.strength, row.precision) for row in best.collect()}
+
+    lexicons = in_parallel(examples.sparkSession, *(partial(strongest, lexicon) for lexicon in range(FOLDS + 1)))
+    release(related)
+    return lexicons
 
 
 def _learn_lexicons(examples: DataFrame) -> list[dict[str, int]]:
