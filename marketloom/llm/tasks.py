@@ -1,6 +1,8 @@
 """Helpers for the Python code that runs inside Spark tasks."""
 
+import ctypes
 import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import Any
@@ -30,8 +32,7 @@ class Shared:
     def value(self) -> Any:
         slot = self._slot.value
         if "value" not in slot:
-            # An earlier job's model and its caches refer to each other, and would linger in the worker.
-            gc.collect()
+            shrink_worker()
             slot["value"] = self.unpacked()
         return slot["value"]
 
@@ -60,6 +61,18 @@ class WordCache(dict):
         return value
 
 
+def shrink_worker() -> None:
+    """Give back to the system what earlier jobs left in this Python worker.
+
+    A model and its caches refer to each other and so outlive their job. Arrow and the C library each keep
+    freed memory for themselves, where the other cannot use it.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session hand Python workers ``BATCH_BYTES`` at a time, unless its owner has chosen a size.
 
