@@ -10,39 +10,39 @@ from marketloom.llm.decontamination import questions_and_answers, without_leaks
 from marketloom.llm.jaccard_join import without_near_duplicates
 from marketloom.llm.language_id import fit_languages, in_languages
 from marketloom.llm.queries import corpus_table, packing_plan
-from marketloom.llm.tasks import use_small_batches
+from marketloom.llm.stages import begin_stage
 from marketloom.llm.toxicity import fit_toxicity, without_toxic
 from marketloom.runtime.scratch import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the corpus's labels scores 0.7 or more. Null and blank texts pass."""
-    use_small_batches(spark)
+    begin_stage(spark)
     model = fit_toxicity(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "labels"))
     return without_toxic(docs, model)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that ``docs`` names."""
-    use_small_batches(spark)
+    begin_stage(spark)
     return in_languages(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, once, the smallest id of each group linked by 80% of their five-word shingles. Rows need an id."""
-    use_small_batches(spark)
+    begin_stage(spark)
     return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote an item of the benchmark."""
-    use_small_batches(spark)
+    begin_stage(spark)
     return without_leaks(docs, questions_and_answers(corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its sequence and its offset there."""
-    use_small_batches(spark)
+    begin_stage(spark)
     return packing_plan(docs)
 
 
