@@ -7,18 +7,22 @@ in order. Documents are examined where they are read and are never shuffled.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from marketloom.llm.tasks import Shared, identified_texts, offsets_of, ranges, sorted_distinct, text_blocks
-from marketloom.llm.wand import Bm25Index
+from marketloom.llm.files import FileSet
+from marketloom.llm.tasks import Shared, identified_texts, offsets_of, ranges, rows_of, sorted_distinct, text_blocks
+from marketloom.llm.wand import Bm25Index, Statistics
+from marketloom.operators.joins import lookup_join
+from marketloom.runtime.scratch import materialize, release, scratch_path
 
 WORD = re.compile(r"\w+")
 EXCERPT_WORDS = 64
@@ -28,6 +32,8 @@ INDEX_BYTES = 4 << 20
 # The last question mark or, failing that, the last sentence end that is followed by more words.
 QUESTION_AND_ANSWER = r"(?sU)^(.*\?(?=.*\w)|.*[.!\n](?=\s*\w)|.*)(.*)"
 
+ITEM = ["item_id", "question", "answer"]
+WORD_COUNTS = "word string, holders long, shard long, entries long, words long"
 SHARES = [(name, pa.float64()) for name in ("overlap", "question_overlap", "answer_overlap", "bm25_share")]
 LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), *SHARES, ("passage_start", pa.int64())]))
 
@@ -75,27 +81,14 @@ def without_leaks(
 
 
 def _leaks(items: DataFrame, criteria: LeakCriteria, index_bytes: int) -> Column:
-    """The items that ``text`` quotes.
-
-    The benchmark is measured first. One larger than ``index_bytes`` is split into shards of about that
-    size, each with an index, BM25 statistics and a broadcast of its own; a task unpacks one at a time.
-    """
-    parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
-    shards = size // index_bytes + 1
-    shard_of = F.pmod(F.xxhash64(*items.columns), shards)
-    finders = [
-        Shared(items.sparkSession, _LeakFinder(items.where(shard_of == shard).collect(), criteria))
-        for shard in range(shards)
-    ]
+    """The items that ``text`` quotes."""
+    finders = _finders(items, criteria, index_bytes)
 
     @F.arrow_udf(from_arrow_type(LEAKS))
     def quoted_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             found = [[] for _ in range(len(texts))]
-            for shared in finders:
-                finder = shared.value if len(finders) == 1 else shared.unpacked()
+            for finder in finders():
                 for rows, block in text_blocks(texts):
                     for number, leak in finder.leaks(block):
                         found[rows.start + number].append(leak)
@@ -105,15 +98,65 @@ def _leaks(items: DataFrame, criteria: LeakCriteria, index_bytes: int) -> Column
     return quoted_items.asNondeterministic()(F.col("text").cast("string"))
 
 
+def _finders(items: DataFrame, criteria: LeakCriteria, index_bytes: int) -> Callable[[], Iterable["_LeakFinder"]]:
+    """A function that hands a task the indexes of the benchmark, one at a time.
+
+    The benchmark is measured first, and only one under ``index_bytes`` is collected and broadcast. A larger
+    one is indexed by tasks, in shards of about that size, into the shared folder. Both find the same leaks.
+    """
+    spark, parts = items.sparkSession, [F.coalesce(name, F.lit("")).alias(name) for name in ("question", "answer")]
+    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
+    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
+    if size < index_bytes:
+        shared = Shared(spark, _LeakFinder(items.collect(), criteria))
+        return lambda: [shared.value]
+
+    files = FileSet(spark, scratch_path(spark, "benchmark"))
+    _write_shards(items.withColumn("shard", F.pmod(F.xxhash64(*ITEM), size // index_bytes + 1)), criteria, files)
+    names = sorted(row.file for row in files.manifest(spark).collect())
+
+    def stored() -> Iterator[_LeakFinder]:
+        for name in names:
+            with files.open(name) as source:
+                yield cloudpickle.loads(source.read())
+
+    return stored
+
+
+def _write_shards(items: DataFrame, criteria: LeakCriteria, files: FileSet) -> None:
+    """Store an index of each ``shard`` of the items, weighted by the BM25 statistics of all shards together."""
+
+    def count_words(shard: pa.Table) -> pa.Table:
+        worded = _worded(rows_of(shard.select(ITEM).to_batches()), criteria)
+        own = Statistics.of([excerpt for question, answer, _ in worded for excerpt in _excerpts(question + answer)])
+        words, holders = pa.array(own.holders.keys(), pa.string()), pa.array(own.holders.values(), pa.int64())
+        facts = {"shard": shard["shard"][0].as_py(), "entries": own.entries, "words": own.words}
+        repeated = {name: np.full(len(words), value) for name, value in facts.items()}
+        return pa.table({"word": words, "holders": holders, **repeated})
+
+    counts = materialize(items.groupBy("shard").applyInArrow(count_words, WORD_COUNTS))
+    sizes = counts.select("shard", "entries", "words").distinct()
+    entries, words = sizes.agg(F.zeroifnull(F.sum("entries")), F.zeroifnull(F.sum("words"))).first()
+    totals = counts.groupBy("word").agg(F.sum("holders").alias("holders"))
+    vocabularies = lookup_join(counts.select("shard", "word"), totals, ["word"])
+
+    def write(shard: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        whole = Statistics(entries, words, dict(rows_of(vocabulary.select(["word", "holders"]).to_batches())))
+        with files.create(".index") as (name, stream):
+            stream.write(cloudpickle.dumps(_LeakFinder(rows_of(shard.select(ITEM).to_batches()), criteria, whole)))
+        return pa.table({"file": [name]})
+
+    files.commit(items.groupBy("shard").cogroup(vocabularies.groupBy("shard")).applyInArrow(write, "file string"))
+    release(counts)
+
+
 class _LeakFinder:
-    def __init__(self, items: Iterable[tuple[int, str, str]], criteria: LeakCriteria):
-        worded = ((_words(question), _words(answer), item_id) for item_id, question, answer in items)
-        long_enough = (item for item in worded if len(item[0]) + len(item[1]) >= max(criteria.min_item_words, 1))
+    def __init__(self, items: Iterable[tuple[int, str, str]], criteria: LeakCriteria, whole: Statistics | None = None):
         # Neighbours of similar length have similar impacts, which keeps the block maxima tight.
-        self._items = sorted(long_enough, key=lambda item: (len(item[0]) + len(item[1]), item[:2]))
+        self._items = sorted(_worded(items, criteria), key=lambda item: (len(item[0]) + len(item[1]), item[:2]))
         excerpts = [_excerpts(question + answer) for question, answer, _ in self._items]
         self._item_of = [number for number, own in enumerate(excerpts) for _ in own]
-        self._index = Bm25Index(list(chain.from_iterable(excerpts)))
+        self._index = Bm25Index(list(chain.from_iterable(excerpts)), whole)
         self._criteria = criteria
 
     def leaks(self, texts: Sequence[str]) -> Iterator[tuple[int, tuple]]:
@@ -152,6 +195,12 @@ def _words(text: str) -> list[str]:
     return WORD.findall(text.casefold())
 
 
+def _worded(items: Iterable[tuple[int, str, str]], criteria: LeakCriteria) -> list[tuple[list[str], list[str], int]]:
+    """The words of the question, those of the answer and the id of each item that is long enough."""
+    worded = ((_words(question), _words(answer), item_id) for item_id, question, answer in items)
+    return [item for item in worded if len(item[0]) + len(item[1]) >= max(criteria.min_item_words, 1)]
+
+
 def _excerpts(words: list[str]) -> list[list[str]]:
     """As few equally long parts as keep each within ``EXCERPT_WORDS``."""
     count = -(-len(words) // EXCERPT_WORDS)

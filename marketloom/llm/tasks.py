@@ -33,13 +33,9 @@ class Shared:
         slot = self._slot.value
         if "value" not in slot:
             shrink_worker()
-            slot["value"] = self.unpacked()
+            slot["value"] = cloudpickle.loads(slot["pickled"])
         return slot["value"]
 
-    def unpacked(self) -> Any:
-        """A fresh copy, which the worker does not hold on to."""
-        return cloudpickle.loads(self._slot.value["pickled"])
-
 
 class WordCache(dict):
     """``cache[word]`` is ``compute(word)``, remembered for at most ``capacity`` short words.

@@ -6,8 +6,11 @@ queries can be summed at once and most queries end without moving a cursor.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import chain, repeat
+from typing import Self
 
 import numpy as np
 
@@ -21,10 +24,27 @@ BOUNDS_AT_ONCE = 1 << 19
 ROUNDING = 1e-9
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """How many entries and words a collection has, and how many entries hold each word."""
+
+    entries: int
+    words: int
+    holders: Mapping[str, int]
+
+    @classmethod
+    def of(cls, entries: Sequence[Sequence[str]]) -> Self:
+        return cls(len(entries), sum(map(len, entries)), Counter(chain.from_iterable(map(set, entries))))
+
+
 class Bm25Index:
-    """An index of word sequences. A score is a share of what the entry scores with itself as the query."""
+    """An index of word sequences. A score is a share of what the entry scores with itself as the query.
+
+    Given the statistics of the ``whole`` collection, an index of some entries scores them as one of all would.
+    """
 
-    def __init__(self, entries: Sequence[Sequence[str]]):
+    def __init__(self, entries: Sequence[Sequence[str]], whole: Statistics | None = None):
+        whole = whole or Statistics.of(entries)
         self._terms = {word: term for term, word in enumerate(dict.fromkeys(chain.from_iterable(entries)))}
         self.term_count = len(self._terms)
         self._block_count = len(entries) // BLOCK_ENTRIES + 1
@@ -34,13 +54,13 @@ class Bm25Index:
         owners = np.repeat(np.arange(len(entries)), lengths)
         postings, counts = np.unique(self.terms_of(chain.from_iterable(entries)) * stride + owners, return_counts=True)
         terms, owners = np.divmod(postings, stride)
-        frequencies = np.bincount(terms, minlength=self.term_count)
-        rarity = np.log1p((len(entries) - frequencies + 0.5) / (frequencies + 0.5))
-        relative_lengths = lengths * len(entries) / max(lengths.sum(), 1)
+        holders = np.array([whole.holders[word] for word in self._terms], np.int64)
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        relative_lengths = lengths * whole.entries / max(whole.words, 1)
         impacts = rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative_lengths[owners]))
         impacts /= np.bincount(owners, impacts)[owners]
 
-        list_starts = offsets_of(frequencies)
+        list_starts = offsets_of(np.bincount(terms, minlength=self.term_count))
         self._starts, self._entries, self._impacts = list_starts.tolist(), owners.tolist(), impacts.tolist()
         self._list_maxima = np.maximum.reduceat(impacts, list_starts[:-1]).tolist()
         firsts = np.flatnonzero(np.diff(postings // BLOCK_ENTRIES, prepend=-1))

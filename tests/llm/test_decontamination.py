@@ -10,7 +10,7 @@ from marketloom.llm.queries import benchmark_leaks
 from marketloom.llm.wand import B, K1, Bm25Index
 from tests.brute_force.basics import read
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, frame
-from tests.support import rows, values
+from tests.support import assert_rows, rows, values
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -60,6 +60,21 @@ def test_items_are_found_wherever_they_stand_and_clean_texts_are_left_alone(spar
     assert values(kept, "doc_id") == list(range(len(planted), len(planted + clean)))
 
 
+def test_a_large_benchmark_is_not_broadcast_and_scores_like_a_small_one(spark, monkeypatch):
+    writer = Writer(words=300)
+    items = [(number, writer.text(writer.randint(5, 90)), writer.text(5)) for number in range(60)]
+    quotes = [writer.edited(f"{question} {answer}", number % 9) for number, question, answer in items]
+    docs = documents(spark, enumerate([*ODD_TEXTS, *quotes]))
+    benchmark = frame(spark, [*items, *items[:5], (None, *items[0][1:]), (70, None, None)], ITEMS)
+    expected = find_leaks(docs, benchmark).collect()
+    assert len({leak.bm25_share for leak in expected}) > 20
+
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    assert_rows(find_leaks(docs, benchmark, index_bytes=1500), map(tuple, expected))
+    too_short = frame(spark, [(1, "a", None), (2, None, None)], ITEMS)
+    assert find_leaks(docs, too_short, index_bytes=4).isEmpty()
+
+
 def test_question_and_answer_are_verified_apart(spark):
     writer = Writer()
     question, answer = writer.text(32), writer.text(12)
