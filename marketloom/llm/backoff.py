@@ -10,12 +10,16 @@ The plan is relational, and no machine ever holds the model:
 As single rows, the n-grams would be many times the size of the corpus. So documents travel in *slabs* of a
 few megabytes, a slab names each of its n-grams once, and its n-grams for one partition share one row as
 packed columns. That also leaves no hot key: the most common word sends one entry per slab.
+
+A slab is split at most ``MAX_FAN_OUT`` ways, so that rows stay full and a task gathers a bounded number of
+them. Where the table needs more partitions, *pools* of slabs first merge their counts, each pool splits its
+merged n-grams further, and the totals come back the same way. Two such steps reach about 400 TB.
 """
 
 import math
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +29,14 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.hashing import extended, word_keys
 from marketloom.llm.tasks import offsets_of, ranges, sorted_distinct, text_blocks
-from marketloom.runtime.scratch import materialize, shuffles_released
+from marketloom.runtime.scratch import materialize, release, shuffles_released
 
 WORD = re.compile(r"\w+")
 SLAB_BYTES = 6 << 20
+MAX_FAN_OUT = 1 << 13
 SLABS = "doc_ids array<long>, lengths array<long>, counted array<boolean>, vocabulary binary, words binary, size long"
-GRAMS = "slab long, part long, keys binary, counts binary"
+GRAMS = "sender long, part long, keys binary, counts binary"
+TOTALS = "sender long, part long, totals binary"
 
 
 def backoff_scores(
@@ -40,6 +46,7 @@ def backoff_scores(
     backoff: float = 0.4,
     counted: Column | None = None,
     slab_bytes: int = SLAB_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """``(doc_id, n_words, n_unknown, log10_score, perplexity)`` for every row of ``docs``.
 
@@ -53,20 +60,24 @@ def backoff_scores(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff factor above 0 and at most 1")
+    if max_fan_out < 2:
+        raise ValueError("n-grams must be allowed to fan out at least two ways")
     flag = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), F.col("text").cast("string"), flag)
     slabs = texts.toDF("doc_id", "text", "counted").mapInArrow(lambda batches: _slabs(batches, slab_bytes), SLABS)
     slabs = materialize(slabs.withColumn("slab", F.monotonically_increasing_id()))
     parts = (slabs.agg(F.sum("size")).first()[0] or 0) // slab_bytes + 1
+    steps = next(steps for steps in count(1) if max_fan_out**steps >= parts)
+    fan_out = next(ways for ways in count(1) if ways**steps >= parts)
 
-    grams = slabs.mapInArrow(lambda batches: _explode(batches, order, parts), GRAMS)
+    grams = slabs.mapInArrow(lambda batches: _explode(batches, order, fan_out), GRAMS)
     with shuffles_released(docs.sparkSession):
-        joined = materialize(grams.groupBy("part").applyInArrow(_join_counts, "slab long, part long, totals binary"))
+        joined = _corpus_counts(grams, fan_out, parts=fan_out, pools=fan_out ** (steps - 1))
 
     def score(slab: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_per_document(_Slab(slab.to_pylist()[0], order), counts, backoff)
 
-    scored = slabs.groupBy("slab").cogroup(joined.groupBy("slab"))
+    scored = slabs.groupBy("slab").cogroup(joined.groupBy("sender"))
     scored = scored.applyInArrow(score, "doc_id long, n_words long, n_unknown long, log10_score double")
     return scored.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
@@ -117,32 +128,72 @@ def _explode(batches: Iterator[pa.RecordBatch], order: int, parts: int) -> Itera
             keys, counts = np.unique(every, return_counts=True)
             uncounted = np.sort(every[~np.concatenate([slab.counted[ends] for ends in slab.ends])])
             np.subtract.at(counts, np.searchsorted(keys, uncounted), 1)
-            names, sizes = np.unique((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_counts=True)
-            spans = [slice(*edges) for edges in pairwise(offsets_of(sizes))]
-            steps = (np.diff(keys[span], prepend=np.uint64(0)) for span in spans)
-            yield pa.record_batch(
-                {
-                    "slab": np.full(len(spans), row["slab"]),
-                    "part": names.astype(np.int64),
-                    "keys": pa.array([_packed(own) for own in steps], pa.binary()),
-                    "counts": pa.array([_packed(counts[span]) for span in spans], pa.binary()),
-                }
-            )
+            yield _split(row["slab"], keys, counts, parts)
+
+
+def _split(sender: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Sorted keys with their counts, in one row for each of ``parts`` equal ranges of hashes that has any."""
+    names, sizes = np.unique((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_counts=True)
+    spans = [slice(*edges) for edges in pairwise(offsets_of(sizes))]
+    steps = (np.diff(keys[span], prepend=np.uint64(0)) for span in spans)
+    return pa.record_batch(
+        {
+            "sender": np.full(len(spans), sender),
+            "part": names.astype(np.int64),
+            "keys": pa.array([_packed(own) for own in steps], pa.binary()),
+            "counts": pa.array([_packed(counts[span]) for span in spans], pa.binary()),
+        }
+    )
+
+
+def _corpus_counts(grams: DataFrame, fan_out: int, parts: int, pools: int) -> DataFrame:
+    """Stored: for every row of ``grams``, which are split into ``parts``, the corpus-wide counts of its n-grams."""
+    if pools == 1:
+        return materialize(grams.groupBy("part").applyInArrow(_join_counts, TOTALS))
+
+    def merge(rows: pa.Table) -> pa.Table:
+        table = _CountTable(rows)
+        return pa.table(_split(rows["pool"][0].as_py(), table.keys, table.counts, parts * fan_out))
+
+    def pass_back(rows: pa.Table, finer: pa.Table) -> pa.Table:
+        return _CountTable(rows).joined(_in_key_order(finer))
+
+    pooled = grams.withColumn("pool", F.pmod(F.xxhash64("sender"), pools)).groupBy("pool", "part")
+    totals = _corpus_counts(pooled.applyInArrow(merge, GRAMS), fan_out, parts * fan_out, pools // fan_out)
+    answers = totals.withColumn("origin", F.floor(F.col("part") / fan_out)).groupBy("sender", "origin")
+    joined = materialize(pooled.cogroup(answers).applyInArrow(pass_back, TOTALS))
+    release(totals)
+    return joined
+
+
+class _CountTable:
+    """The distinct ``keys`` in some rows of n-grams, sorted, with their summed ``counts``."""
+
+    def __init__(self, grams: pa.Table):
+        keys = [np.cumsum(_unpacked(steps.as_py()).view(np.uint64)) for steps in grams["keys"]]
+        self._senders, self._edges = grams.select(["sender", "part"]), offsets_of([len(own) for own in keys])
+        self.keys, self._places = np.unique(np.concatenate(keys), return_inverse=True)
+        self.counts = np.bincount(self._places, np.concatenate([_unpacked(own.as_py()) for own in grams["counts"]]))
+
+    def joined(self, totals: np.ndarray) -> pa.Table:
+        """Given a total for each of the keys, the totals of each row's own n-grams."""
+        packed = [_packed(totals[self._places[start:stop]]) for start, stop in pairwise(self._edges)]
+        return self._senders.append_column("totals", pa.array(packed, pa.binary()))
 
 
 def _join_counts(grams: pa.Table) -> pa.Table:
-    """Build one partition of the count table, and give each n-gram of every slab its corpus-wide count."""
-    keys = [np.cumsum(_unpacked(steps.as_py()).view(np.uint64)) for steps in grams["keys"]]
-    edges = offsets_of([len(own) for own in keys])
-    _, table_rows = np.unique(np.concatenate(keys), return_inverse=True)
-    count_table = np.bincount(table_rows, np.concatenate([_unpacked(counts.as_py()) for counts in grams["counts"]]))
-    totals = [_packed(count_table[table_rows[start:stop]]) for start, stop in pairwise(edges)]
-    return pa.table({"slab": grams["slab"], "part": grams["part"], "totals": totals})
+    """Build one partition of the corpus's count table and join it to the n-grams that lie with it."""
+    table = _CountTable(grams)
+    return table.joined(table.counts)
+
+
+def _in_key_order(joined: pa.Table) -> np.ndarray:
+    """All the totals that came back to one sender."""
+    return np.concatenate([np.empty(0, np.int64), *map(_unpacked, joined.sort_by("part")["totals"].to_pylist())])
 
 
 def _sum_per_document(slab: _Slab, joined: pa.Table, backoff: float) -> pa.Table:
-    in_key_order = (_unpacked(part) for part in joined.sort_by("part")["totals"].to_pylist())
-    keys, totals = sorted_distinct(np.concatenate(slab.keys)), np.concatenate([np.empty(0, np.int64), *in_key_order])
+    keys, totals = sorted_distinct(np.concatenate(slab.keys)), _in_key_order(joined)
 
     def counts_elsewhere(size: int) -> np.ndarray:
         """At each word, how often other documents hold the n-gram of ``size`` words that ends there."""

@@ -48,6 +48,19 @@ def test_equals_brute_force_however_the_counts_are_partitioned(spark, corpus, or
     assert_rows(scored, brute_force(corpus, order))
 
 
+@pytest.mark.parametrize("max_fan_out", [4, 10])
+def test_merging_the_counts_in_pools_changes_no_score(spark, corpus, max_fan_out):
+    trusted = F.col("doc_id") != 30
+    scored = backoff_scores(documents(spark, corpus), counted=trusted, slab_bytes=4000, max_fan_out=max_fan_out)
+    assert_rows(scored, brute_force(corpus, 3, counted=lambda doc_id: doc_id != 30))
+
+
+@pytest.mark.parametrize("setting", [{"order": 0}, {"backoff": 0}, {"max_fan_out": 1}])
+def test_impossible_settings_are_refused(spark, setting):
+    with pytest.raises(ValueError):
+        backoff_scores(documents(spark, []), **setting)
+
+
 def test_the_model_may_count_only_trusted_documents(spark, corpus):
     scored = backoff_scores(documents(spark, corpus), backoff=0.1, counted=F.col("doc_id") < 40, slab_bytes=20_000)
     assert_rows(scored, brute_force(corpus, 3, 0.1, lambda doc_id: doc_id < 40))
