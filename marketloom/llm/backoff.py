@@ -19,6 +19,7 @@ merged n-grams further, and the totals come back the same way. Two such steps re
 import math
 import re
 from collections.abc import Iterator
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -34,6 +35,8 @@ from marketloom.runtime.scratch import materialize, release, shuffles_released
 WORD = re.compile(r"\w+")
 SLAB_BYTES = 6 << 20
 MAX_FAN_OUT = 1 << 13
+# The table's partitions take turns, so that the disks hold only one turn's keys at a time.
+TURNS = 2
 SLABS = "doc_ids array<long>, lengths array<long>, counted array<boolean>, vocabulary binary, words binary, size long"
 GRAMS = "sender long, part long, keys binary, counts binary"
 TOTALS = "sender long, part long, totals binary"
@@ -70,9 +73,12 @@ def backoff_scores(
     steps = next(steps for steps in count(1) if max_fan_out**steps >= parts)
     fan_out = next(ways for ways in count(1) if ways**steps >= parts)
 
-    grams = slabs.mapInArrow(lambda batches: _explode(batches, order, fan_out), GRAMS)
+    def counts_of(turn: int) -> DataFrame:
+        grams = slabs.mapInArrow(partial(_explode, order=order, parts=fan_out, turn=turn), GRAMS)
+        return _corpus_counts(grams, fan_out, parts=fan_out, pools=fan_out ** (steps - 1))
+
     with shuffles_released(docs.sparkSession):
-        joined = _corpus_counts(grams, fan_out, parts=fan_out, pools=fan_out ** (steps - 1))
+        joined = reduce(DataFrame.union, map(counts_of, range(min(TURNS, fan_out))))
 
     def score(slab: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_per_document(_Slab(slab.to_pylist()[0], order), counts, backoff)
@@ -119,21 +125,27 @@ class _Slab:
             self.keys.append(keys[ends])
 
 
-def _explode(batches: Iterator[pa.RecordBatch], order: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Each slab's distinct n-grams with their counts, in one row per range of hashes."""
+def _explode(batches: Iterator[pa.RecordBatch], order: int, parts: int, turn: int) -> Iterator[pa.RecordBatch]:
+    """Each slab's distinct n-grams with their counts, in one row per range of hashes whose turn it is."""
     for batch in batches:
         for number in range(len(batch)):
             slab = _Slab(row := batch.slice(number, 1).to_pylist()[0], order)
             every = np.concatenate(slab.keys)
-            keys, counts = np.unique(every, return_counts=True)
-            uncounted = np.sort(every[~np.concatenate([slab.counted[ends] for ends in slab.ends])])
+            due = _part_of(every, parts) % TURNS == turn
+            keys, counts = np.unique(every[due], return_counts=True)
+            uncounted = np.sort(every[due & ~np.concatenate([slab.counted[ends] for ends in slab.ends])])
             np.subtract.at(counts, np.searchsorted(keys, uncounted), 1)
             yield _split(row["slab"], keys, counts, parts)
 
 
+def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """In which of ``parts`` equal ranges of hashes each key lies."""
+    return (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
 def _split(sender: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Sorted keys with their counts, in one row for each of ``parts`` equal ranges of hashes that has any."""
-    names, sizes = np.unique((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_counts=True)
+    """Sorted keys with their counts, in one row for each range of hashes that has any."""
+    names, sizes = np.unique(_part_of(keys, parts), return_counts=True)
     spans = [slice(*edges) for edges in pairwise(offsets_of(sizes))]
     steps = (np.diff(keys[span], prepend=np.uint64(0)) for span in spans)
     return pa.record_batch(
