@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.columns import quoted
 from marketloom.operators.schema import require_columns
-from marketloom.runtime.session import changed_setting
+from marketloom.runtime.session import in_own_session
 
 PARQUET = {"format": "parquet", "compression": "snappy"}
 
@@ -58,10 +58,18 @@ def load_into_catalog(
     columns = spark.table(table).columns
     require_columns(source, columns)
     require_columns(spark.table(table), source.columns)
-    # With the dynamic mode, an overwrite would keep the partitions for which the source has no rows.
-    with changed_setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-        rows.selectExpr(*map(quoted, columns)).write.insertInto(table, overwrite=mode is LoadMode.OVERWRITE)
-    return LoadOutcome.REPLACED if mode is LoadMode.OVERWRITE else LoadOutcome.APPENDED
+    rows = rows.selectExpr(*map(quoted, columns))
+    if mode is LoadMode.APPEND:
+        rows.write.insertInto(table)
+        return LoadOutcome.APPENDED
+    # With the dynamic mode, an overwrite would keep the partitions for which the source has no rows. The
+    # caller's session stays as it is, or its other writers would lose the partitions that they mean to keep.
+    rows = in_own_session(rows, {"spark.sql.sources.partitionOverwriteMode": "static"})
+    rows.sparkSession.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    rows.sparkSession.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    rows.write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
+    return LoadOutcome.REPLACED
 
 
 @contextmanager

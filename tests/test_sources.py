@@ -191,6 +191,19 @@ def test_a_catalog_overwrite_is_whole_in_any_session_and_refuses_surplus_columns
         assert rows(spark.table(name), "pt_ym", "id") == [("b", 2)]
 
 
+def test_a_catalog_overwrite_uses_the_current_database_and_sets_nothing_in_the_session(spark, place, monkeypatch):
+    caller = spark.newSession()
+    caller.sql(f"CREATE DATABASE IF NOT EXISTS marts LOCATION '{place('marts')}'")
+    caller.catalog.setCurrentDatabase("marts")
+    caller.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    monkeypatch.setattr(caller.conf, "set", None)
+    with scratch_table_name(caller) as name:
+        load_into_catalog(months(caller, ("a", 1)), name, partition_by=["pt_ym"])
+        assert rows(caller.table(name), "pt_ym", "id") == [("a", 1)]
+        load_into_catalog(months(caller, ("b", 2)), name, "overwrite")
+        assert rows(caller.table(name), "pt_ym", "id") == [("b", 2)]
+
+
 def test_a_wide_table_keeps_every_field_under_its_exact_name(spark, place):
     loads = [(1, {"id": "x", "a.b": "y", "A b": "z"}), (2, {"a.b": "", "": "blank name", "late": None})]
     table = WideTextTable(spark, place("t"))
