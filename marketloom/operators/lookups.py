@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.columns import ColumnOrName, as_column, quoted
 from marketloom.operators.frames import stack
-from marketloom.operators.joins import lookup_join
+from marketloom.operators.joins import lookup_join, shuffled_if_large
 from marketloom.runtime.scratch import materialize
 
 NO_MATCH = "none"
@@ -65,7 +65,7 @@ def apply_lookups(
     # Rows with nothing to look up would all share one key. They match nothing, so any task may take them.
     scatter = F.when(F.size(F.array_compact("_probes")) == 0, F.hash(*map(quoted, rows.columns))).otherwise(0)
     keyed = rows.withColumn("_probes", probes).withColumn("_scatter", scatter)
-    joined = keyed.join(resolved, ["_probes", "_scatter"], "left")
+    joined = keyed.join(shuffled_if_large(resolved), ["_probes", "_scatter"], "left")
     joined = joined.withColumn("_found", F.col("_found") if found is None else F.coalesce(found, "_found"))
     source = F.coalesce("_found.source", F.lit(NO_MATCH))
     updates = {**overwritten_from("_found", labels), source_column: source}
@@ -73,7 +73,7 @@ def apply_lookups(
 
 
 def _resolved(probes: DataFrame, lookups: Sequence[Lookup], labels: Sequence[str]) -> DataFrame:
-    """The first entry for each combination of keys that has one. Stored, so that Spark knows its size."""
+    """The first entry for each combination of keys that has one. Stored, so that it is cheap to measure."""
     entries = stack(
         lookup.entries.select(
             F.lit(step).alias("step"),
@@ -83,6 +83,7 @@ def _resolved(probes: DataFrame, lookups: Sequence[Lookup], labels: Sequence[str
         for step, lookup in enumerate(lookups)
     )
     steps = probes.distinct().select("_probes", F.posexplode("_probes").alias("step", "key")).dropna()
-    hits = lookup_join(steps, entries, ["step", "key"], "inner")
-    first = hits.groupBy("_probes").agg(F.min_by("entry", "step").alias("_found"))
-    return materialize(first.withColumn("_scatter", F.lit(0)))
+    # In a left join only the entries can be broadcast, never the steps, whose explosion Spark's estimate leaves out.
+    tried = lookup_join(steps, shuffled_if_large(entries), ["step", "key"])
+    first = tried.groupBy("_probes").agg(F.min_by("entry", F.when(F.isnotnull("entry"), F.col("step"))).alias("_found"))
+    return materialize(first.where(F.isnotnull("_found")).withColumn("_scatter", F.lit(0)))

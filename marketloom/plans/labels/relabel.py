@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import ColumnOrName, as_column
 from marketloom.functions.numbers import to_double
 from marketloom.functions.text import compact_key
-from marketloom.operators.joins import lookup_join
+from marketloom.operators.joins import lookup_join, shuffled_if_large
 from marketloom.operators.lookups import Lookup, apply_lookups, entry_of
 from marketloom.plans.labels.dictionaries import ITEM_DICTIONARIES, entries_of, latest_entries, values_as
 from marketloom.plans.vocabulary import BRAND_LABELS, CATEGORY_LABELS
@@ -41,7 +41,7 @@ def relabelled(summary: DataFrame, entries: DataFrame) -> DataFrame:
         categories("c_subname", key1="c_subname"),
         categories("c_category", key1="c_category"),
     ]
-    rows = lookup_join(summary, _item_entries(entries), ["channel", "item_id"])
+    rows = lookup_join(summary, shuffled_if_large(_item_entries(entries)), ["channel", "item_id"])
     by_item = F.col("item_brand")
     rows = apply_lookups(rows, brand_cascade, BRAND_LABELS, "brand_source", found=by_item, keys_from=summary)
     by_item = F.coalesce("removed_item", "item_category")

@@ -16,9 +16,10 @@ from marketloom.plans.listings.extracts import categorized_listings
 from marketloom.plans.reconcile.repair import reconcile_row_differences
 from marketloom.plans.reconcile.totals import reconcile_by_month
 from marketloom.plans.summary.build import paired_summary
+from marketloom.runtime.scratch import materialize
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
-from tests.support import files_in, rows, settings, stored
+from tests.support import files_in, rows, settings, stored, table
 
 # Makes a few megabytes behave as terabytes would: nothing is broadcast, and small partitions count as large.
 MINIATURE_CLUSTER = {
@@ -122,6 +123,34 @@ def test_rows_with_nothing_to_look_up_do_not_meet_in_one_task(spark):
         assert max(row["count"] for row in per_task.collect()) < 300
 
 
+def test_the_combinations_of_keys_are_not_broadcast_however_small_their_file(spark, monkeypatch):
+    plans = []
+
+    def recording(frame):
+        plans.append(final_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("marketloom.operators.lookups.materialize", recording)
+    names = spark.range(2500).coalesce(1).selectExpr("string(id % 50) AS a", "string(id DIV 50) AS b", "'' AS label")
+    entries = materialize(spark.range(10, 5000).selectExpr("string(id) AS name", "md5(string(id)) AS label"))
+    cascade = [Lookup(column, entries, {"name": column}) for column in "ab"]
+    labelled = apply_lookups(materialize(names), cascade, ["label"], "source")
+    assert rows(labelled.groupBy("source").count()) == [("a", 2000), ("b", 400), ("none", 100)]
+    assert re.findall("BuildLeft|BuildRight", "".join(plans)) == ["BuildRight"]
+
+
+@pytest.mark.parametrize("dictionary", ["item_brand", "shop_brand"])
+@pytest.mark.parametrize(("label_length", "shuffled_joins"), [(10, 0), (10_000, 1)])
+def test_labels_are_broadcast_only_if_they_are_small_when_unpacked(spark, dictionary, label_length, shuffled_joins):
+    keys, label = spark.range(2000).selectExpr("string(id) AS key"), "x" * label_length
+    summary = table(spark, "market_summary", {}).crossJoin(keys).withColumns({"item_id": keys.key, "shop": keys.key})
+    entry = table(spark, "mapping_history", {"dict_name": dictionary, "value1": label})
+    entries = entry.crossJoin(keys).withColumn("key1", keys.key)
+    labelled = relabelled(materialize(summary), materialize(entries))
+    assert final_plan(labelled).count("SortMergeJoin") == shuffled_joins
+    assert rows(labelled.groupBy("brand_source", "brand_cnen").count()) == [(dictionary, label, 2000)]
+
+
 def test_a_key_with_many_pairs_is_salted_and_the_result_is_a_left_join(spark):
     left = spark.range(90).selectExpr("if(id = 89, NULL, greatest(id, 59)) AS key", "id AS own")
     right = spark.range(70).selectExpr("greatest(id, 59) AS key", "id AS partner")
