@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import mapped
-from marketloom.operators.joins import lookup_join
+from marketloom.operators.joins import lookup_join, shuffled_if_large
 from marketloom.operators.lookups import overwritten_from
 from marketloom.plans.vocabulary import (
     BRAND_LABELS,
@@ -82,7 +82,7 @@ def backfill_labels(spark: SparkSession, summary_table: str, chosen_table: str,
     summary, chosen = StoredTable(spark, summary_table), StoredTable(spark, chosen_table)
     rows = summary.read()
     chosen.replace(chosen_labels(rows))
-    filled = with_filled_labels(rows, chosen.read())
+    filled = with_filled_labels(rows, shuffled_if_large(chosen.read()))
     summary.update(filled if audit else filled.select(*rows.columns))
     return summary.read()
 

@@ -13,7 +13,7 @@ from marketloom.plans.labels.dictionaries import rebuild_dictionaries
 from marketloom.plans.labels.relabel import relabelled
 from marketloom.plans.search.indexes import check_index_counts, publish_indexes
 from marketloom.runtime.progress import Progress
-from marketloom.runtime.scratch import materialize, scratch_path
+from marketloom.runtime.scratch import materialize, scratch_path, shuffles_released
 from marketloom.sources.stored import StoredTable, working_copy
 from marketloom.sources.warehouse import load_tables
 
@@ -57,11 +57,13 @@ class MonthlyRefresh:
         rebuild_dictionaries(history, self._table("dictionaries").path).complete()
 
     def relabel(self) -> None:
-        labelled = relabelled(self.summary, self._table("dictionaries").read())
-        self._table("summary", ["pt_ym"]).replace_verified(labelled, same_count_as=self.summary)
+        with shuffles_released(self.summary.sparkSession):
+            labelled = relabelled(self.summary, self._table("dictionaries").read())
+            self._table("summary", ["pt_ym"]).replace_verified(labelled, same_count_as=self.summary)
 
     def backfill(self) -> None:
-        backfill_labels(self.summary.sparkSession, self._table("summary").path, f"{self.root}/chosen_labels")
+        with shuffles_released(self.summary.sparkSession):
+            backfill_labels(self.summary.sparkSession, self._table("summary").path, f"{self.root}/chosen_labels")
 
     def publish(self) -> None:
         publish_indexes(self._table("summary").read(), *self._index_paths(), run_time=self.run_time).complete()

@@ -16,10 +16,11 @@ from marketloom.plans.listings.extracts import categorized_listings
 from marketloom.plans.reconcile.repair import reconcile_row_differences
 from marketloom.plans.reconcile.totals import reconcile_by_month
 from marketloom.plans.summary.build import paired_summary
+from marketloom.plans.summary.refresh import MonthlyRefresh
 from marketloom.runtime.scratch import materialize
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
-from tests.support import files_in, rows, settings, stored, table
+from tests.support import at, files_in, landed, rows, settings, stored, table
 
 # Makes a few megabytes behave as terabytes would: nothing is broadcast, and small partitions count as large.
 MINIATURE_CLUSTER = {
@@ -151,6 +152,23 @@ def test_labels_are_broadcast_only_if_they_are_small_when_unpacked(spark, dictio
     assert rows(labelled.groupBy("brand_source", "brand_cnen").count()) == [(dictionary, label, 2000)]
 
 
+def test_the_monthly_back_fill_does_not_broadcast_labels_that_are_large_when_unpacked(spark, place, monkeypatch):
+    plans, update = [], StoredTable.update
+
+    def recording(target, frame):
+        plans.append(final_plan(frame))
+        update(target, frame)
+
+    monkeypatch.setattr(StoredTable, "update", recording)
+    item, shop = {"channel": "京东", "pt_ym": "202601"}, "x" * 10_000
+    items = spark.range(2000).selectExpr("string(id) AS item_id")
+    summary = table(spark, "market_summary", item, item | {"shop": shop}).drop("item_id").crossJoin(items)
+    path = stored(summary, place("cycle/summary"), "pt_ym")
+    MonthlyRefresh(landed(spark), summary, place("history"), place("cycle"), at("2026-02-01")).backfill()
+    assert ["Broadcast" in plan for plan in plans] == [False]
+    assert rows(StoredTable(spark, path).read().groupBy("shop").count()) == [(shop, 4000)]
+
+
 def test_a_key_with_many_pairs_is_salted_and_the_result_is_a_left_join(spark):
     left = spark.range(90).selectExpr("if(id = 89, NULL, greatest(id, 59)) AS key", "id AS own")
     right = spark.range(70).selectExpr("greatest(id, 59) AS key", "id AS partner")
