Merge rows in one join in upsert_by_key

Symptom: upsert_by_key shuffled 320 MB to merge 0.04 GB of tables.
Evidence: Whole target rows were shuffled three times before being filed by month: to deduplicate them (51 MB), to find the changes (59 MB) and to apply them (51 MB).
Fix: Match the keys alone first, then compare and update in one left join over just the months that hold an offered key. New keys enter that join as empty rows, so Spark can split a much repeated key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 668 -> 597 s, shuffle 3.42 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.98 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 470 -> 285 MB; at 6 GB of input CPU 2287 -> 2076 s, shuffle 19.99 -> 12.86 GB, spill 2.04 -> 0.00 GB, read 6.61 -> 5.94 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 1242 -> 638 MB; with hot keys, at 1 GB of input CPU 760 -> 570 s, shuffle 3.82 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.99 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 478 -> 285 MB.

@@ -1,12 +1,13 @@
 """Merging a source into a stored table by primary key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import quoted
 from marketloom.operators.dedupe import last_per_key
+from marketloom.operators.frames import literal_frame, stack
 from marketloom.operators.joins import lookup_join
 from marketloom.plans.transfer.increments import filed_by_month
 from marketloom.runtime.progress import Progress
@@ -30,6 +31,7 @@ def upsert(
     another ``partition``, and repeated target rows all stay. Source rows with a null key are not offered; of
     several with one key, the greatest is, and ``key_is_unique`` spares that choice. An absent target is created.
 
+    The keys are matched first. Then the partitions that hold an offered key are merged with the offers in one join.
     Only partitions with a change are rewritten. Their new content is first stored inside the target, so a run
     that stopped between two of them is completed by the next before that looks at anything else.
     """
@@ -39,7 +41,8 @@ def upsert(
 
     def complete() -> None:
         if partitions := progress.read().get("pending"):
-            target.replace_partitions(pending.read().select("row.*"), zip(partitions))
+            content = pending.read().select("row.*").where(_in_partitions(partition, partitions))
+            target.replace_partitions(content, zip(partitions))
             progress.write({})
 
     complete()
@@ -47,20 +50,22 @@ def upsert(
     offered = (source if condition is None else source.where(condition)).select(*map(quoted, stored.columns))
     offered = offered.to(target.schema()).dropna(subset=list(map(quoted, key)))
     offered = offered if key_is_unique else last_per_key(offered, key, [])
-    changes = materialize(_changes(stored, offered, key, partition))
-    touched = [name for (name,) in changes.select(F.explode("partitions")).distinct().collect()]
-
-    in_touched = F.coalesce(F.col(partition).cast("string").isin(touched), F.isnull(partition) & F.lit(None in touched))
-    offers = changes.where("NOT is_new").select("key", F.col("row").alias("offer"))
-    differs = F.col("offer").isNotNull() & (F.col("offer") != F.col("row"))
-    kept = lookup_join(_keyed(stored.where(in_touched), key), offers, ["key"]).select(
-        F.coalesce("offer", "row").alias("row"), F.when(differs, "updated").otherwise("unchanged").alias("action")
-    )
-    pending.replace(kept.union(changes.where("is_new").select("row", F.lit("inserted"))))
+    matched, new_keys, has_repeats = _match_keys(stored, offered, key, partition)
+    if has_repeats:
+        # Even if ``key_is_unique`` was wrong, copies of an offer must not multiply the target's rows.
+        offered = _changes(stored, offered, key)
+    pending.replace(_merged(stored.where(_in_partitions(partition, matched)), new_keys, offered, key, partition))
+
+    changes = pending.read().where("action != 'unchanged'")
+    touched = [name for (name,) in changes.select(F.explode("touches")).distinct().collect()]
+    if only_entered := [name for name in touched if name not in matched]:
+        bystanders = _keyed(stored.where(_in_partitions(partition, only_entered)), key)
+        pending.append(bystanders.select("row", F.lit("unchanged").alias("action")), evolve=True)
     progress.write({"pending": touched})
     complete()
+    in_touched = _in_partitions(partition, touched)
     untouched = target.read().where(~in_touched).withColumn("action", F.lit("unchanged"))
-    return untouched.unionByName(pending.read().select("row.*", "action"))
+    return untouched.unionByName(pending.read().select("row.*", "action").where(in_touched))
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +79,66 @@ def _keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(F.struct(*map(quoted, key)).alias("key"), F.struct(*map(quoted, rows.columns)).alias("row"))
 
 
-def _changes(stored: DataFrame, offered: DataFrame, key: Sequence[str], partition: str) -> DataFrame:
-    """The offers that change something, with the ``partitions`` that their key leaves or enters."""
+def _in_partitions(partition: str, names: list[str | None]) -> Column:
+    return F.coalesce(F.col(partition).cast("string").isin(names), F.isnull(partition) & F.lit(None in names))
+
+
+def _aliases(prefix: str, names: Sequence[str]) -> dict[str, str]:
+    """Names that cannot clash in a join, whatever the table calls its columns."""
+    return {name: f"{prefix}_{number}" for number, name in enumerate(names)}
+
+
+def _aliased(aliases: Mapping[str, str]) -> list[Column]:
+    return [F.col(quoted(name)).alias(alias) for name, alias in aliases.items()]
+
+
+def _match_keys(
+    stored: DataFrame, offered: DataFrame, key: Sequence[str], partition: str
+) -> tuple[list[str | None], DataFrame, bool]:
+    """The partitions that may hold an offered key, the keys that none holds, and whether any is offered twice.
+
+    Only the numbers of a key's first and last partition are noted, so this is one aggregation without a sort.
+    """
+    keys, filed_in = _aliases("key", key), F.col(partition).cast("string").alias("name")
+    names = [None, *sorted(name for (name,) in stored.select(filed_in).dropna().distinct().collect())]
+    numbers = literal_frame(stored.sparkSession, enumerate(names), "number int, name string")
+    held = lookup_join(stored.select(*_aliased(keys), filed_in), numbers, ["name"]).fillna(0, ["number"])
+    per_key = stack([held, offered.select(*_aliased(keys))]).groupBy(*keys.values()).agg(
+        F.count_if(F.isnull("number")).alias("offers"), F.min("number").alias("first"), F.max("number").alias("last")
+    )
+    new_key = F.when(F.isnull("first"), F.struct(*keys.values())).alias("new_key")
+    matches = materialize(per_key.where("offers > 0").select("offers", "first", "last", new_key))
+    found = matches.select(F.explode_outer(F.sequence("first", "last")), F.col("offers") > 1).distinct().collect()
+    matched = list({names[number] for number, _ in found if number is not None})
+    return matched, matches.where(F.isnull("first")).select("new_key.*"), any(repeated for _, repeated in found)
+
+
+def _changes(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The offers that change something, each once."""
     held = _keyed(stored, key).withColumnRenamed("row", "held").distinct()
     differing = lookup_join(_keyed(offered, key), held, ["key"]).where(~F.col("row").eqNullSafe(F.col("held")))
-    left = F.collect_set(F.when(F.isnotnull("held"), F.array(F.col("held")[partition].cast("string"))))
-    partitions = F.array_append(F.flatten(left), F.col("row")[partition].cast("string"))
-    is_new = F.every(F.isnull("held"))
-    return differing.groupBy("key", "row").agg(is_new.alias("is_new"), partitions.alias("partitions"))
+    return differing.select("row").distinct().select("row.*")
+
+
+def _merged(
+    stored: DataFrame, new_keys: DataFrame, offered: DataFrame, key: Sequence[str], partition: str
+) -> DataFrame:
+    """Each ``row`` once the offers are applied, its ``action``, and the partitions that a changed one ``touches``.
+
+    New keys enter as empty rows. That makes this a left join, in which Spark can split a much repeated key.
+    """
+    keys = _aliases("key", key)
+    held, offer = (_aliases(side, stored.columns) | keys for side in ("held", "offer"))
+    rows = stack([stored.select(*_aliased(held)), new_keys.withColumn("is_new", F.lit(True))])
+    offers = offered.select(*_aliased(offer), F.lit(True).alias("is_offered"))
+    is_new, is_offered = F.isnotnull("is_new"), F.isnotnull("is_offered")
+    paired = lookup_join(rows, offers, list(keys.values())).where(is_offered | ~is_new)
+
+    old, new = (F.struct(*(F.col(side[name]).alias(name) for name in stored.columns)) for side in (held, offer))
+    is_updated = is_offered & (new != old)
+    leaves, enters = old[partition].cast("string"), new[partition].cast("string")
+    return paired.select(
+        F.when(is_new | is_updated, new).otherwise(old).alias("row"),
+        F.when(is_new, "inserted").when(is_updated, "updated").otherwise("unchanged").alias("action"),
+        F.when(is_new, F.array(enters)).when(is_updated, F.array(leaves, enters)).alias("touches"),
+    )

@@ -2,7 +2,7 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import zip_longest
@@ -114,6 +114,19 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many bytes the tasks of a job write to shuffles in a local session."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary(context.env().executorId()).totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> None:
     """Same columns, types and rows as DuckDB gives; doubles may differ by the order of summing."""
     with duckdb.connect() as connection:

@@ -17,10 +17,11 @@ from marketloom.plans.reconcile.repair import reconcile_row_differences
 from marketloom.plans.reconcile.totals import reconcile_by_month
 from marketloom.plans.summary.build import paired_summary
 from marketloom.plans.summary.refresh import MonthlyRefresh
+from marketloom.plans.transfer.upsert import upsert
 from marketloom.runtime.scratch import materialize
 from marketloom.sources.stored import StoredTable
 from marketloom.sources.warehouse import load_table
-from tests.support import at, files_in, landed, rows, settings, stored, table
+from tests.support import at, files_in, landed, rows, settings, shuffled_bytes, stored, table
 
 # Makes a few megabytes behave as terabytes would: nothing is broadcast, and small partitions count as large.
 MINIATURE_CLUSTER = {
@@ -30,6 +31,8 @@ MINIATURE_CLUSTER = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
+# A long text per row that does not compress, so that it outweighs all else in a shuffle.
+BALLAST = "array_join(transform(sequence(1, 16), part -> sha2(concat(id, '/', part), 256)), '')"
 
 
 def final_plan(frame):
@@ -181,3 +184,28 @@ def test_a_key_with_many_pairs_is_salted_and_the_result_is_a_left_join(spark):
 def test_pairing_does_not_return_to_the_detail_once_it_is_reduced(spark, sample):
     feed, detail = (load_table(spark, sample, name) for name in ("item_feed", "sales_detail"))
     assert not any("sales_detail" in path for path in paired_summary(feed, detail).inputFiles())
+
+
+def test_an_upsert_shuffles_whole_rows_once_to_merge_and_once_to_file_and_only_of_matched_months(spark, place):
+    old = spark.range(4000).selectExpr("id", f"{BALLAST} AS text", "0 AS qty", "string(id % 4) AS pt_ym")
+    source = old.where("pt_ym = '0'").withColumn("qty", F.expr("int(id % 100 = 0)"))
+    path = stored(old, place("t"), "pt_ym")
+    with settings(spark, MINIATURE_CLUSTER):
+        one_month = shuffled_bytes(spark, source.repartition("id").collect)
+        assert shuffled_bytes(spark, lambda: upsert(source, path, key=["id"], key_is_unique=True)) < 3.5 * one_month
+
+
+def test_an_upsert_splits_a_key_that_the_target_repeats(spark, lopsided, place, monkeypatch):
+    plans, replace = [], StoredTable.replace
+
+    def recording(target, frame):
+        plans.append(final_plan(frame))
+        replace(target, frame)
+
+    path = stored(lopsided.withColumn("pt_ym", F.substring("text", 1, 1)), place("t"), "pt_ym")
+    source = spark.range(1001).selectExpr("id AS key", "'new' AS text", "'0' AS pt_ym")
+    monkeypatch.setattr(StoredTable, "replace", recording)
+    with settings(spark, MINIATURE_CLUSTER):
+        merged = upsert(source, path, key=["key"])
+    assert ["skew=true" in plan for plan in plans] == [True]
+    assert rows(merged.groupBy("action").count()) == [("inserted", 1), ("updated", 90_000)]

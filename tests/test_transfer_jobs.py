@@ -25,7 +25,7 @@ from marketloom.plans.transfer.upsert import upsert
 from marketloom.runtime.progress import Progress
 from marketloom.sources.catalog import scratch_table_name
 from marketloom.sources.stored import StoredTable
-from tests.support import at, failing, files_in, report, rows, stopping_after, stored, table, values
+from tests.support import assert_rows, at, failing, files_in, report, rows, stopping_after, stored, table, values
 
 YEAR_2024 = {"start": date(2024, 1, 1), "end": date(2025, 1, 1)}
 # The instants run through the hour that the session's time zone repeats in November 2024.
@@ -140,6 +140,37 @@ def test_an_upsert_that_stopped_between_two_months_loses_no_repeated_row(spark,
     assert rows(target.read()) == [(1, "b"), (1, "b")]
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_an_upsert_keeps_null_keys_repeated_rows_and_the_rows_of_a_month_that_is_only_entered(spark, place, copies):
+    schema = "`row.id` int, is_new string, pt_ym string"
+    kept = [(None, "x", "a"), (None, "x", "a"), (1, None, "a"), (2, "x", "a"), (5, "x", "c"), (6, "", "d")]
+    old = literal_frame(spark, [*kept, (1, "", "b"), (3, "x", "b"), (3, "x", "b")], schema)
+    offers = [(None, "y", "a"), (1, None, "a"), (3, "x", "c"), (4, None, None), (6, "", "d"), (7, "x", "")]
+    path = stored(old, place("t"), "pt_ym")
+    spared = files_in(place("t/pt_ym=d"))
+    merged = upsert(literal_frame(spark, offers * copies, schema), path, key=["row.id"], key_is_unique=True)
+    expected = {
+        "unchanged": kept,
+        "updated": [(1, None, "a"), (3, "x", "c"), (3, "x", "c")],
+        "inserted": [(4, None, None), (7, "x", "")],
+    }
+    assert_rows(merged, [(*row, action) for action, some in expected.items() for row in some])
+    assert_rows(StoredTable(spark, path).read(), [row for some in expected.values() for row in some])
+    assert files_in(place("t/pt_ym=d")) == spared
+
+
+def test_an_upsert_without_offers_changes_nothing(spark, place):
+    old = literal_frame(spark, [(1, "a"), (None, None)], "id int, pt_ym string")
+    merged = upsert(old.limit(0), stored(old, place("t"), "pt_ym"), key=["id"])
+    assert rows(merged) == [(None, None, "unchanged"), (1, "a", "unchanged")]
+
+
+def test_of_two_offers_for_a_key_said_to_be_unique_the_one_that_changes_something_is_taken(spark, place):
+    offers = literal_frame(spark, [(1, "a"), (1, "b")], "id int, pt_ym string")
+    path = stored(offers.where("pt_ym = 'b'"), place("t"), "pt_ym")
+    assert rows(upsert(offers, path, key=["id"], key_is_unique=True)) == [(1, "a", "updated")]
+
+
 def test_a_month_of_a_catalog_table_is_read_without_the_other_months(spark, place):
     records = [("", "202512", "\\N"), ("jd", "202512", None), ("jd", "202511", "x")]
     source = literal_frame(spark, records, "pt_channel string, pt_ym string, text string")
