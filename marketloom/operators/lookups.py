@@ -51,6 +51,7 @@ def apply_lookups(
     *,
     found: Column | None = None,
     keys_from: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Give each row the ``labels`` of the first lookup that has an entry for it.
 
@@ -59,13 +60,20 @@ def apply_lookups(
 
     The cascade is resolved on the distinct combinations of keys, read from ``keys_from`` if that is a cheaper
     form of the rows. The rows themselves are joined once, however many steps there are.
+
+    ``row_id`` may name a stored column that is unique and never null. The cascade is then resolved for each row
+    and joined by that column, so rows that another join has already shuffled by it stay where they are.
     """
     probes = F.array(*(lookup.probe() for lookup in lookups))
-    resolved = _resolved((rows if keys_from is None else keys_from).select(probes.alias("_probes")), lookups, labels)
-    # Rows with nothing to look up would all share one key. They match nothing, so any task may take them.
-    scatter = F.when(F.size(F.array_compact("_probes")) == 0, F.hash(*map(quoted, rows.columns))).otherwise(0)
-    keyed = rows.withColumn("_probes", probes).withColumn("_scatter", scatter)
-    joined = keyed.join(shuffled_if_large(resolved), ["_probes", "_scatter"], "left")
+    wanted = (rows if keys_from is None else keys_from).withColumn("_probes", probes)
+    if row_id is None:
+        resolved = _resolved(wanted.select("_probes"), lookups, labels)
+        # Rows with nothing to look up would all share one key. They match nothing, so any task may take them.
+        scatter = F.when(F.size(F.array_compact("_probes")) == 0, F.hash(*map(quoted, rows.columns))).otherwise(0)
+        keyed = rows.withColumn("_probes", probes).withColumn("_scatter", scatter)
+        joined = keyed.join(shuffled_if_large(resolved), ["_probes", "_scatter"], "left")
+    else:
+        joined = rows.join(_resolved_by_row(wanted, row_id, lookups, labels), row_id, "left")
     joined = joined.withColumn("_found", F.col("_found") if found is None else F.coalesce(found, "_found"))
     source = F.coalesce("_found.source", F.lit(NO_MATCH))
     updates = {**overwritten_from("_found", labels), source_column: source}
@@ -74,6 +82,20 @@ def apply_lookups(
 
 def _resolved(probes: DataFrame, lookups: Sequence[Lookup], labels: Sequence[str]) -> DataFrame:
     """The first entry for each combination of keys that has one. Stored, so that it is cheap to measure."""
+    tried = _tried(probes.distinct(), "_probes", lookups, labels)
+    first = tried.groupBy("_probes").agg(F.min_by("entry", F.when(F.isnotnull("entry"), F.col("step"))).alias("_found"))
+    return materialize(first.where(F.isnotnull("_found")).withColumn("_scatter", F.lit(0)))
+
+
+def _resolved_by_row(probes: DataFrame, row_id: str, lookups: Sequence[Lookup], labels: Sequence[str]) -> DataFrame:
+    """The first entry for each row that has one, shuffled by ``row_id`` as the join with the rows needs it."""
+    hits = shuffled_if_large(materialize(_tried(probes, row_id, lookups, labels)).where(F.isnotnull("entry")))
+    # A row's few hits lie in different tasks, so choosing among them before the shuffle would save nothing.
+    return hits.repartition(row_id).groupBy(row_id).agg(F.min_by("entry", "step").alias("_found"))
+
+
+def _tried(probes: DataFrame, by: str, lookups: Sequence[Lookup], labels: Sequence[str]) -> DataFrame:
+    """The ``entry``, or null, of each ``step`` that a row of ``probes`` tries, beside that row's column ``by``."""
     entries = stack(
         lookup.entries.select(
             F.lit(step).alias("step"),
@@ -82,8 +104,6 @@ def _resolved(probes: DataFrame, lookups: Sequence[Lookup], labels: Sequence[str
         )
         for step, lookup in enumerate(lookups)
     )
-    steps = probes.distinct().select("_probes", F.posexplode("_probes").alias("step", "key")).dropna()
+    steps = probes.select(by, F.posexplode("_probes").alias("step", "key")).dropna()
     # In a left join only the entries can be broadcast, never the steps, whose explosion Spark's estimate leaves out.
-    tried = lookup_join(steps, shuffled_if_large(entries), ["step", "key"])
-    first = tried.groupBy("_probes").agg(F.min_by("entry", F.when(F.isnotnull("entry"), F.col("step"))).alias("_found"))
-    return materialize(first.where(F.isnotnull("_found")).withColumn("_scatter", F.lit(0)))
+    return lookup_join(steps, shuffled_if_large(entries), ["step", "key"]).drop("key")

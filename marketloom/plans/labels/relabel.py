@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.columns import ColumnOrName, as_column
+from marketloom.functions.columns import ColumnOrName, as_column, quoted
 from marketloom.functions.numbers import to_double
 from marketloom.functions.text import compact_key
-from marketloom.operators.joins import lookup_join, shuffled_if_large
-from marketloom.operators.lookups import Lookup, apply_lookups, entry_of
+from marketloom.operators.joins import fits_broadcast, lookup_join, shuffled_if_large
+from marketloom.operators.lookups import Lookup, apply_lookups, entry_of, overwritten_from
 from marketloom.plans.labels.dictionaries import ITEM_DICTIONARIES, entries_of, latest_entries, values_as
 from marketloom.plans.vocabulary import BRAND_LABELS, CATEGORY_LABELS
 from marketloom.runtime.scratch import materialize, scratch_path
@@ -23,8 +23,12 @@ def relabelled(summary: DataFrame, entries: DataFrame) -> DataFrame:
 
     The summary is joined three times: to the four per-item dictionaries, which are merged, and to the
     resolved cascades of brands and of categories. Blank names are never looked up.
+
+    If the per-item entries are too many to broadcast, the rows are numbered. Items and brands are then looked up
+    with just the numbers and keys, and the wide rows meet both results in a single shuffle, which has no hot key.
     """
     entries = entries.where(F.col("key1") != "")
+    columns = dict.fromkeys([*summary.columns, "brand_source", "category_source"])
 
     def lookup(labels: Sequence[str], name: str, **keys: ColumnOrName) -> Lookup:
         return Lookup(name, entries_of(entries, name, labels), keys, only_if=as_column(keys["key1"]) != "")
@@ -41,13 +45,26 @@ def relabelled(summary: DataFrame, entries: DataFrame) -> DataFrame:
         categories("c_subname", key1="c_subname"),
         categories("c_category", key1="c_category"),
     ]
-    rows = lookup_join(summary, shuffled_if_large(_item_entries(entries)), ["channel", "item_id"])
-    by_item = F.col("item_brand")
-    rows = apply_lookups(rows, brand_cascade, BRAND_LABELS, "brand_source", found=by_item, keys_from=summary)
-    by_item = F.coalesce("removed_item", "item_category")
-    rows = apply_lookups(rows, category_cascade, CATEGORY_LABELS, "category_source", found=by_item, keys_from=summary)
-    repriced = F.coalesce(F.col("price_override") * F.col("volume"), "value_rmb")
-    return rows.withColumn("value_rmb", repriced).drop(*ITEM_DICTIONARIES)
+    items, on, row_id = materialize(_item_entries(entries)), ["channel", "item_id"], None
+    if not fits_broadcast(items):
+        row_id = "_row"
+        # Stored, so that every scan sees the same numbers.
+        summary = materialize(summary.withColumn(row_id, F.monotonically_increasing_id()))
+        of_rows = lookup_join(summary.select(row_id, *on), shuffled_if_large(items), on).drop(*on)
+        items = shuffled_if_large(materialize(of_rows).dropna(how="all", subset=ITEM_DICTIONARIES))
+
+    rows = apply_lookups(summary, category_cascade, CATEGORY_LABELS, "category_source")
+    rows = rows.join(items, row_id, "left") if row_id else lookup_join(rows, items, on)
+    rows = apply_lookups(
+        rows, brand_cascade, BRAND_LABELS, "brand_source", found=F.col("item_brand"), keys_from=summary, row_id=row_id
+    )
+    by_item = {
+        **overwritten_from("_category", CATEGORY_LABELS),
+        "category_source": F.coalesce("_category.source", "category_source"),
+        "value_rmb": F.coalesce(F.col("price_override") * F.col("volume"), "value_rmb"),
+    }
+    rows = rows.withColumn("_category", F.coalesce("removed_item", "item_category")).withColumns(by_item)
+    return rows.select(*map(quoted, columns))
 
 
 def relabel_summary(summary: DataFrame, history: DataFrame, target: str) -> DataFrame:

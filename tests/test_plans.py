@@ -119,6 +119,25 @@ def test_relabelling_joins_the_summary_three_times(spark, sample):
         assert final_plan(relabelled(summary, latest_entries(history))).count("Join") == 3
 
 
+def test_items_and_brands_share_one_shuffle_of_the_wide_rows(spark):
+    wide = spark.range(2000).selectExpr("string(id) AS item_id", "string(id) AS shop", f"{BALLAST} AS item_name")
+    summary = materialize(table(spark, "market_summary", {}).drop(*wide.columns).crossJoin(wide))
+    labels = spark.range(2000).selectExpr("string(id) AS key1", "md5(string(id)) AS value1")
+    kinds = table(spark, "mapping_history", {"dict_name": "item_category"}, {"dict_name": "shop_brand"})
+    entries = materialize(kinds.drop(*labels.columns).crossJoin(labels))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        once = shuffled_bytes(spark, summary.repartition("item_id").collect)
+        assert shuffled_bytes(spark, lambda: relabelled(summary, entries).collect()) < 1.6 * once
+
+
+@pytest.mark.parametrize(("label_length", "is_broadcast"), [(10, True), (10_000, False)])
+def test_labels_found_by_row_are_broadcast_only_if_they_are_small_when_unpacked(spark, label_length, is_broadcast):
+    names = materialize(spark.range(2000).selectExpr("id", "'a' AS name", "'' AS label"))
+    entries = spark.range(1).selectExpr("'a' AS name", f"repeat('x', {label_length}) AS label")
+    labelled = apply_lookups(names, [Lookup("names", entries, {"name": "name"})], ["label"], "source", row_id="id")
+    assert ("Broadcast" in final_plan(labelled)) == is_broadcast
+
+
 def test_rows_with_nothing_to_look_up_do_not_meet_in_one_task(spark):
     names = spark.range(4000).selectExpr("id", "if(id % 10 = 0, string(id), '') AS name", "'old' AS label")
     lookup = Lookup("names", names.where("name != ''"), {"name": "name"}, only_if=F.col("name") != "")
