Bind and multiply fewer n-gram vectors in language_id

Symptom: The language_id query took 405 CPU seconds per GB, 379 of them in Python.
Evidence: Learning rebuilt and multiplied the same n-gram vectors for every block of text. Identifying multiplied a matrix of texts by n-grams in which nine cells of ten were zero.
Fix: Count the n-grams first and do vector work only where the counts call for it. Learning gathers counts over many blocks, and rare n-grams are added directly instead of through the matrix product.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 824 -> 513 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6105 -> 3257 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 100 -> 57 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 449 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,9 +7,10 @@ belongs to the prototype with the highest cosine.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,22 @@ SPACE, CODE_POINT_BITS = ord(" "), 21
 # Letters are bundled, and n-gram vectors bound, this many at a time, however long a text is.
 LETTERS_AT_ONCE, GRAMS_AT_ONCE = 1 << 19, 1 << 9
 TEXTS_AT_ONCE = 512
+# The vectors of rare n-grams stay bytes, so four times as many take the same room.
+RARE_GRAMS_AT_ONCE = 4 * GRAMS_AT_ONCE
+# Counts are gathered over blocks until they are this many, so an n-gram is not bound anew for each block.
+COUNTS_AT_ONCE = 1 << 16
+# Adding one vector on its own costs about as much as this many rows of a matrix product.
+ROWS_PER_ADDITION = 4
+# This many vectors of +1 and -1 can be summed in bytes.
+VECTORS_PER_SUM = np.iinfo(np.int8).max
+
+
+class GramCounts(NamedTuple):
+    """How often n-grams, given as numbers, occur in groups of texts. A group and n-gram may have several rows."""
+
+    groups: np.ndarray
+    grams: np.ndarray
+    counts: np.ndarray
 
 
 class Profiler:
@@ -42,25 +59,52 @@ class Profiler:
 
     def bundle(self, texts: Sequence[str], groups: np.ndarray, group_count: int) -> np.ndarray:
         """One row per group: the sum of the n-gram vectors of its texts. Without a letter it is zero."""
+        return self.bundle_blocks([(texts, groups)], group_count)
+
+    def bundle_blocks(self, blocks: Iterable[tuple[Sequence[str], np.ndarray]], group_count: int = 0) -> np.ndarray:
+        """:meth:`bundle` over many blocks of texts and their groups. Rows are added as further groups occur."""
+        bundles = np.zeros((group_count, self.dimensions))
+        for found in _gathered(chain.from_iterable(self._count(*block) for block in blocks)):
+            if (missing := found.groups.max(initial=-1) + 1 - len(bundles)) > 0:
+                bundles = np.pad(bundles, [(0, missing), (0, 0)])
+            self._add(bundles, found)
+        return bundles
+
+    def _count(self, texts: Sequence[str], groups: np.ndarray) -> Iterator[GramCounts]:
         letters, owners = self._letters(texts)
-        bundles, reach = np.zeros((group_count, self.dimensions)), self._gram_letters - 1
+        reach = self._gram_letters - 1
         for start in range(0, len(letters) - reach, LETTERS_AT_ONCE):
-            stop = min(start + LETTERS_AT_ONCE, len(letters) - reach)
-            grams = np.zeros(stop - start, np.int64)
-            for shift in range(self._gram_letters):
-                grams <<= CODE_POINT_BITS
-                grams |= letters[start + shift : stop + shift]
-            inside = owners[start:stop] == owners[start + reach : stop + reach]
-            numbers, distinct = pd.factorize(grams[inside], size_hint=GRAMS_AT_ONCE)
-            cells = np.sort((numbers * group_count + groups.take(owners[start:stop][inside])).astype(np.int32))
-            for first in range(0, len(distinct), GRAMS_AT_ONCE):
-                vectors = self._bind(distinct[first : first + GRAMS_AT_ONCE])
-                span = np.array([first, first + len(vectors)], np.int32) * group_count
-                own = cells[slice(*np.searchsorted(cells, span))] - span[0]
-                counts = np.bincount(own, minlength=span[1] - span[0]).reshape(len(vectors), group_count)
-                users = np.flatnonzero(counts.any(axis=0))
-                bundles[users] += counts.astype(np.float32).T[users] @ vectors.astype(np.float32)
-        return bundles
+            part = slice(start, start + LETTERS_AT_ONCE + reach)
+            yield self._count_part(letters[part], owners[part], groups)
+
+    def _count_part(self, letters: np.ndarray, owners: np.ndarray, groups: np.ndarray) -> GramCounts:
+        """Count by sorting. Over just the letters that occur, a group and an n-gram make one small number."""
+        alphabet, reach = np.flatnonzero(np.bincount(letters)), self._gram_letters - 1
+        kind = np.min_scalar_type((int(groups.max()) + 1) * len(alphabet) ** self._gram_letters)
+        rank_of = np.zeros(alphabet[-1] + 1, kind)
+        rank_of[alphabet] = np.arange(len(alphabet))
+        ranks, size = rank_of.take(letters), len(letters) - reach
+        cells = groups.astype(kind).take(owners[:size])
+        for shift in range(self._gram_letters):
+            cells *= len(alphabet)
+            cells += ranks[shift : shift + size]
+        cells, counts = np.unique(cells[owners[:size] == owners[reach:]], return_counts=True)
+        grams = np.zeros(len(cells), np.int64)
+        for distance in range(self._gram_letters):
+            cells, ranks = np.divmod(cells, len(alphabet))
+            grams |= alphabet.take(ranks) << CODE_POINT_BITS * distance
+        return GramCounts(cells.astype(np.int32), grams, counts.astype(np.int32))
+
+    def _add(self, bundles: np.ndarray, found: GramCounts) -> None:
+        """Bind each n-gram once and add it to its groups. A matrix of the rare ones would be nearly all zeros."""
+        numbers, distinct = pd.factorize(found.grams, size_hint=GRAMS_AT_ONCE)
+        is_rare = np.bincount(numbers, found.counts) * ROWS_PER_ADDITION < len(bundles)
+        for chosen, size, add in (~is_rare, GRAMS_AT_ONCE, _add_product), (is_rare, RARE_GRAMS_AT_ONCE, _add_each):
+            grams, places = distinct[chosen], np.where(chosen, chosen.cumsum(dtype=np.int32) - 1, -1).take(numbers)
+            for first in range(0, len(grams), size):
+                rows = np.flatnonzero((places >= first) & (places < first + size))
+                own = GramCounts(found.groups[rows], places[rows] - first, found.counts[rows])
+                add(bundles, self._bind(grams[first : first + size]), own)
 
     def _letters(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The code points of all texts with a space around each word, and the number of the text of each."""
@@ -73,11 +117,15 @@ class Profiler:
         return np.maximum(codes * is_letter, SPACE)[keep], owners[keep]
 
     def _bind(self, grams: np.ndarray) -> np.ndarray:
-        bound = np.ones((len(grams), self.dimensions), np.int8)
-        for distance in range(self._gram_letters):
-            numbers, codes = pd.factorize((grams >> CODE_POINT_BITS * distance) % (1 << CODE_POINT_BITS))
-            letters = np.stack([self._letter_vectors[chr(code)] for code in codes.tolist()])
-            bound *= np.roll(letters, distance, axis=1)[numbers]
+        bound = np.empty((len(grams), self.dimensions), np.int8)
+        codes = (grams[:, None] >> CODE_POINT_BITS * np.arange(self._gram_letters)) % (1 << CODE_POINT_BITS)
+        for first in range(0, len(grams), GRAMS_AT_ONCE):
+            part = slice(first, first + GRAMS_AT_ONCE)
+            alphabet, numbers = np.unique(codes[part], return_inverse=True)
+            letters = np.array([self._letter_vectors[chr(code)] for code in alphabet.tolist()])
+            bound[part] = letters.take(numbers[:, 0], axis=0)
+            for distance in range(1, self._gram_letters):
+                bound[part] *= np.roll(letters, distance, axis=1).take(numbers[:, distance], axis=0)
         return bound
 
     @cached_property
@@ -136,16 +184,17 @@ def fit_languages(docs: DataFrame, profiler: Profiler | None = None) -> Language
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
     def bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            for rows, texts in _blocks(batch["text"]):
-                languages = batch["lang"][rows].dictionary_encode()
-                bundles = shared.value.bundle(texts, languages.indices.to_numpy(), len(languages.dictionary))
-                for language, bundle in zip(languages.dictionary.to_pylist(), bundles, strict=True):
-                    totals[language] = totals.get(language, 0) + bundle.astype(np.int64)
-        for language, bundle in totals.items():
+        numbers = {}
+
+        def numbered(languages: pa.Array) -> np.ndarray:
+            return np.array([numbers.setdefault(language, len(numbers)) for language in languages.to_pylist()])
+
+        bundles = shared.value.bundle_blocks(
+            (texts, numbered(batch["lang"][rows])) for batch in batches for rows, texts in _blocks(batch["text"])
+        )
+        for language, bundle in zip(numbers, bundles, strict=False):
             if bundle.any():
-                yield pa.record_batch({"lang": [language], "bundle": [bundle]})
+                yield pa.record_batch({"lang": [language], "bundle": [bundle.astype(np.int64)]})
 
     examples = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     components = (
@@ -181,3 +230,32 @@ def in_languages(
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     return text_blocks(texts, LETTERS_AT_ONCE, row_bytes=LETTERS_AT_ONCE // TEXTS_AT_ONCE)
+
+
+def _gathered(parts: Iterable[GramCounts]) -> Iterator[GramCounts]:
+    """Consecutive parts joined until they have ``COUNTS_AT_ONCE`` rows."""
+    found = None
+    for part in parts:
+        found = part if found is None else GramCounts(*map(np.concatenate, zip(found, part, strict=True)))
+        if len(found.grams) >= COUNTS_AT_ONCE:
+            yield found
+            found = None
+    if found is not None:
+        yield found
+
+
+def _add_product(bundles: np.ndarray, vectors: np.ndarray, found: GramCounts) -> None:
+    """Add the counted rows of ``vectors`` by one matrix product. Single precision is exact up to ``2 ** 24``."""
+    kind = np.float32 if found.counts.sum() <= 1 << 24 else np.float64
+    counts = np.zeros(len(bundles) * len(vectors), kind)
+    np.add.at(counts, found.groups * len(vectors) + found.grams, found.counts.astype(kind))
+    bundles += counts.reshape(len(bundles), -1) @ vectors.astype(kind)
+
+
+def _add_each(bundles: np.ndarray, vectors: np.ndarray, found: GramCounts) -> None:
+    """Add the counted rows of ``vectors`` once for each occurrence."""
+    groups, numbers = found.groups.repeat(found.counts), found.grams.repeat(found.counts)
+    for start, stop in pairwise(np.flatnonzero(np.diff(groups, prepend=-1, append=-1)).tolist()):
+        for first in range(start, stop, VECTORS_PER_SUM):
+            some = numbers[first : min(first + VECTORS_PER_SUM, stop)]
+            bundles[groups[start]] += vectors.take(some, axis=0).sum(axis=0, dtype=np.int8)

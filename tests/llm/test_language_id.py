@@ -6,7 +6,7 @@ from marketloom.llm import language_id
 from marketloom.llm.language_id import Profiler, fit_languages, in_languages
 from marketloom.llm.queries import corpus_table, language_predictions
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, frame
-from tests.support import rows, values
+from tests.support import rows, settings, values
 
 LABELLED = "lang string, text string"
 SYLLABLES = {"aa": "ka lo mi ne su ta", "bb": "ek ol im en us at ka", "cc": "да но ры ше ку"}
@@ -34,6 +34,53 @@ def test_a_profile_is_the_sum_of_bound_letter_vectors(monkeypatch):
         assert (bundle == sum(grams)).all()
 
 
+def plain_profile(profiler, text):
+    words = "".join(letter if letter.isalpha() else " " for letter in text.lower()).split()
+    vectors = {letter: profiler.letter_vector(letter).astype(int) for letter in {" ", *"".join(words)}}
+    letters = np.array([vectors[letter] for letter in f" {' '.join(words)} "])
+    return (np.roll(letters[:-2], 2, axis=1) * np.roll(letters[1:-1], 1, axis=1) * letters[2:]).sum(axis=0)
+
+
+def test_common_and_rare_grams_of_any_alphabet_add_up_to_the_plain_profile():
+    # Made up for the test: thousands of different letters, none of whose n-grams occurs twice.
+    many_letters = "".join(map(chr, range(0x4E00, 0x9E00)))
+    texts = [many_letters, *ODD_TEXTS[1:], *(Writer(seed % 20).text(40) for seed in range(60)), "", "a"]
+    profiler = Profiler(dimensions=64)
+    bundles = profiler.bundle(texts, np.arange(len(texts)), len(texts))
+    assert (bundles == [plain_profile(profiler, text) for text in texts]).all()
+    assert profiler.bundle([], np.arange(0), 0).shape == (0, 64)
+
+
+def test_rare_grams_stay_out_of_the_matrix_product(monkeypatch):
+    multiplied = []
+    monkeypatch.setattr(language_id, "_add_product", lambda bundles, vectors, found: multiplied.append(len(vectors)))
+    texts = [f"the {chr(0x4E00 + number)}" for number in range(100)]
+    Profiler(dimensions=64).bundle(texts, np.arange(100), 100)
+    assert multiplied == [len([" th", "the", "he "])]
+
+
+def test_a_gram_is_bound_once_for_many_blocks_and_large_sums_stay_exact(monkeypatch):
+    profiler, bound, text = Profiler(dimensions=64), [], "a" * 500_001
+    bind = profiler._bind
+    monkeypatch.setattr(profiler, "_bind", lambda grams: bound.extend(grams) or bind(grams))
+    bundles = profiler.bundle_blocks([([text], np.array([1]))] * 35)
+    assert len(bound) == len([" aa", "aaa", "aa "])
+    ends = plain_profile(profiler, "aa")
+    middle = plain_profile(profiler, "aaa") - ends
+    assert not bundles[0].any() and (bundles[1] == 35 * (ends + (len(text) - 2) * middle)).all()
+
+
+def test_a_prototype_counts_repeated_rows_and_skips_those_without_a_language_or_letter(spark):
+    examples = [("w", "12"), ("y", "ka lo"), (None, "mi"), ("x", "ne"), ("y", "su"), ("y", "ka lo"), ("x", None)]
+    profiler = Profiler(dimensions=64)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        fitted = fit_languages(frame(spark, [*examples, ("z", "")], LABELLED).coalesce(1), profiler)
+    ne, ka_lo, su = (plain_profile(profiler, text) for text in ("ne", "ka lo", "su"))
+    sums = np.array([ne, 2 * ka_lo + su])
+    assert fitted.languages == ["x", "y"]
+    assert (fitted.prototypes == sums / np.linalg.norm(sums, axis=1, keepdims=True)).all()
+
+
 def test_unseen_texts_get_their_language_by_their_whole_length(spark, model):
     texts = [Writer(99, syllables).text(20).upper() for syllables in SYLLABLES.values()]
     texts.append(Writer(5, SYLLABLES["aa"]).text(100_000) + Writer(5, SYLLABLES["bb"]).text(250_000))
